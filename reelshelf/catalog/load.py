@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelshelf.catalog import integrity, normalize, quality
 from reelshelf.catalog.tables import RETIRED_IDS, DocumentCatalog, StoredCatalog
-from reelshelf.crawl.merge import first_copies
+from reelshelf.crawl.merge import first_copies, mark_later_copies
+from reelshelf.operators.copies import unmarked
 from reelshelf.schemas import KINDS, TITLE_KEY
 from reelshelf.session import run_together
 from reelshelf.sources.scratch import materialize_and_measure
@@ -28,25 +29,27 @@ def rebuild_catalog(
     """
     spark = documents.sparkSession
     snapshot = Snapshot(spark, target)
-    titles = first_copies(documents)
-
-    def write_numbered_tables() -> None:
-        genre, numbered = run_together(
-            spark,
-            [
-                lambda: normalize.number_genres(normalize.distinct_genres(documents)),
-                lambda: normalize.number_statistics(titles, carry=_LINK_LISTS),
-            ],
-        )
-        snapshot.write_all({"genre": genre, **_measures_and_links(numbered, genre)})
+    marked, genre = run_together(
+        spark,
+        [
+            lambda: mark_later_copies(documents),
+            lambda: normalize.number_genres(normalize.distinct_genres(documents)),
+        ],
+    )
+    titles = unmarked(marked)
+
+    def write_measures_and_links() -> None:
+        numbered = normalize.number_statistics(titles, carry=_LINK_LISTS)
+        snapshot.write_all(_measures_and_links(numbered, genre))
 
     other_tables = {
-        "quarantine": lambda: quality.quarantine(documents, date_formats),
+        "quarantine": lambda: quality.quarantine(marked, date_formats),
         **_title_tables(titles, date_formats),
         "studio": lambda: normalize.settle_studios(documents).select("id", "name").orderBy("id"),
         "domains": lambda: normalize.domain_table(documents),
+        "genre": genre,
     }
-    run_together(spark, [write_numbered_tables, lambda: snapshot.write_all(other_tables)])
+    run_together(spark, [write_measures_and_links, lambda: snapshot.write_all(other_tables)])
 
     catalog = StoredCatalog(snapshot)
     integrity.verify(catalog)
@@ -102,7 +105,7 @@ def add_titles(staged: DataFrame, folder: str, date_formats: Sequence[str] = ())
         ],
     )
     additions = {
-        "quarantine": lambda: quality.quarantine(titles, date_formats),
+        "quarantine": lambda: quality.quarantine(mark_later_copies(titles), date_formats),
         **_title_tables(titles, date_formats),
         "studio": unknown(normalize.settle_studios(titles).select("id", "name"), "studio", "id"),
         "domains": unknown(normalize.domain_table(titles), "domains", "domain", "value"),

@@ -18,54 +18,62 @@ from reelshelf.operators.frames import field_values
 from reelshelf.operators.ordered import number_rows
 from reelshelf.schemas import COUNTERS, TITLE_KEY
 
+DATE_FIELDS = ("start_date", "end_date")
+INSTANT_FIELDS = ("created_at", "updated_at")
 
-def enum_source(domain: str) -> Column:
-    """Where a document holds its value of an enumerated type."""
-    return F.col("start_season.season" if domain == "season" else domain)
+# Where a document holds the catalog columns that go by another name there.
+_SOURCE_FIELDS = {
+    "cover": "main_picture.large",
+    "alternative_titles": "alternative_titles.synonyms",
+    "season": "start_season.season",
+    "episodes": "num_episodes",
+    "volumes": "num_volumes",
+    "chapters": "num_chapters",
+    "users_listed": "num_list_users",
+    "users_scored": "num_scoring_users",
+    **{name: f"statistics.status.{name}" for name in COUNTERS},
+}
+
+
+def source_field(column: str) -> Column:
+    """The document field behind a catalog column, unconverted."""
+    return F.col(_SOURCE_FIELDS.get(column, column))
 
 
 def enum_value(domain: str) -> Column:
     """That value as the catalog stores it: null if empty, or outside a fixed domain."""
-    value = enum_source(domain)
+    value = source_field(domain)
     fixed = model.FIXED_DOMAINS.get(domain)
     return F.when(value.isin(*fixed) if fixed else value != "", value)
 
 
-def counter_text(name: str) -> Column:
-    return F.col(f"statistics.status.{name}")
-
-
 def counter(name: str) -> Column:
     """One of an anime's five viewer counters, as a number."""
-    return parse_counter(counter_text(name)).alias(name)
-
-
-def title_columns(kind: str, date_formats: Sequence[str] = ()) -> list[Column]:
-    """The columns of the `anime` or `manga` table, over a document."""
-    derived = {
-        "title": document_title(),
-        "cover": F.col("main_picture.large"),
-        "alternative_titles": F.col("alternative_titles.synonyms"),
-        **{name: parse_date(F.col(name), date_formats) for name in ("start_date", "end_date")},
-        **{name: parse_instant(F.col(name)) for name in ("created_at", "updated_at")},
-        **{name: F.col(f"num_{name}") for name in ("episodes", "volumes", "chapters")},
-        **{name: enum_value(name) for name in model.ENUM_COLUMNS[kind]},
-        **dict.fromkeys(model.JSON_PLACEHOLDERS, F.lit("null")),
-    }
-    return [derived.get(name, F.col(name)).alias(name) for name in model.TITLE_COLUMNS[kind]]
-
-
-def measure_columns(titles: DataFrame) -> list[Column]:
-    """The ten measures of the `statistics` table, over a document. Manga have no counters."""
-    has_counters = "statistics" in titles.columns
-    return [
-        F.col("mean"),
-        F.col("rank"),
-        F.col("popularity"),
-        F.col("num_list_users").alias("users_listed"),
-        F.col("num_scoring_users").alias("users_scored"),
-        *[counter(n) if has_counters else F.lit(None).cast("int").alias(n) for n in COUNTERS],
-    ]
+    return parse_counter(source_field(name)).alias(name)
+
+
+def title_column(name: str, date_formats: Sequence[str] = ()) -> Column:
+    """One column of the `anime` or `manga` table, over a document."""
+    if name == "title":
+        value = document_title()
+    elif name in DATE_FIELDS:
+        value = parse_date(F.col(name), date_formats)
+    elif name in INSTANT_FIELDS:
+        value = parse_instant(F.col(name))
+    elif name in model.DOMAINS:
+        value = enum_value(name)
+    elif name in model.JSON_PLACEHOLDERS:
+        value = F.lit("null")
+    else:
+        value = source_field(name)
+    return value.alias(name)
+
+
+def measure_column(name: str, kind: str | None = None) -> Column:
+    """One measure of the `statistics` table, over a document. Manga have no viewer counters."""
+    if name not in COUNTERS:
+        return source_field(name).alias(name)
+    return F.lit(None).cast("int").alias(name) if kind == "manga" else counter(name)
 
 
 def of_kind(frame: DataFrame, kind: str) -> DataFrame:
@@ -74,7 +82,8 @@ def of_kind(frame: DataFrame, kind: str) -> DataFrame:
 
 def title_table(titles: DataFrame, kind: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The `anime` or `manga` table."""
-    return of_kind(titles, kind).select(*title_columns(kind, date_formats))
+    columns = [title_column(name, date_formats) for name in model.TITLE_COLUMNS[kind]]
+    return of_kind(titles, kind).select(*columns)
 
 
 def distinct_genres(documents: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def number_statistics(titles: DataFrame, after: int = 0, carry: Sequence[str] =
 
     Anime are numbered before manga, each by id.
     """
-    measured = titles.select(*TITLE_KEY, *measure_columns(titles), *carry)
+    measured = titles.select(*TITLE_KEY, *map(measure_column, model.MEASURES), *carry)
     return number_rows(measured, TITLE_KEY, "statistics_id", after)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.catalog import model, normalize
 from reelshelf.catalog.integrity import refuse
+from reelshelf.catalog.normalize import DATE_FIELDS, INSTANT_FIELDS
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions.dates import date_form, parse_date, parse_instant
 from reelshelf.functions.free_dates import with_free_date
@@ -22,8 +23,6 @@ from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
 _ROW = ["kind", "seq", "id"]
-_DATES = ("start_date", "end_date")
-_INSTANTS = ("created_at", "updated_at")
 
 
 def date_repairs(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -63,16 +62,19 @@ def cast_failures(documents: DataFrame) -> DataFrame:
 
 
 def quarantine(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """What a load leaves out: later copies, unusable links and faulty values, with a `reason`."""
+    """What a load leaves out: later copies, unusable links and faulty values, with a `reason`.
+
+    `documents` must have been through `mark_later_copies`.
+    """
     nothing = F.lit(None).cast("string")
     findings = [("later_copy", "id", F.col("is_later_copy"), nothing)]
     for reason, (field, applies) in _link_faults(documents).items():
         findings.append((reason, field, applies, nothing))
     faulty = {
         **_unconvertible(documents),
-        **{name: _if_lost(F.col(name), parse_date(F.col(name), date_formats)) for name in _DATES},
+        **{name: _if_lost(F.col(name), parse_date(F.col(name), date_formats)) for name in DATE_FIELDS},
         **{
-            name: _if_lost(normalize.enum_source(name), normalize.enum_value(name))
+            name: _if_lost(normalize.source_field(name), normalize.enum_value(name))
             for name in _enum_fields(documents)
         },
     }
@@ -84,7 +86,7 @@ def quarantine(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFr
         )
         for reason, field, applies, text in findings
     ]
-    rows = mark_later_copies(documents).select(*_ROW, F.explode(F.array(*entries)).alias("entry"))
+    rows = documents.select(*_ROW, F.explode(F.array(*entries)).alias("entry"))
     return rows.where(F.col("entry").isNotNull()).select(*_ROW, "entry.*")
 
 
@@ -139,7 +141,7 @@ def key_violations(documents: DataFrame) -> DataFrame:
 
 def domain_violations(documents: DataFrame, domains: DataFrame) -> DataFrame:
     """Every enum `value` of `documents`, by `origin` and `field`, that `domains` doesn't allow."""
-    sources = {name: normalize.enum_source(name) for name in _enum_fields(documents)}
+    sources = {name: normalize.source_field(name) for name in _enum_fields(documents)}
     values = field_values(documents, ["origin", *_ROW], sources)
     allowed = materialize(domains.withColumnRenamed("domain", "field"), "domains")
     return values.join(allowed, ["field", "value"], "left_anti")
@@ -200,7 +202,7 @@ def _finding() -> list[Column | str]:
 
 
 def _date_texts(documents: DataFrame) -> DataFrame:
-    return field_values(documents, _ROW, {name: F.col(name) for name in _DATES})
+    return field_values(documents, _ROW, {name: F.col(name) for name in DATE_FIELDS})
 
 
 def _if_lost(text: Column, converted: Column) -> Column:
@@ -209,10 +211,10 @@ def _if_lost(text: Column, converted: Column) -> Column:
 
 def _unconvertible(documents: DataFrame) -> dict[str, Column]:
     """Each timestamp and counter field, as its text where conversion fails and null elsewhere."""
-    texts = {name: _if_lost(F.col(name), parse_instant(F.col(name))) for name in _INSTANTS}
+    texts = {name: _if_lost(F.col(name), parse_instant(F.col(name))) for name in INSTANT_FIELDS}
     if "statistics" in documents.columns:
         for name in COUNTERS:
-            text = normalize.counter_text(name)
+            text = normalize.source_field(name)
             texts[name] = _if_lost(text, parse_counter(text))
     return texts
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import model, normalize
-from reelshelf.crawl.merge import first_copies
+from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.operators.frames import row_counts, union_all
 from reelshelf.schemas import KINDS, check_kind
@@ -25,9 +25,12 @@ class Catalog(ABC):
     def table(self, name: str) -> DataFrame:
         """One table of the catalog."""
 
-    def measured_titles(self, kind: str) -> DataFrame:
-        """The `anime` or `manga` table with each title's measures."""
-        return self.table(check_kind(kind)).join(self._measures(kind), "id")
+    def titles(self, kind: str, *columns: str) -> DataFrame:
+        """Each title's `id`, with the named columns of its table and of its measures."""
+        rows = self.table(check_kind(kind))
+        if set(columns) & set(model.MEASURES):
+            rows = rows.join(self._measures(kind), "id")
+        return rows.select("id", *columns)
 
     def studio_credits(self) -> DataFrame:
         """One row (studio_id, mean) per studio and anime it made."""
@@ -95,13 +98,13 @@ class DocumentCatalog(Catalog):
 
     def __init__(self, documents: DataFrame, date_formats: Sequence[str] = ()):
         self.documents = documents
-        self.titles = first_copies(documents)
+        self._first_copies = first_copies(documents)
         self.date_formats = date_formats
 
     def table(self, name: str) -> DataFrame:
         kind, _, linked = name.partition("_")
         if name in KINDS:
-            return normalize.title_table(self.titles, name, self.date_formats)
+            return normalize.title_table(self._whole_titles, name, self.date_formats)
         if name == "genre":
             return self._genre
         if name == "studio":
@@ -113,23 +116,31 @@ class DocumentCatalog(Catalog):
         if name not in model.BRIDGES:
             raise ValueError(f"the catalog has no table {name!r}")
         if linked == "genre":
-            return normalize.genre_links(self.titles, self._genre, kind)
+            return normalize.genre_links(self._first_copies, self._genre, kind)
         if linked == "studio":
-            return normalize.studio_links(self.titles)
+            return normalize.studio_links(self._first_copies)
         return normalize.statistics_links(self._numbered, kind)
 
-    def measured_titles(self, kind: str) -> DataFrame:
-        columns = normalize.title_columns(check_kind(kind), self.date_formats)
-        titles = normalize.of_kind(self.titles, kind)
-        return titles.select(*columns, *normalize.measure_columns(titles))
+    def titles(self, kind: str, *columns: str) -> DataFrame:
+        derived = [
+            normalize.measure_column(name, kind)
+            if name in model.MEASURES
+            else normalize.title_column(name, self.date_formats)
+            for name in columns
+        ]
+        return normalize.of_kind(self._first_copies, check_kind(kind)).select("id", *derived)
 
     def studio_credits(self) -> DataFrame:
-        anime = normalize.of_kind(self.titles, "anime")
+        anime = normalize.of_kind(self._first_copies, "anime")
         return anime.select(F.explode(studio_ids()).alias("studio_id"), "mean")
 
     def genre_matches(self, kind: str, names: Sequence[str]) -> DataFrame:
         matches = F.arrays_overlap(genre_names(), F.lit(list(names)).cast("array<string>"))
-        return normalize.of_kind(self.titles, kind).select("id", matches.alias("matches"))
+        return normalize.of_kind(self._first_copies, kind).select("id", matches.alias("matches"))
+
+    @cached_property
+    def _whole_titles(self) -> DataFrame:
+        return whole_first_copies(self.documents)
 
     @cached_property
     def _genre(self) -> DataFrame:
@@ -137,4 +148,4 @@ class DocumentCatalog(Catalog):
 
     @cached_property
     def _numbered(self) -> DataFrame:
-        return normalize.number_statistics(self.titles)
+        return normalize.number_statistics(self._first_copies)

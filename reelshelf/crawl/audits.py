@@ -77,9 +77,8 @@ def retry_backlog(state: CrawlState, log: DataFrame) -> DataFrame:
 
 def tombstone_conflicts(state: CrawlState, log: DataFrame) -> DataFrame:
     """Dead ids that have a document all the same. A tombstone would block them for good."""
-    routed = responses.route(log.where(~responses.is_refused()))
     answers = (
-        routed.where(~responses.is_outcome(responses.RETRY))
+        responses.answers(log)
         .select("seq", *TITLE_KEY, "fetched_at", "outcome")
         .distinct()
         .groupBy(*TITLE_KEY)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from reelshelf.crawl import responses
 from reelshelf.crawl.frontier import Sweep, known_ids, largest_ids
-from reelshelf.crawl.merge import merge_collections
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.operators.id_ranges import LARGEST_ID
 from reelshelf.operators.ranking import first_per_key
-from reelshelf.schemas import TITLE_KEY
+from reelshelf.schemas import DOCUMENT_FIELDS, TITLE_KEY
 from reelshelf.session import run_together
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
@@ -21,7 +20,7 @@ from reelshelf.sources.snapshots import Snapshot
 
 def compact(store: CrawlStore) -> None:
     """Merge the staging into the main collection and empty it."""
-    store.replace_main(merge_collections(store.main(), store.staged()))
+    store.replace_main(store.main(), store.staged())
     store.publish()
 
 
@@ -39,8 +38,10 @@ def resume_crawl(
     else:
         known = known_ids(main, store.tombstones())
     found, dead = _settle(log, Sweep(store.kind, start, limit), known, "fetched")
-    merged = merge_collections(main, found, store.staged())
-    run_together(store.spark, [lambda: store.replace_main(merged), lambda: store.add_tombstones(dead)])
+    run_together(
+        store.spark,
+        [lambda: store.replace_main(main, found, store.staged()), lambda: store.add_tombstones(dead)],
+    )
     store.publish()
 
 
@@ -81,15 +82,13 @@ def _settle(
 ) -> tuple[DataFrame, DataFrame]:
     """New documents and new tombstones: each unknown id's first response that isn't a retry."""
     in_sweep = (F.col("kind") == sweep.kind) & F.col("id").between(*sweep.bounds)
-    answered = F.col("status_code").isin(responses.OK, responses.NOT_FOUND)
-    routed = responses.route(log.where(in_sweep & answered))
-    answers = routed.where(~responses.is_outcome(responses.RETRY))
-    settled = materialize(
-        first_per_key(answers, ["id"], ["seq"])
+    new_answers = (
+        first_per_key(responses.answers(log.where(in_sweep)), ["id"], ["seq"])
         .join(known.where(in_sweep).select("id").distinct(), "id", "left_anti")
-        .select(*TITLE_KEY, "seq", "outcome", "body"),
-        "settled",
+        .select(*TITLE_KEY, "seq", "status_code", "body")
     )
+    # Only the winners are typed, which is the costly part of reading a body.
+    settled = materialize(responses.route(new_answers, DOCUMENT_FIELDS[sweep.kind]), "settled")
     found = settled.where(responses.is_outcome(responses.DOCUMENT))
     dead = settled.where(responses.is_outcome(responses.TOMBSTONE))
-    return responses.to_documents(found, origin, sweep.kind), dead
+    return found.withColumn("origin", F.lit(origin)), dead

@@ -30,7 +30,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add a page's `entries` (variants), `item_count` and `next_url`. A bad page has no count."""
     body = F.when(has_status(OK), F.col("body"))
     parsed = with_json_object(pages, "_parsed", body, ["data", "paging"])
-    link = typed(F.col("_parsed.paging"), StringType(), "$.next")
+    link = typed("_parsed.paging", StringType(), "$.next")
     return parsed.select(
         *pages.columns,
         F.try_variant_get("_parsed.data", "$", "array<variant>").alias("entries"),
@@ -164,7 +164,7 @@ def _entries(pages: DataFrame) -> DataFrame:
     entries = parse_pages(pages).select(*pages.columns, F.posexplode("entries").alias("pos", "entry"))
     return entries.withColumns(
         {
-            "anime_id": typed(F.col("entry"), LongType(), "$.node.id"),
-            "title": typed(F.col("entry"), StringType(), "$.node.title"),
+            "anime_id": typed("entry", LongType(), "$.node.id"),
+            "title": typed("entry", StringType(), "$.node.title"),
         }
     )

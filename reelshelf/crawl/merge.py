@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.functions.dates import parse_instant
+from reelshelf.operators import copies
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import TITLE_KEY
@@ -15,26 +16,24 @@ from reelshelf.sources.scratch import materialize
 
 
 def first_copies(documents: DataFrame) -> DataFrame:
-    """The lowest-seq row of each kind and id in one collection."""
+    """The lowest-seq row of each kind and id, in one shuffle of the columns that are used."""
     return first_per_key(documents, TITLE_KEY, ["seq"])
 
 
-def merge_collections(*collections: DataFrame) -> DataFrame:
-    """One row per kind and id: the first copy in the first collection that has the title."""
-    return first_per_key(_ranked(*collections), TITLE_KEY, ["_priority", "seq"]).drop("_priority")
-
-
 def mark_later_copies(documents: DataFrame) -> DataFrame:
     """Add `is_later_copy`: whether the collection has the same title at a lower seq."""
-    repeated = (
-        documents.groupBy(*TITLE_KEY)
-        .agg(F.min("seq").alias("_first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    marked = documents.join(materialize(repeated, "repeated-ids"), TITLE_KEY, "left")
-    is_later = F.coalesce(F.col("seq") > F.col("_first_seq"), F.lit(False))
-    return marked.select(*documents.columns, is_later.alias("is_later_copy"))
+    return copies.mark_later_copies(documents, TITLE_KEY, ["seq"])
+
+
+def whole_first_copies(documents: DataFrame) -> DataFrame:
+    """`first_copies` for readers of the long texts: an extra pass over the ids spares the shuffle."""
+    return copies.unmarked(mark_later_copies(documents))
+
+
+def merge_collections(*collections: DataFrame) -> DataFrame:
+    """One row per kind and id, sorted: the first copy in the first collection with the title."""
+    merged = copies.sorted_first_copies(_ranked(*collections), TITLE_KEY, ["_priority", "seq"])
+    return merged.drop("_priority")
 
 
 def copy_counts(*collections: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def discarded_copies(*collections: DataFrame) -> DataFrame:
     `differs` compares title, mean and audience. `newer` compares `updated_at` as instants and is
     null if either is unreadable.
     """
-    copies = _ranked(*collections).select(
+    rows = _ranked(*collections).select(
         *TITLE_KEY,
         "_priority",
         "origin",
@@ -59,12 +58,12 @@ def discarded_copies(*collections: DataFrame) -> DataFrame:
     )
     winner = F.min_by(F.struct("origin", "seq", "content", "updated"), F.struct("_priority", "seq"))
     contested = (
-        copies.groupBy(*TITLE_KEY)
+        rows.groupBy(*TITLE_KEY)
         .agg(winner.alias("winner"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
-        copies.join(materialize(contested, "contested-ids"), TITLE_KEY)
+        rows.join(materialize(contested, "contested-ids"), TITLE_KEY)
         .where((F.col("origin") != F.col("winner.origin")) | (F.col("seq") != F.col("winner.seq")))
         .select(
             "kind",

@@ -54,10 +54,15 @@ def route(log: DataFrame, fields: Collection[str] = ()) -> DataFrame:
         .otherwise(RETRY)
     )
     return parsed.select(
-        *log.columns, outcome.alias("outcome"), *document_columns(F.col("_parsed"), fields)
+        *log.columns, outcome.alias("outcome"), *document_columns("_parsed", fields)
     )
 
 
+def answers(log: DataFrame) -> DataFrame:
+    """The responses that settle an id, which are the hits and the 404s, with their `outcome`."""
+    return route(log.where(F.col("status_code").isin(OK, NOT_FOUND))).where(~is_outcome(RETRY))
+
+
 def hits(log: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     """The responses that carry a document, with the chosen typed `fields` of it."""
     answered = route(log.where(F.col("status_code") == OK), fields)
@@ -82,7 +87,7 @@ def to_documents(responses: DataFrame, origin: str, kind: str | None = None) ->
         F.lit(origin).alias("origin"),
         "seq",
         "id",
-        *document_columns(F.col("_parsed"), fields),
+        *document_columns("_parsed", fields),
         "body",
     )
 

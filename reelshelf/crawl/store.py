@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshelf.crawl.merge import merge_collections
 from reelshelf.operators.frames import empty_frame
-from reelshelf.schemas import TITLE_KEY, TOMBSTONES, check_kind, document_schema
+from reelshelf.schemas import TITLE_KEY, TOMBSTONES, check_kind, collection_schema
 from reelshelf.sources.crawl_folder import CrawlState
 from reelshelf.sources.snapshots import Snapshot
 
@@ -15,7 +16,6 @@ class CrawlStore:
     Until a table is first written it is taken from `initial`, or else is empty; `initial` itself
     is never changed. Changes show when they are published, all at once.
 
-    A document has the columns of its kind, its `origin`, and the raw `body` if it was fetched.
     A tombstone has `kind`, `id` and the `seq` of the response behind it, null if it was inherited.
     """
 
@@ -26,9 +26,9 @@ class CrawlStore:
         self.kind = check_kind(kind)
         self.snapshot = Snapshot(spark, f"{folder.rstrip('/')}/{kind}")
         self._initial = initial
-        documents = document_schema(kind).add("kind", "string").add("origin", "string")
         self._schemas = {
-            **dict.fromkeys(("main", "staged"), documents.add("body", "string")),
+            "main": collection_schema(kind),
+            "staged": collection_schema(kind),
             "tombstones": TOMBSTONES[:].add("seq", "long"),
         }
 
@@ -50,9 +50,9 @@ class CrawlStore:
     def add_tombstones(self, responses: DataFrame) -> None:
         self._append("tombstones", responses.select(*TITLE_KEY, "seq"))
 
-    def replace_main(self, merged: DataFrame) -> None:
-        """Store a collection that has taken in the staging, sorted by id, and empty the staging."""
-        self.snapshot.write("main", self._conform("main", merged).orderBy("id"))
+    def replace_main(self, *collections: DataFrame) -> None:
+        """Store the merge of `collections`, of which the staging is one, and empty the staging."""
+        self.snapshot.write("main", merge_collections(*collections).to(self._schemas["main"]))
         self.snapshot.truncate("staged", self._schemas["staged"])
 
     def publish(self, **notes: str | None) -> None:
@@ -64,21 +64,10 @@ class CrawlStore:
         if self._initial is None:
             return empty_frame(self.spark, self._schemas[table])
         inherited = getattr(self._initial, table)
-        return self._conform(table, inherited.where(F.col("kind") == self.kind))
+        return inherited.where(F.col("kind") == self.kind).to(self._schemas[table])
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        rows = self._conform(table, rows)
+        rows = rows.to(self._schemas[table])
         if table not in self.snapshot:
             rows = self._read(table).unionByName(rows)
         self.snapshot.append(table, rows)
-
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.select(
-            *[
-                field.name
-                if field.name in present
-                else F.lit(None).cast(field.dataType).alias(field.name)
-                for field in self._schemas[table]
-            ]
-        )

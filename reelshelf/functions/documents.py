@@ -3,27 +3,19 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from reelshelf.functions.json_values import scalar_text, typed
-from reelshelf.schemas import ALL_DOCUMENT_FIELDS, COUNTERS
+from reelshelf.functions.json_values import typed
+from reelshelf.schemas import ALL_DOCUMENT_FIELDS
 
 
-def document_columns(parsed: Column, fields: Iterable[str]) -> list[Column]:
-    """The named `fields` of a `with_json_object` column, typed as in a stored document."""
-    return [_field(parsed[name], name).alias(name) for name in fields]
+def document_columns(parsed: str, fields: Iterable[str]) -> list[Column]:
+    """The named `fields` of the `with_json_object` column `parsed`, typed as in a stored document.
 
+    The service sends the viewer counters now as strings, now as numbers; both become text.
+    """
 
-def _field(value: Column, name: str) -> Column:
-    return _statistics(value) if name == "statistics" else typed(value, ALL_DOCUMENT_FIELDS[name])
+    def column(name: str) -> Column:
+        is_counters = name == "statistics"
+        return typed(f"{parsed}.{name}", ALL_DOCUMENT_FIELDS[name], digits_as_text=is_counters)
 
-
-def _statistics(value: Column) -> Column:
-    """The service sends the viewer counters now as strings, now as numbers; both become text."""
-    counters = ", ".join(f"{name} variant" for name in COUNTERS)
-    statistics = F.try_variant_get(value, "$", f"struct<status struct<{counters}>>")
-    status = statistics["status"]
-    texts = F.struct(*[scalar_text(status[name]).alias(name) for name in COUNTERS])
-    return F.when(
-        statistics.isNotNull(), F.struct(F.when(status.isNotNull(), texts).alias("status"))
-    )
+    return [column(name).alias(name) for name in fields]

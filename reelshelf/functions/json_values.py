@@ -19,6 +19,18 @@ STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _OPENS_WITH_A_MEMBER = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
 
+# The JSON types, by the first letters of Spark's name for a variant's type.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "object",
+    "VOI": "null",
+}
+
 
 def with_json_object(
     frame: DataFrame, name: str, text: Column, members: Iterable[str] = ()
@@ -46,29 +58,19 @@ def with_json_object(
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, array, object or null."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.isNotNull(), "number")
-    )
+    names = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def typed(value: Column, data_type: DataType, path: str = "$") -> Column:
-    """The variant at `path` as `data_type`; null at whichever level doesn't fit.
+def typed(variant: str, data_type: DataType, path: str = "$", digits_as_text: bool = False) -> Column:
+    """What the column `variant` holds at `path`, as `data_type`; null at any level that doesn't fit.
 
-    Nothing is coerced: `"7"` is no number, `7` is no string and `7.5` is no integer. Decimals
-    are rounded half up, and a number beyond its type's range is null.
+    Nothing is coerced: `"7"` is no number, `7.5` is no integer, and `7` is no string unless
+    `digits_as_text`. Decimals are rounded half up, and a number beyond its type's range is null.
     """
-    return _type_leaves(F.try_variant_get(value, path, _untyped_shape(data_type)), data_type)
-
-
-def scalar_text(value: Column) -> Column:
-    """A variant string as it is, or a variant integer in decimal digits; otherwise null."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
+    shaped = f"try_variant_get({variant}, '{path}', '{_untyped_shape(data_type)}')"
+    text_types = "'STRING', 'BIGINT'" if digits_as_text else "'STRING'"
+    return F.expr(_typed_sql(shaped, data_type, text_types))
 
 
 def single_line(text: Column) -> Column:
@@ -80,25 +82,31 @@ def single_line(text: Column) -> Column:
 
 
 def _untyped_shape(data_type: DataType) -> str:
+    """The lists and structs of `data_type`, with a variant in place of each scalar."""
     if isinstance(data_type, ArrayType):
         return f"array<{_untyped_shape(data_type.elementType)}>"
     if isinstance(data_type, StructType):
-        fields = ", ".join(f"`{field.name}` {_untyped_shape(field.dataType)}" for field in data_type)
-        return f"struct<{fields}>"
+        fields = (f"`{field.name}` {_untyped_shape(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
     return "variant"
 
 
-def _type_leaves(value: Column, data_type: DataType) -> Column:
+def _typed_sql(value: str, data_type: DataType, text_types: str) -> str:
+    """SQL that types the scalars of an `_untyped_shape`. A whole document has some sixty."""
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda entry: _type_leaves(entry, data_type.elementType))
+        entry = _typed_sql("entry", data_type.elementType, text_types)
+        return f"transform({value}, entry -> {entry})"
     if isinstance(data_type, StructType):
-        fields = [_type_leaves(value[f.name], f.dataType).alias(f.name) for f in data_type]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    spark_type = F.schema_of_variant(value)
+        fields = ", ".join(
+            f"{_typed_sql(f'{value}.`{field.name}`', field.dataType, text_types)} AS `{field.name}`"
+            for field in data_type
+        )
+        return f"if({value} IS NULL, NULL, struct({fields}))"
     if isinstance(data_type, StringType):
-        fits = spark_type == "STRING"
+        fits = f"IN ({text_types})"
     elif isinstance(data_type, DecimalType):
-        fits = spark_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     else:
-        fits = spark_type == "BIGINT"
-    return F.when(fits, value.try_cast(data_type))
+        fits = "= 'BIGINT'"
+    converted = f"try_cast({value} AS {data_type.simpleString()})"
+    return f"if(schema_of_variant({value}) {fits}, {converted}, NULL)"

@@ -1,9 +1,9 @@
 """Telling a title's genre from the words of its synopsis.
 
-The model is a naive Bayes classifier kept as a table of cues: the words that are clearly more
-common in a genre than overall. Training and predicting are joins and aggregates, so neither the
-vocabulary nor the list of genres has to fit anywhere. Everyday words are no cue for anything,
-which also keeps the hottest keys out of the joins.
+The model is a table of cues. A word is a cue for the genre whose chance it raises most, and votes
+for it with the size of that rise. Training and predicting are joins and aggregates, so neither
+the vocabulary nor the list of genres has to fit anywhere. Everyday words are no cue for anything,
+which also keeps the hottest keys out of the result.
 """
 
 from dataclasses import dataclass
@@ -17,9 +17,9 @@ from reelshelf.schemas import TITLE_KEY
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
-# A cue occurs this many standard deviations above chance, and at least this many times as often.
+# A cue occurs this many standard deviations above chance, and raises the chance by this much.
 _MIN_DEVIATIONS = 3.0
-_MIN_LIFT = 1.5
+_MIN_RISE = 0.1
 
 # Each word is taken to have been seen this many more times, in titles of average genres.
 _SMOOTHING = 3.0
@@ -27,7 +27,7 @@ _SMOOTHING = 3.0
 
 @dataclass(frozen=True)
 class GenreModel:
-    """`cues` (word, genre, weight, prior), and the genre to fall back on: the `commonest`."""
+    """`cues` (word, genre, weight), and the genre to fall back on: the `commonest`."""
 
     cues: DataFrame
     commonest: str | None
@@ -38,7 +38,7 @@ class GenreModel:
             texts.select(*TITLE_KEY, F.explode("words").alias("word"))
             .join(self.cues, "word")
             .groupBy(*TITLE_KEY, "genre")
-            .agg((F.max("prior") + F.sum("weight")).alias("score"))
+            .agg(F.sum("weight").alias("score"))
         )
         best = F.min(F.struct(-F.col("score"), "genre"))["genre"]
         return scores.groupBy(*TITLE_KEY).agg(best.alias("suggested_genre"))
@@ -58,19 +58,22 @@ def train_genre_model(labeled: DataFrame) -> GenreModel:
     largest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("genre")).take(2)
     title_count, commonest = (largest[0]["size"], largest[-1]["genre"]) if largest else (1, None)
 
-    together, with_word = F.col("count"), F.col("with_word")
-    share = F.col("size") / title_count
-    expected = with_word * share
-    lift = (together + _SMOOTHING * share) / (with_word + _SMOOTHING) / share
+    expected = F.col("with_word") / title_count * F.col("size")
+    surplus = F.col("count") - expected
+    rise = surplus / (F.col("with_word") + _SMOOTHING)
+    # Whole thousandths, so that sums don't depend on the order of adding.
+    cue = F.max(F.struct(F.floor(rise * 1000).alias("weight"), "genre")).alias("cue")
     cues = (
         by_genre.select("genre", F.explode("words").alias("word"))
         .groupBy("word", "genre")
         .count()
-        .where(together > 1)
-        .withColumn("with_word", F.max(together).over(Window.partitionBy("word")))
+        .where(F.col("count") > 1)
+        .withColumn("with_word", F.max("count").over(Window.partitionBy("word")))
         .join(sizes, "genre")
-        .where((together - expected > _MIN_DEVIATIONS * F.sqrt(expected)) & (lift >= _MIN_LIFT))
-        .select("word", "genre", _points(lift).alias("weight"), _points(share).alias("prior"))
+        .where((surplus > _MIN_DEVIATIONS * F.sqrt(expected)) & (rise >= _MIN_RISE))
+        .groupBy("word")
+        .agg(cue)
+        .select("word", "cue.*")
     )
     return GenreModel(materialize(cues, "genre-cues"), commonest)
 
@@ -116,8 +119,3 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
 def write_genre_suggestions(titles: DataFrame, target: str) -> Snapshot:
     """Publish the suggestions as `predictions`, together with their `evaluation`."""
     return holdout.publish_evaluated(suggest_genres(titles), suggestion_accuracy, target)
-
-
-def _points(ratio: Column) -> Column:
-    """A logarithm in whole thousandths, so that sums don't depend on the order of adding."""
-    return F.floor(F.log(ratio) * 1000)

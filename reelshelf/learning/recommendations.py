@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelshelf.functions.lists import genre_names, or_empty
 from reelshelf.learning import holdout
 from reelshelf.learning.genres import synopsis_words, train_genre_model
-from reelshelf.operators.frames import union_all
+from reelshelf.operators.frames import splittable, union_all
 from reelshelf.operators.ordered import running_total
 from reelshelf.operators.ranking import top_per_group
 from reelshelf.schemas import TITLE_KEY
@@ -54,22 +54,33 @@ def recommend(titles: DataFrame, votes: DataFrame, k: int = 10) -> DataFrame:
     votes = materialize(votes, "votes")
     profiles = _profiles(titles, votes)
     memberships = profiles.select(*TITLE_KEY, "appeal", "given", F.inline("topics"))
-    ranking = _topic_rankings(memberships, votes)
-
-    places = F.sequence(F.lit(0).cast("long"), F.array_size("given").cast("long") + k)
-    is_news = ~F.array_contains(F.array_append("given", F.col("id")), F.col("recommended_id"))
-    route = F.struct((F.col("weight") * F.col("chance")).alias("score"), "topic.genre")
-    suggestions = (
-        memberships.withColumn("place", F.explode(places))
-        .join(ranking, [*_TOPIC, "place"])
-        .where(is_news)
-        .repartition(*TITLE_KEY)
-        .groupBy(*_PAIR)
-        .agg(F.max(route).alias("route"))
-        .select(*_PAIR, "route.*")
+    page_size = k + 1
+    rankings = _topic_rankings(memberships, votes, page_size)
+
+    last_page = F.floor((F.array_size("given") + k) / page_size)
+    routes = F.transform(
+        "entries",
+        lambda entry: F.struct(
+            (F.col("weight") * entry["pull"] / F.col("total")).alias("score"),
+            entry["recommended_id"].alias("recommended_id"),
+            F.col("topic.genre").alias("genre"),
+        ),
+    )
+    # The routes of one title number no more than its genres times its recommendations, plus k.
+    by_title = (
+        memberships.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .join(rankings, [*_TOPIC, "page"])
+        .groupBy(*TITLE_KEY, "given")
+        .agg(F.sort_array(F.flatten(F.collect_list(routes)), asc=False).alias("routes"))
+    )
+    offered = F.col("routes.recommended_id")
+    chosen = F.slice(F.array_except(offered, F.array_append("given", F.col("id"))), 1, k)
+    best_route = F.get("routes", F.array_position(offered, F.col("col")).cast("int") - 1)
+    return (
+        by_title.select("*", F.posexplode(chosen))
+        .select(*TITLE_KEY, (F.col("pos") + 1).alias("position"), best_route.alias("route"))
+        .select(*TITLE_KEY, "position", "route.recommended_id", "route.score", "route.genre")
     )
-    best = top_per_group(suggestions, TITLE_KEY, [F.desc("score"), "recommended_id"], k)
-    return best.select(*TITLE_KEY, "position", "recommended_id", "score", "genre")
 
 
 def holdout_hit_rates(titles: DataFrame, k: int = 10) -> DataFrame:
@@ -142,8 +153,8 @@ def _topics() -> Column:
     return F.transform(F.array_union("names", F.array(suggested, F.lit(None))), weighted)
 
 
-def _topic_rankings(memberships: DataFrame, votes: DataFrame) -> DataFrame:
-    """Every topic's titles, each with its `chance` of being picked and its `place` from 0."""
+def _topic_rankings(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFrame:
+    """Every topic's titles by falling `pull`, in pages. A title's chance is its pull / `total`."""
     voted = memberships.join(votes, TITLE_KEY).select(
         *_TOPIC, "recommended_id", (F.col("weight") * F.col("strength")).alias("pull")
     )
@@ -155,9 +166,11 @@ def _topic_rankings(memberships: DataFrame, votes: DataFrame) -> DataFrame:
     # Decimal sums don't depend on the order of adding, so a rerun ranks the same way.
     pull = F.sum(F.col("pull").cast("decimal(24,9)")).alias("pull")
     pulls = union_all([voted, appealing]).groupBy(*_TOPIC, "recommended_id").agg(pull)
-    ranked = running_total(pulls, _TOPIC, [F.desc("pull"), "recommended_id"], F.lit(1), "place")
+    strongest_first = [F.desc("pull"), F.desc("recommended_id")]
+    ranked = running_total(pulls, _TOPIC, strongest_first, F.lit(1), "place")
     totals = ranked.groupBy(*_TOPIC).agg(F.sum("pull").cast("double").alias("total"))
-    ranking = ranked.join(materialize(totals, "topic-totals"), _TOPIC).select(
-        *_TOPIC, "place", "recommended_id", (F.col("pull") / F.col("total")).alias("chance")
+    entry = F.struct("recommended_id", F.col("pull").cast("double").alias("pull"))
+    pages = ranked.groupBy(*_TOPIC, F.floor(F.col("place") / page_size).alias("page")).agg(
+        F.collect_list(entry).alias("entries")
     )
-    return materialize(ranking, "topic-rankings")
+    return materialize(pages.join(splittable(totals), _TOPIC), "topic-rankings")

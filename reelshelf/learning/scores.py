@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelshelf.catalog.normalize import counter
 from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.learning import holdout
+from reelshelf.operators.frames import splittable
 from reelshelf.schemas import COUNTERS
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
@@ -17,50 +18,51 @@ LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _CATEGORIES = ("media_type", "source", "rating", "status", "nsfw")
 _AMOUNTS = ("num_list_users", "num_scoring_users", "num_episodes", "average_episode_duration")
 
+# Genres and categories are hashed into this many weights, few enough to solve for in one pass.
+_LABEL_BUCKETS = 1024
+
 # A genre or studio needs this many anime before half of its apparent effect is believed.
 _PRIOR_STRENGTH = 3.0
 
 
-def predict_scores(anime: DataFrame, hash_buckets: int = 1 << 16) -> DataFrame:
+def predict_scores(anime: DataFrame) -> DataFrame:
     """Every anime's id, mean, `role` (train, test or unscored) and `predicted_mean`.
 
-    The model sees genres, studios, categories, audience sizes and the viewers' split, but neither
-    the mean nor the rank, which follows from it. Labels are hashed into `hash_buckets` weights,
-    so the model's size doesn't grow with the number of studios and unseen ones do no harm.
+    The regression sees genres, categories, audience sizes and the viewers' split, but neither the
+    mean nor the rank, which follows from it. Studios are too many for one weight vector, so each
+    gets the shrunken average of what the regression missed on its anime; an unseen one gets 0.
     """
     numbers = _numbers()
     rows = materialize(
         anime.select(
             "id",
             "mean",
+            studio_ids().alias("studios"),
             _labels(numbers).alias("labels"),
             *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in numbers.items()],
         ),
         "score-features",
     )
-    rows = rows.withColumn("role", holdout.role(rows, ["id"], F.col("mean").isNotNull(), "unscored"))
-    is_train = holdout.has_role(holdout.TRAIN)
-    count, low, high = rows.where(is_train).agg(F.count("*"), F.min("mean"), F.max("mean")).first()
-
-    if low == high:
-        only_score = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if low is None else float(low)
-        predicted = rows.withColumn("prediction", F.lit(only_score))
-    else:
-        hashed = HashingTF(inputCol="labels", outputCol="hashed", numFeatures=hash_buckets)
-        assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-        features = assembler.transform(hashed.transform(rows))
-        ridge = LinearRegression(
-            labelCol="mean",
-            regParam=_PRIOR_STRENGTH / count,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=40,
-            tol=1e-4,
-        )
-        predicted = ridge.fit(features.where(is_train)).transform(features)
+    role = holdout.role(rows, ["id"], F.col("mean").isNotNull(), "unscored")
+    estimates = _regress(rows.withColumn("role", role), list(numbers))
+    credits = materialize(
+        estimates.select("id", "mean", "role", "prediction", F.explode_outer("studios").alias("studio")),
+        "score-estimates",
+    )
 
-    clamped = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-    return predicted.select("id", "mean", "role", clamped.alias("predicted_mean"))
+    missed = F.sum((F.col("mean") - F.col("prediction")).cast("decimal(18,9)"))
+    effects = (
+        credits.where(holdout.has_role(holdout.TRAIN))
+        .groupBy("studio")
+        .agg((missed / (F.count("*") + _PRIOR_STRENGTH)).alias("effect"))
+    )
+    estimate = F.round(F.max("prediction") + F.coalesce(F.avg("effect"), F.lit(0.0)), 4)
+    clamped = F.least(F.greatest(estimate, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    return (
+        credits.join(splittable(effects), "studio", "left")
+        .groupBy("id", "mean", "role")
+        .agg(clamped.alias("predicted_mean"))
+    )
 
 
 def score_errors(predictions: DataFrame) -> DataFrame:
@@ -84,6 +86,22 @@ def write_score_predictions(anime: DataFrame, target: str) -> Snapshot:
     return holdout.publish_evaluated(predict_scores(anime), score_errors, target)
 
 
+def _regress(rows: DataFrame, numbers: list[str]) -> DataFrame:
+    """Add each row's `prediction`, by a ridge regression fitted to the train rows."""
+    is_train = holdout.has_role(holdout.TRAIN)
+    count, low, high = rows.where(is_train).agg(F.count("*"), F.min("mean"), F.max("mean")).first()
+    if low == high:
+        only_score = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if low is None else float(low)
+        return rows.withColumn("prediction", F.lit(only_score))
+    hashed = HashingTF(inputCol="labels", outputCol="hashed", numFeatures=_LABEL_BUCKETS)
+    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
+    features = assembler.transform(hashed.transform(rows))
+    ridge = LinearRegression(
+        labelCol="mean", regParam=_PRIOR_STRENGTH / count, standardization=False, solver="normal"
+    )
+    return ridge.fit(features.where(is_train)).transform(features)
+
+
 def _numbers() -> dict[str, Column]:
     """The numeric inputs, null where unknown. Amounts are heavy-tailed, hence the logarithm."""
     viewers = sum(counter(name).cast("long") for name in COUNTERS)
@@ -97,12 +115,11 @@ def _labels(numbers: dict[str, Column]) -> Column:
     """The categorical inputs as a list of words, with one for each number that is unknown."""
 
     def label(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}="), value.cast("string"))
+        return F.concat(F.lit(f"{name}="), value)
 
     return F.array_compact(
         F.concat(
             F.transform(genre_names(), lambda name: label("genre", name)),
-            F.transform(studio_ids(), lambda studio: label("studio", studio)),
             F.array(*[label(name, F.col(name)) for name in _CATEGORIES]),
             F.array(*[F.when(value.isNull(), f"no {name}") for name, value in numbers.items()]),
         )

@@ -4,14 +4,32 @@ No node's neighbors are ever gathered in one place, so hubs are harmless. Each p
 shared storage: a lost executor costs part of one pass, and plans stay short.
 """
 
-from itertools import count
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelshelf.operators.frames import splittable
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 8
+
+# Arrow batches that one task links up at a time: five million edges at Spark's default size.
+_BATCHES_AT_ONCE = 500
+
+# What a pass of `nearest_sources` makes of a path, given the ways into the node it begins at.
+_KEPT_PATH = """
+    CASE WHEN src IS NULL OR ways_in > 1
+    THEN struct(src, struct(steps, label, false AS is_new) AS rank) END
+"""
+_EXTENDED_PATH = """
+    CASE WHEN ways_in = 1 OR (ways_in > 1 AND way_in.src IS NULL)
+    THEN struct(
+        way_in.src, struct(steps + way_in.steps AS steps, way_in.label, true AS is_new) AS rank
+    ) END
+"""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,44 +41,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        pairs = edges.where(F.col("src") != F.col("dst")).select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        )
-        edges, edge_count = materialize_and_measure(pairs.distinct(), "edges", F.count("*"))
+        pairs = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+        stars = _local_stars(pairs.distinct().toDF("src", "dst"), seed)
+        edges, edge_count = materialize_and_measure(stars, "edges", F.count("*"))
         if merges and not edge_count:
             break
-        merges.append(materialize(_lowest_neighbors(edges, seed), "merges"))
+        lowest_neighbor = F.min_by("dst", F.xxhash64("dst", F.lit(seed))).alias("component")
+        ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
+        merges.append(materialize(ends.groupBy("node").agg(lowest_neighbor), "merges"))
         for end in ("src", "dst"):
             renamed = edges.join(merges[-1].toDF(end, "merged"), end)
-            edges = renamed.withColumn(end, F.col("merged")).drop("merged")
+            edges = renamed.drop(end).withColumnRenamed("merged", end)
 
     components = merges.pop()
     for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each node that directed `edges` (src, dst) lead to from `sources` (node, label): the
-    fewest `steps` from any source, and the smallest `label` among the sources that near.
+    """The (node, steps, label) of `sources` (node, label) and all that `edges` lead to from them.
+
+    `steps` is the fewest edges (src, dst) from any source, and `label` the smallest among the
+    sources that near.
 
     Paths are rows (src, dst, steps, label); one without `src` begins at a source. Each pass
     extends those by one edge, as breadth-first search would. It also splices out every node with
     a single way in, which halves each chain, so a series of n nodes takes about log n passes.
     """
-    links = edges.select("src", "dst", F.lit(1).cast("long").alias("steps"))
-    starts = sources.select(F.col("node").alias("dst"), F.lit(0).alias("steps"), "label")
+    links = edges.selectExpr("src", "dst", "1L AS steps")
+    starts = sources.selectExpr("node AS dst", "0L AS steps", "label")
     paths, path_count = materialize_and_measure(
         links.unionByName(starts, allowMissingColumns=True), "paths", F.count("*")
     )
-    improved = F.count_if(F.col("src").isNull() & F.col("is_new"))
-    while True:
-        paths, improvements = materialize_and_measure(_shorten(paths, path_count), "paths", improved)
-        if not improvements:
-            reached = paths.where(F.col("src").isNull())
-            return reached.select(F.col("dst").alias("node"), "steps", "label")
+    # Done when all paths begin at a source, or when none that does was added or improved.
+    unfinished = F.expr("some(src IS NOT NULL) AND some(src IS NULL AND is_new)")
+    going_on = True
+    while going_on:
+        paths, going_on = materialize_and_measure(_shorten(paths, path_count), "paths", unfinished)
+    return paths.where("src IS NULL").selectExpr("dst AS node", "steps", "label")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -75,65 +95,70 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     base = 1 - damping
     edges = materialize(edges, "edges")
-
-    def step(scores: DataFrame | None) -> DataFrame:
-        sent = edges.withColumn("score", F.lit(base)) if scores is None else edges.join(
-            scores.select(F.col("node").alias("src"), "score"), "src", "left"
-        )
-        received = F.sum(F.coalesce("score", F.lit(base)) * F.col("share"))
-        return sent.groupBy(F.col("dst").alias("node")).agg((base + damping * received).alias("score"))
-
-    history: list[DataFrame] = []
+    received = F.sum(F.coalesce("score", F.lit(base)) * F.col("share"))
+    next_score, target = (base + damping * received).alias("score"), F.col("dst").alias("src")
+
+    def advance(scores: DataFrame, steps: int) -> DataFrame:
+        # Scores come out partitioned as the next join needs them, so a step is a single shuffle.
+        for _ in range(steps):
+            sent = edges.join(scores.select("src", "score").hint("shuffle_hash"), "src", "left")
+            scores = sent.groupBy(target).agg(next_score)
+        return scores
+
+    # The first step gives every node the base score, and the second needs no join.
+    second = edges.withColumn("score", F.lit(base)).groupBy(target).agg(next_score)
+    history = [materialize(advance(second, _STEPS_PER_PASS - 2), "scores")]
     while True:
-        scores = history[-1] if history else None
-        for _ in range(_STEPS_PER_PASS):
-            scores = step(scores)
-        if not history:
-            history.append(materialize(scores, "scores"))
-            continue
-        halfway = history[(len(history) - 1) // 2].select("node", F.col("score").alias("halfway"))
+        halfway = history[(len(history) - 1) // 2].selectExpr("src", "score AS halfway")
         scores, growth = materialize_and_measure(
-            scores.join(halfway, "node"), "scores", F.max(F.col("score") / F.col("halfway") - 1)
+            advance(history[-1], _STEPS_PER_PASS).join(halfway, "src"),
+            "scores",
+            F.expr("max(score / halfway - 1)"),
         )
         if growth is None or growth * growth <= tolerance * (1 - growth):
-            return scores.select("node", "score")
+            return scores.selectExpr("src AS node", "score")
         history.append(scores)
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the `component` it merges into: itself or a neighbor, by a seeded hash."""
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Rewire what each task sees of a component into a star, with its lowest hash as every `dst`.
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+    That keeps the components and adds no edges, and once the graph is small it saves all the
+    remaining passes.
+    """
 
-    lower = F.when(rank("src") < rank("dst"), F.col("src")).otherwise(F.col("dst"))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower.alias("lower"))
-    return ends.groupBy("node").agg(F.min_by("lower", rank("lower")).alias("component"))
+    def rewire(batches):
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            src, dst, *hashes = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            ends = np.concatenate([src, dst])
+            by_hash = np.lexsort((ends, np.concatenate(hashes)))
+            is_new_node = np.append(True, ends[by_hash[1:]] != ends[by_hash[:-1]])
+            nodes, numbers = ends[by_hash[is_new_node]], np.empty_like(ends)
+            numbers[by_hash] = np.cumsum(is_new_node) - 1
+
+            center, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
+            while pairs.size:
+                np.minimum.at(center, pairs.max(axis=0), pairs.min(axis=0))
+                while not np.array_equal(center, center[center]):
+                    center = center[center]
+                pairs = center[pairs]
+                pairs = pairs[:, pairs[0] != pairs[1]]
+            is_ray = nodes != nodes[center]
+            yield pa.record_batch([nodes[is_ray], nodes[center[is_ray]]], names=["src", "dst"])
+
+    hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    return edges.withColumns(hashes).mapInArrow(rewire, "src long, dst long")
 
 
 def _shorten(paths: DataFrame, max_steps: int) -> DataFrame:
     """One pass of `nearest_sources`. `is_new` marks the paths that it added or improved."""
-    # Null sorts first, so this is the path from a source if the node has one.
-    way_in = F.min(F.struct("src", "steps", "label"))
-    entries = paths.groupBy("dst").agg(way_in.alias("way_in"), F.count("*").alias("ways_in"))
-    joined = paths.join(materialize(entries, "entries").withColumnRenamed("dst", "src"), "src", "left")
-
-    def path(src: str, steps: Column, label: str, is_new: bool) -> Column:
-        rank = F.struct(steps.alias("steps"), F.col(label), F.lit(is_new).alias("is_new"))
-        return F.struct(F.col(src), rank.alias("rank"))
-
-    kept = F.when(
-        F.col("src").isNull() | (F.col("ways_in") > 1), path("src", F.col("steps"), "label", False)
-    )
-    extended = F.when(
-        (F.col("ways_in") == 1) | (F.col("way_in").isNotNull() & F.col("way_in.src").isNull()),
-        path("way_in.src", F.col("steps") + F.col("way_in.steps"), "way_in.label", True),
-    )
-    # Loops never shorten a path, and neither does anything longer than all edges together.
-    useful = ~F.col("src").eqNullSafe(F.col("dst")) & (F.col("rank.steps") <= max_steps)
+    # Null sorts first, so the way in is the path from a source if the node has one.
+    entries = paths.groupBy("dst").agg(F.min(F.struct("src", "steps", "label")), F.count("*"))
     return (
-        joined.select("dst", F.inline(F.array(kept, extended)))
-        .where(useful)
+        paths.join(splittable(entries.toDF("src", "way_in", "ways_in")), "src", "left")
+        .selectExpr("dst", f"inline(array({_KEPT_PATH}, {_EXTENDED_PATH}))")
+        # Loops never shorten a path, and neither does anything longer than all edges together.
+        .where(f"src IS DISTINCT FROM dst AND rank.steps <= {max_steps}")
         .groupBy("src", "dst")
         .agg(F.min("rank").alias("rank"))
         .select("src", "dst", "rank.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelshelf.catalog import deletion, load, measures, model, normalize, quality
 from reelshelf.catalog.database import load_database
 from reelshelf.catalog.tables import Catalog, DocumentCatalog, StoredCatalog
-from reelshelf.crawl.merge import first_copies
+from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions import titles
 from reelshelf.operators.frames import union_all
 from reelshelf.refresh import Refresh
@@ -139,7 +139,7 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a load leaves out or turns into null, with the reason."""
-    return quality.quarantine(CrawlFolder(spark, data_dir).documents())
+    return quality.quarantine(mark_later_copies(CrawlFolder(spark, data_dir).documents()))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,17 +246,10 @@ def _flat_titles(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def _title_summaries(catalog: Catalog) -> DataFrame:
+    columns = ("title", "synopsis", "mean", "users_listed")
     measured = union_all(
-        catalog.measured_titles(kind).select(
-            F.lit(kind).alias("kind"),
-            "id",
-            F.col("title.original").alias("title"),
-            "synopsis",
-            "mean",
-            "users_listed",
-        )
-        for kind in KINDS
-    )
+        catalog.titles(kind, *columns).withColumn("kind", F.lit(kind)) for kind in KINDS
+    ).withColumn("title", F.col("title.original"))
     studios = catalog.table("anime_studio").select(F.lit("anime"), "*")
     links = union_all(
         [

@@ -71,8 +71,8 @@ def json_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_json_object(export.read("documents"), "doc", line, ["title", "alternative_titles"])
     described = lines.select(
         line_digest(line),
-        typed(F.col("doc.title"), StringType()).alias("title"),
-        typed(F.col("doc.alternative_titles"), StringType(), "$.ja").alias("jp_title"),
+        typed("doc.title", StringType()).alias("title"),
+        typed("doc.alternative_titles", StringType(), "$.ja").alias("jp_title"),
         F.array_size(F.array_distinct(F.json_object_keys(line))).alias("member_count"),
     )
     return export.read("index").join(described.distinct(), "digest").drop("digest")

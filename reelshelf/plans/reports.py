@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.catalog.load import rebuild_catalog
 from reelshelf.catalog.tables import DocumentCatalog
+from reelshelf.crawl.merge import first_copies
 from reelshelf.operators.frames import row_counts
 from reelshelf.reports import insights, links, standard
 from reelshelf.sources.crawl_folder import CrawlFolder
@@ -100,67 +101,71 @@ def longest_manga_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scored titles of every kind and genre."""
-    return insights.genre_top_titles(_catalog(spark, data_dir).titles)
+    return insights.genre_top_titles(_titles(spark, data_dir))
 
 
 def approx_audience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the typical and the top audience in every kind and genre."""
-    return insights.audience_quantiles(_catalog(spark, data_dir).titles)
+    return insights.audience_quantiles(_titles(spark, data_dir))
 
 
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh ranks by score and by audience for the whole catalog."""
-    return insights.fresh_ranks(_catalog(spark, data_dir).titles)
+    return insights.fresh_ranks(_titles(spark, data_dir))
 
 
 def author_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manga author, scored like a studio."""
-    return insights.author_scores(_catalog(spark, data_dir, "manga").titles)
+    return insights.author_scores(_titles(spark, data_dir, "manga"))
 
 
 def studio_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each studio makes, genre by genre."""
-    return insights.studio_genre_profile(_catalog(spark, data_dir, "anime").titles)
+    return insights.studio_genre_profile(_titles(spark, data_dir, "anime"))
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres go together, and how much more often than by chance."""
-    return insights.genre_pairs(_catalog(spark, data_dir).titles)
+    return insights.genre_pairs(_titles(spark, data_dir))
 
 
 def season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anime output, audience and scores, season by season."""
-    return insights.season_trend(_catalog(spark, data_dir, "anime").titles)
+    return insights.season_trend(_titles(spark, data_dir, "anime"))
 
 
 def completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often viewers finish anime, by media type and source."""
-    return insights.completion_rates(_catalog(spark, data_dir, "anime").titles)
+    return insights.completion_rates(_titles(spark, data_dir, "anime"))
 
 
 def approx_similar_anime(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every anime, five others with the most similar genres."""
-    return insights.similar_anime(_catalog(spark, data_dir, "anime").titles)
+    return insights.similar_anime(_titles(spark, data_dir, "anime"))
 
 
 def adaptation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anime beside the manga it adapts or is adapted into."""
-    return links.adaptation_scores(_catalog(spark, data_dir).titles)
+    return links.adaptation_scores(_titles(spark, data_dir))
 
 
 def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with the franchise that its relations tie it to."""
-    return links.franchises(_catalog(spark, data_dir).titles)
+    return links.franchises(_titles(spark, data_dir))
 
 
 def sequel_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's place in its series."""
-    return links.sequel_order(_catalog(spark, data_dir).titles)
+    return links.sequel_order(_titles(spark, data_dir))
 
 
 def recommendation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's standing in the graph of user recommendations."""
-    return links.recommendation_rank(_catalog(spark, data_dir).titles)
+    return links.recommendation_rank(_titles(spark, data_dir))
+
+
+def _titles(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return first_copies(CrawlFolder(spark, data_dir).documents(*kinds))
 
 
 def _catalog(spark: SparkSession, data_dir: str, *kinds: str) -> DocumentCatalog:

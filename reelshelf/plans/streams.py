@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.operators.frames import union_all
 from reelshelf.schemas import TITLE_KEY
 from reelshelf.sources.crawl_folder import CrawlFolder
 from reelshelf.sources.scratch import scratch_path
@@ -13,10 +12,9 @@ from reelshelf.streaming import documents, monitors
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append documents and tombstones as responses arrive, and list every record."""
-    target = scratch_path(spark, "ingest")
-    documents.start_ingest(CrawlFolder(spark, data_dir).fetch_log_stream(), target).awaitTermination()
-    sinks = Snapshot(spark, target)
-    records = union_all(sinks.read(name).withColumn("sink", F.lit(name)) for name in sinks.tables())
+    log, target = CrawlFolder(spark, data_dir).fetch_log_stream(), scratch_path(spark, "ingest")
+    documents.start_ingest(log, target).awaitTermination()
+    records = Snapshot(spark, target).read("records")
     return records.select("seq", *TITLE_KEY, "sink", F.length("body").alias("body_length"))
 
 

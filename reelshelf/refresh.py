@@ -11,7 +11,6 @@ from reelshelf.catalog.load import rebuild_catalog
 from reelshelf.catalog.normalize import of_kind
 from reelshelf.catalog.tables import Catalog, StoredCatalog
 from reelshelf.crawl.frontier import known_ids
-from reelshelf.crawl.merge import merge_collections
 from reelshelf.crawl.responses import first_hits, to_documents
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.functions.numbers import exact_average
@@ -19,6 +18,7 @@ from reelshelf.operators.frames import union_all
 from reelshelf.schemas import KINDS, TITLE_KEY
 from reelshelf.session import run_together
 from reelshelf.sources.crawl_folder import CrawlFolder
+from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
 STAGES = ("merge", "load", "report")
@@ -56,10 +56,10 @@ class Refresh:
         if self._is_done(store.snapshot):
             return
         state = self.data.state(kind)
-        held = (store.main(), state.main, state.staged)
+        held = (store.main(), state.main, store.staged(), state.staged)
         fetched = first_hits(of_kind(self.data.fetch_log(), kind))
         new = fetched.join(known_ids(*held).distinct(), TITLE_KEY, "left_anti")
-        store.replace_main(merge_collections(*held, to_documents(new, "fetched", kind)))
+        store.replace_main(*held, materialize(to_documents(new, "fetched", kind), "fetched"))
         store.publish(run_id=self.run_id)
 
     def _load(self) -> None:
@@ -94,7 +94,7 @@ def genre_report(catalog: Catalog, origins: DataFrame) -> DataFrame:
     """
 
     def totals(kind: str) -> DataFrame:
-        titles = catalog.measured_titles(kind).select("id", "mean")
+        titles = catalog.titles(kind, "mean")
         return (
             titles.join(of_kind(origins, kind).select(*TITLE_KEY, "origin"), "id")
             .join(catalog.table(f"{kind}_genre").toDF("id", "genre_id"), "id")

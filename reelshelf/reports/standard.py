@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelshelf.catalog.normalize import DATE_FIELDS
 from reelshelf.catalog.tables import Catalog, StoredCatalog
 from reelshelf.functions.dates import duration_years
 from reelshelf.functions.numbers import percentage
@@ -39,14 +40,14 @@ def studio_counts(catalog: Catalog) -> DataFrame:
 
 def most_listed(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles on most users' lists. Those without a count come first, as in PostgreSQL."""
-    titles = catalog.measured_titles(kind)
-    return _top_titles(titles, kind, F.desc_nulls_first("users_listed"), k, "users_listed")
+    titles = catalog.titles(kind, "title", "users_listed")
+    return _top_titles(titles, kind, F.desc_nulls_first("users_listed"), k)
 
 
 def top_by_mean(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles with the highest mean score, however few users gave it."""
-    scored = catalog.measured_titles(kind).where(F.col("mean").isNotNull())
-    return _top_titles(scored, kind, F.desc("mean"), k, "mean")
+    scored = catalog.titles(kind, "title", "mean").where(F.col("mean").isNotNull())
+    return _top_titles(scored, kind, F.desc("mean"), k)
 
 
 def highest_rated(catalog: Catalog, k: int = TOP) -> DataFrame:
@@ -65,24 +66,23 @@ def highest_rated(catalog: Catalog, k: int = TOP) -> DataFrame:
 def most_completed(catalog: Catalog, k: int = TOP) -> DataFrame:
     """The anime that most users have completed, with their other viewer counters."""
     counters = ("completed", "watching", "on_hold", "dropped", "plan_to_watch")
-    anime = catalog.measured_titles("anime")
-    return _top_titles(anime, "anime", F.desc_nulls_last("completed"), k, *counters)
+    anime = catalog.titles("anime", "title", *counters)
+    return _top_titles(anime, "anime", F.desc_nulls_last("completed"), k)
 
 
 def longest_running(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles with the longest time from start to end. Those still running are left out."""
-    finished = catalog.table(kind).dropna(subset=["start_date", "end_date"])
-    timed = finished.withColumn(
-        "duration_years", duration_years(F.col("start_date"), F.col("end_date"))
-    )
-    columns = ("start_date", "end_date", "duration_years")
-    return _top_titles(timed, kind, F.desc("duration_years"), k, *columns)
+    finished = catalog.titles(kind, "title", *DATE_FIELDS).dropna(subset=DATE_FIELDS)
+    timed = finished.withColumn("duration_years", duration_years(*map(F.col, DATE_FIELDS)))
+    return _top_titles(timed, kind, F.desc("duration_years"), k)
 
 
 def longest_titles(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles with the longest name in any variant, and which variant that is."""
     title_id = f"{kind}_id"
-    lengths = catalog.table(kind).select(F.col("id").alias(title_id), *longest_variant(F.col("title")))
+    lengths = catalog.titles(kind, "title").select(
+        F.col("id").alias(title_id), *longest_variant(F.col("title"))
+    )
     return lengths.orderBy(F.desc_nulls_last("max_length"), title_id).limit(k)
 
 
@@ -102,7 +102,7 @@ def genre_share(catalog: Catalog, names: Sequence[str] = ADULT_GENRES) -> DataFr
 
 def season_distribution(catalog: Catalog) -> DataFrame:
     """The number of anime that started in each season, over all years, largest first."""
-    seasonal = catalog.table("anime").where(F.col("season").isNotNull())
+    seasonal = catalog.titles("anime", "season").dropna()
     counts = seasonal.groupBy("season").agg(F.count("*").alias("anime_count"))
     return counts.orderBy(F.desc("anime_count"), "season")
 
@@ -142,7 +142,8 @@ def _dimension(catalog: Catalog, name: str) -> DataFrame:
     return catalog.table(name).select("id", "name").toDF(f"{name}_id", f"{name}_name")
 
 
-def _top_titles(titles: DataFrame, kind: str, order: Column, k: int, *columns: str) -> DataFrame:
-    title_id = f"{kind}_id"
+def _top_titles(titles: DataFrame, kind: str, order: Column, k: int) -> DataFrame:
+    """The first `k` of `titles` (id, title, further columns), with the title spelled out."""
+    title_id, columns = f"{kind}_id", titles.columns[2:]
     rows = titles.select(F.col("id").alias(title_id), *variant_columns(F.col("title")), *columns)
     return rows.orderBy(order, title_id).limit(k)

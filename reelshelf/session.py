@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python line behind every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The catalog jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even when that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -130,9 +130,9 @@ def _array_entries(spark: SparkSession, paths: Sequence[str], entry_type: str) -
 def _typed_documents(rows: DataFrame, kind: str) -> DataFrame:
     fields = DOCUMENT_FIELDS[check_kind(kind)]
     parsed = with_json_object(rows, "_parsed", F.col("body"), ["id", *fields])
-    title_id = _required(typed(F.col("_parsed.id"), LongType()), "a document has no id in")
+    title_id = _required(typed("_parsed.id", LongType()), "a document has no id in")
     return parsed.select(
-        "seq", title_id.alias("id"), *document_columns(F.col("_parsed"), fields), "body"
+        "seq", title_id.alias("id"), *document_columns("_parsed", fields), "body"
     )
 
 

@@ -1,15 +1,15 @@
 """Taking in fetched documents as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelshelf.crawl import responses
-from reelshelf.crawl.merge import first_copies
+from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.functions.lists import genre_names
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.ranking import first_per_key
-from reelshelf.schemas import TITLE_KEY
+from reelshelf.schemas import TITLE_KEY, collection_schema
 from reelshelf.sources.scratch import cached
 from reelshelf.sources.snapshots import Snapshot
 from reelshelf.sources.upserts import UpsertTable
@@ -17,29 +17,30 @@ from reelshelf.streaming.runner import start_publishing
 
 
 def start_ingest(log: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
-    """Append each hit to the table `documents` and each 404 to `tombstones`, by kind.
+    """Append hits and 404s to the table `records`, in one folder per `sink` and kind.
 
-    An id that is fetched again is appended again, but a response that is delivered again is not.
-    The tables are their own memory: every write is tagged with its range of `seq`, and a batch is
-    compared only with the writes that overlap it.
+    The sinks are `documents`, with the bodies unchanged, and `tombstones`. An id that is fetched
+    again is appended again, but a response that is delivered again is not. The table is its own
+    memory: every write notes its range of `seq`, and a batch is compared only with the writes
+    that overlap it.
     """
+    is_hit = responses.is_outcome(responses.DOCUMENT)
+    columns = {
+        "sink": F.when(is_hit, "documents").otherwise("tombstones"),
+        "body": F.when(is_hit, F.col("body")),
+    }
 
     def append(snapshot: Snapshot, batch: DataFrame) -> None:
-        with cached(responses.route(responses.delivered_once(batch))) as routed:
-            low, high = routed.agg(F.min("seq"), F.max("seq")).first()
-            for table, outcome, columns in (
-                ("documents", responses.DOCUMENT, ["seq", *TITLE_KEY, "fetched_at", "body"]),
-                ("tombstones", responses.TOMBSTONE, ["seq", *TITLE_KEY, "fetched_at"]),
-            ):
-                rows = routed.where(responses.is_outcome(outcome)).select(*columns)
-                overlapping = [part for part in snapshot.parts(table) if part.overlaps(low, high)]
-                if overlapping:
-                    stored = snapshot.read(table, overlapping).where(F.col("seq").between(low, high))
-                    rows = rows.join(stored, "seq", "left_anti")
-                snapshot.append(table, rows, partition_by=["kind"], bounds_of="seq")
-
-    answers = log.where(F.col("status_code").isin(responses.OK, responses.NOT_FOUND))
-    return start_publishing(answers, target, append, interval)
+        rows = responses.delivered_once(batch)
+        if "records" in snapshot:
+            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+            overlapping = [part for part in snapshot.parts("records") if part.overlaps(low, high)]
+            stored = snapshot.read("records", overlapping).where(F.col("seq").between(low, high))
+            rows = rows.join(stored, "seq", "left_anti")
+        records = responses.answers(rows).withColumns(columns).drop("outcome")
+        snapshot.append("records", records, partition_by=["sink", "kind"], bounds_of="seq")
+
+    return start_publishing(log.where(~responses.is_refused()), target, append, interval)
 
 
 def start_merge(
@@ -50,21 +51,17 @@ def start_merge(
     A stored title is never replaced. Any other ends up with its lowest-seq hit, even if that
     arrives after another. Hits that lose are dropped before they are typed or written.
     """
-    collection = _collection(Snapshot(log.sparkSession, target))
-    if not collection.exists():
-        collection.upsert(first_copies(stored).withColumn("body", _kept_body(stored)).withColumn("origin", F.lit("main")))
-        collection.snapshot.publish()
+    initial = _collection(Snapshot(log.sparkSession, target))
+    if not initial.exists():
+        titles = whole_first_copies(stored).withColumn("origin", F.lit("main"))
+        initial.upsert(titles.to(collection_schema()))
+        initial.snapshot.publish()
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:
         collection = _collection(snapshot)
         with cached(first_copies(batch)) as arrivals:
-            holders = collection.read(arrivals.select(*TITLE_KEY)).select(
-                *TITLE_KEY, "origin", F.col("seq").alias("held_seq")
-            )
-            displaces = (F.col("origin") == "fetched") & (F.col("seq") < F.col("held_seq"))
-            winners = arrivals.join(holders, TITLE_KEY, "left").where(
-                F.col("origin").isNull() | displaces
-            )
+            contests = _with_holders(arrivals, collection, "origin")
+            winners = contests.where(~F.col("held.origin").eqNullSafe("main") & _arrived_first())
             collection.upsert(responses.to_documents(winners, "fetched"))
 
     hits = responses.hits(log).select(*TITLE_KEY, "seq", "body")
@@ -82,22 +79,20 @@ def start_genre_counts(log: DataFrame, target: str, interval: str | None = None)
     Counts are adjusted, never recomputed. If a title's true first hit arrives late, the genres of
     the one it displaces are taken back.
     """
+    total = F.sum("title_count").alias("title_count")
 
     def adjust(snapshot: Snapshot, batch: DataFrame) -> None:
         counted = UpsertTable(snapshot, "counted_hits", first_copies)
-        with cached(first_copies(batch)) as arrivals:
-            earlier = counted.read(arrivals.select(*TITLE_KEY)) if counted.exists() else arrivals.limit(0)
-            held = earlier.select(*TITLE_KEY, F.struct("seq", "names").alias("held"))
-            wins = F.col("held").isNull() | (F.col("seq") < F.col("held.seq"))
-            with cached(arrivals.join(held, TITLE_KEY, "left").where(wins)) as winners:
-                changes = [_genre_changes(winners, "names", 1), _genre_changes(winners, "held.names", -1)]
-                if "genre_counts" in snapshot:
-                    changes.append(snapshot.read("genre_counts"))
-                totals = union_all(changes).groupBy("kind", "genre_name").agg(
-                    F.sum("title_count").alias("title_count")
-                )
-                snapshot.write("genre_counts", totals.where(F.col("title_count") > 0))
-                counted.upsert(winners.drop("held"))
+        with (
+            cached(first_copies(batch)) as arrivals,
+            cached(_with_holders(arrivals, counted, "names").where(_arrived_first())) as winners,
+        ):
+            terms = [_genre_changes(winners, "names", 1), _genre_changes(winners, "held.names", -1)]
+            if "genre_counts" in snapshot:
+                terms.append(snapshot.read("genre_counts"))
+            totals = union_all(terms).groupBy("kind", "genre_name").agg(total)
+            snapshot.write("genre_counts", totals.where(F.col("title_count") > 0))
+            counted.upsert(winners.drop("held"))
 
     hits = responses.hits(log, ["genres"]).select(*TITLE_KEY, "seq", genre_names().alias("names"))
     return start_publishing(hits, target, adjust, interval)
@@ -110,9 +105,17 @@ def _collection(snapshot: Snapshot) -> UpsertTable:
     return UpsertTable(snapshot, "documents", first_wins)
 
 
-def _kept_body(documents: DataFrame):
-    return F.col("body") if "body" in documents.columns else F.lit(None).cast("string")
+def _with_holders(arrivals: DataFrame, table: UpsertTable, column: str) -> DataFrame:
+    """Add `held`: the seq and `column` of the row that `table` has for the title, if any."""
+    rows = table.read(arrivals.select(*TITLE_KEY)) if table.exists() else arrivals.limit(0)
+    holders = rows.select(*TITLE_KEY, F.struct("seq", column).alias("held"))
+    return arrivals.join(holders, TITLE_KEY, "left")
+
+
+def _arrived_first() -> Column:
+    return F.col("held").isNull() | (F.col("seq") < F.col("held.seq"))
 
 
 def _genre_changes(hits: DataFrame, names: str, change: int) -> DataFrame:
-    return hits.select("kind", F.explode(names).alias("genre_name"), F.lit(change).alias("title_count"))
+    genres = hits.select("kind", F.explode(names).alias("genre_name"))
+    return genres.withColumn("title_count", F.lit(change))
