@@ -5,3 +5,20 @@ stays readable until the application ends. To keep the output, call the job with
 
 Where SQL can state a result, `sql/<query name>.sql` does so independently; see `definitions`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelshelf.plans import catalog, crawl, learning, reports, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    return {
+        name: function
+        for module in (crawl, catalog, reports, streams, learning)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

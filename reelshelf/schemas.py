@@ -102,14 +102,15 @@ def check_kind(kind: str) -> str:
 
 
 def document_schema(kind: str) -> StructType:
-    """Schema of a stored collection. `seq` is a document's position; the lowest copy is first."""
-    return _struct(seq=_LONG, id=_LONG, **DOCUMENT_FIELDS[check_kind(kind)])
+    """Schema of a stored collection.
 
+    `seq` is a document's position, so the lowest copy is the first. `body` is the raw JSON, which
+    only documents that came as JSON have.
+    """
+    return _struct(seq=_LONG, id=_LONG, **DOCUMENT_FIELDS[check_kind(kind)], body=_TEXT)
 
-def collection_schema(kind: str | None = None) -> StructType:
-    """Schema of a merged collection of one kind, or of any.
 
-    A document also has its `origin`, and its raw `body` if it came as JSON.
-    """
+def collection_schema(kind: str | None = None) -> StructType:
+    """Schema of a merged collection of one kind, or of any, with each document's `origin`."""
     fields = DOCUMENT_FIELDS[check_kind(kind)] if kind else ALL_DOCUMENT_FIELDS
     return _struct(kind=_TEXT, origin=_TEXT, seq=_LONG, id=_LONG, **fields, body=_TEXT)

@@ -83,12 +83,11 @@ class CrawlFolder:
     def _collections(
         self, kinds: tuple[str, ...], suffix: str, origin: str, missing_ok: bool
     ) -> DataFrame:
-        return union_all(
-            self._read(f"{kind}_{suffix}", schemas.document_schema(kind), missing_ok).select(
-                F.lit(kind).alias("kind"), F.lit(origin).alias("origin"), "*"
-            )
-            for kind in kinds or schemas.KINDS
-        )
+        def collection(kind: str) -> DataFrame:
+            rows = self._read(f"{kind}_{suffix}", schemas.document_schema(kind), missing_ok)
+            return rows.selectExpr(f"'{kind}' AS kind", f"'{origin}' AS origin", "*")
+
+        return union_all(map(collection, kinds or schemas.KINDS))
 
     def _read(self, table: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
         if missing_ok and not files.exists(self.spark, self.path(table)):

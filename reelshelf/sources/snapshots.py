@@ -7,6 +7,7 @@ is replacing. One job at a time may write to a folder; a second one fails when i
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -21,6 +22,8 @@ from reelshelf.operators.frames import empty_frame
 from reelshelf.session import run_together
 from reelshelf.sources import files
 
+logger = logging.getLogger(__name__)
+
 Rows = DataFrame | Callable[[], DataFrame]
 
 
@@ -135,6 +138,7 @@ class Snapshot:
         files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self.version += 1
         self.notes = manifest["notes"]
+        logger.info("published version %d of %s", self.version, self.folder)
         return self
 
     def unused_folders(self) -> list[str]:

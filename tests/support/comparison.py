@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at Spark results, and comparing them with DuckDB's."""
 
 import json
 import math
@@ -21,6 +21,19 @@ TABLES = (
 _JSON_COLUMNS = ("item", "title_json")
 
 
+def tuples(frame, *columns: str) -> list[tuple]:
+    """A frame's rows, or some columns of them, in the order in which they come."""
+    return [tuple(row) for row in frame.select(*columns or "*").collect()]
+
+
+def sorted_tuples(frame, *columns: str) -> list[tuple]:
+    return sorted(tuples(frame, *columns), key=_sort_key)
+
+
+def values(frame, column: str) -> list:
+    return [value for (value,) in tuples(frame, column)]
+
+
 def sql_rows(data_dir: str, statement: str, columns: list[str] | None = None) -> list[dict]:
     """Run a statement over a folder's tables, checking its column names if given."""
     with duckdb.connect() as connection:

@@ -30,7 +30,9 @@ def add_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(data, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(data, path / "_arriving")
+    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:
@@ -44,6 +46,17 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def data_files(snapshot, table: str, folder: str = "") -> list[Path]:
+    """The files of a published table, or of one folder in it, by name."""
+    parts = [Path(snapshot.path(table, part), folder) for part in snapshot.parts(table)]
+    return [file for part in parts for file in sorted(part.rglob("part-*"))]
+
+
+def rows_in_file_order(snapshot, table: str, folder: str = "") -> list[dict]:
+    files = data_files(snapshot, table, folder)
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def first_copies(folder: str, kind: str) -> dict[int, dict]:
     """A kind's stored documents by id, each id's lowest-seq one."""
     latest_first = sorted(read_rows(folder, f"{kind}_docs"), key=lambda row: -row["seq"])
