@@ -57,7 +57,7 @@ def foreign_key_faults(catalog: Catalog, bridges: Sequence[str] = model.BRIDGES)
 def domain_faults(catalog: Catalog) -> DataFrame:
     """The enum values of titles that lie outside their domain."""
     used = union_all(
-        field_values(catalog.table(kind), [], {name: F.col(name) for name in columns})
+        field_values(catalog.table(kind), [], dict(zip(columns, columns)))
         for kind, columns in model.ENUM_COLUMNS.items()
     ).withColumnRenamed("field", "subject")
     allowed = catalog.table("domains").withColumnRenamed("domain", "subject")

@@ -40,8 +40,20 @@ def source_field(column: str) -> Column:
     return F.col(_SOURCE_FIELDS.get(column, column))
 
 
+def source_texts(documents: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row (`keep`, field, value) for each non-null text behind the named catalog columns.
+
+    Columns that these documents' kind doesn't have are skipped.
+    """
+    present = set(documents.columns)
+    paths = {name: _SOURCE_FIELDS.get(name, name) for name in columns}
+    return field_values(
+        documents, keep, {name: path for name, path in paths.items() if path.split(".")[0] in present}
+    )
+
+
 def enum_value(domain: str) -> Column:
-    """That value as the catalog stores it: null if empty, or outside a fixed domain."""
+    """An enum value as the catalog stores it: null if empty, or outside a fixed domain."""
     value = source_field(domain)
     fixed = model.FIXED_DOMAINS.get(domain)
     return F.when(value.isin(*fixed) if fixed else value != "", value)
@@ -151,8 +163,7 @@ def statistics_links(numbered: DataFrame, kind: str) -> DataFrame:
 
 def domain_table(documents: DataFrame) -> DataFrame:
     """The allowed values (domain, value) of all six enumerated types, in one scan."""
-    present = [name for name in model.DERIVED_DOMAINS if name in documents.columns]
-    derived = field_values(documents, [], {name: enum_value(name) for name in present})
+    derived = source_texts(documents, [], model.DERIVED_DOMAINS).where("value != ''")
     fixed_values = [
         F.struct(F.lit(domain).alias("field"), F.lit(value).alias("value"))
         for domain, values in model.FIXED_DOMAINS.items()

@@ -14,16 +14,31 @@ from reelshelf.catalog.normalize import DATE_FIELDS, INSTANT_FIELDS
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions.dates import date_form, parse_date, parse_instant
 from reelshelf.functions.free_dates import with_free_date
-from reelshelf.functions.lists import genre_names, has_repeats
+from reelshelf.functions.lists import genre_names
 from reelshelf.functions.numbers import parse_counter
 from reelshelf.operators.constraints import broken_keys, orphans
-from reelshelf.operators.frames import field_values, union_all
+from reelshelf.operators.frames import union_all
 from reelshelf.schemas import COUNTERS, TITLE_KEY
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
 _ROW = ["kind", "seq", "id"]
 
+_HAS_REPEATS = "array_compact({0}) != array_distinct(array_compact({0}))"
+
+# By document field: the reasons it can give for a rejection, each with its condition.
+_COMPLETENESS_RULES = {
+    "alternative_titles": {"no_synonyms": "alternative_titles.synonyms IS NULL"},
+    "statistics": {"no_statistics": "kind = 'anime' AND statistics.status IS NULL"},
+}
+_LINK_RULES = {
+    "genres": {"repeated_genre": _HAS_REPEATS.format("genres.name")},
+    "studios": {
+        "repeated_studio": _HAS_REPEATS.format("studios.id"),
+        "studio_without_id": "exists(studios.id, studio -> studio IS NULL)",
+    },
+}
+
 
 def date_repairs(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every start or end date that isn't a plain yyyy-M-d, with its form and what it becomes."""
@@ -56,9 +71,24 @@ def free_text_dates(documents: DataFrame) -> DataFrame:
     )
 
 
+def lost_values(
+    documents: DataFrame, columns: Sequence[str], date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Every text `value` behind the named catalog columns that a load turns into null."""
+    field, text = F.col("field"), F.col("value")
+    is_lost = (
+        F.when(field.isin(*INSTANT_FIELDS), parse_instant(text).isNull())
+        .when(field.isin(*COUNTERS), parse_counter(text).isNull())
+        .when(field.isin(*DATE_FIELDS), parse_date(text, date_formats).isNull())
+    )
+    for domain, allowed in model.FIXED_DOMAINS.items():
+        is_lost = is_lost.when(field == domain, ~text.isin(*allowed))
+    return normalize.source_texts(documents, _ROW, columns).where(is_lost.otherwise(text == ""))
+
+
 def cast_failures(documents: DataFrame) -> DataFrame:
-    """Every timestamp and viewer counter whose text can't be converted, and so loads as null."""
-    return field_values(documents, _ROW, _unconvertible(documents)).select(*_finding())
+    """Every timestamp and viewer counter whose text can't be converted."""
+    return lost_values(documents, [*INSTANT_FIELDS, *COUNTERS]).select(*_finding())
 
 
 def quarantine(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -66,43 +96,26 @@ def quarantine(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFr
 
     `documents` must have been through `mark_later_copies`.
     """
-    nothing = F.lit(None).cast("string")
-    findings = [("later_copy", "id", F.col("is_later_copy"), nothing)]
-    for reason, (field, applies) in _link_faults(documents).items():
-        findings.append((reason, field, applies, nothing))
-    faulty = {
-        **_unconvertible(documents),
-        **{name: _if_lost(F.col(name), parse_date(F.col(name), date_formats)) for name in DATE_FIELDS},
-        **{
-            name: _if_lost(normalize.source_field(name), normalize.enum_value(name))
-            for name in _enum_fields(documents)
-        },
-    }
-    findings += [("faulty_value", name, text.isNotNull(), text) for name, text in faulty.items()]
-    entries = [
-        F.when(
-            applies,
-            F.struct(F.lit(reason).alias("reason"), F.lit(field).alias("field"), text.alias("value")),
-        )
-        for reason, field, applies, text in findings
-    ]
-    rows = documents.select(*_ROW, F.explode(F.array(*entries)).alias("entry"))
-    return rows.where(F.col("entry").isNotNull()).select(*_ROW, "entry.*")
+    rules = {"later_copy": "is_later_copy", **_rules(documents, _LINK_RULES)}
+    field = (
+        F.when(F.col("reason").contains("genre"), "genres")
+        .when(F.col("reason").contains("studio"), "studios")
+        .otherwise("id")
+    )
+    left_out = documents.select(*_ROW, F.explode(_reasons(rules)).alias("reason"))
+    columns = [*INSTANT_FIELDS, *COUNTERS, *DATE_FIELDS, *model.ENUM_COLUMNS["anime"]]
+    faulty = lost_values(documents, columns, date_formats)
+    return union_all(
+        [left_out.withColumn("field", field), faulty.withColumn("reason", F.lit("faulty_value"))]
+    )
 
 
 def screen(documents: DataFrame) -> DataFrame:
     """Add `reasons`, why a strict load would reject the document, and the resulting `verdict`."""
-    rules = {
-        "repeated_id": F.col("is_later_copy"),
-        "no_synonyms": F.col("alternative_titles.synonyms").isNull(),
-        **{reason: applies for reason, (_, applies) in _link_faults(documents).items()},
-    }
-    if "statistics" in documents.columns:
-        rules["no_statistics"] = (F.col("kind") == "anime") & F.col("statistics.status").isNull()
-    reasons = F.array_compact(F.array(*[F.when(rule, reason) for reason, rule in rules.items()]))
-    screened = mark_later_copies(documents).select(*documents.columns, reasons.alias("reasons"))
+    rules = {"repeated_id": "is_later_copy", **_rules(documents, _COMPLETENESS_RULES | _LINK_RULES)}
+    screened = mark_later_copies(documents).withColumn("reasons", _reasons(rules))
     verdict = F.when(F.array_size("reasons") == 0, "accepted").otherwise("rejected")
-    return screened.withColumn("verdict", verdict)
+    return screened.withColumn("verdict", verdict).drop("is_later_copy")
 
 
 def write_screened(documents: DataFrame, target: str, strict: bool = False) -> DataFrame:
@@ -141,8 +154,7 @@ def key_violations(documents: DataFrame) -> DataFrame:
 
 def domain_violations(documents: DataFrame, domains: DataFrame) -> DataFrame:
     """Every enum `value` of `documents`, by `origin` and `field`, that `domains` doesn't allow."""
-    sources = {name: normalize.source_field(name) for name in _enum_fields(documents)}
-    values = field_values(documents, ["origin", *_ROW], sources)
+    values = normalize.source_texts(documents, ["origin", *_ROW], model.ENUM_COLUMNS["anime"])
     allowed = materialize(domains.withColumnRenamed("domain", "field"), "domains")
     return values.join(allowed, ["field", "value"], "left_anti")
 
@@ -202,32 +214,14 @@ def _finding() -> list[Column | str]:
 
 
 def _date_texts(documents: DataFrame) -> DataFrame:
-    return field_values(documents, _ROW, {name: F.col(name) for name in DATE_FIELDS})
-
-
-def _if_lost(text: Column, converted: Column) -> Column:
-    return F.when(converted.isNull(), text)
-
-
-def _unconvertible(documents: DataFrame) -> dict[str, Column]:
-    """Each timestamp and counter field, as its text where conversion fails and null elsewhere."""
-    texts = {name: _if_lost(F.col(name), parse_instant(F.col(name))) for name in INSTANT_FIELDS}
-    if "statistics" in documents.columns:
-        for name in COUNTERS:
-            text = normalize.source_field(name)
-            texts[name] = _if_lost(text, parse_counter(text))
-    return texts
+    return normalize.source_texts(documents, _ROW, DATE_FIELDS)
 
 
-def _enum_fields(documents: DataFrame) -> tuple[str, ...]:
-    return model.ENUM_COLUMNS["anime" if "rating" in documents.columns else "manga"]
+def _rules(documents: DataFrame, by_field: dict[str, dict[str, str]]) -> dict[str, str]:
+    """The rules for the fields that these documents' kind has."""
+    present = [rules for field, rules in by_field.items() if field in documents.columns]
+    return {reason: rule for rules in present for reason, rule in rules.items()}
 
 
-def _link_faults(documents: DataFrame) -> dict[str, tuple[str, Column]]:
-    """The ways a document's lists can break a bridge's key: reason -> (field, whether it does)."""
-    faults = {"repeated_genre": ("genres", has_repeats(F.col("genres.name")))}
-    if "studios" in documents.columns:
-        ids = F.col("studios.id")
-        faults["repeated_studio"] = ("studios", has_repeats(ids))
-        faults["studio_without_id"] = ("studios", F.exists(ids, lambda studio: studio.isNull()))
-    return faults
+def _reasons(rules: dict[str, str]) -> Column:
+    return F.array_compact(F.array(*[F.when(F.expr(rule), reason) for reason, rule in rules.items()]))

@@ -70,13 +70,13 @@ def open_ranges(known: DataFrame, sweeps: Sequence[Sweep]) -> DataFrame:
     kinds = sorted({sweep.kind for sweep in sweeps})
     lowest = min(sweep.bounds[0] for sweep in sweeps)
     highest = max(sweep.bounds[1] for sweep in sweeps)
-    relevant = known.where(F.col("kind").isin(kinds) & F.col("id").between(lowest, highest))
+    relevant = known.where(F.col("kind").isin(kinds) & (F.col("id") >= lowest))
     # Counting id 0 as known opens the first range at 1, also for a kind without any data.
     origins = known.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(kinds)).alias("kind"), "id"
     )
     return (
-        missing_ranges(known_ids(relevant, origins), "kind")
+        missing_ranges(known_ids(relevant, origins), "kind", highest)
         .withColumn("sweep", F.explode(windows))
         .where(F.col("kind") == F.col("sweep.kind"))
         .select(
@@ -104,7 +104,9 @@ def worklist(state: CrawlState, size: int = DEFAULT_LIMIT, batch: int = BATCH_SI
     """The `size` lowest unknown ids of each kind, with their `position` and `batch_no` from 1."""
     if size < 0 or batch < 1:
         raise ValueError(f"can't list {size} ids in batches of {batch}")
-    ids = smallest_ids(gap_frontier(state, [Sweep(kind) for kind in KINDS]), "kind", size)
+    known = known_ids(state.main, state.staged, state.tombstones)
+    far_enough = size + known.count()
+    ids = smallest_ids(open_ranges(known, [Sweep(k, limit=far_enough) for k in KINDS]), "kind", size)
     return ids.withColumn("batch_no", F.ceil(F.col("position") / batch))
 
 

@@ -13,7 +13,7 @@ from reelshelf.crawl.audits import id_presence, is_in
 from reelshelf.crawl.responses import OK, has_status
 from reelshelf.functions.json_values import typed, with_json_object
 from reelshelf.operators.ranking import first_per_key
-from reelshelf.session import run_together
+from reelshelf.session import run_together, shuffle_partitions
 from reelshelf.sources.crawl_folder import CrawlState
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
@@ -114,7 +114,7 @@ def gather_listings(pages: DataFrame, target: str) -> Snapshot:
     ends = materialize(walk_ends(fetches), "walk-ends")
 
     # Ranges keep the files per season few, and still spread a large season over many tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     taken = _taken_pages(fetches, ends).select(*PAGE_KEY, "year", "season", "status_code", "body")
     entries = _entries(taken.repartitionByRange(tasks, "year", "season", *PAGE_KEY))
     items = entries.select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.crawl.merge import merge_collections
-from reelshelf.operators.frames import empty_frame
+from reelshelf.operators.frames import conform, empty_frame
 from reelshelf.schemas import TITLE_KEY, TOMBSTONES, check_kind, collection_schema
 from reelshelf.sources.crawl_folder import CrawlState
 from reelshelf.sources.snapshots import Snapshot
@@ -52,7 +52,7 @@ class CrawlStore:
 
     def replace_main(self, *collections: DataFrame) -> None:
         """Store the merge of `collections`, of which the staging is one, and empty the staging."""
-        self.snapshot.write("main", merge_collections(*collections).to(self._schemas["main"]))
+        self.snapshot.write("main", conform(merge_collections(*collections), self._schemas["main"]))
         self.snapshot.truncate("staged", self._schemas["staged"])
 
     def publish(self, **notes: str | None) -> None:
@@ -64,10 +64,10 @@ class CrawlStore:
         if self._initial is None:
             return empty_frame(self.spark, self._schemas[table])
         inherited = getattr(self._initial, table)
-        return inherited.where(F.col("kind") == self.kind).to(self._schemas[table])
+        return conform(inherited.where(F.col("kind") == self.kind), self._schemas[table])
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        rows = rows.to(self._schemas[table])
+        rows = conform(rows, self._schemas[table])
         if table not in self.snapshot:
             rows = self._read(table).unionByName(rows)
         self.snapshot.append(table, rows)

@@ -13,11 +13,6 @@ def distinct_values(values: Column) -> Column:
     return or_empty(F.array_except(values, F.array(F.lit(None))))
 
 
-def has_repeats(values: Column) -> Column:
-    """Whether some non-null entry appears twice."""
-    return F.array_size(or_empty(F.array_compact(values))) > F.array_size(distinct_values(values))
-
-
 def genre_names() -> Column:
     """A document's genres. Names compare exactly, and the empty name is a name."""
     return distinct_values(F.col("genres.name"))

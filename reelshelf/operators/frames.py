@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -13,10 +12,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, null where absent. Unlike `to`, it doesn't rebuild nested values."""
+    present = set(frame.columns)
+    nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
+    return frame.selectExpr(*[n if n in present else f"{null} AS {n}" for n, null in nulls.items()])
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, and so prunes from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return conform(spark.range(1).select(), schema).limit(0)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -29,12 +34,12 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The `row_count` of each named frame, 0 included, all counted in one job."""
-    names = union_all(frame.select(F.lit(name).alias("name")) for name, frame in frames.items())
-    counts = names.agg(*[F.count_if(F.col("name") == name).alias(name) for name in frames])
-    return counts.unpivot([], list(frames), name_column, "row_count")
+    rows = union_all(frame.selectExpr(f"{n} AS frame") for n, frame in enumerate(frames.values()))
+    counts = rows.selectExpr(*[f"count_if(frame = {n}) AS `{name}`" for n, name in enumerate(frames)])
+    return counts.unpivot([], None, name_column, "row_count")
 
 
-def field_values(frame: DataFrame, keep: Sequence[str], fields: Mapping[str, Column]) -> DataFrame:
-    """One row (`keep`, field, value) for each of `fields` that isn't null."""
-    wide = frame.select(*keep, *[value.alias(name) for name, value in fields.items()])
-    return wide.unpivot(list(keep), list(fields), "field", "value").where("value IS NOT NULL")
+def field_values(frame: DataFrame, keep: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+    """One row (`keep`, field, value) for each of `fields` (name to column path) that isn't null."""
+    wide = frame.selectExpr(*keep, *[f"{path} AS {name}" for name, path in fields.items()])
+    return wide.unpivot(list(keep), None, "field", "value").where("value IS NOT NULL")

@@ -1,6 +1,8 @@
 """Sets of ids as ranges. The work grows with the ids that exist, not with the span they cover."""
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.operators.frames import union_all
@@ -9,49 +11,51 @@ from reelshelf.operators.ordered import running_total
 LARGEST_ID = 2**63 - 1
 
 # Ids are packed 64 to a word. Words are then compared within ever larger blocks of the id space,
-# of 2**25, 2**44 and 2**63 ids, so that no window ever holds more than 2**19 rows.
+# each 2**19 times the size of the last, so that no window ever holds more rows than that.
 _WORD_BITS = 6
-_BLOCK_BITS = (25, 44, 63)
+_BLOCK_BITS = 19
 
 _IDS_PER_CHUNK = 10_000
 
 
-def missing_ranges(known: DataFrame, key: str) -> DataFrame:
-    """The maximal ranges (`key`, first_id, last_id) that lack from `known` (`key`, id).
+def missing_ranges(known: DataFrame, key: str, limit: int = LARGEST_ID) -> DataFrame:
+    """The maximal ranges (`key`, first_id, last_id) up to `limit` that `known` (`key`, id) lacks.
 
-    Ids must not be negative, and may repeat. Ranges start above the key's smallest id, and the
-    last one ends at `LARGEST_ID`.
+    Ids may repeat, and negative ones are ignored. Ranges start above the key's smallest id.
     """
-    words = known.groupBy(key, F.shiftright("id", _WORD_BITS).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("bits")
+    words = (
+        known.where(F.col("id").between(0, limit))
+        .groupBy(key, F.expr("id & ~63 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+        .selectExpr(key, "filter(sequence(base, base + 63), (_, i) -> bit_get(bits, i) = 1) AS ids")
     )
-    slots = F.sequence(F.col("word") * 64, F.col("word") * 64 + 63)
-    words = words.select(key, F.filter(slots, lambda _, bit: F.bit_get("bits", bit) == 1).alias("ids"))
-    ids = F.col("ids")
-    neighbors = F.arrays_zip(ids.alias("below"), F.slice(ids, 2, 64).alias("above"))
-    gaps = [words.select(key, F.inline(neighbors)).select(key, "below", _up_to(F.col("above")))]
-
-    spans = words.select(key, F.array_min(ids).alias("low"), F.array_max(ids).alias("below"))
-    for bits in _BLOCK_BITS:
+    # Each known id `below`, with the next one `above` it if that lies in the same word or block.
+    neighbors = [words.selectExpr(key, "inline(arrays_zip(ids, slice(ids, 2, 64))) AS (below, above)")]
+    spans = words.selectExpr(key, "array_min(ids) AS low", "array_max(ids) AS below")
+    for bits in count(_WORD_BITS + _BLOCK_BITS, _BLOCK_BITS):
         block = F.shiftright("low", bits)
         above = F.lead("low").over(Window.partitionBy(key, block).orderBy("low"))
-        gaps.append(spans.select(key, "below", _up_to(above, open_ended=bits == _BLOCK_BITS[-1])))
-        spans = spans.groupBy(key, block).agg(F.min("low").alias("low"), F.max("below").alias("below"))
+        covers_all = limit >> bits == 0
+        end = F.lit(limit if covers_all else None).cast("long")
+        neighbors.append(spans.select(key, "below", above.alias("above"), end.alias("end")))
+        if covers_all:
+            break
+        spans = spans.groupBy(key, block).agg(F.expr("min(low) low"), F.expr("max(below) below"))
 
     return (
-        union_all(gaps)
-        .where(F.col("below") < F.col("last_id"))
-        .select(key, F.try_add("below", F.lit(1)).alias("first_id"), "last_id")
+        union_all(neighbors)
+        .selectExpr(key, "try_add(below, 1) AS first_id", "coalesce(above - 1, end) AS last_id")
+        .where("first_id <= last_id")
     )
 
 
-def smallest_ids(ranges: DataFrame, key: str, count: int) -> DataFrame:
-    """The `count` smallest ids of each key's ranges, as (`key`, id, position from 1)."""
-    size = F.least(F.col("last_id") - F.col("first_id") + 1, F.lit(count))
+def smallest_ids(ranges: DataFrame, key: str, wanted: int) -> DataFrame:
+    """The `wanted` smallest ids of each key's ranges, as (`key`, id, position from 1)."""
+    size = F.least(F.col("last_id") - F.col("first_id") + 1, F.lit(wanted))
     needed = (
         running_total(ranges, [key], ["first_id"], size, "before")
-        .where(F.col("before") < count)
-        .withColumn("last_step", F.least(size, count - F.col("before")) - 1)
+        .where(F.col("before") < wanted)
+        .withColumn("last_step", F.least(size, wanted - F.col("before")) - 1)
     )
     # One range may hold most of the ids, so it is spread over tasks in chunks before it is listed.
     chunks = needed.withColumn(
@@ -63,8 +67,3 @@ def smallest_ids(ranges: DataFrame, key: str, count: int) -> DataFrame:
         (F.col("first_id") + F.col("step")).alias("id"),
         (F.col("before") + F.col("step") + 1).alias("position"),
     )
-
-
-def _up_to(next_known: Column, open_ended: bool = False) -> Column:
-    last_id = next_known - 1
-    return (F.coalesce(last_id, F.lit(LARGEST_ID)) if open_ended else last_id).alias("last_id")

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelshelf.sources.scratch import materialize
+from reelshelf.session import shuffle_partitions
+from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 _SLICE = "_slice"
 
@@ -23,13 +24,14 @@ def number_rows(
     The result is materialized, so it can be read any number of times at the cost of a scan.
     """
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = materialize(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
-        "numbered",
-    )
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    rows, last_slice = materialize_and_measure(in_order.withColumns(places), "rows", F.max(_SLICE))
+    if not last_slice:
+        return rows.withColumn(name, F.col(name) + (after + 1)).drop(_SLICE)
+
     # One row per partition. Its rows are already numbered consecutively, from an arbitrary start.
     slices = rows.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
-    shifts = [0] * (max((index for index, _, _ in slices), default=0) + 1)
+    shifts = [0] * (last_slice + 1)
     for index, first, size in sorted(slices):
         shifts[index] = after + 1 - first
         after += size
@@ -60,7 +62,7 @@ def running_total(
         .where(F.col("_carry").isNotNull())
     )
     total = F.coalesce("_carry", F.lit(0)) + F.coalesce(sum_before(weight, piece, order), F.lit(0))
-    carried = rows.join(F.broadcast(carries), piece, "left")
+    carried = _one_task_each(rows).join(F.broadcast(carries), piece, "left")
     return carried.select(*frame.columns, total.alias(name))
 
 
@@ -112,6 +114,11 @@ def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _one_task_each(slices: DataFrame) -> DataFrame:
+    """Partition for a window by slice. Hashing would give some tasks several and others none."""
+    return slices.repartitionById(shuffle_partitions(slices.sparkSession), _SLICE)
+
+
 def _runs_within_slices(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
@@ -121,7 +128,7 @@ def _runs_within_slices(
     changes = ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
     place = F.struct(*order)
     return (
-        _sliced(frame.select(*keys, *order, value), keys, order)
+        _one_task_each(_sliced(frame.select(*keys, *order, value), keys, order))
         .withColumn("_begins", is_first | changes)
         .withColumn("_piece", F.count_if("_begins").over(in_order))
         .groupBy(*keys, _SLICE, "_piece", value)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelshelf.sources import files
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -51,7 +53,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.option(_WRITE_SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from reelshelf.operators.frames import empty_frame
 from reelshelf.session import run_together
@@ -70,7 +70,7 @@ class Snapshot:
         return [Part(**part) for part in self._tables.get(table, {}).get("parts", [])]
 
     def path(self, table: str, part: Part) -> str:
-        return f"{self.folder}/{table}/{part.name}"
+        return f"{self._folder_of(table)}/{part.name}"
 
     def read(self, table: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of `table`, or of some of its parts."""
@@ -81,19 +81,12 @@ class Snapshot:
         chosen = self.parts(table) if parts is None else parts
         if not chosen:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.load(
-            [self.path(table, part) for part in chosen],
-            entry["format"],
-            schema,
-            basePath=f"{self.folder}/{table}",
-        )
+        paths = [self.path(table, part) for part in chosen]
+        if not entry["partition_by"]:
+            return self.spark.read.load(paths, entry["format"], schema)
+        rows = self.spark.read.load(paths, entry["format"], schema, basePath=self._folder_of(table))
         # A folder name can't tell empty text from null. Partition keys are never null.
-        restored = {
-            name: F.coalesce(name, F.lit("")).alias(name)
-            for name in entry["partition_by"]
-            if schema[name].dataType == StringType()
-        }
-        return rows.select(*[restored.get(name, name) for name in schema.names])
+        return rows.fillna("", entry["partition_by"]).selectExpr(*schema.names)
 
     def write(
         self,
@@ -144,10 +137,10 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or unfinished runs use, for a retention job."""
         return [
-            f"{self.folder}/{table}/{name}"
+            f"{self._folder_of(table)}/{name}"
             for table in self.tables()
             for name in sorted(
-                set(files.list_names(self.spark, f"{self.folder}/{table}"))
+                set(files.list_names(self.spark, self._folder_of(table)))
                 - {part.name for part in self.parts(table)}
             )
         ]
@@ -167,6 +160,9 @@ class Snapshot:
             "parts": [asdict(part) for part in parts],
         }
 
+    def _folder_of(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 

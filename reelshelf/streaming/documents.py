@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelshelf.crawl import responses
 from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.functions.lists import genre_names
-from reelshelf.operators.frames import union_all
+from reelshelf.operators.frames import conform, union_all
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import TITLE_KEY, collection_schema
 from reelshelf.sources.scratch import cached
@@ -54,7 +54,7 @@ def start_merge(
     initial = _collection(Snapshot(log.sparkSession, target))
     if not initial.exists():
         titles = whole_first_copies(stored).withColumn("origin", F.lit("main"))
-        initial.upsert(titles.to(collection_schema()))
+        initial.upsert(conform(titles, collection_schema()))
         initial.snapshot.publish()
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> None:

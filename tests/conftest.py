@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "3g",
-            # Thousands of tiny jobs never repay the optimizing compiler's time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
