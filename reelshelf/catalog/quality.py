@@ -71,6 +71,15 @@ def free_text_dates(documents: DataFrame) -> DataFrame:
     )
 
 
+def standardize_dates(documents: DataFrame) -> DataFrame:
+    """Rewrite as yyyy-MM-dd the dates that only a lenient reading finds, so a load keeps them."""
+    for field in DATE_FIELDS:
+        unreadable = F.when(parse_date(F.col(field)).isNull(), F.col(field))
+        recovered = F.coalesce(F.col("_free.date").cast("string"), field)
+        documents = with_free_date(documents, "_free", unreadable).withColumn(field, recovered)
+    return documents.drop("_free")
+
+
 def lost_values(
     documents: DataFrame, columns: Sequence[str], date_formats: Sequence[str] = ()
 ) -> DataFrame:

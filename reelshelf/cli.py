@@ -44,6 +44,7 @@ _OPTIONS = {
     "size": {"type": int, "help": "ids per kind"},
     "files": {"nargs": "+", "help": "JSON files, or folders of them"},
     "date_formats": {"nargs": "+", "help": "further Spark datetime patterns to accept"},
+    "free_dates": {"action": "store_true", "help": "also accept dates such as 'Apr 3rd, 1999'"},
     "strict": {"action": "store_true", "help": "publish nothing if any document is rejected"},
     "names": {"nargs": "+", "help": "exact genre names"},
     "url": {"help": "JDBC address"},
@@ -147,9 +148,13 @@ def rebuild(
     catalog: str,
     store: str | None = None,
     date_formats: Sequence[str] = (),
+    free_dates: bool = False,
 ) -> None:
     """Replace the catalog with a full load of the main collections."""
-    load.rebuild_catalog(_documents(spark, data, store), catalog, date_formats).row_counts().show()
+    stored = _documents(spark, data, store)
+    if free_dates:
+        stored = quality.standardize_dates(stored)
+    load.rebuild_catalog(stored, catalog, date_formats).row_counts().show()
 
 
 @_command

@@ -63,8 +63,9 @@ def walk_ends(fetches: DataFrame) -> DataFrame:
         F.col("next_url").isNull().alias("last"),
         "status_code",
     )
+    own_and_expected = F.array(page_no, page_no + 1, F.lit(0))
     slots = (
-        fetches.select("*", F.posexplode(F.array(page_no, page_no + 1, F.lit(0))).alias("role", "slot"))
+        fetches.select("*", F.posexplode(own_and_expected).alias("role", "slot"))
         .where(F.col("slot") >= 0)
         .groupBy("walk_id", "slot")
         .agg(F.max(F.when(F.col("role") == 0, found)).alias("page"))
@@ -88,6 +89,12 @@ def walk_ends(fetches: DataFrame) -> DataFrame:
     )
 
 
+def failed_walks(ends: DataFrame) -> DataFrame:
+    """Of `walk_ends`, those that failed, with the page to fetch again and the status it had."""
+    failed = ends.where(F.col("state") == "failed")
+    return failed.select("walk_id", F.col("page_count").alias("page_no"), "status_code")
+
+
 def walk_progress(fetches: DataFrame) -> DataFrame:
     """Each walk's `state`, with the `page_count` and `item_count` it has taken so far."""
     ends = materialize(walk_ends(fetches).drop("status_code"), "walk-ends")
@@ -120,16 +127,13 @@ def gather_listings(pages: DataFrame, target: str) -> Snapshot:
     items = entries.select(
         *PAGE_KEY, "pos", "year", "season", "anime_id", "title", F.to_json("entry").alias("item")
     )
-    failed = ends.where(F.col("state") == "failed").select(
-        "walk_id", F.col("page_count").alias("page_no"), "status_code"
-    )
 
     snapshot = Snapshot(spark, target)
     run_together(
         spark,
         [
             lambda: snapshot.write("items", items, partition_by=["year", "season"]),
-            lambda: snapshot.write("failed_walks", failed),
+            lambda: snapshot.write("failed_walks", failed_walks(ends)),
         ],
     )
     return snapshot.publish()

@@ -26,7 +26,7 @@ def mark_later_copies(documents: DataFrame) -> DataFrame:
 
 
 def whole_first_copies(documents: DataFrame) -> DataFrame:
-    """`first_copies` for readers of the long texts: an extra pass over the ids spares the shuffle."""
+    """`first_copies` for readers of the long texts: a pass over the ids spares the shuffle."""
     return copies.unmarked(mark_later_copies(documents))
 
 

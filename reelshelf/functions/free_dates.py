@@ -103,7 +103,8 @@ def _match(tokens: Column, layout: str, precision: str) -> Column:
     year, month, day = (
         found.get(part, F.lit("1")).try_cast("int") for part in ("year", "month", "day")
     )
-    century = F.when(F.length(found["year"]) > 2, 0).when(year <= CENTURY_PIVOT, 2000).otherwise(1900)
+    has_century = F.length(found["year"]) > 2
+    century = F.when(has_century, 0).when(year <= CENTURY_PIVOT, 2000).otherwise(1900)
     return F.when(
         tokens.rlike(pattern),
         F.struct(

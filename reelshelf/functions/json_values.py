@@ -63,7 +63,7 @@ def json_type(value: Column) -> Column:
 
 
 def typed(variant: str, data_type: DataType, path: str = "$", digits_as_text: bool = False) -> Column:
-    """What the column `variant` holds at `path`, as `data_type`; null at any level that doesn't fit.
+    """The column `variant` at `path`, as `data_type`; null at any level that doesn't fit.
 
     Nothing is coerced: `"7"` is no number, `7.5` is no integer, and `7` is no string unless
     `digits_as_text`. Decimals are rounded half up, and a number beyond its type's range is null.

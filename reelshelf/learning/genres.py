@@ -104,7 +104,7 @@ def suggest_genres(titles: DataFrame) -> DataFrame:
 
 
 def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
-    """One row: the share of test titles whose suggestion is among their genres, and the baseline's."""
+    """One row: the share of test titles that have the suggested genre, and the baseline's."""
 
     def share(guess: str) -> Column:
         return F.avg(F.array_contains("names", F.col(guess)).cast("double"))

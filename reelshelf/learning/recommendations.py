@@ -7,6 +7,8 @@ all titles with that topic, and smoothed towards its general appeal if it has th
 A suggestion is scored by its likeliest route, which is also its explanation.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from reelshelf.operators.frames import splittable, union_all
 from reelshelf.operators.ordered import running_total
 from reelshelf.operators.ranking import top_per_group
 from reelshelf.schemas import TITLE_KEY
+from reelshelf.session import run_together
 from reelshelf.sources.scratch import materialize
 
 # How much each sort of topic counts for a title, before its topics are scaled to add up to 1.
@@ -35,7 +38,7 @@ _PAIR = [*TITLE_KEY, "recommended_id"]
 def recommendation_votes(titles: DataFrame) -> DataFrame:
     """Users' recommendations as (kind, id, recommended_id, strength), between stored titles."""
     entries = titles.select(*TITLE_KEY, F.inline("recommendations").alias("recommended_id", "votes"))
-    stored = materialize(titles.select("kind", F.col("id").alias("recommended_id")), "stored-ids")
+    stored = splittable(titles.select("kind", F.col("id").alias("recommended_id")))
     return (
         entries.where((F.col("votes") >= 1) & (F.col("id") != F.col("recommended_id")))
         .groupBy(*_PAIR)
@@ -51,8 +54,10 @@ def recommend(titles: DataFrame, votes: DataFrame, k: int = 10) -> DataFrame:
     null for "anything". The result is exact for the model: a title looks at the head of each of
     its topics' rankings, as far down as it takes to get past the titles it can't be given.
     """
-    votes = materialize(votes, "votes")
-    profiles = _profiles(titles, votes)
+    described, votes = run_together(
+        titles.sparkSession, [partial(_described, titles), partial(materialize, votes, "votes")]
+    )
+    profiles = _profiles(described, votes)
     memberships = profiles.select(*TITLE_KEY, "appeal", "given", F.inline("topics"))
     page_size = k + 1
     rankings = _topic_rankings(memberships, votes, page_size)
@@ -106,22 +111,26 @@ def holdout_hit_rates(titles: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _profiles(titles: DataFrame, votes: DataFrame) -> DataFrame:
-    """Each title's weighted `topics`, its `appeal`, and the ids already `given` for it."""
+def _described(titles: DataFrame) -> DataFrame:
+    """Each title's audience, genre `names`, and the `suggested_genre` of its synopsis."""
     texts = materialize(
         titles.select(
             *TITLE_KEY, "num_list_users", genre_names().alias("names"), synopsis_words().alias("words")
         ),
         "synopses",
     )
-    model = train_genre_model(texts.where((F.array_size("names") > 0) & (F.array_size("words") > 0)))
+    model = train_genre_model(texts.where("array_size(names) > 0 AND array_size(words) > 0"))
+    return texts.join(model.best_genres(texts), TITLE_KEY, "left").drop("words")
+
+
+def _profiles(described: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each title's weighted `topics`, its `appeal`, and the ids already `given` for it."""
     # A title's votes all come from one document, so their list is no larger than that was.
     given = votes.groupBy(*TITLE_KEY).agg(F.collect_list("recommended_id").alias("given"))
     received = votes.groupBy("kind", F.col("recommended_id").alias("id")).count()
     audience = F.sqrt((F.greatest("num_list_users", F.lit(0)) + 1.0) / _AUDIENCE_PER_VOTE)
     profiles = (
-        texts.join(model.best_genres(texts), TITLE_KEY, "left")
-        .join(given, TITLE_KEY, "left")
+        described.join(given, TITLE_KEY, "left")
         .join(received, TITLE_KEY, "left")
         .select(
             *TITLE_KEY,
@@ -134,7 +143,7 @@ def _profiles(titles: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def _topics() -> Column:
-    """A list of (topic, weight). A topic wraps its genre in a struct, so that null can be joined."""
+    """A list of (topic, weight). A topic wraps its genre in a struct, so null can be joined."""
     suggested = F.col("suggested_genre")
     total = (
         F.array_size("names") * _LISTED_WEIGHT

@@ -1,6 +1,7 @@
 """Estimating an anime's mean score from its other fields, by ridge regression."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _CATEGORIES = ("media_type", "source", "rating", "status", "nsfw")
 _AMOUNTS = ("num_list_users", "num_scoring_users", "num_episodes", "average_episode_duration")
 
-# Genres and categories are hashed into this many weights, few enough to solve for in one pass.
-_LABEL_BUCKETS = 1024
+# The commonest genres and categories get a weight each; this many can be solved for in one pass.
+_WEIGHTED_LABELS = 1024
 
 # A genre or studio needs this many anime before half of its apparent effect is believed.
 _PRIOR_STRENGTH = 3.0
@@ -93,13 +94,12 @@ def _regress(rows: DataFrame, numbers: list[str]) -> DataFrame:
     if low == high:
         only_score = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if low is None else float(low)
         return rows.withColumn("prediction", F.lit(only_score))
-    hashed = HashingTF(inputCol="labels", outputCol="hashed", numFeatures=_LABEL_BUCKETS)
-    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    features = assembler.transform(hashed.transform(rows))
+    encoder = CountVectorizer(inputCol="labels", outputCol="flags", vocabSize=_WEIGHTED_LABELS)
+    assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
     ridge = LinearRegression(
         labelCol="mean", regParam=_PRIOR_STRENGTH / count, standardization=False, solver="normal"
     )
-    return ridge.fit(features.where(is_train)).transform(features)
+    return Pipeline(stages=[encoder, assembler, ridge]).fit(rows.where(is_train)).transform(rows)
 
 
 def _numbers() -> dict[str, Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelshelf.operators.frames import splittable
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 10
 
 # Arrow batches that one task links up at a time: five million edges at Spark's default size.
 _BATCHES_AT_ONCE = 500

@@ -28,8 +28,9 @@ def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> Dat
         "sets",
     )
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.
+    members = top_per_group(rows, ["own"], ["id"], k + 1)
     sets, largest = materialize_and_measure(
-        top_per_group(rows, ["own"], ["id"], k + 1).groupBy("own").agg(F.collect_list("id").alias("ids")),
+        members.groupBy("own").agg(F.collect_list("id").alias("ids")),
         "distinct-sets",
         F.max(F.array_size("own")),
     )

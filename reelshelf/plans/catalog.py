@@ -142,6 +142,11 @@ def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine(mark_later_copies(CrawlFolder(spark, data_dir).documents()))
 
 
+def studio_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studio ids that come under several names, and the studio entries without an id."""
+    return quality.studio_conflicts(CrawlFolder(spark, data_dir).documents("anime"))
+
+
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timestamps and viewer counters that can't be converted."""
     return quality.cast_failures(CrawlFolder(spark, data_dir).documents())

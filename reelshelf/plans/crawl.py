@@ -15,8 +15,8 @@ from reelshelf.functions.json_values import typed, with_json_object
 from reelshelf.operators.frames import union_all
 from reelshelf.schemas import KINDS, TITLE_KEY
 from reelshelf.session import run_together
+from reelshelf.sources import json_files
 from reelshelf.sources.crawl_folder import CrawlFolder, CrawlState
-from reelshelf.sources.json_files import line_digest, write_json_lines
 from reelshelf.sources.scratch import scratch_path
 
 
@@ -63,14 +63,31 @@ def seasonal_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.gather_listings(pages, scratch_path(spark, "listings")).read("items")
 
 
+def failed_listing_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing walks that ran into a bad page, with that page and its status."""
+    pages = listings.parse_pages(CrawlFolder(spark, data_dir).listing_pages())
+    return listings.failed_walks(listings.walk_ends(listings.first_fetches(pages)))
+
+
+def collection_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored titles as JSON Lines, and show them as imported from there again."""
+    titles = merge.whole_first_copies(CrawlFolder(spark, data_dir).documents())
+    export = json_files.write_json_lines(
+        json_files.document_json(titles), scratch_path(spark, "export")
+    )
+    restored = union_all(json_files.read_json_lines(spark, export.folder, kind) for kind in KINDS)
+    genres = F.array_join("genres.name", "|").alias("genres")
+    return restored.select(*TITLE_KEY, "title", "synopsis", "mean", genres)
+
+
 def json_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each title's first hit as JSON Lines, and describe every line as read back."""
     first_hits = responses.first_hits(CrawlFolder(spark, data_dir).fetch_log())
-    export = write_json_lines(first_hits, scratch_path(spark, "export"))
+    export = json_files.write_json_lines(first_hits, scratch_path(spark, "export"))
     line = F.col("value")
     lines = with_json_object(export.read("documents"), "doc", line, ["title", "alternative_titles"])
     described = lines.select(
-        line_digest(line),
+        json_files.line_digest(line),
         typed("doc.title", StringType()).alias("title"),
         typed("doc.alternative_titles", StringType(), "$.ja").alias("jp_title"),
         F.array_size(F.array_distinct(F.json_object_keys(line))).alias("member_count"),

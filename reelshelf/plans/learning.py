@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.crawl.merge import first_copies
+from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.learning import audiences, genres, recommendations, scores
 from reelshelf.schemas import TITLE_KEY
 from reelshelf.sources.crawl_folder import CrawlFolder
@@ -12,7 +12,7 @@ from reelshelf.sources.scratch import scratch_path
 
 def predict_anime_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated score for every anime, including those that have none yet."""
-    anime = _titles(spark, data_dir, "anime")
+    anime = _anime(spark, data_dir)
     return scores.write_score_predictions(anime, scratch_path(spark, "scores")).read("predictions")
 
 
@@ -26,7 +26,7 @@ def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched anime's audience pattern, one of four."""
-    anime = _titles(spark, data_dir, "anime")
+    anime = _anime(spark, data_dir)
     written = audiences.write_audience_clusters(anime, scratch_path(spark, "audiences"))
     return written.read("members").select("id", "viewers", "cluster", "distance")
 
@@ -42,5 +42,9 @@ def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.holdout_hit_rates(_titles(spark, data_dir))
 
 
-def _titles(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return first_copies(CrawlFolder(spark, data_dir).documents(*kinds))
+def _anime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_copies(CrawlFolder(spark, data_dir).documents("anime"))
+
+
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return whole_first_copies(CrawlFolder(spark, data_dir).documents())

@@ -49,7 +49,8 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track whether each listing walk is complete, failed or waiting."""
-    return _caught_up(monitors.LISTING_PROGRESS, CrawlFolder(spark, data_dir).listing_pages_stream())
+    pages = CrawlFolder(spark, data_dir).listing_pages_stream()
+    return _caught_up(monitors.LISTING_PROGRESS, pages)
 
 
 def _caught_up(monitor: monitors.Monitor, stream: DataFrame) -> DataFrame:

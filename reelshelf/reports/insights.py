@@ -121,16 +121,13 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
 
 def season_trend(anime: DataFrame) -> DataFrame:
     """Output, audience, score and studios per year and season, against the year before."""
-    credits = (
-        anime.select(
-            "start_season.year",
-            enum_value("season").alias("season"),
-            "num_list_users",
-            "mean",
-            F.explode(_with_total(studio_ids())).alias("studio_id"),
-        )
-        .dropna(subset=["year", "season"])
-    )
+    credits = anime.select(
+        "start_season.year",
+        enum_value("season").alias("season"),
+        "num_list_users",
+        "mean",
+        F.explode(_with_total(studio_ids())).alias("studio_id"),
+    ).dropna(subset=["year", "season"])
     # An anime has one row without a studio, and its own measures are taken from that one only.
     is_title_row = F.col("studio_id").isNull()
     seasons = credits.groupBy("year", "season").agg(
@@ -139,8 +136,8 @@ def season_trend(anime: DataFrame) -> DataFrame:
         exact_average(F.when(is_title_row, F.col("mean"))).alias("average_mean"),
         F.count_distinct("studio_id").alias("studio_count"),
     )
-    year_before = Window.partitionBy("season").orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
-    count_before = F.coalesce(F.sum("anime_count").over(year_before), F.lit(0))
+    by_year = Window.partitionBy("season").orderBy(F.col("year").cast("long"))
+    count_before = F.coalesce(F.sum("anime_count").over(by_year.rangeBetween(-1, -1)), F.lit(0))
     return seasons.withColumn("count_change", F.col("anime_count") - count_before)
 
 

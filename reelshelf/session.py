@@ -28,7 +28,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("reelshelf").config(map={**_SETTINGS, **(settings or {})})
+    chosen = {**_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("reelshelf").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -37,7 +37,7 @@ def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -
     numbered = entries.join(materialize(offsets, "file-offsets"), "file").select(
         "file", (F.col("before") + F.col("index") + 1).alias("seq"), F.col("entry").alias("body")
     )
-    return _typed_documents(numbered, kind)
+    return _typed_documents(numbered, kind, "seq")
 
 
 def import_document_arrays(
@@ -49,15 +49,14 @@ def import_document_arrays(
     return spark.read.schema(documents.schema).parquet(table_path)
 
 
-def read_document_lines(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
-    """Typed documents from an export by `write_json_lines`.
+def read_json_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """One kind's typed documents from the export that `write_json_lines` published in `folder`.
 
     An export holds each title once and in id order, so the id also serves as `seq`.
     """
-    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.lit(0).alias("seq"), F.col("value").alias("body")
-    )
-    return _typed_documents(lines.where(F.trim("body") != ""), kind).withColumn("seq", F.col("id"))
+    lines = Snapshot(spark, folder).read("documents").where(F.col("kind") == kind)
+    bodies = lines.select("kind", F.lit(folder).alias("file"), F.col("value").alias("body"))
+    return _typed_documents(bodies, kind, "kind").withColumn("seq", F.col("id"))
 
 
 def read_tombstone_lists(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -127,12 +126,12 @@ def _array_entries(spark: SparkSession, paths: Sequence[str], entry_type: str) -
     return parsed.select("file", F.posexplode(entries).alias("index", "entry"))
 
 
-def _typed_documents(rows: DataFrame, kind: str) -> DataFrame:
+def _typed_documents(rows: DataFrame, kind: str, keep: str) -> DataFrame:
     fields = DOCUMENT_FIELDS[check_kind(kind)]
     parsed = with_json_object(rows, "_parsed", F.col("body"), ["id", *fields])
     title_id = _required(typed("_parsed.id", LongType()), "a document has no id in")
     return parsed.select(
-        "seq", title_id.alias("id"), *document_columns("_parsed", fields), "body"
+        keep, title_id.alias("id"), *document_columns("_parsed", fields), "body"
     )
 
 

@@ -26,7 +26,7 @@ def start_publishing(
     apply_batch: Callable[[Snapshot, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that lets `apply_batch` change the tables in `target`, and publishes each batch.
+    """Start a query that lets `apply_batch` change the tables in `target`, and publishes them.
 
     The batch's number is published with its tables, so a batch that Spark replays after a stop is
     recognized and changes nothing. With an `interval`, such as "1 minute", the query runs until

@@ -119,6 +119,12 @@ def test_screening(spark, crawl, golden_data, target):
     assert quality.write_screened(golden_data.documents(), target, strict=True).count() == 6
 
 
+def test_free_text_dates_can_be_made_loadable(crawl):
+    data = crawl(anime_docs=[{"seq": 1, "id": 1, "start_date": "Apr 3rd, 1999", "end_date": "soon"}])
+    repaired = quality.standardize_dates(data.documents())
+    assert tuples(repaired, "start_date", "end_date") == [("1999-04-03", "soon")]
+
+
 def test_studio_conflicts_are_reported(crawl, target):
     studios = [{"id": 1, "name": "B"}, {"id": 1, "name": "A"}, {"id": 2, "name": "C"}, {"name": "D"}]
     anime = crawl(anime_docs=[{"seq": 1, "id": 1, "studios": studios}]).documents("anime")
@@ -174,11 +180,18 @@ def test_the_database_enforces_keys_and_can_be_reloaded(spark, catalog):
         assert sorted_tuples(loaded.table("anime_genre")) == [(2, 1), (5, 2)]
 
 
+def test_a_fill_recovers_from_rows_that_a_lost_task_left(spark):
+    with embedded_database(spark) as derby:
+        derby.execute(['CREATE TABLE "t" ("id" BIGINT PRIMARY KEY)', 'INSERT INTO "t" VALUES (1)'])
+        derby.fill("t", spark.range(3, numPartitions=1))
+        assert sorted(values(derby.read("t", "id"), "id")) == [0, 1, 2]
+
+
 def test_postgres_gets_its_own_types(spark, crawl):
     data = crawl(anime_docs=[NEWCOMER | {"media_type": "it's"}])
     with (
         mock.patch.object(Database, "table_names", return_value={"anime", "anime_genre"}),
-        mock.patch.object(Database, "insert"),
+        mock.patch.object(Database, "fill"),
         mock.patch.object(Database, "execute") as execute,
     ):
         postgres = Database(spark, "jdbc:postgresql://example.org/catalog")

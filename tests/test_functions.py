@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked and generated text. All broken text is made up for the test."""
+"""Column expressions, on chosen and generated text. All broken text is made up for the test."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -53,7 +53,7 @@ def test_only_strict_json_objects_are_accepted(spark):
     bad = {
         *[f'{{"{member}":{fault}}}' for member in "ab" for fault in faults],
         *[f'{{"a":1}}{rest}' for rest in (" x", "}", ",", "]}", ',{"a":2}', '],"b":[1', "\0")],
-        *('{"a":1,}', "{a:1}", "{}", '[{"a":1}]', '﻿{"a":1}', '{"a":{"b":1}', '{"a":[1', ""),
+        *('{"a":1,}', "{a:1}", "{}", '[{"a":1}]', '\ufeff{"a":1}', '{"a":{"b":1}', '{"a":[1', ""),
     }
     assert accepted(spark, good | bad | {None}) == good
 

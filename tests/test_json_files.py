@@ -55,8 +55,9 @@ def test_tombstone_lists(spark, tmp_path):
 
 @pytest.mark.parametrize("text", ["", "[1, 2", '["1"]', "[1.5]", "[null]", "7", "[1] 2", f"[{2**63}]"])
 def test_a_malformed_tombstone_list_is_an_error(spark, tmp_path, text):
+    paths = {"anime": [write(tmp_path, "bad.json", text)]}
     with pytest.raises(Exception, match="bad.json"):
-        json_files.read_tombstone_lists(spark, {"anime": [write(tmp_path, "bad.json", text)]}).collect()
+        json_files.read_tombstone_lists(spark, paths).collect()
 
 
 def test_export_is_sorted_readable_and_replaced_whole(crawl, target, spread_out):
@@ -74,8 +75,7 @@ def test_export_is_sorted_readable_and_replaced_whole(crawl, target, spread_out)
 
 def test_typed_documents_survive_export_and_import(spark, golden_data, target):
     anime = first_copies(golden_data.documents("anime"))
-    export = json_files.write_json_lines(json_files.document_json(anime), target)
-    paths = [str(file) for file in data_files(export, "documents")]
-    restored = json_files.read_document_lines(spark, paths, "anime")
+    json_files.write_json_lines(json_files.document_json(anime), target)
+    restored = json_files.read_json_lines(spark, target, "anime")
     columns = ("id", *DOCUMENT_FIELDS["anime"])
     assert tuples(restored.orderBy("id"), *columns) == tuples(anime.orderBy("id"), *columns)

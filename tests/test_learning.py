@@ -1,6 +1,7 @@
 """The models, by held-out accuracy and by what they must never depend on."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -54,6 +55,16 @@ def test_every_anime_gets_a_score_on_the_scale(spark, request, folder):
     assert all((row.role == "unscored") == (row.mean is None) for row in rows)
 
 
+@pytest.mark.parametrize("has_numbers", [True, False])
+def test_scores_need_no_informative_field(spark, crawl, has_numbers):
+    amounts = ("num_list_users", "num_scoring_users", "num_episodes", "average_episode_duration")
+    numbers = dict.fromkeys(amounts, 1) | {"statistics": {"status": dict.fromkeys(COUNTERS, "1")}}
+    fields = numbers if has_numbers else {}
+    data = crawl(anime_docs=[{"seq": n, "id": n, "mean": Decimal(n), **fields} for n in (4, 5, 9)])
+    predictions = values(learning.predict_anime_mean(spark, data.folder), "predicted_mean")
+    assert predictions == pytest.approx([6.0] * 3, abs=0.01)
+
+
 def test_genre_suggestions_beat_the_commonest_without_seeing_test_labels(titles, target):
     written = genres.write_genre_suggestions(titles, target)
     rows = written.read("predictions").collect()

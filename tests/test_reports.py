@@ -24,8 +24,10 @@ def catalog(request, spark, golden_data, published):
     if request.param == "database":
         with embedded_database(spark) as database:
             yield load_database(published, database)
+    elif request.param == "published":
+        yield published
     else:
-        yield published if request.param == "published" else DocumentCatalog(golden_data.documents())
+        yield DocumentCatalog(golden_data.documents())
 
 
 @pytest.mark.parametrize(
