@@ -48,7 +48,9 @@ def source_texts(documents: DataFrame, keep: Sequence[str], columns: Sequence[st
     present = set(documents.columns)
     paths = {name: _SOURCE_FIELDS.get(name, name) for name in columns}
     return field_values(
-        documents, keep, {name: path for name, path in paths.items() if path.split(".")[0] in present}
+        documents,
+        keep,
+        {name: path for name, path in paths.items() if path.split(".")[0] in present},
     )
 
 
@@ -169,5 +171,7 @@ def domain_table(documents: DataFrame) -> DataFrame:
         for domain, values in model.FIXED_DOMAINS.items()
         for value in values
     ]
-    fixed = documents.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*fixed_values)))
+    fixed = documents.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.array(*fixed_values))
+    )
     return derived.distinct().unionByName(fixed).withColumnRenamed("field", "domain")

@@ -146,7 +146,9 @@ def key_violations(documents: DataFrame) -> DataFrame:
     records = [
         documents.select(F.col("kind").alias("table_name"), title_id),
         studios.select(
-            F.lit("anime_studio").alias("table_name"), F.col("anime_id").alias("title_id"), "studio_id"
+            F.lit("anime_studio").alias("table_name"),
+            F.col("anime_id").alias("title_id"),
+            "studio_id",
         ),
         studios.select("studio_id", "name")
         .distinct()
@@ -174,7 +176,9 @@ def orphan_links(staged: DataFrame, documents: DataFrame) -> DataFrame:
     links = union_all(
         [
             titles.select(
-                *TITLE_KEY, F.lit("genre").alias("linked"), F.explode(genre_names()).alias("linked_key")
+                *TITLE_KEY,
+                F.lit("genre").alias("linked"),
+                F.explode(genre_names()).alias("linked_key"),
             ),
             normalize.studio_links(titles).select(
                 F.lit("anime").alias("kind"),
@@ -205,7 +209,9 @@ def orphan_links(staged: DataFrame, documents: DataFrame) -> DataFrame:
 def studio_conflicts(documents: DataFrame) -> DataFrame:
     """Studio ids that come under `several_names`, and entries with `no_id`, each name counted."""
     spellings = materialize(
-        normalize.studio_entries(documents).groupBy("id", "name").agg(F.count("*").alias("entries")),
+        normalize.studio_entries(documents).groupBy("id", "name").agg(
+            F.count("*").alias("entries")
+        ),
         "studio-names",
     )
     disputed = spellings.groupBy("id").agg(F.count("name").alias("names")).where("names > 1")
@@ -233,4 +239,6 @@ def _rules(documents: DataFrame, by_field: dict[str, dict[str, str]]) -> dict[st
 
 
 def _reasons(rules: dict[str, str]) -> Column:
-    return F.array_compact(F.array(*[F.when(F.expr(rule), reason) for reason, rule in rules.items()]))
+    return F.array_compact(
+        F.array(*[F.when(F.expr(rule), reason) for reason, rule in rules.items()])
+    )

@@ -59,7 +59,9 @@ def id_coverage(state: CrawlState, block_size: int = 1000) -> DataFrame:
 
 def retry_backlog(state: CrawlState, log: DataFrame) -> DataFrame:
     """Unknown ids that were asked for but never answered, with their attempts and last status."""
-    attempts = responses.route(log).select("seq", *TITLE_KEY, "fetched_at", "status_code", "outcome")
+    attempts = responses.route(log).select(
+        "seq", *TITLE_KEY, "fetched_at", "status_code", "outcome"
+    )
     per_id = (
         attempts.distinct()
         .groupBy(*TITLE_KEY)
@@ -104,7 +106,9 @@ def tombstone_conflicts(state: CrawlState, log: DataFrame) -> DataFrame:
 
 def missing_link_targets(state: CrawlState) -> DataFrame:
     """Titles that stored documents relate to or recommend, but that aren't stored themselves."""
-    targets = F.array_union(related_titles(), title_keys(F.col("kind"), F.col("recommendations.id")))
+    targets = F.array_union(
+        related_titles(), title_keys(F.col("kind"), F.col("recommendations.id"))
+    )
     wanted = (
         first_copies(state.main)
         .select(F.inline(targets))

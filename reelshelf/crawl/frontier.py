@@ -106,7 +106,9 @@ def worklist(state: CrawlState, size: int = DEFAULT_LIMIT, batch: int = BATCH_SI
         raise ValueError(f"can't list {size} ids in batches of {batch}")
     known = known_ids(state.main, state.staged, state.tombstones)
     far_enough = size + known.count()
-    ids = smallest_ids(open_ranges(known, [Sweep(k, limit=far_enough) for k in KINDS]), "kind", size)
+    ids = smallest_ids(
+        open_ranges(known, [Sweep(k, limit=far_enough) for k in KINDS]), "kind", size
+    )
     return ids.withColumn("batch_no", F.ceil(F.col("position") / batch))
 
 

@@ -40,7 +40,10 @@ def resume_crawl(
     found, dead = _settle(log, Sweep(store.kind, start, limit), known, "fetched")
     run_together(
         store.spark,
-        [lambda: store.replace_main(main, found, store.staged()), lambda: store.add_tombstones(dead)],
+        [
+            lambda: store.replace_main(main, found, store.staged()),
+            lambda: store.add_tombstones(dead),
+        ],
     )
     store.publish()
 

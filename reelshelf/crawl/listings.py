@@ -165,7 +165,9 @@ def _taken_pages(fetches: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def _entries(pages: DataFrame) -> DataFrame:
-    entries = parse_pages(pages).select(*pages.columns, F.posexplode("entries").alias("pos", "entry"))
+    entries = parse_pages(pages).select(
+        *pages.columns, F.posexplode("entries").alias("pos", "entry")
+    )
     return entries.withColumns(
         {
             "anime_id": typed("entry", LongType(), "$.node.id"),

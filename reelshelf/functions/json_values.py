@@ -62,7 +62,9 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def typed(variant: str, data_type: DataType, path: str = "$", digits_as_text: bool = False) -> Column:
+def typed(
+    variant: str, data_type: DataType, path: str = "$", digits_as_text: bool = False
+) -> Column:
     """The column `variant` at `path`, as `data_type`; null at any level that doesn't fit.
 
     Nothing is coerced: `"7"` is no number, `7.5` is no integer, and `7` is no string unless

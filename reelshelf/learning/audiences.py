@@ -96,7 +96,9 @@ def _seed_centers(points: DataFrame, k: int) -> np.ndarray:
     locations = np.array([[row[name] for name in COUNTERS] for row in cells])
     weights = np.array([row["size"] for row in cells], dtype=float)
     trials = [_weighted_k_means(locations, weights, k, seed) for seed in range(_STARTS)]
-    best = min(trials, key=lambda centers: weights @ _pairwise_squares(locations, centers).min(axis=1))
+    best = min(
+        trials, key=lambda centers: weights @ _pairwise_squares(locations, centers).min(axis=1)
+    )
     return np.array(sorted(best.tolist()))
 
 

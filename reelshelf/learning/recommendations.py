@@ -37,7 +37,9 @@ _PAIR = [*TITLE_KEY, "recommended_id"]
 
 def recommendation_votes(titles: DataFrame) -> DataFrame:
     """Users' recommendations as (kind, id, recommended_id, strength), between stored titles."""
-    entries = titles.select(*TITLE_KEY, F.inline("recommendations").alias("recommended_id", "votes"))
+    entries = titles.select(
+        *TITLE_KEY, F.inline("recommendations").alias("recommended_id", "votes")
+    )
     stored = splittable(titles.select("kind", F.col("id").alias("recommended_id")))
     return (
         entries.where((F.col("votes") >= 1) & (F.col("id") != F.col("recommended_id")))
@@ -115,7 +117,10 @@ def _described(titles: DataFrame) -> DataFrame:
     """Each title's audience, genre `names`, and the `suggested_genre` of its synopsis."""
     texts = materialize(
         titles.select(
-            *TITLE_KEY, "num_list_users", genre_names().alias("names"), synopsis_words().alias("words")
+            *TITLE_KEY,
+            "num_list_users",
+            genre_names().alias("names"),
+            synopsis_words().alias("words"),
         ),
         "synopses",
     )

@@ -47,7 +47,9 @@ def predict_scores(anime: DataFrame) -> DataFrame:
     role = holdout.role(rows, ["id"], F.col("mean").isNotNull(), "unscored")
     estimates = _regress(rows.withColumn("role", role), list(numbers))
     credits = materialize(
-        estimates.select("id", "mean", "role", "prediction", F.explode_outer("studios").alias("studio")),
+        estimates.select(
+            "id", "mean", "role", "prediction", F.explode_outer("studios").alias("studio")
+        ),
         "score-estimates",
     )
 

@@ -35,7 +35,9 @@ def splittable(lookup: DataFrame) -> DataFrame:
 def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The `row_count` of each named frame, 0 included, all counted in one job."""
     rows = union_all(frame.selectExpr(f"{n} AS frame") for n, frame in enumerate(frames.values()))
-    counts = rows.selectExpr(*[f"count_if(frame = {n}) AS `{name}`" for n, name in enumerate(frames)])
+    counts = rows.selectExpr(
+        *[f"count_if(frame = {n}) AS `{name}`" for n, name in enumerate(frames)]
+    )
     return counts.unpivot([], None, name_column, "row_count")
 
 

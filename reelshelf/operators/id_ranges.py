@@ -30,7 +30,9 @@ def missing_ranges(known: DataFrame, key: str, limit: int = LARGEST_ID) -> DataF
         .selectExpr(key, "filter(sequence(base, base + 63), (_, i) -> bit_get(bits, i) = 1) AS ids")
     )
     # Each known id `below`, with the next one `above` it if that lies in the same word or block.
-    neighbors = [words.selectExpr(key, "inline(arrays_zip(ids, slice(ids, 2, 64))) AS (below, above)")]
+    neighbors = [
+        words.selectExpr(key, "inline(arrays_zip(ids, slice(ids, 2, 64))) AS (below, above)")
+    ]
     spans = words.selectExpr(key, "array_min(ids) AS low", "array_max(ids) AS below")
     for bits in count(_WORD_BITS + _BLOCK_BITS, _BLOCK_BITS):
         block = F.shiftright("low", bits)

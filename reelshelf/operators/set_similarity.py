@@ -24,7 +24,9 @@ def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> Dat
     by element instead, which is also exact but costs one pass over the distinct sets.
     """
     rows = materialize(
-        rows.where(F.array_size("elements") > 0).select("id", F.sort_array("elements").alias("own")),
+        rows.where(F.array_size("elements") > 0).select(
+            "id", F.sort_array("elements").alias("own")
+        ),
         "sets",
     )
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.

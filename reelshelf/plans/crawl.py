@@ -176,7 +176,9 @@ def resume_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hole in the id space, up to the default limit or the highest known id."""
     state = CrawlFolder(spark, data_dir).state()
-    limits = frontier.largest_ids(state.main, state.staged, state.tombstones, at_least=DEFAULT_LIMIT)
+    limits = frontier.largest_ids(
+        state.main, state.staged, state.tombstones, at_least=DEFAULT_LIMIT
+    )
     sweeps = [Sweep(kind, limit=limit) for kind, limit in limits.items()]
     return frontier.gap_frontier(state, sweeps).drop("label")
 

@@ -18,7 +18,9 @@ def predict_anime_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every title with a synopsis, including those that have none yet."""
-    written = genres.write_genre_suggestions(_titles(spark, data_dir), scratch_path(spark, "genres"))
+    written = genres.write_genre_suggestions(
+        _titles(spark, data_dir), scratch_path(spark, "genres")
+    )
     return written.read("predictions").select(
         *TITLE_KEY, F.array_size("names").alias("genre_count"), "role", "suggested_genre"
     )

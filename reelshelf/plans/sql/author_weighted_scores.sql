@@ -6,7 +6,8 @@ WITH credits AS (
     GROUP BY ALL
 )
 SELECT author_id, last_name, manga_count, average_mean,
-       coalesce((score - min(score) OVER ()) / nullif(max(score) OVER () - min(score) OVER (), 0), 0)
+       coalesce((score - min(score) OVER ())
+                / nullif(max(score) OVER () - min(score) OVER (), 0), 0)
            * 9 + 1 AS normalized_weighted_score
 FROM (SELECT author_id, min(last_name) AS last_name, count(*) AS manga_count,
              avg(mean) AS average_mean, sum(mean) AS score

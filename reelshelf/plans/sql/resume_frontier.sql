@@ -1,4 +1,4 @@
--- The gaps between neighboring stored or dead ids, with a fence before the start and after the limit.
+-- The gaps between neighboring stored or dead ids, fenced in by the start and the limit.
 WITH taken AS (SELECT kind, id FROM stored_rows UNION SELECT kind, id FROM dead_ids),
 sweeps AS (
     SELECT kind, unnest(['from_one', 'resume']) AS start_rule, unnest([0, last_id]) AS fence, top

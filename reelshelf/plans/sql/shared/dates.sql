@@ -9,7 +9,7 @@ FROM (
                 WHEN regexp_full_match(raw_value, '\d\d?(/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}')
                 THEN 'day_first' END AS shape,
            [try_cast(part AS INTEGER) FOR part IN regexp_extract_all(raw_value, '\d+')] AS written,
-           CASE WHEN shape = 'day_first' THEN list_reverse(written) ELSE written || [1, 1] END AS ymd,
+           if(shape = 'day_first', list_reverse(written), written || [1, 1]) AS ymd,
            CASE WHEN shape IS NOT NULL AND ymd[1] > 0
                 THEN try(make_date(ymd[1], ymd[2], ymd[3])) END AS parsed_date
     FROM (SELECT kind, seq, id, start_date, end_date FROM stored_rows)

@@ -11,7 +11,8 @@ SELECT kind, id, if(h.seq IS NULL, t.mean, h.mean) AS mean,
        if(h.seq IS NULL, t.num_scoring_users, h.num_scoring_users) AS users_scored,
        CASE WHEN t.seq IS NULL THEN 'inserted'
             WHEN h.seq IS NULL THEN 'unchanged'
-            WHEN t.mean IS DISTINCT FROM h.mean OR t.num_list_users IS DISTINCT FROM h.num_list_users
+            WHEN t.mean IS DISTINCT FROM h.mean
+                OR t.num_list_users IS DISTINCT FROM h.num_list_users
                 OR t.num_scoring_users IS DISTINCT FROM h.num_scoring_users THEN 'updated'
             ELSE 'unchanged' END AS action,
        h.fetched_at AS as_of

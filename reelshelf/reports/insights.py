@@ -72,9 +72,13 @@ def author_scores(manga: DataFrame) -> DataFrame:
 
     def credit(author_id: Column) -> Column:
         entries = F.filter("authors", lambda author: author["id"] == author_id)
-        return F.struct(author_id.alias("author_id"), F.array_min(entries["last_name"]).alias("name"))
+        return F.struct(
+            author_id.alias("author_id"), F.array_min(entries["last_name"]).alias("name")
+        )
 
-    credits = manga.select("mean", F.inline(F.transform(distinct_values(F.col("authors.id")), credit)))
+    credits = manga.select(
+        "mean", F.inline(F.transform(distinct_values(F.col("authors.id")), credit))
+    )
     last_name = F.min("name").alias("last_name")
     return volume_weighted_scores(credits, "author_id", "manga_count", last_name).select(
         "author_id", "last_name", "manga_count", "average_mean", "normalized_weighted_score"
@@ -85,7 +89,9 @@ def studio_genre_profile(anime: DataFrame) -> DataFrame:
     """Each studio's number of anime, share of its output and average score in every genre."""
     # Every anime also counts under a null genre, which gives the studio's total in the same pass.
     counts = (
-        anime.select("mean", genre_names().alias("names"), F.explode(studio_ids()).alias("studio_id"))
+        anime.select(
+            "mean", genre_names().alias("names"), F.explode(studio_ids()).alias("studio_id")
+        )
         .withColumn("genre_name", F.explode(_with_total(F.col("names"))))
         .groupBy("studio_id", "genre_name")
         .agg(F.count("*").alias("anime_count"), exact_average("mean").alias("average_mean"))
@@ -108,14 +114,18 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
     def total(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         return rows.groupBy("kind", *keys).agg(F.sum("count").alias(name))
 
-    pairs = total(firsts.withColumn("genre_b", F.explode(later_names)), "both", "genre_a", "genre_b")
+    pairs = total(
+        firsts.withColumn("genre_b", F.explode(later_names)), "both", "genre_a", "genre_b"
+    )
     singles = total(firsts, "with_a", "genre_a")
     lift = F.col("both") / F.col("with_a") * F.col("titles") / F.col("with_b")
     return (
         pairs.join(singles, ["kind", "genre_a"])
         .join(singles.toDF("kind", "genre_b", "with_b"), ["kind", "genre_b"])
         .join(total(combinations, "titles"), "kind")
-        .select("kind", "genre_a", "genre_b", F.col("both").alias("title_count"), lift.alias("lift"))
+        .select(
+            "kind", "genre_a", "genre_b", F.col("both").alias("title_count"), lift.alias("lift")
+        )
     )
 
 

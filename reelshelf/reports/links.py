@@ -69,7 +69,9 @@ def sequel_order(titles: DataFrame) -> DataFrame:
 
     def listed_as(relation: str) -> Column:
         keys = title_keys(F.col("kind"), related_ids(own_kind, relation))
-        return F.transform(keys, lambda key: key.withField("is_sequel", F.lit(relation == "sequel")))
+        return F.transform(
+            keys, lambda key: key.withField("is_sequel", F.lit(relation == "sequel"))
+        )
 
     nodes = _nodes(titles, F.concat(listed_as("sequel"), listed_as("prequel")))
     forward = F.col("is_sequel")

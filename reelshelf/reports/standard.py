@@ -33,7 +33,9 @@ def genre_counts(catalog: Catalog, kind: str) -> DataFrame:
 
 def studio_counts(catalog: Catalog) -> DataFrame:
     """The number of anime of every studio, largest first; 0 for a studio without any."""
-    counts = catalog.table("anime_studio").groupBy("studio_id").agg(F.count("*").alias("anime_count"))
+    counts = catalog.table("anime_studio").groupBy("studio_id").agg(
+        F.count("*").alias("anime_count")
+    )
     named = _dimension(catalog, "studio").join(counts, "studio_id", "left")
     return named.fillna({"anime_count": 0}).orderBy(F.desc("anime_count"), "studio_id")
 

@@ -95,7 +95,9 @@ def write_json_lines(bodies: DataFrame, target: str) -> Snapshot:
     unescaped. A body needn't state the id it was fetched under, so the table `index` ties each
     kind and id to the `line_digest` of its line.
     """
-    lines = materialize(bodies.select(*TITLE_KEY, single_line(F.col("body")).alias("value")), "lines")
+    lines = materialize(
+        bodies.select(*TITLE_KEY, single_line(F.col("body")).alias("value")), "lines"
+    )
     snapshot = Snapshot(bodies.sparkSession, target)
     in_order = lines.orderBy(*TITLE_KEY).select("kind", "value")
     snapshot.write("documents", in_order, partition_by=["kind"], file_format="text")

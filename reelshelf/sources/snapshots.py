@@ -102,7 +102,9 @@ class Snapshot:
         part = Part(f"part=v{self.version + 1}-{uuid.uuid4().hex[:12]}")
         bounds = Observation()
         if bounds_of:
-            rows = rows.observe(bounds, F.min(bounds_of).alias("low"), F.max(bounds_of).alias("high"))
+            rows = rows.observe(
+                bounds, F.min(bounds_of).alias("low"), F.max(bounds_of).alias("high")
+            )
         rows.write.save(self.path(table, part), file_format, partitionBy=list(partition_by) or None)
         if bounds_of:
             part = Part(part.name, [bounds.get["low"], bounds.get["high"]])

@@ -69,7 +69,9 @@ def _merge_outcomes(rows: DataFrame) -> DataFrame:
 
 
 def _present_outcomes(rows: DataFrame) -> DataFrame:
-    latest = {"last_outcome": F.col("latest.outcome"), "last_fetched_at": F.col("latest.fetched_at")}
+    latest = {
+        "last_outcome": F.col("latest.outcome"), "last_fetched_at": F.col("latest.fetched_at")
+    }
     return rows.withColumns(latest).drop("latest")
 
 

@@ -50,13 +50,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def golden_data(spark, tmp_path_factory) -> CrawlFolder:
     folder = tmp_path_factory.mktemp("golden")
-    return CrawlFolder(spark, write_folder(folder, anime_docs=golden.ANIME, manga_docs=golden.MANGA))
+    return CrawlFolder(
+        spark, write_folder(folder, anime_docs=golden.ANIME, manga_docs=golden.MANGA)
+    )
 
 
 @pytest.fixture
 def crawl(spark, tmp_path_factory):
     """Builds a crawl folder from rows given by table name."""
-    return lambda **tables: CrawlFolder(spark, write_folder(tmp_path_factory.mktemp("in"), **tables))
+    return lambda **tables: CrawlFolder(
+        spark, write_folder(tmp_path_factory.mktemp("in"), **tables)
+    )
 
 
 @pytest.fixture

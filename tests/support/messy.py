@@ -12,7 +12,9 @@ from reelshelf.schemas import COUNTERS, KINDS
 from tests.support.tables import START
 
 EXTREME_IDS = [-3, 0, 2**31, 2**40 + 7, 2**63 - 1]
-TEXTS = ["", " pad ", "None", 'q"uo\\te', "two\nlines\r", "e\u0301", "é", "😀😀", "日本語", "\u2028x", "7"]
+TEXTS = [
+    "", " pad ", "None", 'q"uo\\te', "two\nlines\r", "e\u0301", "é", "😀😀", "日本語", "\u2028x", "7"
+]
 GENRES = ["Action", "action", "Action ", "", "Ecchi", "Harem", "Drama", "怪談", "😀", "\uffee", "a,b"]
 DATES = [
     *("1999-04-03", "2004-1-9", "1999-04", "2010", "03/04/1999", "3.4.1999", "03-04-2001"),
@@ -25,10 +27,14 @@ INSTANTS = [
     *("2020-01-01 00:00:00Z", "2020-01-01T00:00:00", "2020-01-01T00:00:00Z\n", "unknown"),
     *("2020-01-01T00:00:00.5Z", "2020-01-01T00:00:00+0900", "1850-01-01T00:00:00Z"),
 ]
-COUNTS = ["0", "7", "007", "120", "999999999", "1000000000", "-1", "+1", " 1", "1\n", "1,204", "", "٣"]
+COUNTS = [
+    "0", "7", "007", "120", "999999999", "1000000000", "-1", "+1", " 1", "1\n", "1,204", "", "٣"
+]
 SEASONS = ["winter", "spring", "summer", "fall", "Fall", "autumn", ""]
 RELATIONS = ["sequel", "prequel", "adaptation", "Sequel", "other"]
-WRONG_VALUES = [None, "N/A", "12", 12, -4, 7.125, 99.995, 2**31, 10**25, True, [], [1, None], {"a": 1}]
+WRONG_VALUES = [
+    None, "N/A", "12", 12, -4, 7.125, 99.995, 2**31, 10**25, True, [], [1, None], {"a": 1}
+]
 BROKEN_BODIES = [None, "", "{}", " { } ", "[]", "null", "7", "<html>", '[{"id": 1}]', "{'id': 1}"]
 TRAILERS = [" x", "}", ",", '{"id": 2}', "]"]
 
@@ -51,7 +57,9 @@ class MessyCrawl:
             tables[f"{kind}_docs"] = self._collection(kind, stored)
             tables[f"{kind}_staged"] = self._collection(kind, [self._id(190) for _ in range(70)])
             for document in tables[f"{kind}_staged"][::4]:
-                document |= {"genres": [{"name": f"New {document['seq'] % 3}"}], "media_type": "new"}
+                document |= {
+                    "genres": [{"name": f"New {document['seq'] % 3}"}], "media_type": "new"
+                }
         return tables
 
     def _pick(self, values, null_share: float = 0.15):
@@ -61,7 +69,9 @@ class MessyCrawl:
         return self._pick([value])
 
     def _list(self, make_entry, longest: int = 4):
-        return self._maybe([self._maybe(make_entry()) for _ in range(self.random.randint(0, longest))])
+        return self._maybe(
+            [self._maybe(make_entry()) for _ in range(self.random.randint(0, longest))]
+        )
 
     def _id(self, highest: int, extremes: bool = True) -> int:
         draw = self.random.random()
@@ -110,22 +120,30 @@ class MessyCrawl:
             "related_anime": self._list(relation, longest=3),
             "related_manga": self._list(relation, longest=3),
             "recommendations": self._list(
-                lambda: {"id": self._maybe(self._id(170)), "num_recommendations": pick([-1, 0, 1, 9])}
+                lambda: {
+                    "id": self._maybe(self._id(170)), "num_recommendations": pick([-1, 0, 1, 9])
+                }
             ),
         }
         if kind == "anime":
-            counters = {name: pick([*COUNTS[:5] * 6, *COUNTS], null_share=0.05) for name in COUNTERS}
+            counters = {
+                name: pick([*COUNTS[:5] * 6, *COUNTS], null_share=0.05) for name in COUNTERS
+            }
             return document | {
                 "rating": pick(["g", "r", ""]),
                 "source": pick(["manga", "", "(none)"]),
                 "num_episodes": pick([0, 12]),
-                "studios": self._list(lambda: {"id": self._maybe(self._id(60)), "name": pick(TEXTS)}),
+                "studios": self._list(
+                    lambda: {"id": self._maybe(self._id(60)), "name": pick(TEXTS)}
+                ),
                 "statistics": self._maybe({"status": self._maybe(counters)}),
             }
         return document | {
             "num_volumes": pick([0, 3]),
             "num_chapters": pick([0, 30]),
-            "authors": self._list(lambda: {"id": self._maybe(self._id(30)), "last_name": pick(TEXTS)}),
+            "authors": self._list(
+                lambda: {"id": self._maybe(self._id(30)), "last_name": pick(TEXTS)}
+            ),
         }
 
     def _mistyped(self, value):
@@ -167,7 +185,14 @@ class MessyCrawl:
         }
 
     def _page(self, seq: int) -> dict:
-        links = ["", "?offset=100", "?offset=&offset=5", "?Offset=3", "?offset=99999999999", "?offset=007"]
+        links = [
+            "",
+            "?offset=100",
+            "?offset=&offset=5",
+            "?Offset=3",
+            "?offset=99999999999",
+            "?offset=007",
+        ]
         entries = [
             {"node": {"id": self._id(230), "title": self._pick(TEXTS)}}
             for _ in range(self.random.randint(0, 4))

@@ -33,10 +33,14 @@ def catalog(golden_data, target):
 
 def everything(catalog: StoredCatalog) -> dict[str, list[str]]:
     snapshot = catalog.snapshot
-    return {name: sorted(map(str, rows_in_file_order(snapshot, name))) for name in snapshot.tables()}
+    return {
+        name: sorted(map(str, rows_in_file_order(snapshot, name))) for name in snapshot.tables()
+    }
 
 
-def test_only_a_finished_and_sound_rebuild_replaces_the_catalog(catalog, golden_data, crawl, target):
+def test_only_a_finished_and_sound_rebuild_replaces_the_catalog(
+    catalog, golden_data, crawl, target
+):
     with stopped_at_publish():
         load.rebuild_catalog(crawl(anime_docs=documents(99)).documents(), target)
     with pytest.raises(integrity.IntegrityError, match="primary_key"):
@@ -87,7 +91,9 @@ def test_adding_titles_changes_no_existing_row(spark, catalog, crawl, target):
 
 
 def test_deleting_a_title_leaves_its_studio_and_the_other_kind(spark, catalog, target):
-    doomed = spark.createDataFrame([("anime", 5), ("anime", 5), ("manga", 7)], "kind string, id long")
+    doomed = spark.createDataFrame(
+        [("anime", 5), ("anime", 5), ("manga", 7)], "kind string, id long"
+    )
     with stopped_at_publish():
         deletion.delete_titles(spark, target, doomed)
     assert everything(StoredCatalog.open(spark, target)) == everything(catalog)
@@ -106,7 +112,9 @@ def test_the_id_of_a_deleted_genre_is_not_given_out_again(spark, catalog, crawl,
 
 
 def test_screening(spark, crawl, golden_data, target):
-    data = crawl(manga_docs=[row | {"alternative_titles": {"synonyms": []}} for row in documents(1, 1, 2)])
+    data = crawl(
+        manga_docs=[row | {"alternative_titles": {"synonyms": []}} for row in documents(1, 1, 2)]
+    )
     with pytest.raises(integrity.IntegrityError, match="repeated_id"):
         quality.write_screened(data.documents(), target, strict=True)
     assert Snapshot(spark, target).tables() == []
@@ -120,13 +128,17 @@ def test_screening(spark, crawl, golden_data, target):
 
 
 def test_free_text_dates_can_be_made_loadable(crawl):
-    data = crawl(anime_docs=[{"seq": 1, "id": 1, "start_date": "Apr 3rd, 1999", "end_date": "soon"}])
+    data = crawl(
+        anime_docs=[{"seq": 1, "id": 1, "start_date": "Apr 3rd, 1999", "end_date": "soon"}]
+    )
     repaired = quality.standardize_dates(data.documents())
     assert tuples(repaired, "start_date", "end_date") == [("1999-04-03", "soon")]
 
 
 def test_studio_conflicts_are_reported(crawl, target):
-    studios = [{"id": 1, "name": "B"}, {"id": 1, "name": "A"}, {"id": 2, "name": "C"}, {"name": "D"}]
+    studios = [
+        {"id": 1, "name": "B"}, {"id": 1, "name": "A"}, {"id": 2, "name": "C"}, {"name": "D"}
+    ]
     anime = crawl(anime_docs=[{"seq": 1, "id": 1, "studios": studios}]).documents("anime")
     written = load.load_studios(anime, target)
     assert tuples(written.read("studio")) == [(1, "A", 2), (2, "C", 1)]
@@ -202,5 +214,7 @@ def test_postgres_gets_its_own_types(spark, crawl):
     assert """CREATE TYPE "media_type" AS ENUM ('it''s')""" in statements
     assert """CREATE TYPE "nsfw" AS ENUM ('white', 'gray', 'black')""" in statements
     (anime,) = [text for text in statements if text.startswith('CREATE TABLE "anime" ')]
-    for column in ('"title" JSON', '"alternative_titles" TEXT[]', '"season" "season"', "TIMESTAMPTZ"):
+    for column in (
+        '"title" JSON', '"alternative_titles" TEXT[]', '"season" "season"', "TIMESTAMPTZ"
+    ):
         assert column in anime

@@ -23,15 +23,27 @@ def test_from_json_files_to_sql(spark, tmp_path):
 
     for kind in ("anime", "manga"):
         run("import-documents", kind=kind, files=source, target=data / f"{kind}_docs.parquet")
-    run("import-tombstones", kind="anime", files=tmp_path / "dead.json", target=data / "dead_ids.parquet")
+    run(
+        "import-tombstones",
+        kind="anime",
+        files=tmp_path / "dead.json",
+        target=data / "dead_ids.parquet",
+    )
     run("resume", data=data, store=store, kind="anime", limit=10)
     run("worklist", data=data, store=store, target=tmp_path / "work", size=2)
     run("rebuild", data=data, store=store, catalog=catalog)
     run("check", catalog=catalog)
-    run("sql", catalog=catalog, statement="SELECT id, title.original FROM anime", target=tmp_path / "out")
+    run(
+        "sql",
+        catalog=catalog,
+        statement="SELECT id, title.original FROM anime",
+        target=tmp_path / "out",
+    )
     run("export-documents", data=data, store=store, target=tmp_path / "export")
 
-    assert sorted_tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "Alpha"), (4, "fetched 2")]
+    assert sorted_tuples(spark.read.parquet(str(tmp_path / "out"))) == [
+        (1, "Alpha"), (4, "fetched 2")
+    ]
     worklist = Snapshot(spark, str(tmp_path / "work")).read("worklist")
     assert sorted_tuples(worklist.where("kind = 'anime'"), "id") == [(3,), (5,)]
     (manga,) = data_files(Snapshot(spark, str(tmp_path / "export")), "documents", "kind=manga")

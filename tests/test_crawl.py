@@ -71,7 +71,9 @@ def test_frontiers(data):
 def test_worklist_is_written_per_kind_in_id_order(data, target, spread_out):
     frontier.write_worklist(data.state(), target, size=5, batch=2)
     rows = rows_in_file_order(Snapshot(data.spark, target), "worklist", "kind=anime")
-    assert [(row["id"], row["batch_no"]) for row in rows] == [(6, 1), (8, 1), (10, 2), (11, 2), (12, 3)]
+    assert [(row["id"], row["batch_no"]) for row in rows] == [
+        (6, 1), (8, 1), (10, 2), (11, 2), (12, 3)
+    ]
 
 
 def test_compaction_sorts_and_can_be_repeated(store, spread_out):
@@ -117,7 +119,9 @@ def test_gap_filling_survives_a_stop_at_either_step(data, store, steps_done, sta
 
 def test_missing_state_is_empty(spark, data, tmp_path, target):
     nothing = CrawlFolder(spark, str(tmp_path / "absent")).state()
-    assert sorted_tuples(audits.state_summary(nothing)) == [("anime", *[0] * 8), ("manga", *[0] * 8)]
+    assert sorted_tuples(audits.state_summary(nothing)) == [
+        ("anime", *[0] * 8), ("manga", *[0] * 8)
+    ]
     store = CrawlStore(spark, target, "anime", nothing)
     jobs.resume_crawl(store, data.fetch_log(), limit=6)
     assert contents(store) == ({4: "fetched 7", 6: "fetched 8"}, 0, [])
@@ -135,7 +139,10 @@ def test_responses_are_written_by_outcome(data, target):
     responses.write_routed(data.fetch_log(), target)
     written = Snapshot(data.spark, target)
     found = {
-        outcome: {row["seq"]: row["body"] for row in rows_in_file_order(written, "responses", f"outcome={outcome}")}
+        outcome: {
+            row["seq"]: row["body"]
+            for row in rows_in_file_order(written, "responses", f"outcome={outcome}")
+        }
         for outcome in ("document", "tombstone", "retry")
     }
     bodies = {row["seq"]: row["body"] for row in LOG if row["body"]}

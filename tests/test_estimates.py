@@ -61,7 +61,9 @@ def test_audience_quantiles(spark, data_dir):
             for genre in genres_of(document) if document["num_list_users"] is not None else ():
                 audiences[kind, genre].append(document["num_list_users"])
     found = tuples(reports.approx_audience_quantiles(spark, data_dir))
-    assert {row[:2]: row[2] for row in found} == {key: len(group) for key, group in audiences.items()}
+    assert {row[:2]: row[2] for row in found} == {
+        key: len(group) for key, group in audiences.items()
+    }
     for kind, genre, size, *estimates in found:
         ordered = sorted(audiences[kind, genre])
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -73,8 +75,14 @@ def test_similar_anime(spark, data_dir):
     genres = {n: genres_of(document) for n, document in first_copies(data_dir, "anime").items()}
     expected = {}
     for one, own in genres.items():
-        scores = [len(own & other) / len(own | other) for n, other in genres.items() if n != one and own & other]
-        expected |= {(one, place): score for place, score in enumerate(sorted(scores)[:-6:-1], start=1)}
+        scores = [
+            len(own & other) / len(own | other)
+            for n, other in genres.items()
+            if n != one and own & other
+        ]
+        expected |= {
+            (one, place): score for place, score in enumerate(sorted(scores)[:-6:-1], start=1)
+        }
     found = tuples(reports.approx_similar_anime(spark, data_dir))
     assert {(one, place): score for one, place, _, score in found} == expected
 

@@ -49,7 +49,9 @@ def is_filled_object(text: str) -> bool:
 
 def test_only_strict_json_objects_are_accepted(spark):
     good = {'{"a":1}', ' \r\n{ "b" : null }\t', '{"a":1,"a":2}', '{"a":{"x":1,"x":2}}', '{"":0}'}
-    faults = ["NaN", "Infinity", "01", "+1", "1.", "'x'", '"x\ny"', '"\\q"', "[1,]", "/**/1", "True"]
+    faults = [
+        "NaN", "Infinity", "01", "+1", "1.", "'x'", '"x\ny"', '"\\q"', "[1,]", "/**/1", "True"
+    ]
     bad = {
         *[f'{{"{member}":{fault}}}' for member in "ab" for fault in faults],
         *[f'{{"a":1}}{rest}' for rest in (" x", "}", ",", "]}", ',{"a":2}', '],"b":[1', "\0")],
@@ -74,7 +76,9 @@ def test_damaged_json_is_judged_as_python_judges_it(spark, objects):
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(json_objects, min_size=5, max_size=10))
 def test_single_line_keeps_the_value(spark, objects):
-    texts = [json.dumps(v, indent=2, ensure_ascii=escape) for v in objects for escape in (True, False)]
+    texts = [
+        json.dumps(v, indent=2, ensure_ascii=escape) for v in objects for escape in (True, False)
+    ]
     for text, line in evaluate(spark, texts, single_line(F.col("text"))).items():
         assert json.loads(line) == json.loads(text)
         assert "\n" not in line and "\r" not in line

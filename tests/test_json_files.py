@@ -32,11 +32,24 @@ def test_documents_are_numbered_across_files_in_natural_order(spark, tmp_path, s
 
 
 @pytest.mark.parametrize(
-    "text", ["", " ", '[{"id": 1}, {"id"', '[{"id": 1}', '{"id": 1}', '[{"id": 1}][]', "null", "[1]", "[{}]"]
+    "text",
+    [
+        "",
+        " ",
+        '[{"id": 1}, {"id"',
+        '[{"id": 1}',
+        '{"id": 1}',
+        '[{"id": 1}][]',
+        "null",
+        "[1]",
+        "[{}]",
+    ],
 )
 def test_a_malformed_document_file_is_an_error(spark, tmp_path, target, text):
     with pytest.raises(Exception, match="bad.json"):
-        json_files.import_document_arrays(spark, [write(tmp_path, "bad.json", text)], "manga", target)
+        json_files.import_document_arrays(
+            spark, [write(tmp_path, "bad.json", text)], "manga", target
+        )
 
 
 def test_a_missing_document_file_is_an_error(spark, tmp_path):
@@ -46,14 +59,19 @@ def test_a_missing_document_file_is_an_error(spark, tmp_path):
 
 def test_tombstone_lists(spark, tmp_path):
     paths = {
-        "anime": [write(tmp_path, "a.json", f"[\n 3,\n 3, {2**63 - 1}\n]"), write(tmp_path, "b.json", "[]")],
+        "anime": [
+            write(tmp_path, "a.json", f"[\n 3,\n 3, {2**63 - 1}\n]"),
+            write(tmp_path, "b.json", "[]"),
+        ],
         "manga": [str(tmp_path / "absent.json")],
     }
     found = sorted_tuples(json_files.read_tombstone_lists(spark, paths))
     assert found == [("anime", 3), ("anime", 3), ("anime", 2**63 - 1)]
 
 
-@pytest.mark.parametrize("text", ["", "[1, 2", '["1"]', "[1.5]", "[null]", "7", "[1] 2", f"[{2**63}]"])
+@pytest.mark.parametrize(
+    "text", ["", "[1, 2", '["1"]', "[1.5]", "[null]", "7", "[1] 2", f"[{2**63}]"]
+)
 def test_a_malformed_tombstone_list_is_an_error(spark, tmp_path, text):
     paths = {"anime": [write(tmp_path, "bad.json", text)]}
     with pytest.raises(Exception, match="bad.json"):

@@ -40,7 +40,9 @@ def test_scores_beat_the_average_without_seeing_test_labels(anime, target):
     assert tuples(written.read("evaluation")) == [pytest.approx((len(test), error, baseline))]
 
     is_test = F.col("id").isin([row.id for row in test])
-    tampered = anime.withColumns({"mean": F.when(is_test, 1).otherwise(F.col("mean")), "rank": F.lit(1)})
+    tampered = anime.withColumns(
+        {"mean": F.when(is_test, 1).otherwise(F.col("mean")), "rank": F.lit(1)}
+    )
     again = dict(tuples(scores.predict_scores(tampered), "id", "predicted_mean"))
     assert again == pytest.approx({row.id: row.predicted_mean for row in rows}, abs=1e-4)
 
@@ -50,7 +52,9 @@ def test_every_anime_gets_a_score_on_the_scale(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = learning.predict_anime_mean(spark, data_dir).collect()
     stored = tables.first_copies(data_dir, "anime")
-    assert sorted((row.id, row.mean) for row in rows) == sorted((n, d["mean"]) for n, d in stored.items())
+    assert sorted((row.id, row.mean) for row in rows) == sorted(
+        (n, d["mean"]) for n, d in stored.items()
+    )
     assert all(1 <= row.predicted_mean <= 10 for row in rows)
     assert all((row.role == "unscored") == (row.mean is None) for row in rows)
 
@@ -80,7 +84,10 @@ def test_genre_suggestions_beat_the_commonest_without_seeing_test_labels(titles,
     is_test = F.concat("kind", "id").isin([f"{row.kind}{row.id}" for row in test])
     decoy = F.array(F.struct(F.lit("Decoy").alias("name")))
     tampered = titles.withColumns(
-        {"genres": F.when(is_test, decoy).otherwise(F.col("genres")), "synopsis": F.upper("synopsis")}
+        {
+            "genres": F.when(is_test, decoy).otherwise(F.col("genres")),
+            "synopsis": F.upper("synopsis"),
+        }
     )
     columns = ("kind", "id", "role", "suggested_genre")
     again = sorted_tuples(genres.suggest_genres(tampered), *columns)
@@ -93,7 +100,9 @@ def test_genre_suggestions_come_from_the_train_rows(spark, messy_dir, crawl):
     assert {row.suggested_genre for row in rows} <= known
 
     unlabeled = crawl(anime_docs=[{"seq": 1, "id": 1, "synopsis": "Some words."}])
-    assert tuples(learning.suggest_genres(spark, unlabeled.folder)) == [("anime", 1, 0, "unlabeled", None)]
+    assert tuples(learning.suggest_genres(spark, unlabeled.folder)) == [
+        ("anime", 1, 0, "unlabeled", None)
+    ]
 
 
 def test_audience_clusters_are_tight_and_repeatable(spark, anime, target):
@@ -118,8 +127,14 @@ def test_audience_clusters_are_tight_and_repeatable(spark, anime, target):
 @pytest.mark.parametrize("watching, groups", [([], 0), ([5, 5], 1), (range(10_000, 10_300), 4)])
 def test_audience_clusters_on_few_or_crowded_points(spark, crawl, watching, groups):
     counters = [dict.fromkeys(COUNTERS, "10000") | {"watching": str(count)} for count in watching]
-    data = crawl(anime_docs=[{"seq": n, "id": n, "statistics": {"status": c}} for n, c in enumerate(counters)])
-    assert set(values(learning.audience_clusters(spark, data.folder), "cluster")) == set(range(groups))
+    data = crawl(
+        anime_docs=[
+            {"seq": n, "id": n, "statistics": {"status": c}} for n, c in enumerate(counters)
+        ]
+    )
+    assert set(
+        values(learning.audience_clusters(spark, data.folder), "cluster")
+    ) == set(range(groups))
 
 
 def test_recommendations_find_more_held_out_votes_than_popularity(titles):

@@ -26,7 +26,9 @@ def skewed_rows(seed: int, choices: list) -> list[tuple]:
 
 
 def shuffled_frame(spark, rows):
-    return spark.createDataFrame(random.Random(0).sample(rows, len(rows)), "key string, place int, value int")
+    return spark.createDataFrame(
+        random.Random(0).sample(rows, len(rows)), "key string, place int, value int"
+    )
 
 
 def test_number_rows(spark):
@@ -93,7 +95,9 @@ def test_missing_ranges_across_word_and_block_borders(spark):
         for below, above in zip(sorted(ids), [*sorted(ids)[1:], LARGEST_ID + 1])
         if above - below > 1
     ]
-    frame = spark.createDataFrame([(key, n) for key in known for n in known[key]], "key string, id long")
+    frame = spark.createDataFrame(
+        [(key, n) for key in known for n in known[key]], "key string, id long"
+    )
     assert sorted_tuples(missing_ranges(frame, "key")) == expected
 
 
@@ -101,7 +105,9 @@ def test_smallest_ids(spark):
     ranges = [("a", 2, 3), ("a", 7, 7), ("a", 10, 25_000), ("a", 30_000, LARGEST_ID), ("b", 5, 6)]
     frame = spark.createDataFrame(ranges, "key string, first_id long, last_id long")
     ids = [2, 3, 7, *range(10, 25_001), *range(30_000, 30_100)][:25_050]
-    expected = [*[("a", n, place) for place, n in enumerate(ids, start=1)], ("b", 5, 1), ("b", 6, 2)]
+    expected = [
+        *[("a", n, place) for place, n in enumerate(ids, start=1)], ("b", 5, 1), ("b", 6, 2)
+    ]
     assert sorted_tuples(smallest_ids(frame, "key", 25_050)) == expected
 
 

@@ -51,7 +51,9 @@ def test_loading_a_title_table_shuffles_no_text(golden_data, plan_of):
 
 
 def test_a_merge_shuffles_its_documents_once(golden_data, plan_of):
-    plan = plan_of(merge.merge_collections(golden_data.documents("anime"), golden_data.staged("anime")))
+    plan = plan_of(
+        merge.merge_collections(golden_data.documents("anime"), golden_data.staged("anime"))
+    )
     assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"]
 
 

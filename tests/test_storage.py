@@ -15,7 +15,9 @@ from tests.support.comparison import sorted_tuples, values
 def test_readers_see_all_of_a_change_or_none(spark, target):
     publish_table(spark.range(1), target, "first")
     writer = Snapshot(spark, target)
-    writer.write_all({"first": writer.read("first").selectExpr("id + 5 AS id"), "second": spark.range(2)})
+    writer.write_all(
+        {"first": writer.read("first").selectExpr("id + 5 AS id"), "second": spark.range(2)}
+    )
     early_reader = Snapshot(spark, target)
     writer.publish()
 
@@ -24,7 +26,9 @@ def test_readers_see_all_of_a_change_or_none(spark, target):
     late_reader = Snapshot(spark, target)
     assert late_reader.tables() == ["first", "second"]
     assert values(late_reader.read("first"), "id") == [5]
-    assert late_reader.unused_folders() == [early_reader.path("first", *early_reader.parts("first"))]
+    assert late_reader.unused_folders() == [
+        early_reader.path("first", *early_reader.parts("first"))
+    ]
 
 
 def test_the_second_of_two_writers_fails(spark, target):
@@ -36,7 +40,9 @@ def test_the_second_of_two_writers_fails(spark, target):
 
 
 def test_partition_keys_come_back_unchanged(spark, target):
-    rows = sorted((key, 1) for key in ["", " ", "007", "1e3", "a/b=c%20", "A", "a", "_x", "*", "日本"])
+    rows = sorted(
+        (key, 1) for key in ["", " ", "007", "1e3", "a/b=c%20", "A", "a", "_x", "*", "日本"]
+    )
     frame = spark.createDataFrame(rows, "key string, value int")
     assert sorted_tuples(publish_table(frame, target, "rows", partition_by=["key"])) == rows
 

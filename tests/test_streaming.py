@@ -34,7 +34,9 @@ def read_records(spark, target):
 JOBS = {
     "stream_ingest": Job(on_log(documents.start_ingest), read_records),
     "stream_first_wins_merge": Job(
-        lambda data, target: documents.start_merge(data.documents(), data.fetch_log_stream(), target),
+        lambda data, target: documents.start_merge(
+            data.documents(), data.fetch_log_stream(), target
+        ),
         lambda *where: documents.read_merged(*where).select("kind", "id", "origin", "seq", "title"),
     ),
     "stream_genre_counts": Job(
@@ -42,7 +44,9 @@ JOBS = {
     ),
     "stream_id_status": Job(on_log(monitors.ID_STATUS.start), monitors.ID_STATUS.read),
     "stream_fetch_health": Job(on_log(monitors.FETCH_HEALTH.start), monitors.FETCH_HEALTH.read),
-    "stream_fetch_sessions": Job(on_log(monitors.FETCH_SESSIONS.start), monitors.FETCH_SESSIONS.read),
+    "stream_fetch_sessions": Job(
+        on_log(monitors.FETCH_SESSIONS.start), monitors.FETCH_SESSIONS.read
+    ),
     "stream_listing_progress": Job(
         lambda data, target: monitors.LISTING_PROGRESS.start(data.listing_pages_stream(), target),
         monitors.LISTING_PROGRESS.read,
