@@ -1,8 +1,8 @@
 """Access to the catalog's tables, whether published or derived from documents on the fly."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,12 @@ from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.operators.frames import row_counts, union_all
 from reelshelf.schemas import KINDS, check_kind
+from reelshelf.session import run_together
+from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
+Selection = Callable[[DataFrame], DataFrame]
+
 # The snapshot note in which deletions record each table's last id, so it isn't given out again.
 RETIRED_IDS = "retired_ids"
 
@@ -27,11 +31,21 @@ class Catalog(ABC):
 
     def titles(self, kind: str, *columns: str) -> DataFrame:
         """Each title's `id`, with the named columns of its table and of its measures."""
-        rows = self.table(check_kind(kind))
-        if set(columns) & set(model.MEASURES):
-            rows = rows.join(self._measures(kind), "id")
+        if set(columns) <= set(model.TITLE_COLUMNS[check_kind(kind)]):
+            rows = self.table(kind)
+        elif set(columns) <= set(model.MEASURES):
+            rows = self._measures(kind)
+        else:
+            rows = self.table(kind).join(self._measures(kind), "id")
         return rows.select("id", *columns)
 
+    def top_titles(self, kind: str, measures: Sequence[str], pick: Selection) -> DataFrame:
+        """The few titles (id, title, `measures`) that `pick` selects by their id and measures.
+
+        They are picked before the join, so that only their names are looked up.
+        """
+        return pick(self.titles(kind, "title").join(pick(self.titles(kind, *measures)), "id"))
+
     def studio_credits(self) -> DataFrame:
         """One row (studio_id, mean) per studio and anime it made."""
         links = self.table("anime_studio").withColumnRenamed("anime_id", "id")
@@ -90,6 +104,24 @@ class StoredCatalog(Catalog):
         return max(stored or 0, self.snapshot.notes.get(RETIRED_IDS, {}).get(table, 0))
 
 
+class PrejoinedCatalog(Catalog):
+    """Another catalog with its statistics tied to their titles once, for running many reports."""
+
+    def __init__(self, catalog: Catalog):
+        self._tables = cache(catalog.table)
+        joins = [catalog.titles(kind, *model.MEASURES) for kind in KINDS]
+        written = run_together(
+            joins[0].sparkSession, [partial(materialize, j, "joined") for j in joins]
+        )
+        self._joined = dict(zip(KINDS, written))
+
+    def table(self, name: str) -> DataFrame:
+        return self._tables(name)
+
+    def _measures(self, kind: str) -> DataFrame:
+        return self._joined[kind]
+
+
 class DocumentCatalog(Catalog):
     """The catalog that a load of `documents` would give, without writing it.
 
@@ -130,6 +162,9 @@ class DocumentCatalog(Catalog):
         ]
         return normalize.of_kind(self._first_copies, check_kind(kind)).select("id", *derived)
 
+    def top_titles(self, kind: str, measures: Sequence[str], pick: Selection) -> DataFrame:
+        return pick(self.titles(kind, "title", *measures))
+
     def studio_credits(self) -> DataFrame:
         anime = normalize.of_kind(self._first_copies, "anime")
         return anime.select(F.explode(studio_ids()).alias("studio_id"), "mean")

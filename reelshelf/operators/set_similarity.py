@@ -6,7 +6,7 @@ share a given subset with another, the smallest are the most similar to it. So t
 sets of each subset hold everyone's k nearest neighbors, and the search is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.operators.frames import union_all
@@ -15,87 +15,89 @@ from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 _SALTS = 32
 
+# A subset is named by its size and 96 bits of hash, which are cheaper to shuffle than its elements.
+_SUBSET = ["shared", "long_hash", "short_hash"]
+_PAIR = ["set_id", "size", "other_id", "other_size"]
+
 
 def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> DataFrame:
     """For each of `rows` (id, elements), the `k` most similar others that share an element.
 
     Columns: id, position (from 1), neighbor_id, similarity. `elements` are distinct and not null.
     A set larger than `max_filed_size` has too many subsets to be filed; it is looked up element
-    by element instead, which is also exact but costs one pass over the distinct sets.
+    by element instead, which is also exact but costs a pass over the distinct sets it overlaps.
     """
-    rows = materialize(
-        rows.where(F.array_size("elements") > 0).select(
-            "id", F.sort_array("elements").alias("own")
-        ),
-        "sets",
-    )
+    filled = rows.where(F.array_size("elements") > 0)
+    rows = materialize(filled.withColumn("elements", F.sort_array("elements")), "sets")
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.
-    members = top_per_group(rows, ["own"], ["id"], k + 1)
     sets, largest = materialize_and_measure(
-        members.groupBy("own").agg(F.collect_list("id").alias("ids")),
+        top_per_group(rows, ["elements"], ["id"], k + 1)
+        .groupBy("elements", F.array_size("elements").alias("size"))
+        .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "distinct-sets",
-        F.max(F.array_size("own")),
+        F.max("size"),
     )
-    seekers = sets.where(F.array_size("ids") <= k).select("own")
-    is_filed = F.array_size("own") <= max_filed_size
+    is_seeking, is_filed = F.array_size("ids") <= k, F.col("size") <= max_filed_size
 
-    pairs = [
-        sets.where(F.array_size("ids") > k).withColumn("other", F.col("own")),
-        _pairs_by_subset(seekers.where(is_filed), sets.where(is_filed), k + 1),
+    overlaps = [
+        sets.where(~is_seeking).selectExpr(
+            "set_id", "size", "set_id AS other_id", "size AS other_size", "size AS shared"
+        ),
+        _overlaps_by_subset(sets.where(is_seeking & is_filed), sets.where(is_filed), k + 1),
     ]
     if (largest or 0) > max_filed_size:
-        pairs += [
-            _pairs_by_element(seekers.where(~is_filed), _as_other(sets)),
-            _pairs_by_element(_as_other(sets.where(~is_filed)), seekers.where(is_filed)),
+        large = sets.where(~is_filed)
+        overlaps += [
+            _overlaps_by_element(large.where(is_seeking), _as_other(sets)),
+            _overlaps_by_element(_as_other(large), sets.where(is_seeking & is_filed)),
         ]
 
-    similarity = _overlap() / F.array_size(F.array_union("own", "other"))
-    candidates = union_all(pairs).select(
-        "own", similarity.alias("similarity"), F.explode("ids").alias("neighbor_id")
-    )
-    entry = F.struct("position", "neighbor_id", "similarity")
-    shortlists = (
-        top_per_group(candidates, ["own"], [F.desc("similarity"), "neighbor_id"], k + 1)
-        .groupBy("own")
-        .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
-    )
     others = F.filter("shortlist", lambda neighbor: neighbor["neighbor_id"] != F.col("id"))
     return (
-        rows.join(materialize(shortlists, "shortlists"), "own")
+        rows.join(_shortlists(union_all(overlaps), sets, k + 1), "elements")
         .select("id", F.posexplode(F.slice(others, 1, k)))
         .select("id", (F.col("pos") + 1).alias("position"), "col.neighbor_id", "col.similarity")
     )
 
 
-def _overlap() -> Column:
-    return F.array_size(F.array_intersect("own", "other"))
-
-
 def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnRenamed("own", "other")
+    return sets.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
 
 
-def _with_subsets(sets: DataFrame) -> DataFrame:
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, array_size(own)) - 1"))
-    subset = F.filter("own", lambda _, position: F.bit_get("mask", position) == 1)
-    return sets.withColumn("mask", F.explode(masks)).withColumn("subset", subset).drop("mask")
+def _subsets(sets: DataFrame) -> DataFrame:
+    masks = sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
+    subsets = masks.selectExpr("*", "filter(elements, (_, i) -> bit_get(mask, i) = 1) AS subset")
+    named = subsets.select(
+        "set_id", "size", F.bit_count("mask"), F.xxhash64("subset"), F.hash("subset")
+    )
+    return named.toDF("set_id", "size", *_SUBSET)
 
 
-def _pairs_by_subset(seekers: DataFrame, sets: DataFrame, per_subset: int) -> DataFrame:
-    smallest_first = [F.array_size("own"), F.array_min("ids")]
-    index = top_per_group(_with_subsets(sets), ["subset"], smallest_first, per_subset)
-    met = _with_subsets(seekers).join(materialize(_as_other(index), "subset-index"), "subset")
-    # Two sets meet under every subset they share. The whole overlap alone counts.
-    return met.where(_overlap() == F.array_size("subset")).select("own", "other", "ids")
+def _overlaps_by_subset(seekers: DataFrame, sets: DataFrame, per_subset: int) -> DataFrame:
+    """Sets that meet under a subset also meet under their whole overlap, where fewer compete."""
+    index = top_per_group(_subsets(sets), _SUBSET, ["size", "set_id"], per_subset)
+    met = _subsets(seekers).join(materialize(_as_other(index), "subset-index"), _SUBSET)
+    return met.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
-def _pairs_by_element(few: DataFrame, many: DataFrame) -> DataFrame:
-    """The overlapping pairs of two frames, each with its set in the first column."""
-    salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    left = few.withColumn("element", F.explode(few.columns[0])).withColumn("salt", F.explode(salts))
-    right = many.withColumn("element", F.explode(many.columns[0])).withColumn(
-        "salt", F.pmod(F.hash(many.columns[0]), F.lit(_SALTS))
-    )
+def _overlaps_by_element(few: DataFrame, many: DataFrame) -> DataFrame:
+    """The join is salted, since one element may be in most sets."""
+    element, salts = F.explode("elements"), F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    left = few.withColumn("element", element).withColumn("salt", F.explode(salts))
+    right = many.withColumns({"element": element, "salt": F.pmod(F.hash("elements"), _SALTS)})
     met = left.join(right, ["element", "salt"])
-    first_shared = F.array_min(F.array_intersect("own", "other"))
-    return met.where(F.col("element") == first_shared).select("own", "other", "ids")
+    return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+
+def _shortlists(overlaps: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+    """Each set's `elements` with the `shortlist` of its most similar rows, its own included."""
+    scored = overlaps.selectExpr("*", "shared / (size + other_size - shared) AS similarity")
+    closest = top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_id"], length)
+    members = sets.selectExpr("set_id AS other_id", "explode(ids) AS neighbor_id")
+    best_first = F.sort_array(F.collect_list(F.struct("position", "neighbor_id", "similarity")))
+    lists = (
+        closest.join(members, "other_id")
+        .groupBy("set_id")
+        .agg(F.slice(best_first, 1, length).alias("shortlist"))
+    )
+    return materialize(lists.join(sets, "set_id").select("elements", "shortlist"), "shortlists")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.catalog.normalize import counter, enum_value
-from reelshelf.functions.lists import distinct_values, genre_names, studio_ids
+from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.functions.numbers import exact_average, percentage
 from reelshelf.operators.ranking import competition_ranks, top_per_group
 from reelshelf.operators.scaling import volume_weighted_scores
@@ -69,15 +69,11 @@ def fresh_ranks(titles: DataFrame) -> DataFrame:
 
 def author_scores(manga: DataFrame) -> DataFrame:
     """Every author scored like a studio: average mean times scored manga, from 1 to 10."""
-
-    def credit(author_id: Column) -> Column:
-        entries = F.filter("authors", lambda author: author["id"] == author_id)
-        return F.struct(
-            author_id.alias("author_id"), F.array_min(entries["last_name"]).alias("name")
-        )
-
-    credits = manga.select(
-        "mean", F.inline(F.transform(distinct_values(F.col("authors.id")), credit))
+    entries = manga.select(*TITLE_KEY, "mean", F.explode("authors").alias("author"))
+    credits = (
+        entries.where(F.col("author.id").isNotNull())
+        .groupBy(*TITLE_KEY, "mean", F.col("author.id").alias("author_id"))
+        .agg(F.min("author.last_name").alias("name"))
     )
     last_name = F.min("name").alias("last_name")
     return volume_weighted_scores(credits, "author_id", "manga_count", last_name).select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.catalog.normalize import DATE_FIELDS
-from reelshelf.catalog.tables import Catalog, StoredCatalog
+from reelshelf.catalog.tables import Catalog, PrejoinedCatalog, Selection, StoredCatalog
 from reelshelf.functions.dates import duration_years
 from reelshelf.functions.numbers import percentage
 from reelshelf.functions.titles import longest_variant, variant_columns
@@ -42,14 +42,15 @@ def studio_counts(catalog: Catalog) -> DataFrame:
 
 def most_listed(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles on most users' lists. Those without a count come first, as in PostgreSQL."""
-    titles = catalog.titles(kind, "title", "users_listed")
-    return _top_titles(titles, kind, F.desc_nulls_first("users_listed"), k)
+    pick = _first(k, F.desc_nulls_first("users_listed"))
+    return _spelled_out(catalog.top_titles(kind, ["users_listed"], pick), kind)
 
 
 def top_by_mean(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles with the highest mean score, however few users gave it."""
-    scored = catalog.titles(kind, "title", "mean").where(F.col("mean").isNotNull())
-    return _top_titles(scored, kind, F.desc("mean"), k)
+    pick = _first(k, F.desc("mean"))
+    best = catalog.top_titles(kind, ["mean"], lambda titles: pick(titles.dropna(subset="mean")))
+    return _spelled_out(best, kind)
 
 
 def highest_rated(catalog: Catalog, k: int = TOP) -> DataFrame:
@@ -68,15 +69,15 @@ def highest_rated(catalog: Catalog, k: int = TOP) -> DataFrame:
 def most_completed(catalog: Catalog, k: int = TOP) -> DataFrame:
     """The anime that most users have completed, with their other viewer counters."""
     counters = ("completed", "watching", "on_hold", "dropped", "plan_to_watch")
-    anime = catalog.titles("anime", "title", *counters)
-    return _top_titles(anime, "anime", F.desc_nulls_last("completed"), k)
+    pick = _first(k, F.desc_nulls_last("completed"))
+    return _spelled_out(catalog.top_titles("anime", counters, pick), "anime")
 
 
 def longest_running(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
     """The titles with the longest time from start to end. Those still running are left out."""
     finished = catalog.titles(kind, "title", *DATE_FIELDS).dropna(subset=DATE_FIELDS)
     timed = finished.withColumn("duration_years", duration_years(*map(F.col, DATE_FIELDS)))
-    return _top_titles(timed, kind, F.desc("duration_years"), k)
+    return _spelled_out(timed.transform(_first(k, F.desc("duration_years"))), kind)
 
 
 def longest_titles(catalog: Catalog, kind: str, k: int = TOP) -> DataFrame:
@@ -136,7 +137,8 @@ def write_reports(catalog: StoredCatalog, target: str, k: int = TOP) -> Snapshot
     A report's files, taken in the order of their names, hold its rows in its own order.
     """
     snapshot = Snapshot(catalog.snapshot.spark, target)
-    snapshot.write_all({name: partial(report, catalog) for name, report in all_reports(k).items()})
+    shared = PrejoinedCatalog(catalog)
+    snapshot.write_all({name: partial(report, shared) for name, report in all_reports(k).items()})
     return snapshot.publish(catalog_version=catalog.snapshot.version)
 
 
@@ -144,8 +146,11 @@ def _dimension(catalog: Catalog, name: str) -> DataFrame:
     return catalog.table(name).select("id", "name").toDF(f"{name}_id", f"{name}_name")
 
 
-def _top_titles(titles: DataFrame, kind: str, order: Column, k: int) -> DataFrame:
-    """The first `k` of `titles` (id, title, further columns), with the title spelled out."""
-    title_id, columns = f"{kind}_id", titles.columns[2:]
-    rows = titles.select(F.col("id").alias(title_id), *variant_columns(F.col("title")), *columns)
-    return rows.orderBy(order, title_id).limit(k)
+def _first(k: int, order: Column) -> Selection:
+    return lambda titles: titles.orderBy(order, "id").limit(k)
+
+
+def _spelled_out(titles: DataFrame, kind: str) -> DataFrame:
+    """Rows (id, title, further columns), with one column for each variant of the title."""
+    title_id = F.col("id").alias(f"{kind}_id")
+    return titles.select(title_id, *variant_columns(F.col("title")), *titles.columns[2:])

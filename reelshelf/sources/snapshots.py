@@ -9,6 +9,7 @@ is replacing. One job at a time may write to a folder; a second one fails when i
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -48,11 +49,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        manifests = files.list_names(spark, f"{self.folder}/_versions")
-        self.version = max(
-            (int(name.removesuffix(".json")) for name in manifests if name.endswith(".json")),
-            default=0,
-        )
+        self.version = self._latest_version()
         manifest = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
@@ -98,17 +95,21 @@ class Snapshot:
         file_format: str = "parquet",
         bounds_of: str | None = None,
     ) -> None:
-        """Make `table` consist of `rows` and the earlier parts in `keep`, once published."""
+        """Make `table` consist of `rows` and the earlier parts in `keep`, once published.
+
+        `bounds_of` names an integer column whose range the new part should remember.
+        """
         part = Part(f"part=v{self.version + 1}-{uuid.uuid4().hex[:12]}")
-        bounds = Observation()
+        path, bounds = self.path(table, part), Observation()
         if bounds_of:
-            rows = rows.observe(
-                bounds, F.min(bounds_of).alias("low"), F.max(bounds_of).alias("high")
-            )
-        rows.write.save(self.path(table, part), file_format, partitionBy=list(partition_by) or None)
+            rows = rows.observe(bounds, F.min(bounds_of).alias("lo"), F.max(bounds_of).alias("hi"))
+        rows.write.save(path, file_format, partitionBy=list(partition_by) or None)
         if bounds_of:
-            part = Part(part.name, [bounds.get["low"], bounds.get["high"]])
-        self._define(table, rows.schema, [*keep, part], partition_by, file_format)
+            part = Part(part.name, [bounds.get["lo"], bounds.get["hi"]])
+        # Without rows, a partitioned write leaves no file to read.
+        has_files = not partition_by or any("=" in n for n in files.list_names(self.spark, path))
+        parts = [*keep, part] if has_files else keep
+        self._define(table, rows.schema, parts, partition_by, file_format)
 
     def append(self, table: str, rows: DataFrame, **options: Any) -> None:
         """Add `rows` to `table`, leaving its files as they are. Options are those of `write`."""
@@ -162,6 +163,17 @@ class Snapshot:
             "parts": [asdict(part) for part in parts],
         }
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing a stream's many."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
     def _folder_of(self, table: str) -> str:
         return f"{self.folder}/{table}"
 

@@ -39,6 +39,12 @@ def test_the_second_of_two_writers_fails(spark, target):
     assert Snapshot(spark, target).notes == {"writer": "one"}
 
 
+def test_a_reader_finds_the_latest_of_many_versions(spark, target):
+    for number in range(1, 10):
+        Snapshot(spark, target).publish(number=number)
+        assert Snapshot(spark, target).notes == {"number": number}
+
+
 def test_partition_keys_come_back_unchanged(spark, target):
     rows = sorted(
         (key, 1) for key in ["", " ", "007", "1e3", "a/b=c%20", "A", "a", "_x", "*", "日本"]
