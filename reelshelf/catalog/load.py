@@ -36,14 +36,14 @@ def rebuild_catalog(
             lambda: normalize.number_genres(normalize.distinct_genres(documents)),
         ],
     )
-    titles = unmarked(marked)
+    titles, later_copies = unmarked(marked), marked.where("is_later_copy")
 
     def write_measures_and_links() -> None:
         numbered = normalize.number_statistics(titles, carry=_LINK_LISTS)
         snapshot.write_all(_measures_and_links(numbered, genre))
 
     other_tables = {
-        "quarantine": lambda: quality.quarantine(marked, date_formats),
+        "quarantine": lambda: quality.quarantine(documents, later_copies, date_formats),
         **_title_tables(titles, date_formats),
         "studio": lambda: normalize.settle_studios(documents).select("id", "name").orderBy("id"),
         "domains": lambda: normalize.domain_table(documents),
@@ -105,7 +105,7 @@ def add_titles(staged: DataFrame, folder: str, date_formats: Sequence[str] = ())
         ],
     )
     additions = {
-        "quarantine": lambda: quality.quarantine(mark_later_copies(titles), date_formats),
+        "quarantine": lambda: quality.quarantine(titles, titles.limit(0), date_formats),
         **_title_tables(titles, date_formats),
         "studio": unknown(normalize.settle_studios(titles).select("id", "name"), "studio", "id"),
         "domains": unknown(normalize.domain_table(titles), "domains", "domain", "value"),

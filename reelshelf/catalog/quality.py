@@ -100,23 +100,18 @@ def cast_failures(documents: DataFrame) -> DataFrame:
     return lost_values(documents, [*INSTANT_FIELDS, *COUNTERS]).select(*_finding())
 
 
-def quarantine(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """What a load leaves out: later copies, unusable links and faulty values, with a `reason`.
-
-    `documents` must have been through `mark_later_copies`.
-    """
-    rules = {"later_copy": "is_later_copy", **_rules(documents, _LINK_RULES)}
-    field = (
-        F.when(F.col("reason").contains("genre"), "genres")
-        .when(F.col("reason").contains("studio"), "studios")
-        .otherwise("id")
+def quarantine(
+    documents: DataFrame, later_copies: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """What a load leaves out: `later_copies`, unusable links and faulty values, with a `reason`."""
+    copies = later_copies.selectExpr(*_ROW, "'later_copy' AS reason", "'id' AS field")
+    link_faults = F.explode(_reasons(_rules(documents, _LINK_RULES))).alias("reason")
+    links = documents.select(*_ROW, link_faults).withColumn(
+        "field", F.when(F.col("reason").isin(*_LINK_RULES["genres"]), "genres").otherwise("studios")
     )
-    left_out = documents.select(*_ROW, F.explode(_reasons(rules)).alias("reason"))
     columns = [*INSTANT_FIELDS, *COUNTERS, *DATE_FIELDS, *model.ENUM_COLUMNS["anime"]]
-    faulty = lost_values(documents, columns, date_formats)
-    return union_all(
-        [left_out.withColumn("field", field), faulty.withColumn("reason", F.lit("faulty_value"))]
-    )
+    values = lost_values(documents, columns, date_formats)
+    return union_all([copies, links, values.withColumn("reason", F.lit("faulty_value"))])
 
 
 def screen(documents: DataFrame) -> DataFrame:

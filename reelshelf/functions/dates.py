@@ -30,11 +30,10 @@ def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
 
 def date_form(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """How `parse_date` reads `text`: full, year_month, year, day_first, custom or invalid."""
-    dashes = F.regexp_count(text, F.lit("-"))
     known_form = (
         F.when(text.rlike(_DAY_FIRST), "day_first")
-        .when(dashes == 2, "full")
-        .when(dashes == 1, "year_month")
+        .when(text.like("%-%-%"), "full")
+        .when(text.contains("-"), "year_month")
         .otherwise("year")
     )
     return (

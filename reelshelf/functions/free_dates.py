@@ -8,6 +8,8 @@ cut down to its month or year.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelshelf.functions.dates import parse_date
+
 # Month names with their short forms, in calendar order.
 _MONTHS = (
     "jan(?:uary)?",
@@ -82,35 +84,23 @@ def with_free_date(frame: DataFrame, name: str, text: Column) -> DataFrame:
     for pattern, replacement in _REWRITES:
         tokens = F.regexp_replace(tokens, pattern, replacement)
     column = F.col(name)
-    parts = F.coalesce(*[_match(column, *layout) for layout in _LAYOUTS.items()])
-    date = F.when(
-        column["year"] > 0,
-        F.format_string("%04d-%d-%d", column["year"], column["month"], column["day"]),
-    ).try_cast("date")
-    precision = F.when(date.isNotNull(), column["precision"])
+    parts = F.split(F.coalesce(*[_match(column, *layout) for layout in _LAYOUTS.items()]), " ")
+    year, month, day, precision = (column[position] for position in range(4))
+    century = F.when(year.try_cast("int") <= CENTURY_PIVOT, "20").otherwise("19")
+    full_year = F.when(F.length(year) == 2, F.concat(century, year)).otherwise(year)
+    date = parse_date(F.concat_ws("-", full_year, month, day))
+    found = F.struct(date.alias("date"), F.when(date.isNotNull(), precision).alias("precision"))
     return (
         frame.withColumn(name, F.concat(F.lit(" "), tokens, F.lit(" ")))
         .withColumn(name, parts)
-        .withColumn(name, F.struct(date.alias("date"), precision.alias("precision")))
+        .withColumn(name, found)
     )
 
 
 def _match(tokens: Column, layout: str, precision: str) -> Column:
-    """The date parts if `tokens` contain the layout; else null."""
+    """The words "year month day precision" if `tokens` contain the layout; else null."""
     parts, patterns = zip(*[_TOKENS[token] for token in layout.split()])
-    pattern = f" {' '.join(patterns)} "
-    found = {part: F.regexp_extract(tokens, pattern, n) for n, part in enumerate(parts, start=1)}
-    year, month, day = (
-        found.get(part, F.lit("1")).try_cast("int") for part in ("year", "month", "day")
-    )
-    has_century = F.length(found["year"]) > 2
-    century = F.when(has_century, 0).when(year <= CENTURY_PIVOT, 2000).otherwise(1900)
-    return F.when(
-        tokens.rlike(pattern),
-        F.struct(
-            (year + century).alias("year"),
-            month.alias("month"),
-            day.alias("day"),
-            F.lit(precision).alias("precision"),
-        ),
-    )
+    pattern = f"^.*? {' '.join(patterns)} .*"
+    groups = {part: f"${number}" for number, part in enumerate(parts, start=1)}
+    words = [*[groups.get(part, "1") for part in ("year", "month", "day")], precision]
+    return F.when(tokens.rlike(pattern), F.regexp_replace(tokens, pattern, " ".join(words)))

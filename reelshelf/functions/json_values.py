@@ -19,6 +19,9 @@ STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _OPENS_WITH_A_MEMBER = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
 
+# One escaped character beyond ASCII: a surrogate pair, or a single code that is no surrogate.
+_NON_ASCII_ESCAPE = r"(?i:\\ud[89ab]\w\w\\ud[c-f]\w\w|\\u(?!00[0-7]|d[89a-f])\w{4})"
+
 # The JSON types, by the first letters of Spark's name for a variant's type.
 _JSON_TYPES = {
     "STR": "string",
@@ -76,11 +79,20 @@ def typed(
 
 
 def single_line(text: Column) -> Column:
-    """Well-formed JSON text on one line, with non-ASCII characters unescaped."""
-    # A raw line break can only stand between tokens, so most texts need no parsing at all.
-    return F.when(text.contains("\\u"), F.to_json(F.parse_json(text))).otherwise(
-        F.regexp_replace(text, r"[\r\n][ \t]*", "")
-    )
+    """Well-formed JSON text on one line, with non-ASCII characters unescaped.
+
+    The text is edited rather than parsed, so member order and every digit stay as they are.
+    """
+
+    def unescaped(piece: Column) -> Column:
+        characters = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.rlike(f"^{_NON_ASCII_ESCAPE}"), characters).otherwise(piece)
+
+    # A raw line break can only stand between tokens.
+    line = F.regexp_replace(text, r"[\r\n][ \t]*", "")
+    pieces = F.regexp_extract_all(line, F.lit(rf"{_NON_ASCII_ESCAPE}{{1,64}}|\\.|[^\\]+"), 0)
+    readable = F.array_join(F.transform(pieces, unescaped), "")
+    return F.when(text.contains("\\u"), readable).otherwise(line)
 
 
 def _untyped_shape(data_type: DataType) -> str:

@@ -43,5 +43,7 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 def field_values(frame: DataFrame, keep: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
     """One row (`keep`, field, value) for each of `fields` (name to column path) that isn't null."""
-    wide = frame.selectExpr(*keep, *[f"{path} AS {name}" for name, path in fields.items()])
-    return wide.unpivot(list(keep), None, "field", "value").where("value IS NOT NULL")
+    # Unlike `unpivot`, `stack` still compiles when large expressions are built on its result.
+    pairs = ", ".join(f"'{name}', {path}" for name, path in fields.items())
+    stacked = frame.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field, value)")
+    return stacked.where("value IS NOT NULL")

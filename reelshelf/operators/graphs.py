@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.operators.frames import splittable
+from reelshelf.operators.frames import splittable, union_all
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 10
@@ -19,13 +19,12 @@ _STEPS_PER_PASS = 10
 # Arrow batches that one task links up at a time: five million edges at Spark's default size.
 _BATCHES_AT_ONCE = 500
 
-# What a pass of `nearest_sources` makes of a path, given the ways into the node it begins at.
-_KEPT_PATH = """
-    CASE WHEN src IS NULL OR ways_in > 1
-    THEN struct(src, struct(steps, label, false AS is_new) AS rank) END
+# What a pass of `nearest_sources` makes of a link, given the ways into the node it begins at.
+_KEPT_LINK = """
+    CASE WHEN ways_in > 1 THEN struct(src, struct(steps, label, false AS is_new) AS rank) END
 """
-_EXTENDED_PATH = """
-    CASE WHEN ways_in = 1 OR (ways_in > 1 AND way_in.src IS NULL)
+_EXTENDED_LINK = """
+    CASE WHEN ways_in = 1 OR way_in.src IS NULL
     THEN struct(
         way_in.src, struct(steps + way_in.steps AS steps, way_in.label, true AS is_new) AS rank
     ) END
@@ -69,18 +68,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Paths are rows (src, dst, steps, label); one without `src` begins at a source. Each pass
     extends those by one edge, as breadth-first search would. It also splices out every node with
     a single way in, which halves each chain, so a series of n nodes takes about log n passes.
+    A reached node that no link touches any more is final, and takes no part in later passes.
     """
     links = edges.selectExpr("src", "dst", "1L AS steps")
     starts = sources.selectExpr("node AS dst", "0L AS steps", "label")
-    paths, path_count = materialize_and_measure(
-        links.unionByName(starts, allowMissingColumns=True), "paths", F.count("*")
-    )
-    # Done when all paths begin at a source, or when none that does was added or improved.
+    paths = links.unionByName(starts, allowMissingColumns=True)
+    # Done when no link is left, or when no path from a source was added or improved.
     unfinished = F.expr("some(src IS NOT NULL) AND some(src IS NULL AND is_new)")
-    going_on = True
+    finals, going_on = [], True
     while going_on:
-        paths, going_on = materialize_and_measure(_shorten(paths, path_count), "paths", unfinished)
-    return paths.where("src IS NULL").selectExpr("dst AS node", "steps", "label")
+        shortened, going_on = materialize_and_measure(_shorten(paths), "paths", unfinished)
+        finals.append(shortened.where("is_final"))
+        paths = shortened.where("NOT is_final")
+    reached = union_all([*finals, paths.where("src IS NULL")])
+    return reached.selectExpr("dst AS node", "steps", "label")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -150,16 +151,30 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     return edges.withColumns(hashes).mapInArrow(rewire, "src long, dst long")
 
 
-def _shorten(paths: DataFrame, max_steps: int) -> DataFrame:
+def _shorten(paths: DataFrame) -> DataFrame:
     """One pass of `nearest_sources`. `is_new` marks the paths that it added or improved."""
+    ends = paths.selectExpr("stack(2, dst, struct(src, steps, label), src, NULL) AS (dst, way_in)")
     # Null sorts first, so the way in is the path from a source if the node has one.
-    entries = paths.groupBy("dst").agg(F.min(F.struct("src", "steps", "label")), F.count("*"))
+    entries = (
+        ends.groupBy("dst")
+        .agg(*map(F.expr, ["min(way_in) way_in", "count(way_in) ways_in", "count(*) mentions"]))
+        .where("ways_in > 0")
+    )
+    arrivals = entries.where("way_in.src IS NULL").selectExpr(
+        "way_in.src",
+        "dst",
+        "mentions = 1 AS is_final",
+        "struct(way_in.steps, way_in.label, false AS is_new) AS rank",
+    )
+    links = (
+        paths.join(splittable(entries.withColumnRenamed("dst", "src")), "src")
+        .selectExpr("dst", "false AS is_final", f"inline(array({_KEPT_LINK}, {_EXTENDED_LINK}))")
+        # Loops never shorten a path. In a closed cycle, they would double in length for ever.
+        .where(f"src IS DISTINCT FROM dst AND rank.steps < {2**62}")
+    )
     return (
-        paths.join(splittable(entries.toDF("src", "way_in", "ways_in")), "src", "left")
-        .selectExpr("dst", f"inline(array({_KEPT_PATH}, {_EXTENDED_PATH}))")
-        # Loops never shorten a path, and neither does anything longer than all edges together.
-        .where(f"src IS DISTINCT FROM dst AND rank.steps <= {max_steps}")
-        .groupBy("src", "dst")
-        .agg(F.min("rank").alias("rank"))
-        .select("src", "dst", "rank.*")
+        arrivals.unionByName(links)
+        .groupBy("src", "dst", "is_final")
+        .agg(F.expr("min(rank) AS rank"))
+        .selectExpr("src", "dst", "is_final", "rank.*")
     )

@@ -139,7 +139,8 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a load leaves out or turns into null, with the reason."""
-    return quality.quarantine(mark_later_copies(CrawlFolder(spark, data_dir).documents()))
+    documents = CrawlFolder(spark, data_dir).documents()
+    return quality.quarantine(documents, mark_later_copies(documents).where("is_later_copy"))
 
 
 def studio_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -
     An array can't be split, so each file is first cut into rows by one task.
     """
     entries = materialize(_array_entries(spark, paths, "string"), "json-entries")
-    sizes = entries.groupBy("file").count().withColumn("place", _natural_order(F.col("file")))
-    offsets = running_total(sizes, [], ["place", "file"], F.col("count"), "before")
+    sequence = {"kind": F.lit(check_kind(kind)), "place": _natural_order(F.col("file"))}
+    sizes = entries.groupBy("file").count().withColumns(sequence)
+    offsets = running_total(sizes, ["kind"], ["place", "file"], F.col("count"), "before")
     numbered = entries.join(materialize(offsets, "file-offsets"), "file").select(
         "file", (F.col("before") + F.col("index") + 1).alias("seq"), F.col("entry").alias("body")
     )

@@ -1,8 +1,10 @@
 """Applying a stream to published tables exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 def start_publishing(
@@ -48,14 +51,8 @@ def start_publishing(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    with _default_settings(spark, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -70,3 +67,17 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     )
     return seen.where("_is_new").drop("_is_new")
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a block, the settings that the session lacks. A query copies them as it starts."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

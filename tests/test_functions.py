@@ -84,6 +84,14 @@ def test_single_line_keeps_the_value(spark, objects):
         assert "\n" not in line and "\r" not in line
 
 
+def test_single_line_unescapes_only_whole_non_ascii_characters(spark):
+    kept = r'"z": 1.10, "a": 1e999, "b": "\\u00e9 \u0022 \ud800"'
+    escaped, plain = (
+        f'{{"c": "{text * 5000}", {kept}}}' for text in (r"\u00E9\ud83d\ude00", "é😀")
+    )
+    assert evaluate(spark, [escaped], single_line(F.col("text"))) == {escaped: plain}
+
+
 def test_a_wrong_type_spoils_only_its_own_member(spark):
     body = """{"title": 7, "title": "last", "synopsis": 7, "mean": 7.125, "rank": "7",
                "popularity": 7.5, "num_episodes": 2147483648, "start_season": [1],
