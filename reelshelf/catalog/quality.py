@@ -14,7 +14,7 @@ from reelshelf.catalog.normalize import DATE_FIELDS, INSTANT_FIELDS
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions.dates import date_form, parse_date, parse_instant
 from reelshelf.functions.free_dates import with_free_date
-from reelshelf.functions.lists import genre_names
+from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.functions.numbers import parse_counter
 from reelshelf.operators.constraints import broken_keys, orphans
 from reelshelf.operators.frames import union_all
@@ -71,10 +71,10 @@ def free_text_dates(documents: DataFrame) -> DataFrame:
     )
 
 
-def standardize_dates(documents: DataFrame) -> DataFrame:
+def standardize_dates(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Rewrite as yyyy-MM-dd the dates that only a lenient reading finds, so a load keeps them."""
     for field in DATE_FIELDS:
-        unreadable = F.when(parse_date(F.col(field)).isNull(), F.col(field))
+        unreadable = F.when(parse_date(F.col(field), date_formats).isNull(), F.col(field))
         recovered = F.coalesce(F.col("_free.date").cast("string"), field)
         documents = with_free_date(documents, "_free", unreadable).withColumn(field, recovered)
     return documents.drop("_free")
@@ -136,25 +136,20 @@ def write_screened(documents: DataFrame, target: str, strict: bool = False) -> D
 
 def key_violations(documents: DataFrame) -> DataFrame:
     """The null and repeated primary keys that loading every row as it stands would produce."""
-    title_id = F.col("id").alias("title_id")
-    studios = normalize.studio_entries(documents).withColumnRenamed("id", "studio_id")
-    records = [
-        documents.select(F.col("kind").alias("table_name"), title_id),
-        studios.select(
-            F.lit("anime_studio").alias("table_name"),
-            F.col("anime_id").alias("title_id"),
-            "studio_id",
+    studios = normalize.studio_entries(documents)
+    spellings = studios.select("id", "name").distinct()
+    genres = documents.withColumn(
+        "genre_name", F.explode("genres.name")
+    ).dropna(subset="genre_name")
+    keys_by_table = [
+        documents.selectExpr("kind AS table_name", "id AS title_id"),
+        genres.selectExpr("kind || '_genre' AS table_name", "id AS title_id", "genre_name"),
+        studios.selectExpr(
+            "'anime_studio' AS table_name", "anime_id AS title_id", "id AS studio_id"
         ),
-        studios.select("studio_id", "name")
-        .distinct()
-        .select(F.lit("studio").alias("table_name"), "studio_id"),
-        documents.select(
-            F.concat("kind", F.lit("_genre")).alias("table_name"),
-            title_id,
-            F.explode("genres.name").alias("genre_name"),
-        ).where(F.col("genre_name").isNotNull()),
+        spellings.selectExpr("'studio' AS table_name", "id AS studio_id"),
     ]
-    broken = union_all(broken_keys(keys, keys.columns) for keys in records)
+    broken = union_all(broken_keys(keys, keys.columns) for keys in keys_by_table)
     return broken.select("table_name", "title_id", "studio_id", "genre_name", "records")
 
 
@@ -167,48 +162,23 @@ def domain_violations(documents: DataFrame, domains: DataFrame) -> DataFrame:
 
 def orphan_links(staged: DataFrame, documents: DataFrame) -> DataFrame:
     """The bridge rows of staged titles, once for each parent that `documents` can't supply."""
-    titles = first_copies(staged)
-    links = union_all(
-        [
-            titles.select(
-                *TITLE_KEY,
-                F.lit("genre").alias("linked"),
-                F.explode(genre_names()).alias("linked_key"),
-            ),
-            normalize.studio_links(titles).select(
-                F.lit("anime").alias("kind"),
-                F.col("anime_id").alias("id"),
-                F.lit("studio").alias("linked"),
-                F.col("studio_id").cast("string").alias("linked_key"),
-            ),
-        ]
-    )
-    needs = F.create_map("kind", F.col("id").cast("string"), "linked", "linked_key")
-    wanted = links.select(
-        F.concat_ws("_", "kind", "linked").alias("bridge"),
-        F.col("id").alias("title_id"),
+    links = _links(first_copies(staged))
+    # Each link needs two parents: its title, and the genre or studio at its other end.
+    needs = links.selectExpr(
+        "kind || '_' || linked AS bridge",
+        "id AS title_id",
         "linked_key",
-        F.explode(needs).alias("missing_parent", "parent_key"),
-    )
-    parents = union_all(
-        frame.select(parent.alias("missing_parent"), F.col(key).cast("string").alias("parent_key"))
-        for frame, parent, key in [
-            (documents, F.col("kind"), "id"),
-            (documents.select(F.explode("genres.name").alias("name")), F.lit("genre"), "name"),
-            (normalize.studio_entries(documents), F.lit("studio"), "id"),
-        ]
+        "stack(2, kind, string(id), linked, linked_key) AS (missing_parent, parent_key)",
     )
-    return orphans(wanted, parents).drop("parent_key")
+    titles = documents.selectExpr("kind AS missing_parent", "string(id) AS parent_key")
+    parents = titles.union(_links(documents).select("linked", "linked_key"))
+    return orphans(needs, parents).drop("parent_key")
 
 
 def studio_conflicts(documents: DataFrame) -> DataFrame:
     """Studio ids that come under `several_names`, and entries with `no_id`, each name counted."""
-    spellings = materialize(
-        normalize.studio_entries(documents).groupBy("id", "name").agg(
-            F.count("*").alias("entries")
-        ),
-        "studio-names",
-    )
+    by_spelling = normalize.studio_entries(documents).groupBy("id", "name")
+    spellings = materialize(by_spelling.agg(F.count("*").alias("entries")), "studio-names")
     disputed = spellings.groupBy("id").agg(F.count("name").alias("names")).where("names > 1")
     problems = {
         "several_names": spellings.join(disputed, "id", "left_semi"),
@@ -227,6 +197,17 @@ def _date_texts(documents: DataFrame) -> DataFrame:
     return normalize.source_texts(documents, _ROW, DATE_FIELDS)
 
 
+def _links(documents: DataFrame) -> DataFrame:
+    """One row (kind, id, linked, linked_key) for each genre and studio of each document."""
+    lists = {"genre": genre_names(), "studio": studio_ids().cast("array<string>")}
+    return union_all(
+        documents.select(*TITLE_KEY, F.lit(linked), F.explode(keys)).toDF(
+            *TITLE_KEY, "linked", "linked_key"
+        )
+        for linked, keys in lists.items()
+    )
+
+
 def _rules(documents: DataFrame, by_field: dict[str, dict[str, str]]) -> dict[str, str]:
     """The rules for the fields that these documents' kind has."""
     present = [rules for field, rules in by_field.items() if field in documents.columns]

@@ -153,7 +153,7 @@ def rebuild(
     """Replace the catalog with a full load of the main collections."""
     stored = _documents(spark, data, store)
     if free_dates:
-        stored = quality.standardize_dates(stored)
+        stored = quality.standardize_dates(stored, date_formats)
     load.rebuild_catalog(stored, catalog, date_formats).row_counts().show()
 
 

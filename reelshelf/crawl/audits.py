@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.crawl import responses
 from reelshelf.crawl.merge import first_copies
-from reelshelf.functions.lists import related_titles, title_keys
+from reelshelf.functions.lists import linked_titles
 from reelshelf.operators.frames import union_all
 from reelshelf.schemas import KINDS, TITLE_KEY
 from reelshelf.sources.crawl_folder import CrawlState
@@ -106,12 +106,9 @@ def tombstone_conflicts(state: CrawlState, log: DataFrame) -> DataFrame:
 
 def missing_link_targets(state: CrawlState) -> DataFrame:
     """Titles that stored documents relate to or recommend, but that aren't stored themselves."""
-    targets = F.array_union(
-        related_titles(), title_keys(F.col("kind"), F.col("recommendations.id"))
-    )
     wanted = (
         first_copies(state.main)
-        .select(F.inline(targets))
+        .select(F.inline(linked_titles(with_recommended=True)))
         .groupBy(*TITLE_KEY)
         .agg(F.count("*").alias("referrers"))
     )

@@ -20,6 +20,8 @@ from reelshelf.sources.snapshots import Snapshot
 
 PAGE_KEY = ["walk_id", "page_no"]
 
+_EMPTY_JSON = ("null", '""', "[]", "{}")
+
 
 def next_offset(url: Column) -> Column:
     """The number right after the first `offset=` in a link; null if there is none that fits."""
@@ -27,12 +29,18 @@ def next_offset(url: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add a page's `entries` (variants), `item_count` and `next_url`. A bad page has no count."""
+    """Add a page's `entries` (variants), `item_count`, `next_url` and whether it `is_last`.
+
+    A bad page has no count. A page is the last if its link is missing, null or empty; a link that
+    is merely unusable, such as a number, still says that more pages follow.
+    """
     body = F.when(has_status(OK), F.col("body"))
     parsed = with_json_object(pages, "_parsed", body, ["data", "paging"])
     link = typed("_parsed.paging", StringType(), "$.next")
+    link_json = F.to_json(F.try_variant_get("_parsed.paging", "$.next", "variant"))
     return parsed.select(
         *pages.columns,
+        F.coalesce(link_json.isin(*_EMPTY_JSON), F.lit(True)).alias("is_last"),
         F.try_variant_get("_parsed.data", "$", "array<variant>").alias("entries"),
         F.nullif(link, F.lit("")).alias("next_url"),
     ).withColumn("item_count", F.array_size("entries"))
@@ -60,7 +68,7 @@ def walk_ends(fetches: DataFrame) -> DataFrame:
     page_no = F.col("page_no").cast("long")
     found = F.struct(
         F.col("item_count").isNotNull().alias("good"),
-        F.col("next_url").isNull().alias("last"),
+        "is_last",
         "status_code",
     )
     own_and_expected = F.array(page_no, page_no + 1, F.lit(0))
@@ -73,7 +81,7 @@ def walk_ends(fetches: DataFrame) -> DataFrame:
     state = (
         F.when(F.col("page").isNull(), "waiting")
         .when(~F.col("page.good"), "failed")
-        .when(F.col("page.last"), "complete")
+        .when(F.col("page.is_last"), "complete")
     )
     stop = F.struct(
         "state",

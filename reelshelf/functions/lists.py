@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelshelf.schemas import KINDS
+
 
 def or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
@@ -36,9 +38,17 @@ def title_keys(kind: Column, ids: Column) -> Column:
     )
 
 
-def related_titles() -> Column:
-    """Every (kind, id) that a document names as related, whatever the relation."""
-    return F.concat(
-        title_keys(F.lit("anime"), F.col("related_anime.id")),
-        title_keys(F.lit("manga"), F.col("related_manga.id")),
-    )
+def linked_titles(with_recommended: bool = False) -> Column:
+    """Every distinct (kind, id) that a document names as related, whatever the relation.
+
+    Repeats are dropped among the bare ids: among structs, Spark would compare every pair.
+    """
+
+    def of_kind(kind: str) -> Column:
+        ids = or_empty(F.col(f"related_{kind}.id"))
+        if with_recommended:
+            recommended = F.when(F.col("kind") == kind, F.col("recommendations.id"))
+            ids = F.concat(ids, or_empty(recommended))
+        return title_keys(F.lit(kind), ids)
+
+    return F.concat(*map(of_kind, KINDS))

@@ -60,31 +60,16 @@ def recommend(titles: DataFrame, votes: DataFrame, k: int = 10) -> DataFrame:
         titles.sparkSession, [partial(_described, titles), partial(materialize, votes, "votes")]
     )
     profiles = _profiles(described, votes)
-    memberships = profiles.select(*TITLE_KEY, "appeal", "given", F.inline("topics"))
-    page_size = k + 1
-    rankings = _topic_rankings(memberships, votes, page_size)
+    reach = (F.array_size("given") + 1 + k).alias("reach")
+    memberships = profiles.select(*TITLE_KEY, "appeal", reach, F.inline("topics"))
+    routes = _routes(memberships, votes, page_size=k + 1)
 
-    last_page = F.floor((F.array_size("given") + k) / page_size)
-    routes = F.transform(
-        "entries",
-        lambda entry: F.struct(
-            (F.col("weight") * entry["pull"] / F.col("total")).alias("score"),
-            entry["recommended_id"].alias("recommended_id"),
-            F.col("topic.genre").alias("genre"),
-        ),
-    )
-    # The routes of one title number no more than its genres times its recommendations, plus k.
-    by_title = (
-        memberships.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-        .join(rankings, [*_TOPIC, "page"])
-        .groupBy(*TITLE_KEY, "given")
-        .agg(F.sort_array(F.flatten(F.collect_list(routes)), asc=False).alias("routes"))
-    )
     offered = F.col("routes.recommended_id")
     chosen = F.slice(F.array_except(offered, F.array_append("given", F.col("id"))), 1, k)
     best_route = F.get("routes", F.array_position(offered, F.col("col")).cast("int") - 1)
     return (
-        by_title.select("*", F.posexplode(chosen))
+        routes.join(profiles, TITLE_KEY)
+        .select("*", F.posexplode(chosen))
         .select(*TITLE_KEY, (F.col("pos") + 1).alias("position"), best_route.alias("route"))
         .select(*TITLE_KEY, "position", "route.recommended_id", "route.score", "route.genre")
     )
@@ -167,6 +152,25 @@ def _topics() -> Column:
     return F.transform(F.array_union("names", F.array(suggested, F.lit(None))), weighted)
 
 
+def _routes(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFrame:
+    """Each title's `routes`, best first: for each of its topics, the first `reach` titles."""
+    pages = F.sequence(F.lit(0), F.floor((F.col("reach") - 1) / page_size))
+    routes = F.transform(
+        "entries",
+        lambda entry: F.struct(
+            (F.col("weight") * entry["pull"] / F.col("total")).alias("score"),
+            entry["recommended_id"].alias("recommended_id"),
+            F.col("topic.genre").alias("genre"),
+        ),
+    )
+    return (
+        memberships.withColumn("page", F.explode(pages))
+        .join(_topic_rankings(memberships, votes, page_size), [*_TOPIC, "page"])
+        .groupBy(*TITLE_KEY)
+        .agg(F.sort_array(F.flatten(F.collect_list(routes)), asc=False).alias("routes"))
+    )
+
+
 def _topic_rankings(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFrame:
     """Every topic's titles by falling `pull`, in pages. A title's chance is its pull / `total`."""
     voted = memberships.join(votes, TITLE_KEY).select(

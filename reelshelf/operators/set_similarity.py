@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.ranking import top_per_group
+from reelshelf.session import shuffle_partitions
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 _SALTS = 32
@@ -32,6 +33,8 @@ def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> Dat
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.
     sets, largest = materialize_and_measure(
         top_per_group(rows, ["elements"], ["id"], k + 1)
+        # Few bytes, but each set fans out into all its subsets.
+        .repartition(shuffle_partitions(rows.sparkSession), "elements")
         .groupBy("elements", F.array_size("elements").alias("size"))
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "distinct-sets",

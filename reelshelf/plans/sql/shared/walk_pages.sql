@@ -1,5 +1,5 @@
 -- The first fetch of each page, and whether its walk gets as far as looking at it.
-SELECT *, page_no = count(*) FILTER (item_count IS NOT NULL AND next_url IS NOT NULL) OVER (
+SELECT *, page_no = count(*) FILTER (item_count IS NOT NULL AND NOT is_last) OVER (
               PARTITION BY walk_id ORDER BY page_no
               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
 FROM (SELECT * FROM parsed_pages

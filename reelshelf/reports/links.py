@@ -7,7 +7,7 @@ are ignored.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelshelf.functions.lists import related_ids, related_titles, title_keys
+from reelshelf.functions.lists import linked_titles, related_ids, title_keys
 from reelshelf.operators.graphs import connected_components, nearest_sources, page_rank
 from reelshelf.schemas import KINDS, TITLE_KEY
 from reelshelf.sources.scratch import materialize
@@ -41,7 +41,7 @@ def adaptation_scores(titles: DataFrame) -> DataFrame:
 
 def franchises(titles: DataFrame) -> DataFrame:
     """Every title's franchise: all it is related to, at any depth, named by its smallest member."""
-    nodes = _nodes(titles, related_titles())
+    nodes = _nodes(titles, linked_titles())
     components = connected_components(_edges(nodes))
     members = materialize(
         nodes.join(components, "node", "left").select(

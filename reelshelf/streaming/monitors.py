@@ -132,7 +132,7 @@ def _present_sessions(slots: DataFrame) -> DataFrame:
 
 def _observe_pages(pages: DataFrame) -> DataFrame:
     parsed = listings.parse_pages(pages)
-    return parsed.select(*listings.PAGE_KEY, "seq", "status_code", "item_count", "next_url")
+    return parsed.select(*listings.PAGE_KEY, "seq", "status_code", "item_count", "is_last")
 
 
 # Per requested id: how often each outcome occurred, and how the latest request ended.

@@ -160,6 +160,16 @@ def test_of_a_repeated_member_the_last_is_profiled(crawl):
     assert sorted_tuples(profile, "field", "json_type") == [("a", "string"), ("b", "object")]
 
 
+def test_only_a_missing_null_or_empty_link_ends_a_walk(crawl):
+    links = ["null", '""', "[]", '" "', "7"]
+    pages = [
+        page(walk, walk, 0, [], True, body=f'{{"data": [], "paging": {{"next": {link}}}}}')
+        for walk, link in enumerate(links)
+    ]
+    ends = listings.walk_ends(listings.parse_pages(crawl(season_pages=pages).listing_pages()))
+    assert values(ends.orderBy("walk_id"), "state") == [*["complete"] * 3, *["waiting"] * 2]
+
+
 def test_a_failed_walk_keeps_its_earlier_pages_and_is_reported(crawl, target):
     pages = [
         page(1, walk_id=1, page_no=0, ids=[11, 12], more=True),
