@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from reelshelf.functions.lists import genre_names, or_empty
 from reelshelf.learning import holdout
 from reelshelf.learning.genres import synopsis_words, train_genre_model
-from reelshelf.operators.frames import splittable, union_all
+from reelshelf.operators.frames import union_all
 from reelshelf.operators.ordered import running_total
 from reelshelf.operators.ranking import top_per_group
+from reelshelf.operators.skew import salted_join, splittable
 from reelshelf.schemas import TITLE_KEY
-from reelshelf.session import run_together
+from reelshelf.session import run_together, shuffle_partitions
 from reelshelf.sources.scratch import materialize
 
 # How much each sort of topic counts for a title, before its topics are scaled to add up to 1.
@@ -163,9 +164,12 @@ def _routes(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFra
             F.col("topic.genre").alias("genre"),
         ),
     )
+    wanted = memberships.withColumn("page", F.explode(pages))
+    rankings = _topic_rankings(memberships, votes, page_size)
+    # Every title asks for the first pages of its topics, and ever fewer ask for the later ones.
+    salts = F.ceil(shuffle_partitions(votes.sparkSession) / (F.col("page") + 1)).cast("int")
     return (
-        memberships.withColumn("page", F.explode(pages))
-        .join(_topic_rankings(memberships, votes, page_size), [*_TOPIC, "page"])
+        salted_join(wanted, rankings, [*_TOPIC, "page"], "id", salts)
         .groupBy(*TITLE_KEY)
         .agg(F.sort_array(F.flatten(F.collect_list(routes)), asc=False).alias("routes"))
     )
@@ -173,7 +177,7 @@ def _routes(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFra
 
 def _topic_rankings(memberships: DataFrame, votes: DataFrame, page_size: int) -> DataFrame:
     """Every topic's titles by falling `pull`, in pages. A title's chance is its pull / `total`."""
-    voted = memberships.join(votes, TITLE_KEY).select(
+    voted = memberships.join(votes.hint("merge"), TITLE_KEY).select(
         *_TOPIC, "recommended_id", (F.col("weight") * F.col("strength")).alias("pull")
     )
     appealing = memberships.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelshelf.catalog.normalize import counter
 from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.learning import holdout
-from reelshelf.operators.frames import splittable
+from reelshelf.operators.skew import splittable
 from reelshelf.schemas import COUNTERS
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot

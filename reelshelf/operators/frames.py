@@ -24,14 +24,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(1).select(), schema).limit(0)
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined, on its own key, to a side that may have a hot key.
-
-    Adaptive execution only splits a hot key if both sides come straight from a shuffle.
-    """
-    return lookup.hint("rebalance")
-
-
 def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The `row_count` of each named frame, 0 included, all counted in one job."""
     rows = union_all(frame.selectExpr(f"{n} AS frame") for n, frame in enumerate(frames.values()))

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.operators.frames import splittable, union_all
+from reelshelf.operators.frames import union_all
+from reelshelf.operators.skew import splittable
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 10

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.ranking import top_per_group
+from reelshelf.operators.skew import salted_join
 from reelshelf.session import shuffle_partitions
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
@@ -33,8 +34,6 @@ def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> Dat
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.
     sets, largest = materialize_and_measure(
         top_per_group(rows, ["elements"], ["id"], k + 1)
-        # Few bytes, but each set fans out into all its subsets.
-        .repartition(shuffle_partitions(rows.sparkSession), "elements")
         .groupBy("elements", F.array_size("elements").alias("size"))
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "distinct-sets",
@@ -68,7 +67,9 @@ def _as_other(sets: DataFrame) -> DataFrame:
 
 
 def _subsets(sets: DataFrame) -> DataFrame:
-    masks = sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
+    """Every subset of every set, made on all tasks however few bytes the sets themselves take."""
+    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+    masks = spread.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
     subsets = masks.selectExpr("*", "filter(elements, (_, i) -> bit_get(mask, i) = 1) AS subset")
     named = subsets.select(
         "set_id", "size", F.bit_count("mask"), F.xxhash64("subset"), F.hash("subset")
@@ -79,16 +80,15 @@ def _subsets(sets: DataFrame) -> DataFrame:
 def _overlaps_by_subset(seekers: DataFrame, sets: DataFrame, per_subset: int) -> DataFrame:
     """Sets that meet under a subset also meet under their whole overlap, where fewer compete."""
     index = top_per_group(_subsets(sets), _SUBSET, ["size", "set_id"], per_subset)
-    met = _subsets(seekers).join(materialize(_as_other(index), "subset-index"), _SUBSET)
+    # The hint keeps Spark from broadcasting a side whose fan-out it can't see.
+    met = _subsets(seekers).hint("merge").join(materialize(_as_other(index), "index"), _SUBSET)
     return met.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
 def _overlaps_by_element(few: DataFrame, many: DataFrame) -> DataFrame:
     """The join is salted, since one element may be in most sets."""
-    element, salts = F.explode("elements"), F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    left = few.withColumn("element", element).withColumn("salt", F.explode(salts))
-    right = many.withColumns({"element": element, "salt": F.pmod(F.hash("elements"), _SALTS)})
-    met = left.join(right, ["element", "salt"])
+    few, many = (sets.withColumn("element", F.explode("elements")) for sets in (few, many))
+    met = salted_join(many, few, ["element"], "ids", F.lit(_SALTS))
     return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
