@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelshelf.schemas import SCORE
+
 
 def parse_counter(text: Column) -> Column:
     """The integer in a text of 1 to 9 ASCII digits; null for anything else."""
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
 
 
-def exact_average(value: Column | str) -> Column:
-    """Aggregate: the average of a decimal column as a double. `avg` would cut it to six places."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+def exact_average(score: Column | str) -> Column:
+    """Aggregate: the double nearest to the average of a score. `avg` would cut it to six places."""
+    unit = 10**SCORE.scale
+    return F.try_divide((F.sum(score) * unit).cast("double"), F.count(score) * unit)
 
 
 def percentage(part: Column, total: Column) -> Column:

@@ -10,6 +10,6 @@ SELECT author_id, last_name, manga_count, average_mean,
                 / nullif(max(score) OVER () - min(score) OVER (), 0), 0)
            * 9 + 1 AS normalized_weighted_score
 FROM (SELECT author_id, min(last_name) AS last_name, count(*) AS manga_count,
-             avg(mean) AS average_mean, sum(mean) AS score
+             sum(100 * mean)::DOUBLE / (100 * count(mean)) AS average_mean, sum(mean) AS score
       FROM credits
       GROUP BY author_id)

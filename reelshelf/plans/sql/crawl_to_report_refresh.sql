@@ -7,6 +7,6 @@ WITH winners AS (
     FROM first_hits JOIN kinds USING (kind) ANTI JOIN ranked_copies USING (kind, id)
 )
 SELECT kind, genre_name, count(*) AS title_count, count(*) FILTER (origin <> 'main') AS added_count,
-       count(mean) AS scored_count, avg(mean) AS average_mean
+       count(mean) AS scored_count, sum(100 * mean)::DOUBLE / (100 * count(mean)) AS average_mean
 FROM (SELECT *, unnest(genre_names) AS genre_name FROM winners)
 GROUP BY kind, genre_name

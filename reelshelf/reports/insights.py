@@ -111,16 +111,20 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
         return rows.groupBy("kind", *keys).agg(F.sum("count").alias(name))
 
     pairs = total(
-        firsts.withColumn("genre_b", F.explode(later_names)), "both", "genre_a", "genre_b"
+        firsts.withColumn("genre_b", F.explode(later_names)), "with_both", "genre_a", "genre_b"
     )
     singles = total(firsts, "with_a", "genre_a")
-    lift = F.col("both") / F.col("with_a") * F.col("titles") / F.col("with_b")
+    lift = F.expr("double(with_both) * titles / (double(with_a) * with_b)")
     return (
         pairs.join(singles, ["kind", "genre_a"])
         .join(singles.toDF("kind", "genre_b", "with_b"), ["kind", "genre_b"])
         .join(total(combinations, "titles"), "kind")
         .select(
-            "kind", "genre_a", "genre_b", F.col("both").alias("title_count"), lift.alias("lift")
+            "kind",
+            "genre_a",
+            "genre_b",
+            F.col("with_both").alias("title_count"),
+            lift.alias("lift"),
         )
     )
 

@@ -14,12 +14,18 @@ from reelshelf.schemas import COUNTERS, KINDS
 from reelshelf.sources.crawl_folder import CrawlFolder
 from tests.support import tables
 from tests.support.comparison import sorted_tuples, tuples, values
+from tests.support.planted import planted_collections
 from tests.support.sessions import SPREAD_OUT, settings
 
 
 @pytest.fixture(scope="module")
-def titles(spark, sample_dir):
-    return first_copies(CrawlFolder(spark, sample_dir).documents())
+def planted_dir(tmp_path_factory):
+    return tables.write_folder(tmp_path_factory.mktemp("planted"), **planted_collections())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "planted_dir"])
+def titles(spark, request):
+    return first_copies(CrawlFolder(spark, request.getfixturevalue(request.param)).documents())
 
 
 @pytest.fixture(scope="module")
