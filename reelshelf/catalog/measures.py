@@ -3,7 +3,7 @@
 Stored documents are never refreshed, so these tables follow the later fetches of a title instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.crawl.merge import first_copies
@@ -22,6 +22,11 @@ _LIVE_MEASURES = {
 }
 
 
+def measures_table(spark: SparkSession, target: str) -> UpsertTable:
+    """The table that `upsert_measures` keeps in `target`."""
+    return UpsertTable(Snapshot(spark, target), "measures", _latest)
+
+
 def upsert_measures(documents: DataFrame, log: DataFrame, target: str) -> DataFrame:
     """Apply each title's latest hit to the measures table in `target`, and return the table.
 
@@ -29,8 +34,7 @@ def upsert_measures(documents: DataFrame, log: DataFrame, target: str) -> DataFr
     and `action` says what that did: inserted, updated or unchanged. Only a later hit replaces it,
     so logs can be applied twice or out of order. Only the rows that change are written.
     """
-    snapshot = Snapshot(log.sparkSession, target)
-    table = UpsertTable(snapshot, "measures", _latest)
+    table = measures_table(log.sparkSession, target)
     if not table.exists():
         stored = _observations(first_copies(documents), F.lit(None), F.lit(None))
         table.upsert(stored.withColumn("action", F.lit("unchanged")))
@@ -49,7 +53,7 @@ def upsert_measures(documents: DataFrame, log: DataFrame, target: str) -> DataFr
         .where(F.col("old").isNull() | (recency > F.col("old_recency")))
         .select(*latest.columns, action.alias("action"))
     )
-    snapshot.publish()
+    table.snapshot.publish()
     return table.read()
 
 

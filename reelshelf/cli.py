@@ -23,15 +23,7 @@ from reelshelf.sources import json_files
 from reelshelf.sources.crawl_folder import CrawlFolder, CrawlState
 from reelshelf.sources.jdbc import Database
 from reelshelf.sources.snapshots import Snapshot
-from reelshelf.streaming import documents, monitors
-
-_LOG_STREAMS = {
-    "ingest": documents.start_ingest,
-    "genre-counts": documents.start_genre_counts,
-    "id-status": monitors.ID_STATUS.start,
-    "fetch-health": monitors.FETCH_HEALTH.start,
-    "fetch-sessions": monitors.FETCH_SESSIONS.start,
-}
+from reelshelf.streaming.jobs import STREAM_JOBS
 
 _OPTIONS = {
     "data": {"help": "folder of raw crawl tables"},
@@ -52,7 +44,7 @@ _OPTIONS = {
     "top": {"type": int, "help": "rows in each top list"},
     "stages": {"nargs": "+", "choices": STAGES},
     "run_id": {"help": "lets a restart skip the stages that this run has finished"},
-    "job": {"choices": [*_LOG_STREAMS, "merge", "listing-progress"]},
+    "job": {"choices": list(STREAM_JOBS)},
     "interval": {"help": "such as '1 minute'; without it, the stream ends once it has caught up"},
     "statement": {"help": "Spark SQL over the catalog's tables"},
     "name": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
@@ -221,15 +213,13 @@ def stream(
     spark: SparkSession, job: str, data: str, target: str, interval: str | None = None
 ) -> None:
     """Run, or resume, a streaming job."""
-    folder = CrawlFolder(spark, data)
-    if job == "merge":
-        stored = folder.documents(missing_ok=True)
-        running = documents.start_merge(stored, folder.fetch_log_stream(), target, interval)
-    elif job == "listing-progress":
-        running = monitors.LISTING_PROGRESS.start(folder.listing_pages_stream(), target, interval)
-    else:
-        running = _LOG_STREAMS[job](folder.fetch_log_stream(), target, interval)
-    running.awaitTermination()
+    STREAM_JOBS[job].start(CrawlFolder(spark, data), target, interval).awaitTermination()
+
+
+@_command
+def show_stream(spark: SparkSession, job: str, target: str) -> None:
+    """Show the first rows of a streaming job's output as it stands."""
+    STREAM_JOBS[job].read(spark, target).show()
 
 
 @_command

@@ -6,54 +6,46 @@ from pyspark.sql import functions as F
 from reelshelf.schemas import TITLE_KEY
 from reelshelf.sources.crawl_folder import CrawlFolder
 from reelshelf.sources.scratch import scratch_path
-from reelshelf.sources.snapshots import Snapshot
-from reelshelf.streaming import documents, monitors
+from reelshelf.streaming.jobs import STREAM_JOBS
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append documents and tombstones as responses arrive, and list every record."""
-    log, target = CrawlFolder(spark, data_dir).fetch_log_stream(), scratch_path(spark, "ingest")
-    documents.start_ingest(log, target).awaitTermination()
-    records = Snapshot(spark, target).read("records")
+    records = _caught_up(spark, data_dir, "ingest")
     return records.select("seq", *TITLE_KEY, "sink", F.length("body").alias("body_length"))
 
 
 def stream_first_wins_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the collections from the response stream, and list each title's winning copy."""
-    data, target = CrawlFolder(spark, data_dir), scratch_path(spark, "merged")
-    documents.start_merge(data.documents(), data.fetch_log_stream(), target).awaitTermination()
-    return documents.read_merged(spark, target).select(*TITLE_KEY, "origin", "seq", "title")
+    return _caught_up(spark, data_dir, "merge").select(*TITLE_KEY, "origin", "seq", "title")
 
 
 def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of fetched titles per genre current."""
-    log, target = CrawlFolder(spark, data_dir).fetch_log_stream(), scratch_path(spark, "genres")
-    documents.start_genre_counts(log, target).awaitTermination()
-    return Snapshot(spark, target).read("genre_counts")
+    return _caught_up(spark, data_dir, "genre-counts")
 
 
 def stream_id_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live status for every requested id."""
-    return _caught_up(monitors.ID_STATUS, CrawlFolder(spark, data_dir).fetch_log_stream())
+    return _caught_up(spark, data_dir, "id-status")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the crawl's hourly figures current."""
-    return _caught_up(monitors.FETCH_HEALTH, CrawlFolder(spark, data_dir).fetch_log_stream())
+    return _caught_up(spark, data_dir, "fetch-health")
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each fetcher's requests into sessions."""
-    return _caught_up(monitors.FETCH_SESSIONS, CrawlFolder(spark, data_dir).fetch_log_stream())
+    return _caught_up(spark, data_dir, "fetch-sessions")
 
 
 def stream_listing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track whether each listing walk is complete, failed or waiting."""
-    pages = CrawlFolder(spark, data_dir).listing_pages_stream()
-    return _caught_up(monitors.LISTING_PROGRESS, pages)
+    return _caught_up(spark, data_dir, "listing-progress")
 
 
-def _caught_up(monitor: monitors.Monitor, stream: DataFrame) -> DataFrame:
-    target = scratch_path(stream.sparkSession, monitor.table)
-    monitor.start(stream, target).awaitTermination()
-    return monitor.read(stream.sparkSession, target)
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, target = STREAM_JOBS[name], scratch_path(spark, name)
+    job.start(CrawlFolder(spark, data_dir), target).awaitTermination()
+    return job.read(spark, target)

@@ -43,6 +43,11 @@ def start_ingest(log: DataFrame, target: str, interval: str | None = None) -> St
     return start_publishing(log.where(~responses.is_refused()), target, append, interval)
 
 
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The records that `start_ingest` has appended."""
+    return Snapshot(spark, target).read("records")
+
+
 def start_merge(
     stored: DataFrame, log: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -98,6 +103,11 @@ def start_genre_counts(log: DataFrame, target: str, interval: str | None = None)
     return start_publishing(hits, target, adjust, interval)
 
 
+def read_genre_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The report that `start_genre_counts` keeps."""
+    return Snapshot(spark, target).read("genre_counts")
+
+
 def _collection(snapshot: Snapshot) -> UpsertTable:
     def first_wins(documents: DataFrame) -> DataFrame:
         return first_per_key(documents, TITLE_KEY, [F.col("origin") == "fetched", "seq"])

@@ -1,58 +1,53 @@
 """The streaming jobs over shuffled batches, with stops on both sides of a publish."""
 
 import random
-from collections.abc import Callable
-from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelshelf.plans.definitions import sql_definition
 from reelshelf.sources.snapshots import Snapshot
 from reelshelf.streaming import documents, monitors
+from reelshelf.streaming.jobs import STREAM_JOBS
 from tests.support.comparison import assert_same_rows, sql_rows, values
 from tests.support.messy import MessyCrawl
 from tests.support.sessions import settings, stopped_at_publish
 from tests.support.tables import add_rows, data_files, response
 
-
-@dataclass(frozen=True)
-class Job:
-    start: Callable
-    read: Callable
-    table: str = "fetch_log"
+# For each job, the table it follows and the query that states its final result.
+JOBS = {
+    "ingest": ("fetch_log", "stream_ingest"),
+    "merge": ("fetch_log", "stream_first_wins_merge"),
+    "genre-counts": ("fetch_log", "stream_genre_counts"),
+    "id-status": ("fetch_log", "stream_id_status"),
+    "fetch-health": ("fetch_log", "stream_fetch_health"),
+    "fetch-sessions": ("fetch_log", "stream_fetch_sessions"),
+    "listing-progress": ("season_pages", "stream_listing_progress"),
+}
 
 
-def on_log(start: Callable) -> Callable:
-    return lambda data, target: start(data.fetch_log_stream(maxFilesPerTrigger="1"), target)
+class Feed:
+    """A messy crawl whose streamed table is still to arrive, in any order."""
 
+    def __init__(self, crawl, name: str, target: str):
+        self.job, self.target = STREAM_JOBS[name], target
+        self.table, self.query = JOBS[name]
+        tables = MessyCrawl(seed=2).tables()
+        self.rows = tables.pop(self.table)
+        random.Random(0).shuffle(self.rows)
+        self.data = crawl(**tables)
 
-def read_records(spark, target):
-    records = Snapshot(spark, target).read("records")
-    return records.selectExpr("seq", "kind", "id", "sink", "length(body) AS body_length")
+    def deliver(self, *batches: list[dict]) -> None:
+        for batch in batches:
+            add_rows(self.data.folder, self.table, batch)
+        self.job.start(self.data, self.target, maxFilesPerTrigger="1").awaitTermination()
 
-
-JOBS = {
-    "stream_ingest": Job(on_log(documents.start_ingest), read_records),
-    "stream_first_wins_merge": Job(
-        lambda data, target: documents.start_merge(
-            data.documents(), data.fetch_log_stream(), target
-        ),
-        lambda *where: documents.read_merged(*where).select("kind", "id", "origin", "seq", "title"),
-    ),
-    "stream_genre_counts": Job(
-        on_log(documents.start_genre_counts), lambda *where: Snapshot(*where).read("genre_counts")
-    ),
-    "stream_id_status": Job(on_log(monitors.ID_STATUS.start), monitors.ID_STATUS.read),
-    "stream_fetch_health": Job(on_log(monitors.FETCH_HEALTH.start), monitors.FETCH_HEALTH.read),
-    "stream_fetch_sessions": Job(
-        on_log(monitors.FETCH_SESSIONS.start), monitors.FETCH_SESSIONS.read
-    ),
-    "stream_listing_progress": Job(
-        lambda data, target: monitors.LISTING_PROGRESS.start(data.listing_pages_stream(), target),
-        monitors.LISTING_PROGRESS.read,
-        "season_pages",
-    ),
-}
+    def assert_final_result(self) -> None:
+        expected = sql_rows(self.data.folder, sql_definition(self.query))
+        output = self.job.read(self.data.spark, self.target)
+        if "body" in output.columns:
+            output = output.withColumn("body_length", F.length("body"))
+        assert_same_rows(output.select(*expected[0]).collect(), expected)
 
 
 @pytest.fixture(autouse=True)
@@ -62,25 +57,23 @@ def few_state_partitions(spark):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_any_batching_and_any_stop_give_the_same_result(spark, crawl, target, name):
-    job, tables = JOBS[name], MessyCrawl(seed=2).tables()
-    rows = tables.pop(job.table)
-    random.Random(0).shuffle(rows)
-    data = crawl(**tables)
-
-    def deliver(batch: list[dict]) -> None:
-        add_rows(data.folder, job.table, batch)
-        job.start(data, target).awaitTermination()
-
-    deliver(rows[0::4])
+def test_any_batching_and_any_stop_give_the_same_result(crawl, target, name):
+    feed = Feed(crawl, name, target)
+    feed.deliver(feed.rows[0::4])
     with stopped_at_publish():
-        deliver(rows[1::4])
+        feed.deliver(feed.rows[1::4])
     with stopped_at_publish(afterwards=True):
-        deliver([])
-    deliver([*rows[2::4], *rows[:50]])
-    deliver(rows[3::4])
+        feed.deliver()
+    feed.deliver([*feed.rows[2::4], *feed.rows[:50]], feed.rows[3::4])
+    feed.assert_final_result()
+
 
-    assert_same_rows(job.read(spark, target).collect(), sql_rows(data.folder, sql_definition(name)))
+@pytest.mark.parametrize("name, table", [("merge", "documents"), ("id-status", "id_status")])
+def test_many_batches_are_folded_into_few_parts(spark, crawl, target, name, table):
+    feed = Feed(crawl, name, target)
+    feed.deliver(*[feed.rows[start::10] for start in range(10)])
+    feed.assert_final_result()
+    assert len(Snapshot(spark, target).parts(table)) < 8
 
 
 def test_a_late_request_joins_two_sessions_while_the_stream_runs(spark, crawl, target):
