@@ -1,5 +1,6 @@
 """Writing the catalog: in full, table by table, or by adding staged titles."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from reelshelf.session import run_together
 from reelshelf.sources.scratch import materialize_and_measure
 from reelshelf.sources.snapshots import Rows, Snapshot
 
+logger = logging.getLogger(__name__)
+
 # Carried through the numbering of the statistics, so that the bridges need no shuffle of their own.
 _LINK_LISTS = ("genres", "studios")
 
@@ -90,6 +93,7 @@ def add_titles(staged: DataFrame, folder: str, date_formats: Sequence[str] = ())
     catalog = StoredCatalog.open(spark, folder)
     newcomers = first_copies(staged).join(catalog.title_keys(), TITLE_KEY, "left_anti")
     titles, title_count = materialize_and_measure(newcomers, "new-titles", F.count("*"))
+    logger.info("%d staged titles are new to %s", title_count, folder)
     if not title_count:
         return catalog
 

@@ -56,13 +56,45 @@ ENUM_COLUMNS = {
 # Columns that are reserved for relations and authors, and hold the JSON text `null` for now.
 JSON_PLACEHOLDERS = ("authors", "related_anime", "related_manga")
 
-_COMMON_COLUMNS = (
-    "id title cover alternative_titles start_date end_date synopsis nsfw created_at updated_at "
-    "media_type"
-)
+# The columns of the two title tables, in order.
 TITLE_COLUMNS = {
-    "anime": f"{_COMMON_COLUMNS} rating related_anime related_manga status episodes season".split(),
+    "anime": (
+        "id",
+        "title",
+        "cover",
+        "alternative_titles",
+        "start_date",
+        "end_date",
+        "synopsis",
+        "nsfw",
+        "created_at",
+        "updated_at",
+        "media_type",
+        "rating",
+        "related_anime",
+        "related_manga",
+        "status",
+        "episodes",
+        "season",
+    ),
     "manga": (
-        f"{_COMMON_COLUMNS} status authors related_anime related_manga volumes chapters season"
-    ).split(),
+        "id",
+        "title",
+        "cover",
+        "alternative_titles",
+        "start_date",
+        "end_date",
+        "synopsis",
+        "nsfw",
+        "created_at",
+        "updated_at",
+        "media_type",
+        "status",
+        "authors",
+        "related_anime",
+        "related_manga",
+        "volumes",
+        "chapters",
+        "season",
+    ),
 }

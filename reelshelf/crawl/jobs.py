@@ -4,6 +4,8 @@ Each step is published whole and skips what is already known, so a job that was
 simply be started again: nothing is lost and nothing is added twice.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from reelshelf.operators.id_ranges import LARGEST_ID
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import DOCUMENT_FIELDS, TITLE_KEY
 from reelshelf.session import run_together
-from reelshelf.sources.scratch import materialize
+from reelshelf.sources.scratch import materialize_and_measure
 from reelshelf.sources.snapshots import Snapshot
 
+logger = logging.getLogger(__name__)
+
 
 def compact(store: CrawlStore) -> None:
     """Merge the staging into the main collection and empty it."""
@@ -91,7 +95,10 @@ def _settle(
         .select(*TITLE_KEY, "seq", "status_code", "body")
     )
     # Only the winners are typed, which is the costly part of reading a body.
-    settled = materialize(responses.route(new_answers, DOCUMENT_FIELDS[sweep.kind]), "settled")
-    found = settled.where(responses.is_outcome(responses.DOCUMENT))
-    dead = settled.where(responses.is_outcome(responses.TOMBSTONE))
-    return found.withColumn("origin", F.lit(origin)), dead
+    typed = responses.route(new_answers, DOCUMENT_FIELDS[sweep.kind])
+    is_found = responses.is_outcome(responses.DOCUMENT)
+    settled, counts = materialize_and_measure(
+        typed, "settled", F.array(F.count_if(is_found), F.count_if(~is_found))
+    )
+    logger.info("%s: %d new documents and %d new tombstones", sweep.kind, *counts)
+    return settled.where(is_found).withColumn("origin", F.lit(origin)), settled.where(~is_found)

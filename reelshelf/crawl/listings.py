@@ -66,11 +66,7 @@ def walk_ends(fetches: DataFrame) -> DataFrame:
     page 0, so the stop is a minimum over pages and no walk is ever sorted in one task.
     """
     page_no = F.col("page_no").cast("long")
-    found = F.struct(
-        F.col("item_count").isNotNull().alias("good"),
-        "is_last",
-        "status_code",
-    )
+    found = F.struct(F.col("item_count").isNotNull().alias("good"), "is_last", "status_code")
     own_and_expected = F.array(page_no, page_no + 1, F.lit(0))
     slots = (
         fetches.select("*", F.posexplode(own_and_expected).alias("role", "slot"))

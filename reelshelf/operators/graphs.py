@@ -129,15 +129,18 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     remaining passes.
     """
 
+    # Nested, so that it travels with the task and executors needn't import this package.
     def rewire(batches):
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             src, dst, *hashes = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            # Number the nodes from 0, in the order of their hashes.
             ends = np.concatenate([src, dst])
             by_hash = np.lexsort((ends, np.concatenate(hashes)))
             is_new_node = np.append(True, ends[by_hash[1:]] != ends[by_hash[:-1]])
             nodes, numbers = ends[by_hash[is_new_node]], np.empty_like(ends)
             numbers[by_hash] = np.cumsum(is_new_node) - 1
 
+            # Hook the higher end of every edge onto the lower, until all edges lie inside a star.
             center, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
             while pairs.size:
                 np.minimum.at(center, pairs.max(axis=0), pairs.min(axis=0))

@@ -5,9 +5,11 @@ import json
 import pytest
 
 from reelshelf.cli import main
+from reelshelf.sources.jdbc import embedded_database
 from reelshelf.sources.snapshots import Snapshot
-from tests.support.comparison import sorted_tuples, tuples
-from tests.support.tables import add_rows, data_files, response
+from tests.support import golden
+from tests.support.comparison import sorted_tuples, tuples, values
+from tests.support.tables import add_rows, data_files, documents, page, response
 
 
 def run(command: str, **options) -> None:
@@ -50,6 +52,58 @@ def test_from_json_files_to_sql(spark, tmp_path):
     assert json.loads(manga.read_text())["background"] == "kept"
 
 
+def test_catalog_upkeep(spark, crawl, tmp_path, capsys):
+    data = crawl(
+        anime_docs=golden.ANIME, anime_staged=documents(3), dead_ids=[{"kind": "anime", "id": 5}]
+    ).folder
+    catalog, reports = tmp_path / "catalog", str(tmp_path / "reports")
+    run("rebuild", data=data, catalog=catalog)
+    run("add-staged", data=data, catalog=catalog)
+    run("delete-dead", data=data, catalog=catalog)
+    run("delete-genres", catalog=catalog, names="Ecchi")
+    run("reports", catalog=catalog, target=reports, top=1)
+    run("unused-folders", target=catalog)
+
+    written = Snapshot(spark, reports)
+    assert values(written.read("anime_genre_counts"), "genre_name") == ["Action", "Harem"]
+    assert values(written.read("most_listed_anime"), "anime_id") == [3]
+    assert f"{catalog}/anime_genre/part=v1-" in capsys.readouterr().out
+    with embedded_database(spark) as database:
+        run("load-database", catalog=catalog, url=database.url)
+        assert sorted(values(database.read("anime", "id"), "id")) == [1, 2, 3, 7]
+
+
+@pytest.mark.parametrize(
+    "command, options, output, rows",
+    [
+        ("compact", {"kind": "anime"}, "anime/main", 3),
+        ("fill-gaps", {"kind": "anime"}, "anime/main", 4),
+        ("gather-listings", {}, "items", 2),
+        ("screen", {}, "documents", 2),
+        ("update-measures", {}, "measures", 3),
+        ("refresh", {"stages": "merge"}, "collections/anime/main", 4),
+    ],
+)
+def test_a_job_writes_its_table(spark, crawl, target, command, options, output, rows):
+    data = crawl(
+        anime_docs=documents(1, 5),
+        anime_staged=documents(2),
+        fetch_log=[response(1, 3)],
+        season_pages=[page(1, walk_id=1, page_no=0, ids=[1, 9], more=False)],
+    )
+    where = {"store" if "kind" in options else "target": target}
+    run(command, data=data.folder, **where, **options)
+    folder, _, table = f"{target}/{output}".rpartition("/")
+    assert Snapshot(spark, folder).read(table).count() == rows
+
+
+def test_a_stream_is_run_and_shown(crawl, target, capsys):
+    data = crawl(fetch_log=[response(1, 3, 404)])
+    run("stream", job="id-status", data=data.folder, target=target)
+    run("show-stream", job="id-status", target=target)
+    assert "tombstone|2025-07-01 00:00:01" in capsys.readouterr().out
+
+
 def test_a_named_query(spark, golden_data, target):
     run("query", name="season_distribution", data=golden_data.folder, target=target)
     assert tuples(spark.read.parquet(target)) == [("winter", 2), ("spring", 1)]
