@@ -97,6 +97,8 @@ class CrawlFolder:
     def _stream(self, table: str, schema: StructType, options: dict[str, str]) -> DataFrame:
         if not files.exists(self.spark, self.path(table)):
             raise FileNotFoundError(self.path(table))
+        # By default, Spark would skip a file that is a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d", **options}
         if "maxFilesPerTrigger" not in options:
             # A long backlog is worked off in steps, so a stop loses one step at most.
             options = {"maxBytesPerTrigger": str(256 << 30), **options}

@@ -25,14 +25,14 @@ SCHEMAS = {
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def add_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one file to a table. Columns that a row doesn't name are null."""
+def add_rows(folder: Path | str, table: str, rows: list[dict]) -> Path:
+    """Add one file to a table, and return it. Columns that a row doesn't name are null."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))
     # A running stream must not see the file half written.
     pq.write_table(data, path / "_arriving")
-    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
+    return (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:

@@ -1,5 +1,6 @@
 """The streaming jobs over shuffled batches, with stops on both sides of a publish."""
 
+import os
 import random
 
 import pytest
@@ -99,6 +100,15 @@ def test_ingest_keeps_sinks_and_kinds_apart(spark, crawl, target):
     assert [part.bounds for part in snapshot.parts("records")] == [[1, 2]]
 
 
+def test_a_file_counts_however_old_it_is(spark, crawl, target):
+    job, data = STREAM_JOBS["ingest"], crawl(fetch_log=[response(2, 1)])
+    job.start(data, target).awaitTermination()
+    long_ago = 1_000_000_000
+    os.utime(add_rows(data.folder, "fetch_log", [response(1, 1)]), (long_ago, long_ago))
+    job.start(data, target).awaitTermination()
+    assert sorted(values(job.read(spark, target), "seq")) == [1, 2]
+
+
 def test_a_target_without_its_checkpoint_is_refused(spark, crawl, target):
     Snapshot(spark, target).publish(batch_id=3)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
