@@ -37,6 +37,7 @@ _TOKENS = {
     "YYYY": ("year", r"(\d{4})"),
     "'YY": ("year", r"'(\d\d)"),
     "YY": ("year", r"'?(\d{4}|\d\d)"),
+    "YY>31": ("year", r"(3[2-9]|[4-9]\d)"),
     "Month": ("month", r"M(\d+)"),
     "Season": ("month", r"S(\d+)"),
     "M": ("month", r"(\d\d?)"),
@@ -48,12 +49,14 @@ _TOKENS = {
 _LAYOUTS = {
     "YYYY M D": "day",
     "YYYY Month D": "day",
+    "YY>31 M D": "day",
     "D Month YY": "day",
     "Month D YY": "day",
     "M D>12 YY": "day",
     "D M YY": "day",
     "Month YYYY": "month",
     "Month 'YY": "month",
+    "Month YY>31": "month",
     "YYYY Month": "month",
     "Season YY": "season",
     "YYYY Season": "season",
@@ -63,9 +66,11 @@ _LAYOUTS = {
     "'YY": "year",
 }
 
-# Applied in order to the lower-cased text. Unknown words stay, and keep numbers apart.
+# Applied in order to the lower-cased text: drop times, part eight-digit dates, drop ordinals and
+# fillers, number months and seasons, drop punctuation. Unknown words stay, and keep numbers apart.
 _REWRITES = (
-    (r"t?\d\d?:\d\d(:\d\d(\.\d+)?)? ?(z|[+-]\d\d:?\d\d)?", " time "),
+    (r"t?\d\d?:\d\d(:\d\d(\.\d+)?)?( ?[ap]m)? ?(z|utc|gmt|[+-]\d\d:?\d\d)?", " "),
+    (r"(?<!\d)(\d\d)(\d\d)((19|20)\d\d)(?!\d)", "$1 $2 $3"),
     (r"(?<!\d)(\d{4})(\d\d)(\d\d)(?!\d)", "$1 $2 $3"),
     (r"(?<=\d)(st|nd|rd|th)(?![a-z])|\b(of|the)\b", " "),
     *[(rf"(?<![a-z]){name}(?![a-z])", f" M{n} ") for n, name in enumerate(_MONTHS, start=1)],

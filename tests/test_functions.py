@@ -134,11 +134,13 @@ def test_free_dates(spark):
     third_of_april = [
         *("3rd of April, 1999", "Sat, Apr 3 1999 10:20:30 +0900", "3APR99", "1999年4月3日", "3/4/99"),
         *("19990403", "1999-04-03T23:59:59Z", "1999-04-03 (planned)", "１９９９/４/３", "1999 Apr. 3"),
+        *("99-04-03", "03041999", "Sat Apr  3 10:20:30 UTC 1999", "10:20 pm, 3 April 1999"),
     ]
     expected = {
         **dict.fromkeys(third_of_april, (date(1999, 4, 3), "day")),
         "04/25/03": (date(2003, 4, 25), "day"),
         **dict.fromkeys(["Sept '07", "September 2007", "9/2007"], (date(2007, 9, 1), "month")),
+        "Apr-99": (date(1999, 4, 1), "month"),
         "Autumn 2010": (date(2010, 10, 1), "season"),
         "maybe around 1987?": (date(1987, 1, 1), "year"),
         **dict.fromkeys(["31 Feb 1999", "1999-13", "0000-00-00", "soon", "", None], (None, None)),
