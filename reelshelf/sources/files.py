@@ -5,25 +5,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`; none if it doesn't exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -31,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def empty_files(spark: SparkSession, path: str) -> list[str]:
     """Data files of zero bytes at or below `path`, which Spark's readers skip without a word."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     found = []
@@ -46,7 +47,7 @@ def empty_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -56,7 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -71,7 +72,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder in `parent` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path

@@ -1,10 +1,10 @@
 """Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,18 +14,15 @@ _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    """The folder every executor can reach. A local session that names none uses its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelshelf-"))
-    return context.getCheckpointDir()
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,7 +51,10 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.option(_WRITE_SUCCESS_MARKER, False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    with _lock:
+        _table_paths[table] = path
+    return table
 
 
 def materialize_and_measure(frame: DataFrame, label: str, measure: Column):
@@ -64,6 +64,19 @@ def materialize_and_measure(frame: DataFrame, label: str, measure: Column):
     return table, observation.get["measure"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again.
+
+    Only the very frames that `materialize` returned count. Any other frame is left alone.
+    """
+    for table in tables:
+        with _lock:
+            path = _table_paths.pop(table, None)
+        if path:
+            file_system, location = files.resolve(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block. Lost parts are recomputed.
