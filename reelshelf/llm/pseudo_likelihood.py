@@ -88,8 +88,8 @@ def fit_masked_model(
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Every row, with three columns about its whole `text` added or replaced.
 
-    They are `n_tokens`, the `pseudo_log_likelihood` in nats, and the `pseudo_perplexity` per token.
-    A null text, or one without tokens, has 0, 0 and null.
+    They are `n_tokens`, the `pseudo_log_likelihood` in nats, and `log_perplexity`, the nats that a
+    token costs on average. A null text, or one without tokens, has 0, 0 and null.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -101,7 +101,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
         {
             "n_tokens": scored["tokens"],
             "pseudo_log_likelihood": scored["total"],
-            "pseudo_perplexity": F.exp(F.try_divide(-scored["total"], scored["tokens"])),
+            "log_perplexity": F.try_divide(-scored["total"], scored["tokens"]),
         }
     )
 
