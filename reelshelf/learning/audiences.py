@@ -1,10 +1,12 @@
 """Audience patterns: k-means on how an anime's viewers split among the five viewing states.
 
-A single random start often merges a small pattern into a large one, and depends on partitioning.
-So the points are first summed up on a coarse grid, on which many starts are tried at no cost, and
-the best is then refined on all points. Sums are exact, so a rerun gives the same groups.
+A single random start often merges a small pattern into a large one. So several starts are drawn
+from the points and refined side by side, in the same passes over all rows, and the best one goes on
+until it has settled. Draws follow from hashes and sums are exact, so a rerun gives the same groups.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,8 @@ from reelshelf.schemas import COUNTERS
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
-# Five shares that add up to 1 fall into at most 20,349 cells of this grid, however many they are.
-_GRID = 16
-_STARTS = 20
-_MAX_PASSES = 100
+_STARTS = 12
+_PASSES_FOR_ALL_STARTS = 3
 
 # Refining stops once no center moves by more than this share of the way to the nearest other one.
 _SETTLED = 1e-3
@@ -33,16 +33,17 @@ def cluster_audiences(anime: DataFrame, k: int = 4) -> DataFrame:
     shares = {name: F.col(name) / F.col("viewers") for name in COUNTERS}
     points = materialize(watched.where(F.col("viewers") > 0).withColumns(shares), "audiences")
 
-    centers = _seed_centers(points, k)
-    for _ in range(_MAX_PASSES):
-        assigned = points.withColumn("cluster", _nearest(centers))
-        averages = centers.copy()
-        for row in cluster_summary(assigned).collect():
-            averages[row["cluster"]] = [row[name] for name in COUNTERS]
-        if _is_settled(centers, averages):
-            break
+    starts = _draw_starts(points, k)
+    for _ in range(_PASSES_FOR_ALL_STARTS):
+        starts, sizes = _averages(points, starts)
+    centers = np.array(sorted(starts[np.argmax(_separations(starts, sizes))].tolist()))
+    # Every pass lowers the squared distances, so the centers do come to rest.
+    while not _is_settled(centers, averages := _averages(points, centers[None])[0][0]):
         centers = averages
-    return assigned.withColumn("distance", F.sqrt(_squared_distances(averages)[F.col("cluster")]))
+
+    assigned = points.withColumn("cluster", _nearest(_constant(centers), k))
+    squares = _squared_distances(_constant(averages), k)
+    return assigned.withColumn("distance", F.sqrt(squares[F.col("cluster")]))
 
 
 def cluster_summary(points: DataFrame) -> DataFrame:
@@ -62,59 +63,64 @@ def write_audience_clusters(anime: DataFrame, target: str, k: int = 4) -> Snapsh
     return snapshot.publish()
 
 
-def _squared_distances(centers: np.ndarray) -> Column:
+def _constant(values: np.ndarray) -> str:
+    """SQL for nested lists as one constant, so that every pass runs the same compiled code."""
+    shape = "array<" * values.ndim + "double" + ">" * values.ndim
+    return f"from_json('{json.dumps(values.tolist())}', '{shape}')"
+
+
+def _with_starts(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    return points.selectExpr("*", f"posexplode({_constant(starts)}) AS (start, centers)")
+
+
+def _squared_distances(centers: str, k: int) -> Column:
     sums = (
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(COUNTERS, center))
-        for center in centers.tolist()
+        " + ".join(f"pow({name} - {centers}[{n}][{axis}], 2)" for axis, name in enumerate(COUNTERS))
+        for n in range(k)
     )
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    distances = _squared_distances(centers)
+def _nearest(centers: str, k: int) -> Column:
+    distances = _squared_distances(centers, k)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _is_settled(centers: np.ndarray, averages: np.ndarray) -> bool:
-    gaps = _pairwise_squares(centers, centers)
+    gaps = ((centers[:, None] - centers) ** 2).sum(axis=2)
     moves = ((averages - centers) ** 2).sum(axis=1)
     return moves.max() <= _SETTLED**2 * gaps[gaps > 0].min(initial=np.inf)
 
 
-def _pairwise_squares(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-
+def _draw_starts(points: DataFrame, k: int) -> np.ndarray:
+    """Centers by start, cluster and axis, drawn as k-means++ (Arthur and Vassilvitskii, 2007).
 
-def _seed_centers(points: DataFrame, k: int) -> np.ndarray:
-    """The best centers for the grid's cells, in a fixed order."""
-    cell = F.array(*[F.floor(F.col(name) * _GRID) for name in COUNTERS])
-    cells = sorted(cluster_summary(points.withColumn("cluster", cell)).collect())
-    if len(cells) < k:
-        # The points lie too close together for the grid; any k different ones will do.
-        distinct = points.select(*COUNTERS).distinct().orderBy(F.xxhash64(*COUNTERS)).take(k)
-        return np.array(distinct or [[0.0] * len(COUNTERS)])
-    locations = np.array([[row[name] for name in COUNTERS] for row in cells])
-    weights = np.array([row["size"] for row in cells], dtype=float)
-    trials = [_weighted_k_means(locations, weights, k, seed) for seed in range(_STARTS)]
-    best = min(
-        trials, key=lambda centers: weights @ _pairwise_squares(locations, centers).min(axis=1)
-    )
-    return np.array(sorted(best.tolist()))
-
-
-def _weighted_k_means(locations: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Lloyd's algorithm from a k-means++ start (Arthur and Vassilvitskii, 2007)."""
-    generator = np.random.default_rng(seed)
-    centers, odds = locations[:0], weights
-    for _ in range(k):
-        centers = np.vstack([centers, generator.choice(locations, p=odds / odds.sum())])
-        odds = weights * _pairwise_squares(locations, centers).min(axis=1)
-    nearest = None
-    for _ in range(_MAX_PASSES):
-        previous, nearest = nearest, _pairwise_squares(locations, centers).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            centers[cluster] = np.average(locations[members], axis=0, weights=weights[members])
-    return centers
+    Each point gets a random waiting time that shrinks with its squared distance from the centers
+    so far, and the shortest wins. Until a center is drawn, it is a copy of the one before.
+    """
+    starts = np.zeros((_STARTS, k, len(COUNTERS)))
+    for cluster in range(k):
+        uniform = (F.pmod(F.xxhash64("id", "start", F.lit(cluster)), F.lit(2**52)) + 1) / 2**52
+        odds = F.array_min(_squared_distances("centers", k)) if cluster else F.lit(1)
+        wait = F.try_divide(-F.log(uniform), odds)
+        winner = F.min_by(F.struct(*COUNTERS), wait)
+        for start, point in _with_starts(points, starts).groupBy("start").agg(winner).collect():
+            if point:
+                starts[start, cluster:] = tuple(point)
+    return starts
+
+
+def _averages(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The average and the number of the points nearest each center. One without any stays put."""
+    cell = F.struct("start", _nearest("centers", starts.shape[1]))
+    averages, sizes = starts.copy(), np.zeros(starts.shape[:2])
+    for row in cluster_summary(_with_starts(points, starts).withColumn("cluster", cell)).collect():
+        averages[tuple(row["cluster"])] = [row[name] for name in COUNTERS]
+        sizes[tuple(row["cluster"])] = row["size"]
+    return averages, sizes
+
+
+def _separations(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The spread between each start's clusters. The more of it, the less is left within them."""
+    gaps = ((starts[:, :, None] - starts[:, None, :]) ** 2).sum(axis=3)
+    return np.einsum("sa,sb,sab->s", sizes, sizes, gaps)

@@ -21,6 +21,9 @@ from reelshelf.sources.snapshots import Snapshot
 _MIN_DEVIATIONS = 3.0
 _MIN_RISE = 0.1
 
+# A word must be seen with a genre in this many titles to be a cue for it.
+_MIN_SUPPORT = 2
+
 # Each word is taken to have been seen this many more times, in titles of average genres.
 _SMOOTHING = 3.0
 
@@ -67,7 +70,7 @@ def train_genre_model(labeled: DataFrame) -> GenreModel:
         by_genre.select("genre", F.explode("words").alias("word"))
         .groupBy("word", "genre")
         .count()
-        .where(F.col("count") > 1)
+        .where(F.col("count") >= _MIN_SUPPORT)
         .withColumn("with_word", F.max("count").over(Window.partitionBy("word")))
         .join(sizes, "genre")
         .where((surplus > _MIN_DEVIATIONS * F.sqrt(expected)) & (rise >= _MIN_RISE))

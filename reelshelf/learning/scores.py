@@ -19,19 +19,25 @@ LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _CATEGORIES = ("media_type", "source", "rating", "status", "nsfw")
 _AMOUNTS = ("num_list_users", "num_scoring_users", "num_episodes", "average_episode_duration")
 
-# The commonest genres and categories get a weight each; this many can be solved for in one pass.
-_WEIGHTED_LABELS = 1024
+# All genres and categories are hashed to this many weights, which can be solved for in one pass.
+_LABEL_BUCKETS = 1024
 
 # A genre or studio needs this many anime before half of its apparent effect is believed.
 _PRIOR_STRENGTH = 3.0
 
+_CAUSES = """concat(
+    transform(studios, id -> named_struct('cause', 'studio=' || id, 'is_studio', true)),
+    transform(labels, label -> named_struct('cause', label, 'is_studio', false))
+)"""
+
 
 def predict_scores(anime: DataFrame) -> DataFrame:
     """Every anime's id, mean, `role` (train, test or unscored) and `predicted_mean`.
 
     The regression sees genres, categories, audience sizes and the viewers' split, but neither the
-    mean nor the rank, which follows from it. Studios are too many for one weight vector, so each
-    gets the shrunken average of what the regression missed on its anime; an unseen one gets 0.
+    mean nor the rank, which follows from it. Every studio, genre and category, however many there
+    are, then gets the shrunken average of what the regression missed on its anime. That also parts
+    the labels that share a weight. An unseen one gets 0.
     """
     numbers = _numbers()
     rows = materialize(
@@ -47,22 +53,22 @@ def predict_scores(anime: DataFrame) -> DataFrame:
     role = holdout.role(rows, ["id"], F.col("mean").isNotNull(), "unscored")
     estimates = _regress(rows.withColumn("role", role), list(numbers))
     credits = materialize(
-        estimates.select(
-            "id", "mean", "role", "prediction", F.explode_outer("studios").alias("studio")
-        ),
+        estimates.select("id", "mean", "role", "prediction", F.inline_outer(F.expr(_CAUSES))),
         "score-estimates",
     )
 
     missed = F.sum((F.col("mean") - F.col("prediction")).cast("decimal(18,9)"))
     effects = (
         credits.where(holdout.has_role(holdout.TRAIN))
-        .groupBy("studio")
+        .groupBy("cause")
         .agg((missed / (F.count("*") + _PRIOR_STRENGTH)).alias("effect"))
     )
-    estimate = F.round(F.max("prediction") + F.coalesce(F.avg("effect"), F.lit(0.0)), 4)
+    of_studios = F.expr("nvl(avg(effect) FILTER (WHERE is_studio), 0)")
+    of_labels = F.expr("nvl(sum(effect) FILTER (WHERE NOT is_studio), 0)")
+    estimate = F.round(F.max("prediction") + of_studios + of_labels, 4)
     clamped = F.least(F.greatest(estimate, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     return (
-        credits.join(splittable(effects), "studio", "left")
+        credits.join(splittable(effects), "cause", "left")
         .groupBy("id", "mean", "role")
         .agg(clamped.alias("predicted_mean"))
     )
@@ -96,7 +102,9 @@ def _regress(rows: DataFrame, numbers: list[str]) -> DataFrame:
     if low == high:
         only_score = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if low is None else float(low)
         return rows.withColumn("prediction", F.lit(only_score))
-    encoder = CountVectorizer(inputCol="labels", outputCol="flags", vocabSize=_WEIGHTED_LABELS)
+    buckets = f"transform(labels, label -> string(pmod(hash(label), {_LABEL_BUCKETS})))"
+    rows = rows.withColumn("buckets", F.expr(buckets))
+    encoder = CountVectorizer(inputCol="buckets", outputCol="flags")
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
     ridge = LinearRegression(
         labelCol="mean", regParam=_PRIOR_STRENGTH / count, standardization=False, solver="normal"

@@ -75,6 +75,19 @@ def test_scores_need_no_informative_field(spark, crawl, has_numbers):
     assert predictions == pytest.approx([6.0] * 3, abs=0.01)
 
 
+def test_a_rare_genre_among_thousands_gets_its_effect(spark, crawl):
+    def anime(n: int) -> dict:
+        is_gem = n % 50 == 0
+        names = [f"genre {(40 * n + step) % 1300}" for step in range(40)] + ["gem"] * is_gem
+        listed = [{"name": name} for name in names]
+        return {"seq": n, "id": n, "mean": Decimal(9 if is_gem else 6), "genres": listed}
+
+    data = crawl(anime_docs=list(map(anime, range(1300))))
+    tested = learning.predict_anime_mean(spark, data.folder).where("role = 'test'").collect()
+    assert {row.mean for row in tested} == {6, 9}
+    assert all(abs(row.predicted_mean - float(row.mean)) < 1 for row in tested)
+
+
 def test_genre_suggestions_beat_the_commonest_without_seeing_test_labels(titles, target):
     written = genres.write_genre_suggestions(titles, target)
     rows = written.read("predictions").collect()
@@ -143,6 +156,22 @@ def test_audience_clusters_on_few_or_crowded_points(spark, crawl, watching, grou
     ) == set(range(groups))
 
 
+def test_strays_do_not_hide_four_close_audiences(spark, crawl):
+    generator, usual = np.random.default_rng(1), np.array([21_000] * 4 + [14_000])
+    groups = usual + 2500 * np.eye(5, dtype=int)[np.arange(400) % 4]
+    strays = usual + 7000 * np.eye(5, dtype=int)[:3]
+    counts = np.vstack([groups + generator.integers(-60, 61, groups.shape), strays])
+    data = crawl(
+        anime_docs=[
+            {"seq": n, "id": n, "statistics": {"status": dict(zip(COUNTERS, map(str, row)))}}
+            for n, row in enumerate(counts)
+        ]
+    )
+    points = counts / counts.sum(axis=1, keepdims=True)
+    distances = np.array(values(learning.audience_clusters(spark, data.folder), "distance"))
+    assert (distances**2).sum() <= 0.03 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
 def test_recommendations_find_more_held_out_votes_than_popularity(titles):
     rates = recommendations.holdout_hit_rates(titles).collect()
     assert sorted(row.kind for row in rates) == list(KINDS)
