@@ -1,100 +1,88 @@
-"""Nearest neighbors by Jaccard similarity, for small sets over a small vocabulary.
+"""Approximate nearest neighbors by Jaccard similarity, with a fixed amount of work for each set.
 
 With few distinct elements almost every pair of rows overlaps, so pairs can't be listed. Instead,
-equal sets are handled once, and each set is filed under all its subsets. Among the sets that
-share a given subset with another, the smallest are the most similar to it. So the k + 1 smallest
-sets of each subset hold everyone's k nearest neighbors, and the search is exact.
+equal sets are handled once, and the distinct ones are sorted by their MinHash sequences under
+several hash functions. Similar sets tend to begin alike and so to lie close together. Each order
+is cut into blocks of a fixed size, and a set takes the best neighbors from all of its blocks.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.operators.frames import union_all
+from reelshelf.operators.ordered import number_rows
 from reelshelf.operators.ranking import top_per_group
-from reelshelf.operators.skew import salted_join
-from reelshelf.session import shuffle_partitions
-from reelshelf.sources.scratch import materialize, materialize_and_measure
-
-_SALTS = 32
-
-# A subset is named by its size and 96 bits of hash, which are cheaper to shuffle than its elements.
-_SUBSET = ["shared", "long_hash", "short_hash"]
-_PAIR = ["set_id", "size", "other_id", "other_size"]
+from reelshelf.sources.scratch import materialize, materialize_and_measure, release
 
 
-def nearest_by_jaccard(rows: DataFrame, k: int, max_filed_size: int = 12) -> DataFrame:
-    """For each of `rows` (id, elements), the `k` most similar others that share an element.
+def nearest_by_jaccard(
+    rows: DataFrame, k: int, orders: int = 24, block_size: int = 512
+) -> DataFrame:
+    """For each of `rows` (id, elements), up to `k` similar others that share an element.
 
-    Columns: id, position (from 1), neighbor_id, similarity. `elements` are distinct and not null.
-    A set larger than `max_filed_size` has too many subsets to be filed; it is looked up element
-    by element instead, which is also exact but costs a pass over the distinct sets it overlaps.
+    Columns: id, position (from 1), neighbor_id and the true similarity. `elements` are distinct
+    and not null. More `orders` or a larger `block_size` miss fewer of the very best neighbors.
     """
     filled = rows.where(F.array_size("elements") > 0)
     rows = materialize(filled.withColumn("elements", F.sort_array("elements")), "sets")
     # Any k + 1 rows of a set can stand for it: a row needs k, and may be one of them itself.
-    sets, largest = materialize_and_measure(
+    sets, set_count = materialize_and_measure(
         top_per_group(rows, ["elements"], ["id"], k + 1)
-        .groupBy("elements", F.array_size("elements").alias("size"))
+        .groupBy("elements")
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "distinct-sets",
-        F.max("size"),
+        F.count("*"),
     )
-    is_seeking, is_filed = F.array_size("ids") <= k, F.col("size") <= max_filed_size
-
-    overlaps = [
-        sets.where(~is_seeking).selectExpr(
-            "set_id", "size", "set_id AS other_id", "size AS other_size", "size AS shared"
-        ),
-        _overlaps_by_subset(sets.where(is_seeking & is_filed), sets.where(is_filed), k + 1),
-    ]
-    if (largest or 0) > max_filed_size:
-        large = sets.where(~is_filed)
-        overlaps += [
-            _overlaps_by_element(large.where(is_seeking), _as_other(sets)),
-            _overlaps_by_element(_as_other(large), sets.where(is_seeking & is_filed)),
-        ]
+    hashed = sets.selectExpr("*", f"explode(sequence(1, {orders})) AS seed").selectExpr(
+        "seed", "sort_array(transform(elements, e -> xxhash64(seed, e))) AS hashes", "set_id"
+    )
+    placed = number_rows(hashed, hashed.columns, "place", after=-1)
+    block = F.expr(f"place % {set_count} * {math.ceil(set_count / block_size)} DIV {set_count}")
+    closest = _closest_in_blocks(placed.withColumn("block", block), k + 1)
+    shortlists = _shortlists(closest.distinct(), sets, k + 1)
+    release(placed, sets)
 
     others = F.filter("shortlist", lambda neighbor: neighbor["neighbor_id"] != F.col("id"))
     return (
-        rows.join(_shortlists(union_all(overlaps), sets, k + 1), "elements")
+        rows.join(shortlists, "elements")
         .select("id", F.posexplode(F.slice(others, 1, k)))
         .select("id", (F.col("pos") + 1).alias("position"), "col.neighbor_id", "col.similarity")
     )
 
 
-def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
-
-
-def _subsets(sets: DataFrame) -> DataFrame:
-    """Every subset of every set, made on all tasks however few bytes the sets themselves take."""
-    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
-    masks = spread.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
-    subsets = masks.selectExpr("*", "filter(elements, (_, i) -> bit_get(mask, i) = 1) AS subset")
-    named = subsets.select(
-        "set_id", "size", F.bit_count("mask"), F.xxhash64("subset"), F.hash("subset")
-    )
-    return named.toDF("set_id", "size", *_SUBSET)
-
+def _closest_in_blocks(placed: DataFrame, length: int) -> DataFrame:
+    """For each set and block, the `length` most similar sets there, its own included."""
 
-def _overlaps_by_subset(seekers: DataFrame, sets: DataFrame, per_subset: int) -> DataFrame:
-    """Sets that meet under a subset also meet under their whole overlap, where fewer compete."""
-    index = top_per_group(_subsets(sets), _SUBSET, ["size", "set_id"], per_subset)
-    # The hint keeps Spark from broadcasting a side whose fan-out it can't see.
-    met = _subsets(seekers).hint("merge").join(materialize(_as_other(index), "index"), _SUBSET)
-    return met.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    # Nested, so that it travels with the task and executors needn't import this package.
+    def closest(block: pa.Table) -> pa.Table:
+        block = block.sort_by("set_id")
+        ids, sets = block["set_id"].to_numpy(), block["hashes"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        _, elements, counts = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+        # Elements that only one set has all land in column 0, which is left out.
+        columns = np.cumsum(counts > 1) * (counts > 1)
+        has = np.zeros((len(ids), columns.max() + 1), np.float32)
+        has[np.repeat(np.arange(len(ids)), sizes), columns[elements]] = 1
+        shared = (has[:, 1:] @ has[:, 1:].T).astype(np.float64)
+        np.fill_diagonal(shared, sizes)
+        similarity = shared / (sizes[:, None] + sizes - shared)
 
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :length]
+        own, rank = np.take_along_axis(similarity, best, axis=1).nonzero()
+        other = best[own, rank]
+        return pa.table(
+            {"set_id": ids[own], "other_id": ids[other], "similarity": similarity[own, other]}
+        )
 
-def _overlaps_by_element(few: DataFrame, many: DataFrame) -> DataFrame:
-    """The join is salted, since one element may be in most sets."""
-    few, many = (sets.withColumn("element", F.explode("elements")) for sets in (few, many))
-    met = salted_join(many, few, ["element"], "ids", F.lit(_SALTS))
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    blocks = placed.groupBy("seed", "block")
+    return blocks.applyInArrow(closest, "set_id long, other_id long, similarity double")
 
 
-def _shortlists(overlaps: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+def _shortlists(scored: DataFrame, sets: DataFrame, length: int) -> DataFrame:
     """Each set's `elements` with the `shortlist` of its most similar rows, its own included."""
-    scored = overlaps.selectExpr("*", "shared / (size + other_size - shared) AS similarity")
     closest = top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_id"], length)
     members = sets.selectExpr("set_id AS other_id", "explode(ids) AS neighbor_id")
     best_first = F.sort_array(F.collect_list(F.struct("position", "neighbor_id", "similarity")))

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate, groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,8 +123,7 @@ def test_constraints(spark):
     assert tuples(orphans(child, spark.range(5).toDF("parent"))) == [(99, 1)]
 
 
-@pytest.mark.parametrize("max_filed_size", [12, 3])
-def test_jaccard_neighbors_are_exact(spark, max_filed_size):
+def test_jaccard_neighbors_within_one_block_are_exact(spark):
     generator = random.Random(5)
     sets = [
         *[generator.sample("abcdefghijklmnop", generator.randint(0, 7)) for _ in range(120)],
@@ -138,7 +138,7 @@ def test_jaccard_neighbors_are_exact(spark, max_filed_size):
         return len({*sets[one]} & {*sets[other]}) / len({*sets[one], *sets[other]} or [0])
 
     rows = spark.createDataFrame(enumerate(sets), "id long, elements array<string>")
-    found = sorted_tuples(nearest_by_jaccard(rows, 5, max_filed_size))
+    found = sorted_tuples(nearest_by_jaccard(rows, 5))
     expected = []
     for one in range(len(sets)):
         best = sorted((similarity(one, n) for n in range(len(sets)) if n != one), reverse=True)
@@ -146,3 +146,21 @@ def test_jaccard_neighbors_are_exact(spark, max_filed_size):
     assert [(one, place, value) for one, place, _, value in found] == expected
     assert all(one != other and similarity(one, other) == value for one, _, other, value in found)
     assert len({(one, other) for one, _, other, _ in found}) == len(found)
+
+
+def test_jaccard_neighbors_are_nearly_the_best_among_many_sets_of_any_size(spark):
+    generator = random.Random(6)
+    sets = [generator.sample(range(60), generator.randint(1, 30)) for _ in range(20_000)]
+    has = np.zeros((len(sets), 60))
+    for row, elements in zip(has, sets):
+        row[elements] = 1
+    shared, sizes = has[:400] @ has.T, has.sum(axis=1)
+    similarity = shared / (sizes[:400, None] + sizes - shared)
+    np.fill_diagonal(similarity, 0)
+
+    rows = spark.createDataFrame(enumerate(sets), "id long, elements array<int>")
+    totals = np.zeros(400)
+    for one, _, other, value in tuples(nearest_by_jaccard(rows, 5).where("id < 400")):
+        assert value == similarity[one, other] > 0
+        totals[one] += value
+    assert np.mean(totals >= 0.9 * np.sort(similarity)[:, -5:].sum(axis=1)) >= 0.99
