@@ -4,6 +4,9 @@ No node's neighbors are ever gathered in one place, so hubs are harmless. Each p
 shared storage: a lost executor costs part of one pass, and plans stay short.
 """
 
+import heapq
+from collections import defaultdict
+from collections.abc import Callable
 from itertools import count, islice
 
 import numpy as np
@@ -12,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.operators.frames import union_all
+from reelshelf.operators.ordered import number_rows
 from reelshelf.operators.skew import splittable
-from reelshelf.sources.scratch import materialize, materialize_and_measure
+from reelshelf.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_PASS = 10
 
 # Arrow batches that one task links up at a time: five million edges at Spark's default size.
 _BATCHES_AT_ONCE = 500
 
+_LINKS_PER_SLICE = 250_000
+
 # What a pass of `nearest_sources` makes of a link, given the ways into the node it begins at.
 _KEPT_LINK = """
     CASE WHEN ways_in > 1 THEN struct(src, struct(steps, label, false AS is_new) AS rank) END
@@ -39,25 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into its lowest-hashing neighbor. The graph shrinks by a constant factor, so even a long
     chain takes a logarithmic number of passes and all passes together do linear work.
     """
-    merges = []
-    for seed in count():
-        pairs = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
-        stars = _local_stars(pairs.distinct().toDF("src", "dst"), seed)
-        edges, edge_count = materialize_and_measure(stars, "edges", F.count("*"))
-        if merges and not edge_count:
-            break
-        lowest_neighbor = F.min_by("dst", F.xxhash64("dst", F.lit(seed))).alias("component")
-        ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
-        merges.append(materialize(ends.groupBy("node").agg(lowest_neighbor), "merges"))
-        for end in ("src", "dst"):
-            renamed = edges.join(merges[-1].toDF(end, "merged"), end)
-            edges = renamed.drop(end).withColumnRenamed("merged", end)
-
-    components = merges.pop()
-    for earlier in reversed(merges):
-        followed = earlier.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    merges = _contractions(edges, _local_stars)
+    return _lineages(merges).select("node", F.col("lineage")[0].alias("component"))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -70,19 +59,35 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     extends those by one edge, as breadth-first search would. It also splices out every node with
     a single way in, which halves each chain, so a series of n nodes takes about log n passes.
     A reached node that no link touches any more is final, and takes no part in later passes.
+
+    If three passes don't halve the links, what is left has several ways into its nodes. It is cut
+    into bounded slices of neighboring links, and from then on every pass also searches each slice
+    to its end. A path then costs a pass for each slice that it crosses, not for each edge.
     """
     links = edges.selectExpr("src", "dst", "1L AS steps")
     starts = sources.selectExpr("node AS dst", "0L AS steps", "label")
     paths = links.unionByName(starts, allowMissingColumns=True)
     # Done when no link is left, or when no path from a source was added or improved.
     unfinished = F.expr("some(src IS NOT NULL) AND some(src IS NULL AND is_new)")
-    finals, going_on = [], True
-    while going_on:
-        shortened, going_on = materialize_and_measure(_shorten(paths), "paths", unfinished)
-        finals.append(shortened.where("is_final"))
-        paths = shortened.where("NOT is_final")
-    reached = union_all([*finals, paths.where("src IS NULL")])
-    return reached.selectExpr("dst AS node", "steps", "label")
+    progress = F.array(unfinished.cast("long"), F.count("src"))
+    finals, spent, slices, sizes = [], [], [], []
+    while True:
+        shortened, (going_on, size) = materialize_and_measure(_shorten(paths), "paths", progress)
+        sizes.append(size)
+        release(*spent)
+        if not going_on:
+            break
+        finals.append(materialize(shortened.where("is_final"), "final-paths"))
+        paths, spent = shortened.where("NOT is_final"), [shortened]
+        if not slices and len(sizes) > 3 and 2 * size > sizes[-4]:
+            slices.append(_neighboring_slices(paths.where("src IS NOT NULL")))
+        if slices:
+            spent.append(materialize(_search_slices(*slices, paths.where("src IS NULL")), "paths"))
+            paths = union_all([paths, spent[-1]])
+    release(*slices)
+    reached = union_all([*finals, shortened.where("src IS NULL")])
+    best = reached.groupBy("dst").agg(F.min(F.struct("steps", "label")).alias("best"))
+    return best.selectExpr("dst AS node", "best.*")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -118,8 +123,83 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             F.expr("max(score / halfway - 1)"),
         )
         if growth is None or growth * growth <= tolerance * (1 - growth):
+            release(edges, *history)
             return scores.selectExpr("src AS node", "score")
         history.append(scores)
+        release(*history[: (len(history) - 1) // 2])
+
+
+def _contractions(
+    edges: DataFrame, rewire: Callable[[DataFrame, int], DataFrame]
+) -> list[DataFrame]:
+    """For each pass until no edge is left, the `component` that each `node` was merged into.
+
+    `rewire` gets the distinct edges and the pass's seed, and makes each one's lower hash its `dst`.
+    """
+    merges, stored = [], []
+    for seed in count():
+        pairs = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+        rewired = rewire(pairs.distinct().toDF("src", "dst"), seed)
+        edges, edge_count = materialize_and_measure(rewired, "edges", F.count("*"))
+        release(*stored)
+        stored = [edges]
+        if merges and not edge_count:
+            release(edges)
+            return merges
+        lowest_neighbor = F.min_by("dst", F.xxhash64("dst", F.lit(seed))).alias("component")
+        ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
+        merges.append(materialize(ends.groupBy("node").agg(lowest_neighbor), "merges"))
+        for end in ("src", "dst"):
+            renamed = edges.join(merges[-1].toDF(end, "merged"), end)
+            edges = renamed.drop(end).withColumnRenamed("merged", end)
+
+
+def _lineages(merges: list[DataFrame]) -> DataFrame:
+    """Each `node` with the `lineage` of all that it was merged into, the last merge first."""
+    lineages = merges[-1].selectExpr("node", "array(component) AS lineage")
+    for earlier in reversed(merges[:-1]):
+        followed = earlier.join(lineages.toDF("component", "later"), "component", "left")
+        lineages = followed.selectExpr("node", "nvl(later, array()) || array(component) AS lineage")
+    return lineages
+
+
+def _neighboring_slices(links: DataFrame) -> DataFrame:
+    """`links` with a `place`, in an order in which nodes that merge early lie close together."""
+
+    def downhill(edges: DataFrame, seed: int) -> DataFrame:
+        falls = f"xxhash64(src, {seed}) > xxhash64(dst, {seed})"
+        return edges.selectExpr(f"if({falls}, src, dst) AS src", f"if({falls}, dst, src) AS dst")
+
+    merges = _contractions(links, downhill)
+    located = links.select("src", "dst", "steps").join(_lineages(merges).toDF("src", "at"), "src")
+    numbered = number_rows(located, ["at", "src", "dst"], "place")
+    release(*merges)
+    return numbered
+
+
+def _search_slices(links: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The best paths (dst, steps, label) that `arrivals` lead to without leaving a slice."""
+
+    # Nested, so that it travels with the task and executors needn't import this package.
+    def search(rows: pa.Table) -> pa.Table:
+        onward, queue, best = defaultdict(list), [], {}
+        columns = rows.select(["src", "dst", "length", "steps", "label"]).to_pydict()
+        for src, dst, length, steps, label in zip(*columns.values()):
+            onward[src].append((dst, length))
+            if steps is not None:
+                heapq.heappush(queue, (steps + length, label, dst))
+        while queue:
+            steps, label, node = heapq.heappop(queue)
+            if node not in best:
+                best[node] = (node, steps, label)
+                for dst, length in onward[node]:
+                    heapq.heappush(queue, (steps + length, label, dst))
+        found = np.array(list(best.values()), np.int64).reshape(-1, 3)
+        return pa.table(list(found.T), ["dst", "steps", "label"])
+
+    sliced = links.selectExpr(f"place DIV {_LINKS_PER_SLICE} slice", "src", "dst", "steps length")
+    entered = sliced.join(arrivals.selectExpr("dst AS src", "steps", "label"), "src", "left")
+    return entered.groupBy("slice").applyInArrow(search, "dst long, steps long, label long")
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:

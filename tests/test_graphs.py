@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from reelshelf.operators import graphs
 from reelshelf.plans.reports import recommendation_rank
 from reelshelf.schemas import KINDS
+from reelshelf.sources.scratch import scratch_path
 from tests.support.comparison import tuples
 from tests.support.tables import first_copies
 
@@ -90,6 +92,19 @@ def test_a_long_series_takes_few_passes(spark, passes):
     assert passes.call_count <= 16
 
 
+@pytest.mark.parametrize("links_per_slice, most_passes", [(250_000, 16), (1500, 30)])
+def test_a_series_that_skips_ahead_takes_few_passes_and_frees_them(
+    spark, passes, monkeypatch, links_per_slice, most_passes
+):
+    monkeypatch.setattr(graphs, "_LINKS_PER_SLICE", links_per_slice)
+    folder = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = len(list(folder.glob("paths-*")))
+    ids = random.Random(2).sample(range(2000), 2000)
+    assert_nearest_sources(spark, [*zip(ids, ids[1:]), *zip(ids, ids[2:])])
+    assert passes.call_count <= most_passes
+    assert len(list(folder.glob("paths-*"))) == before + 1
+
+
 def exact_ranks(documents: dict[int, dict]) -> dict[int, float]:
     place = {title_id: index for index, title_id in enumerate(documents)}
     weights = np.zeros((len(place), len(place)))
