@@ -1,8 +1,9 @@
 """Dates in free text: month names, ordinals, two-digit years, seasons and surrounding remarks.
 
-The text is reduced to a row of tokens, and the first layout that occurs in it decides. Day comes
-before month unless only the reverse is possible. An impossible date stays null rather than being
-cut down to its month or year.
+The text is reduced to a row of tokens, and a layout must account for every number and month in it:
+with any left over, the reading would be a guess. Day comes before month unless only the reverse is
+possible, and a range stands for its start. An impossible date stays null rather than being cut
+down to its month or year.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,26 +39,36 @@ _TOKENS = {
     "'YY": ("year", r"'(\d\d)"),
     "YY": ("year", r"'?(\d{4}|\d\d)"),
     "YY>31": ("year", r"(3[2-9]|[4-9]\d)"),
+    "Year": ("year", r"Y(\d+)"),
     "Month": ("month", r"M(\d+)"),
     "Season": ("month", r"S(\d+)"),
     "M": ("month", r"(\d\d?)"),
-    "D": ("day", r"(\d\d?)"),
+    "D": ("day", r"(\d\d?)D?"),
     "D>12": ("day", r"(1[3-9]|[23]\d)"),
+    "-D": ("last_day", r"(\d\d?)D?"),
+    "-Month": ("last_month", r"M(\d+)"),
 }
 
 # The layouts and their precision, in order of preference.
 _LAYOUTS = {
     "YYYY M D": "day",
     "YYYY Month D": "day",
+    "YYYY D Month": "day",
     "YY>31 M D": "day",
+    "Year M D": "day",
     "D Month YY": "day",
     "Month D YY": "day",
     "M D>12 YY": "day",
     "D M YY": "day",
+    "Month D -D YYYY": "day",
+    "D -D Month YYYY": "day",
+    "Month D -Month -D YYYY": "day",
+    "D Month -D -Month YYYY": "day",
     "Month YYYY": "month",
     "Month 'YY": "month",
     "Month YY>31": "month",
     "YYYY Month": "month",
+    "Month -Month YYYY": "month",
     "Season YY": "season",
     "YYYY Season": "season",
     "YYYY M": "month",
@@ -66,17 +77,30 @@ _LAYOUTS = {
     "'YY": "year",
 }
 
-# Applied in order to the lower-cased text: drop times, part eight-digit dates, drop ordinals and
-# fillers, number months and seasons, drop punctuation. Unknown words stay, and keep numbers apart.
+_AFTER_A_TIME = r"( ?[ap]m)? ?((z|utc|[a-z]{1,3}t)\b)? ?([+-]\d\d:?\d\d)?"
+_MONTH_AND_DAY = r"(0[1-9]|1[0-2])([0-2]\d|3[01])"
+
+# Applied in order to the lower-cased text. Unknown words stay, and keep numbers apart.
 _REWRITES = (
-    (r"t?\d\d?:\d\d(:\d\d(\.\d+)?)?( ?[ap]m)? ?(z|utc|gmt|[+-]\d\d:?\d\d)?", " "),
-    (r"(?<!\d)(\d\d)(\d\d)((19|20)\d\d)(?!\d)", "$1 $2 $3"),
-    (r"(?<!\d)(\d{4})(\d\d)(\d\d)(?!\d)", "$1 $2 $3"),
-    (r"(?<=\d)(st|nd|rd|th)(?![a-z])|\b(of|the)\b", " "),
+    # Notes in parentheses, unless one is just a year, and counts such as "vol. 8".
+    (r"\((?!\d{4}\))[^()]*\)", " "),
+    (r"\s+", " "),
+    (r"\b(vol|volume|part|ep|episode|ch|chapter|no)\.? ?\d{1,3}\b", " "),
     *[(rf"(?<![a-z]){name}(?![a-z])", f" M{n} ") for n, name in enumerate(_MONTHS, start=1)],
     *[(rf"(?<![a-z])({name})(?![a-z])", f" S{n} ") for name, n in _SEASON_STARTS.items()],
+    # Times with their zones. One with a dot must stand apart, after a number that is no month.
+    (rf"t?\d\d?:\d\d(:\d\d(\.\d+)?)?{_AFTER_A_TIME}", " "),
+    (rf"(?<=\d)(?<!M\d\d?),? (at )?\d\d?\.\d\d(?![.\d]){_AFTER_A_TIME}", " "),
+    # A range of days without a year, whose end would pass for one.
+    (r"(M\d+  \d\d?) ?[-–] ?\d\d? ?$", "$1"),
+    # Bare digits have the year first, unless that is impossible.
+    (rf"(?<!\d)((?:19|20)?\d\d){_MONTH_AND_DAY}(?!\d)", "Y$1 $2 $3"),
+    (r"(?<!\d)(\d\d)(\d\d)((?:19|20)?\d\d)(?!\d)", "$1 $2 $3"),
+    # Ordinals, fillers and punctuation.
+    (r"(?<=\d)(st|nd|rd|th)(?![a-z])", "D "),
+    (r"\b(of|the|to|until)\b", " "),
     (r"['’‘](?=\d)", " '"),
-    (r"[^a-zMS0-9']+", " "),
+    (r"[^a-zDMSY0-9']+", " "),
 )
 
 
@@ -90,10 +114,12 @@ def with_free_date(frame: DataFrame, name: str, text: Column) -> DataFrame:
         tokens = F.regexp_replace(tokens, pattern, replacement)
     column = F.col(name)
     parts = F.split(F.coalesce(*[_match(column, *layout) for layout in _LAYOUTS.items()]), " ")
-    year, month, day, precision = (column[position] for position in range(4))
+    year, month, day, last_month, precision = (column[position] for position in range(5))
     century = F.when(year.try_cast("int") <= CENTURY_PIVOT, "20").otherwise("19")
     full_year = F.when(F.length(year) == 2, F.concat(century, year)).otherwise(year)
-    date = parse_date(F.concat_ws("-", full_year, month, day))
+    # In a range over New Year, the one year that is written could be that of either end.
+    is_clear = month.try_cast("int") <= last_month.try_cast("int")
+    date = F.when(is_clear, parse_date(F.concat_ws("-", full_year, month, day)))
     found = F.struct(date.alias("date"), F.when(date.isNotNull(), precision).alias("precision"))
     return (
         frame.withColumn(name, F.concat(F.lit(" "), tokens, F.lit(" ")))
@@ -103,9 +129,14 @@ def with_free_date(frame: DataFrame, name: str, text: Column) -> DataFrame:
 
 
 def _match(tokens: Column, layout: str, precision: str) -> Column:
-    """The words "year month day precision" if `tokens` contain the layout; else null."""
+    """The words "year month day last_month precision" if `tokens` have the layout; else null.
+
+    The layout may come twice, as it does in a range of two whole dates.
+    """
     parts, patterns = zip(*[_TOKENS[token] for token in layout.split()])
-    pattern = f"^.*? {' '.join(patterns)} .*"
-    groups = {part: f"${number}" for number, part in enumerate(parts, start=1)}
-    words = [*[groups.get(part, "1") for part in ("year", "month", "day")], precision]
+    date = " ".join(patterns)
+    pattern = rf"^\D* {date}(?: {date})? \D*$"
+    groups = {"year": "1", "month": "1", "day": "1", "last_month": "12"}
+    groups |= {part: f"${n}" for n, part in enumerate(parts, start=1) if part in groups}
+    words = [*groups.values(), precision]
     return F.when(tokens.rlike(pattern), F.regexp_replace(tokens, pattern, " ".join(words)))

@@ -6,6 +6,7 @@ it ignores trailing text, turns numbers into strings and gives up on a list afte
 So members are first read as variants, which accept any JSON, and typed afterwards.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
 
 # Put after the text by the wrappers. The parser only gets there if nothing else trails the value.
-END_MARK = "_reelshelf_end_of_text"
+# It is random, so that no text can forge it, nor the member that the text is wrapped in.
+END_MARK = f"_{secrets.token_hex(8)}"
+WRAPPER = f"_{secrets.token_hex(8)}"
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _OPENS_WITH_A_MEMBER = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
 
+# Everything up to the next number that has an exponent or very many digits, and that number.
+_INEXACT = r"-?(?:[\d.]++[eE]|[\d.]{20})"
+_UP_TO_AN_INEXACT_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-\d.]++)*+)([-+\d.eE]++)'
+)
+
 # One escaped character beyond ASCII: a surrogate pair, or a single code that is no surrogate.
 _NON_ASCII_ESCAPE = r"(?i:\\ud[89ab]\w\w\\ud[c-f]\w\w|\\u(?!00[0-7]|d[89a-f])\w{4})"
 
@@ -46,14 +55,14 @@ def with_json_object(
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = ", ".join([*(f"`{member}` variant" for member in members), f"{END_MARK} boolean"])
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{END_MARK}":true}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{WRAPPER}":['), text, F.lit(f',{{"{END_MARK}":true}}]}}'))
     attempt = F.from_json(
         F.when(text.rlike(_OPENS_WITH_A_MEMBER), wrapped),
-        f"values array<struct<{fields}>>, fault string",
+        f"{WRAPPER} array<struct<{fields}>>, fault string",
         {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"},
     )
-    values = F.col(name)["values"]
-    is_whole = F.col(name)["fault"].isNull() & F.get(values, 1)[END_MARK]
+    values = F.col(name)[WRAPPER]
+    is_whole = F.col(name)["fault"].isNull() & (F.size(values) == 2) & F.get(values, 1)[END_MARK]
     # Filters can't be pushed through a generator, so they can't trigger a second parse.
     parsed_once = frame.withColumn(name, F.explode(F.array(attempt)))
     return parsed_once.withColumn(name, F.when(is_whole, F.get(values, 0)))
@@ -78,6 +87,17 @@ def typed(
     return F.expr(_typed_sql(shaped, data_type, text_types))
 
 
+def quote_inexact_numbers(text: Column) -> Column:
+    """Well-formed JSON text, with the numbers that a variant could round as marked strings."""
+    quoted = F.regexp_replace(text, _UP_TO_AN_INEXACT_NUMBER, f'$1"{END_MARK}$2{END_MARK}"')
+    return F.when(text.rlike(r"\d(?:[eE][-+\d]|[\d.]{19})"), quoted).otherwise(text)
+
+
+def unquote_numbers(text: Column) -> Column:
+    """JSON text with the numbers that `quote_inexact_numbers` hid put back as they were written."""
+    return F.replace(F.replace(text, F.lit(f'"{END_MARK}')), F.lit(f'{END_MARK}"'))
+
+
 def single_line(text: Column) -> Column:
     """Well-formed JSON text on one line, with non-ASCII characters unescaped.
 

@@ -57,6 +57,9 @@ def test_only_strict_json_objects_are_accepted(spark):
         *[f'{{"a":1}}{rest}' for rest in (" x", "}", ",", "]}", ',{"a":2}', '],"b":[1', "\0")],
         *('{"a":1,}', "{a:1}", "{}", '[{"a":1}]', '\ufeff{"a":1}', '{"a":{"b":1}', '{"a":[1', ""),
     }
+    # Made up to break out of the list in which a text is parsed, or to pass for its end.
+    bad |= {'{"a":1}],"values":[{"title":"x"}', '{"a":1},{"end":true}', '{"a":1},{}],"b":[1'}
+    good |= {'{"title":"t","_reelshelf_end_of_text":"x"}', '{"fault":1,"values":2}'}
     assert accepted(spark, good | bad | {None}) == good
 
 
@@ -135,6 +138,9 @@ def test_free_dates(spark):
         *("3rd of April, 1999", "Sat, Apr 3 1999 10:20:30 +0900", "3APR99", "1999年4月3日", "3/4/99"),
         *("19990403", "1999-04-03T23:59:59Z", "1999-04-03 (planned)", "１９９９/４/３", "1999 Apr. 3"),
         *("99-04-03", "03041999", "Sat Apr  3 10:20:30 UTC 1999", "10:20 pm, 3 April 1999"),
+        *("3 April 1999 10.30", "3.4.1999 10.30", "1999 3 April", "990403", "3. 4.99", "Apr. 3.99"),
+        *("Sat Apr 3 10:00:00 JST 1999", "(tv) 3.4.99 (rerun 3 May 2024)", "vol. 8, Apr 3rd '99"),
+        *("Apr 3, 1999 - Jun 5, 2000", "April 3-5, 1999", "3-12 Apr 1999", "Apr 3 to May 1, 1999"),
     ]
     expected = {
         **dict.fromkeys(third_of_april, (date(1999, 4, 3), "day")),
@@ -144,6 +150,11 @@ def test_free_dates(spark):
         "Autumn 2010": (date(2010, 10, 1), "season"),
         "maybe around 1987?": (date(1987, 1, 1), "year"),
         **dict.fromkeys(["31 Feb 1999", "1999-13", "0000-00-00", "soon", "", None], (None, None)),
+        **dict.fromkeys(["6/2", "July 32nd", "April 10-12", "21 Summer 2021"], (None, None)),
+        **dict.fromkeys(["Nov-Feb 1980", "1 2 3 1999", "(rerun 3 May 2024)"], (None, None)),
+        "April 10-12, 1999": (date(1999, 4, 10), "day"),
+        **dict.fromkeys(["Sep ??, 2007", "Sep-Dec 2007"], (date(2007, 9, 1), "month")),
+        **dict.fromkeys(["1987-1991", "(1987)", "'87"], (date(1987, 1, 1), "year")),
     }
     assert free_dates(spark, expected) == expected
 
