@@ -13,7 +13,6 @@ from reelshelf.crawl import responses
 from reelshelf.crawl.frontier import Sweep, known_ids, largest_ids
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.operators.id_ranges import LARGEST_ID
-from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import DOCUMENT_FIELDS, TITLE_KEY
 from reelshelf.session import run_together
 from reelshelf.sources.scratch import materialize_and_measure
@@ -23,9 +22,10 @@ logger = logging.getLogger(__name__)
 
 
 def compact(store: CrawlStore) -> None:
-    """Merge the staging into the main collection and empty it."""
-    store.replace_main(store.main(), store.staged())
-    store.publish()
+    """Merge the staging into the main collection and empty it, unless there is nothing to do."""
+    if not store.is_merged():
+        store.replace_main(store.main(), store.staged())
+        store.publish()
 
 
 def resume_crawl(
@@ -89,13 +89,10 @@ def _settle(
 ) -> tuple[DataFrame, DataFrame]:
     """New documents and new tombstones: each unknown id's first response that isn't a retry."""
     in_sweep = (F.col("kind") == sweep.kind) & F.col("id").between(*sweep.bounds)
-    new_answers = (
-        first_per_key(responses.answers(log.where(in_sweep)), ["id"], ["seq"])
-        .join(known.where(in_sweep).select("id").distinct(), "id", "left_anti")
-        .select(*TITLE_KEY, "seq", "status_code", "body")
-    )
+    new_answers = responses.first_new_answers(log.where(in_sweep), known.where(in_sweep))
     # Only the winners are typed, which is the costly part of reading a body.
-    typed = responses.route(new_answers, DOCUMENT_FIELDS[sweep.kind])
+    winners = new_answers.select(*TITLE_KEY, "seq", "status_code", "body")
+    typed = responses.route(winners, DOCUMENT_FIELDS[sweep.kind])
     is_found = responses.is_outcome(responses.DOCUMENT)
     settled, counts = materialize_and_measure(
         typed, "settled", F.array(F.count_if(is_found), F.count_if(~is_found))

@@ -11,8 +11,15 @@ from pyspark.sql.types import LongType, StringType
 
 from reelshelf.crawl.audits import id_presence, is_in
 from reelshelf.crawl.responses import OK, has_status
-from reelshelf.functions.json_values import typed, with_json_object
+from reelshelf.functions.json_values import (
+    END_MARK,
+    quote_inexact_numbers,
+    typed,
+    unquote_numbers,
+    with_json_object,
+)
 from reelshelf.operators.ranking import first_per_key
+from reelshelf.operators.skew import splittable
 from reelshelf.session import run_together, shuffle_partitions
 from reelshelf.sources.crawl_folder import CrawlState
 from reelshelf.sources.scratch import materialize
@@ -20,6 +27,7 @@ from reelshelf.sources.snapshots import Snapshot
 
 PAGE_KEY = ["walk_id", "page_no"]
 
+_ENTRIES = "array<variant>"
 _EMPTY_JSON = ("null", '""', "[]", "{}")
 
 
@@ -41,11 +49,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return parsed.select(
         *pages.columns,
         F.coalesce(link_json.isin(*_EMPTY_JSON), F.lit(True)).alias("is_last"),
-        F.try_variant_get("_parsed.data", "$", "array<variant>").alias("entries"),
+        F.try_variant_get("_parsed.data", "$", _ENTRIES).alias("entries"),
         F.nullif(link, F.lit("")).alias("next_url"),
     ).withColumn("item_count", F.array_size("entries"))
 
 
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """All that decides a walk's course, without the bodies."""
+    return parse_pages(pages).select(*PAGE_KEY, "seq", "status_code", "item_count", "is_last")
+
+
 def first_fetches(pages: DataFrame) -> DataFrame:
     """Of several fetches of the same page of a walk, the one that arrived first."""
     return first_per_key(pages, PAGE_KEY, ["seq"])
@@ -101,7 +114,7 @@ def failed_walks(ends: DataFrame) -> DataFrame:
 
 def walk_progress(fetches: DataFrame) -> DataFrame:
     """Each walk's `state`, with the `page_count` and `item_count` it has taken so far."""
-    ends = materialize(walk_ends(fetches).drop("status_code"), "walk-ends")
+    ends = splittable(walk_ends(fetches).drop("status_code"))
     taken = _taken_pages(fetches, ends).select("walk_id", "item_count")
     return (
         ends.unionByName(taken, allowMissingColumns=True)
@@ -121,15 +134,25 @@ def gather_listings(pages: DataFrame, target: str) -> Snapshot:
     JSON text beside its anime id and title.
     """
     spark = pages.sparkSession
-    fetches = materialize(parse_pages(first_fetches(pages)).drop("entries"), "listing-pages")
-    ends = materialize(walk_ends(fetches), "walk-ends")
-
-    # Ranges keep the files per season few, and still spread a large season over many tasks.
-    tasks = shuffle_partitions(spark)
-    taken = _taken_pages(fetches, ends).select(*PAGE_KEY, "year", "season", "status_code", "body")
-    entries = _entries(taken.repartitionByRange(tasks, "year", "season", *PAGE_KEY))
-    items = entries.select(
-        *PAGE_KEY, "pos", "year", "season", "anime_id", "title", F.to_json("entry").alias("item")
+    fetches = materialize(first_fetches(page_summaries(pages)), "listing-pages")
+    ends = walk_ends(fetches)
+    chosen = materialize(_taken_pages(fetches, splittable(ends)).select("seq"), "taken-pages")
+
+    # The bodies move once. Ranges keep the files per season few, still spread a large season over
+    # many tasks, and bring the deliveries of a page together.
+    order = ["year", "season", *PAGE_KEY]
+    taken = pages.join(chosen, "seq", "left_semi").select(*order, "body")
+    once = first_per_key(taken.repartitionByRange(shuffle_partitions(spark), *order), order, order)
+    data = F.variant_get(F.parse_json(quote_inexact_numbers(F.col("body"))), "$.data", _ENTRIES)
+    title = typed("entry", StringType(), "$.node.title")
+    items = once.select(*order, F.posexplode(data).alias("pos", "entry")).select(
+        *PAGE_KEY,
+        "pos",
+        "year",
+        "season",
+        typed("entry", LongType(), "$.node.id").alias("anime_id"),
+        F.when(~title.startswith(END_MARK), title).alias("title"),
+        unquote_numbers(F.to_json("entry")).alias("item"),
     )
 
     snapshot = Snapshot(spark, target)

@@ -5,7 +5,8 @@ with at least one member. A 404 is a `tombstone`. Anything else leaves the id to
 The log may deliver a response more than once; such copies share their `seq`.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from reelshelf.functions.documents import document_columns
 from reelshelf.functions.json_values import json_type, with_json_object
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import ALL_DOCUMENT_FIELDS, DOCUMENT_FIELDS, TITLE_KEY, check_kind
-from reelshelf.sources.scratch import materialize
+from reelshelf.sources.scratch import materialize, materialize_and_measure, release
 from reelshelf.sources.snapshots import publish_table
 
 OK, NOT_FOUND = 200, 404
 DOCUMENT, TOMBSTONE, RETRY = "document", "tombstone", "retry"
 
+# A hash table of this many ids takes some 64 MB.
+_BROADCAST_IDS = 2_000_000
+
 
 def has_status(status_code: int) -> Column:
     """Whether the response has this status; false, not null, if nothing came back."""
@@ -40,9 +44,19 @@ def request_order() -> Column:
     return F.struct("fetched_at", "seq")
 
 
-def delivered_once(log: DataFrame) -> DataFrame:
-    """The log without repeated deliveries. Narrow it first where bodies aren't needed."""
-    return log.dropDuplicates(["seq"])
+@contextmanager
+def delivered_once(log: DataFrame) -> Iterator[DataFrame]:
+    """The log without repeated deliveries, for the length of a block.
+
+    The repeats are found from `seq` alone. If their list is small, which Spark checks, it is
+    broadcast, and no other row is shuffled.
+    """
+    repeated = materialize(log.groupBy("seq").count().where("count > 1"), "repeated-deliveries")
+    copies = log.join(repeated, "seq", "left_semi")
+    try:
+        yield log.join(repeated, "seq", "left_anti").union(first_per_key(copies, ["seq"], ["seq"]))
+    finally:
+        release(repeated)
 
 
 def route(log: DataFrame, fields: Collection[str] = ()) -> DataFrame:
@@ -63,6 +77,19 @@ def answers(log: DataFrame) -> DataFrame:
     return route(log.where(F.col("status_code").isin(OK, NOT_FOUND))).where(~is_outcome(RETRY))
 
 
+def first_new_answers(log: DataFrame, known: DataFrame) -> DataFrame:
+    """The first of the `answers` for each id that `known` lacks. Both frames are of one kind.
+
+    The new ids are found without the bodies. If they are few enough to broadcast, no other body is
+    parsed or moved. If not, each task sends on one body per id, however often it was fetched.
+    """
+    unknown = log.select("id").distinct().join(known.select("id"), "id", "left_anti")
+    unknown, id_count = materialize_and_measure(unknown, "unknown-ids", F.count("*"))
+    if id_count <= _BROADCAST_IDS:
+        return first_per_key(answers(log.join(F.broadcast(unknown), "id")), ["id"], ["seq"])
+    return first_per_key(answers(log), ["id"], ["seq"]).join(unknown, "id")
+
+
 def hits(log: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     """The responses that carry a document, with the chosen typed `fields` of it."""
     answered = route(log.where(F.col("status_code") == OK), fields)
@@ -94,16 +121,17 @@ def to_documents(responses: DataFrame, origin: str, kind: str | None = None) ->
 
 def write_routed(log: DataFrame, target: str) -> DataFrame:
     """Write each response once, in one folder per outcome. Only documents keep their body."""
-    routed = route(delivered_once(log))
-    rows = routed.withColumn("body", F.when(is_outcome(DOCUMENT), F.col("body")))
-    return publish_table(rows, target, "responses", partition_by=["outcome"])
+    with delivered_once(log) as deliveries:
+        rows = route(deliveries).withColumn("body", F.when(is_outcome(DOCUMENT), F.col("body")))
+        return publish_table(rows, target, "responses", partition_by=["outcome"])
 
 
 def write_parsed(log: DataFrame, kind: str, target: str) -> DataFrame:
     """Write every hit of one kind once, as a typed document with its raw body."""
     answered = log.where((F.col("kind") == kind) & (F.col("status_code") == OK))
-    documents = to_documents(delivered_once(answered), "fetched", kind)
-    return publish_table(documents.drop("kind", "origin"), target, f"{kind}_fetched")
+    with delivered_once(answered) as deliveries:
+        documents = to_documents(deliveries, "fetched", kind)
+        return publish_table(documents.drop("kind", "origin"), target, f"{kind}_fetched")
 
 
 def field_profile(log: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class CrawlStore:
     def state(self) -> CrawlState:
         return CrawlState(self.main(), self.staged(), self.tombstones())
 
+    def is_merged(self) -> bool:
+        """Whether the main collection is the result of a merge, and nothing was staged since."""
+        return "main" in self.snapshot and self.staged().isEmpty()
+
     def stage(self, documents: DataFrame) -> None:
         self._append("staged", documents)
 

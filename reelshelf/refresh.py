@@ -11,7 +11,7 @@ from reelshelf.catalog.load import rebuild_catalog
 from reelshelf.catalog.normalize import of_kind
 from reelshelf.catalog.tables import Catalog, StoredCatalog
 from reelshelf.crawl.frontier import known_ids
-from reelshelf.crawl.responses import first_hits, to_documents
+from reelshelf.crawl.responses import OK, first_new_answers, has_status, to_documents
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.functions.numbers import exact_average
 from reelshelf.operators.frames import union_all
@@ -57,8 +57,8 @@ class Refresh:
             return
         state = self.data.state(kind)
         held = (store.main(), state.main, store.staged(), state.staged)
-        fetched = first_hits(of_kind(self.data.fetch_log(), kind))
-        new = fetched.join(known_ids(*held).distinct(), TITLE_KEY, "left_anti")
+        answered = of_kind(self.data.fetch_log(), kind).where(has_status(OK))
+        new = first_new_answers(answered, known_ids(*held))
         store.replace_main(*held, materialize(to_documents(new, "fetched", kind), "fetched"))
         store.publish(run_id=self.run_id)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,15 @@ class UpsertTable:
             rows = rows.join(keys, keys.columns, "left_semi")
         return rows if len(self.snapshot.parts(self.name)) == 1 else self.merge(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows`, one per key, into the table. They show once the snapshot is published."""
+    def upsert(self, rows: DataFrame, **options: Any) -> None:
+        """Merge `rows`, one per key, into the table. They show once the snapshot is published.
+
+        Options are those of `Snapshot.write`.
+        """
         settled, recent = self._split_parts()
         if recent:
             rows = self.merge(rows.unionByName(self.snapshot.read(self.name, recent)))
-        self.snapshot.write(self.name, rows, keep=settled)
+        self.snapshot.write(self.name, rows, keep=settled, **options)
 
     def _split_parts(self) -> tuple[list[Part], list[Part]]:
         """Parts to leave alone and parts to rewrite. A part waits until newer ones rival it."""

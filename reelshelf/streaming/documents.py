@@ -13,7 +13,7 @@ from reelshelf.schemas import TITLE_KEY, collection_schema
 from reelshelf.sources.scratch import cached
 from reelshelf.sources.snapshots import Snapshot
 from reelshelf.sources.upserts import UpsertTable
-from reelshelf.streaming.runner import start_publishing
+from reelshelf.streaming.runner import Deliveries, start_publishing
 
 
 def start_ingest(log: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
@@ -21,8 +21,7 @@ def start_ingest(log: DataFrame, target: str, interval: str | None = None) -> St
 
     The sinks are `documents`, with the bodies unchanged, and `tombstones`. An id that is fetched
     again is appended again, but a response that is delivered again is not. The table is its own
-    memory: every write notes its range of `seq`, and a batch is compared only with the writes
-    that overlap it.
+    memory of that.
     """
     is_hit = responses.is_outcome(responses.DOCUMENT)
     columns = {
@@ -31,14 +30,10 @@ def start_ingest(log: DataFrame, target: str, interval: str | None = None) -> St
     }
 
     def append(snapshot: Snapshot, batch: DataFrame) -> None:
-        rows = responses.delivered_once(batch)
-        if "records" in snapshot:
-            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-            overlapping = [part for part in snapshot.parts("records") if part.overlaps(low, high)]
-            stored = snapshot.read("records", overlapping).where(F.col("seq").between(low, high))
-            rows = rows.join(stored, "seq", "left_anti")
-        records = responses.answers(rows).withColumns(columns).drop("outcome")
-        snapshot.append("records", records, partition_by=["sink", "kind"], bounds_of="seq")
+        records = Deliveries(snapshot, "records")
+        with responses.delivered_once(batch) as rows:
+            new = responses.answers(records.unseen(rows)).withColumns(columns).drop("outcome")
+            records.add(new, partition_by=["sink", "kind"])
 
     return start_publishing(log.where(~responses.is_refused()), target, append, interval)
 

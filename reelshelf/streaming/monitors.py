@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelshelf.crawl import listings, responses
 from reelshelf.functions.dates import period_start
 from reelshelf.schemas import TITLE_KEY
+from reelshelf.sources.scratch import cached
 from reelshelf.sources.snapshots import Snapshot
 from reelshelf.sources.upserts import UpsertTable
-from reelshelf.streaming.runner import first_deliveries, start_publishing
+from reelshelf.streaming.runner import Deliveries, start_publishing
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,11 +32,13 @@ _STATUS_COUNTS = ("requests", "answered", "not_found")
 class Monitor:
     """A table that a stream keeps current.
 
-    `observe` turns the stream into rows of the table, `merge` reduces rows to one per key, and
+    `narrow` reduces the stream to `seq` and what else is needed of a row, and each such row counts
+    once. `observe` turns them into rows of the table, `merge` reduces those to one per key, and
     `present` turns the merged table into what readers see.
     """
 
     table: str
+    narrow: Step
     observe: Step
     merge: Step
     present: Step
@@ -44,9 +47,12 @@ class Monitor:
         """Start, or resume, upserting `stream` into the table in `target`."""
 
         def upsert(snapshot: Snapshot, batch: DataFrame) -> None:
-            UpsertTable(snapshot, self.table, self.merge).upsert(self.merge(batch))
+            seen = Deliveries(snapshot, "seen")
+            with cached(seen.unseen(batch).distinct()) as new:
+                UpsertTable(snapshot, self.table, self.merge).upsert(self.merge(self.observe(new)))
+                seen.add(new.select("seq"))
 
-        return start_publishing(self.observe(stream), target, upsert, interval)
+        return start_publishing(self.narrow(stream), target, upsert, interval)
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The figures as of the last published batch."""
@@ -57,11 +63,14 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _observe_outcomes(log: DataFrame) -> DataFrame:
-    routed = responses.route(log).select("seq", *TITLE_KEY, "fetched_at", "outcome")
+def _outcomes(log: DataFrame) -> DataFrame:
+    return responses.route(log).select("seq", *TITLE_KEY, "fetched_at", "outcome")
+
+
+def _observe_outcomes(routed: DataFrame) -> DataFrame:
     counts = [responses.is_outcome(o).cast("long").alias(n) for n, o in _OUTCOME_COUNTS.items()]
     latest = F.struct("fetched_at", "seq", "outcome").alias("latest")
-    return first_deliveries(routed).select(*TITLE_KEY, *counts, latest)
+    return routed.select(*TITLE_KEY, *counts, latest)
 
 
 def _merge_outcomes(rows: DataFrame) -> DataFrame:
@@ -75,8 +84,11 @@ def _present_outcomes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(latest).drop("latest")
 
 
-def _counted_requests(log: DataFrame, key: str) -> DataFrame:
-    requests = first_deliveries(log.select("seq", key, "fetched_at", "status_code"))
+def _requests(log: DataFrame) -> DataFrame:
+    return log.select("seq", "kind", "fetcher_id", "fetched_at", "status_code")
+
+
+def _counted(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {
             "requests": F.lit(1).cast("long"),
@@ -88,7 +100,7 @@ def _counted_requests(log: DataFrame, key: str) -> DataFrame:
 
 def _observe_hours(log: DataFrame) -> DataFrame:
     hour_start = period_start(F.col("fetched_at"), 3600).alias("hour_start")
-    return _counted_requests(log, "kind").select("kind", hour_start, *_STATUS_COUNTS)
+    return _counted(log).select("kind", hour_start, *_STATUS_COUNTS)
 
 
 def _merge_hours(rows: DataFrame) -> DataFrame:
@@ -102,7 +114,7 @@ def _present_hours(rows: DataFrame) -> DataFrame:
 
 def _observe_slots(log: DataFrame) -> DataFrame:
     """Requests by time slot. A slot is as long as the gap, so it never spans two sessions."""
-    return _counted_requests(log, "fetcher_id").select(
+    return _counted(log).select(
         "fetcher_id",
         period_start(F.col("fetched_at"), SESSION_GAP_SECONDS).alias("slot"),
         F.col("fetched_at").alias("started_at"),
@@ -131,18 +143,19 @@ def _present_sessions(slots: DataFrame) -> DataFrame:
 
 
 def _observe_pages(pages: DataFrame) -> DataFrame:
-    parsed = listings.parse_pages(pages)
-    return parsed.select(*listings.PAGE_KEY, "seq", "status_code", "item_count", "is_last")
+    return pages
 
 
 # Per requested id: how often each outcome occurred, and how the latest request ended.
-ID_STATUS = Monitor("id_status", _observe_outcomes, _merge_outcomes, _present_outcomes)
+ID_STATUS = Monitor("id_status", _outcomes, _observe_outcomes, _merge_outcomes, _present_outcomes)
 
 # Per kind and UTC hour: requests, answers, dead ids, and the share refused.
-FETCH_HEALTH = Monitor("hours", _observe_hours, _merge_hours, _present_hours)
+FETCH_HEALTH = Monitor("hours", _requests, _observe_hours, _merge_hours, _present_hours)
 
 # Per fetcher: its sessions, with their length and yield. A late request can join two of them.
-FETCH_SESSIONS = Monitor("slots", _observe_slots, _merge_slots, _present_sessions)
+FETCH_SESSIONS = Monitor("slots", _requests, _observe_slots, _merge_slots, _present_sessions)
 
 # Per listing walk: whether it is complete, failed or waiting, and how far it got.
-LISTING_PROGRESS = Monitor("pages", _observe_pages, listings.first_fetches, listings.walk_progress)
+LISTING_PROGRESS = Monitor(
+    "pages", listings.page_summaries, _observe_pages, listings.first_fetches, listings.walk_progress
+)

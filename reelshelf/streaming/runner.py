@@ -1,26 +1,16 @@
 """Applying a stream to published tables exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelshelf.sources import files
 from reelshelf.sources.snapshots import Snapshot
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State never expires, so it belongs on disk. These apply unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_settings_lock = threading.Lock()
+from reelshelf.sources.upserts import UpsertTable
 
 
 def start_publishing(
@@ -42,42 +32,36 @@ def start_publishing(
         raise FileNotFoundError(f"{checkpoint} is gone, so the stream can't tell where it stopped")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= snapshot.notes.get("batch_id", -1):
-            # The rows must still be read, since that is what brings Spark's own state up to date.
-            batch.write.save(format="noop", mode="append")
-            return
-        apply_batch(snapshot, batch)
-        snapshot.publish(batch_id=batch_id)
+        if batch_id > snapshot.notes.get("batch_id", -1):
+            apply_batch(snapshot, batch)
+            snapshot.publish(batch_id=batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
-    with _default_settings(spark, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(publish_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+@dataclass(frozen=True)
+class Deliveries:
+    """A table that remembers the `seq` of every response taken in, so that none counts twice.
 
-    `dropDuplicates` would send every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and the batch's timestamp tells whether an earlier batch had the row.
+    Small parts are folded together as they pile up. Each part notes its range of `seq`, and a batch
+    is compared only with the parts that overlap it.
     """
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
 
+    snapshot: Snapshot
+    table: str
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows of `batch` whose `seq` no earlier batch had."""
+        if self.table not in self.snapshot:
+            return batch
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        overlapping = [part for part in self.snapshot.parts(self.table) if part.overlaps(low, high)]
+        seen = self.snapshot.read(self.table, overlapping).where(F.col("seq").between(low, high))
+        return batch.join(seen, "seq", "left_anti")
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a block, the settings that the session lacks. A query copies them as it starts."""
-    with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    def add(self, rows: DataFrame, **options: Any) -> None:
+        """Append `rows`. Options are those of `Snapshot.write`."""
+        appended = UpsertTable(self.snapshot, self.table, merge=lambda distinct: distinct)
+        appended.upsert(rows, bounds_of="seq", **options)

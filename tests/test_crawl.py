@@ -182,3 +182,28 @@ def test_a_failed_walk_keeps_its_earlier_pages_and_is_reported(crawl, target):
     assert sorted(values(written.read("items"), "anime_id")) == [11, 12, 13, 21, 22]
     assert tuples(written.read("failed_walks")) == [(2, 1, 503)]
     assert data_files(written, "items", "year=2025/season=fall")
+
+
+def test_a_merged_collection_is_not_written_again(store):
+    jobs.compact(store())
+    jobs.compact(store())
+    assert store().snapshot.version == 1
+
+
+def test_gaps_are_filled_alike_when_their_ids_cannot_be_broadcast(data, store, monkeypatch):
+    monkeypatch.setattr("reelshelf.crawl.responses._BROADCAST_IDS", 0)
+    jobs.fill_gaps(store(), data.fetch_log(), limit=10)
+    assert contents(store()) == (MERGED | {6: "fetched 8", 8: "fetched 2"}, 0, [3, 3, 9, 10])
+
+
+def test_listed_items_keep_every_digit(crawl, target):
+    items = [
+        f'{{"node":{{"id":7,"title":1e400}},"x":[{"1234567" * 6},-0.{"3" * 50},2.5,true]}}',
+        r'{"node":{"id":1E+2,"title":"\"1e400\\"}}',
+        "-1e-400",
+    ]
+    pages = [page(1, 1, 0, [], False, body=f'{{"data": [{", ".join(items)}]}}')] * 2
+    written = listings.gather_listings(crawl(season_pages=pages).listing_pages(), target)
+    assert sorted_tuples(written.read("items"), "pos", "anime_id", "title", "item") == [
+        (0, 7, None, items[0]), (1, None, '"1e400\\', items[1]), (2, None, None, items[2])
+    ]

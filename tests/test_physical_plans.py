@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelshelf.catalog.tables import DocumentCatalog
-from reelshelf.crawl import merge, responses
+from reelshelf.crawl import jobs, listings, merge, responses
+from reelshelf.crawl.store import CrawlStore
 from reelshelf.plans import reports
+from reelshelf.sources.crawl_folder import CrawlFolder
 from tests.support.sessions import SPREAD_OUT, settings
 
 # Thresholds at which a few thousand rows of one key count as skew.
@@ -28,6 +31,35 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every frame that is written, be it an output or an intermediate table."""
+    frames = []
+
+    def recording(write):
+        return lambda writer, *args, **options: (
+            frames.append(writer._df) or write(writer, *args, **options)
+        )
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return frames
+
+
+def body_shuffles(frames) -> list[str]:
+    """The plan up to each shuffle whose rows carry a body."""
+    found = []
+    for frame in frames:
+        nodes = [frame._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            if node.nodeName() == "AdaptiveSparkPlan":
+                nodes.append(node.executedPlan())
+            if node.nodeName() == "Exchange" and "body" in node.schema().fieldNames():
+                found.append(node.toString())
+            nodes += map(node.children().apply, range(node.children().size()))
+    return found
+
+
 def test_a_top_list_prunes_columns_and_limits_before_its_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(reports.most_listed_anime(spark, sample_dir))
     after_shuffle, before_shuffle = plan.split("Exchange")
@@ -67,10 +99,33 @@ def test_a_hot_id_is_split_when_nothing_can_be_broadcast(spark, plan_of):
         assert "skew=true" in plan_of(titles)
 
 
+def test_routing_shuffles_only_the_repeated_deliveries(spark, messy_dir, written, target):
+    responses.write_routed(CrawlFolder(spark, messy_dir).fetch_log(), target)
+    (shuffle,) = body_shuffles(written)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", shuffle)
+
+
+def test_settling_gaps_shuffles_only_the_bodies_of_unknown_ids(spark, messy_dir, written, target):
+    data = CrawlFolder(spark, messy_dir)
+    jobs.stage_gaps(CrawlStore(spark, target, "anime", data.state()), data.fetch_log())
+    (shuffle,) = body_shuffles(written)
+    assert re.search(r"(?s)from_json.*BroadcastHashJoin", shuffle)
+
+
+def test_listing_pages_are_shuffled_once(spark, messy_dir, written, target):
+    listings.gather_listings(CrawlFolder(spark, messy_dir).listing_pages(), target)
+    assert len(body_shuffles(written)) == 1
+    assert not any("body" in frame.columns for frame in written)
+
+
 @pytest.mark.parametrize(
     "query",
-    [reports.top_studios, reports.score_ranking, reports.genre_pairs, reports.anime_genre_counts],
+    [
+        *(reports.top_studios, reports.score_ranking, reports.genre_pairs),
+        *(reports.anime_genre_counts, reports.approx_similar_anime, reports.franchise_groups),
+    ],
 )
-def test_global_figures_need_no_cross_join_and_no_single_task(spark, golden_data, plan_of, query):
-    plan = plan_of(query(spark, golden_data.folder))
-    assert not re.search(r"Cartesian|NestedLoop|Python|Sort .*\n.*Exchange SinglePartition", plan)
+def test_no_stage_needs_a_cross_join_or_a_single_task(spark, golden_data, plan_of, written, query):
+    written.append(query(spark, golden_data.folder))
+    for plan in map(plan_of, written):
+        assert not re.search(r"Cartesian|NestedLoop|Python|Sort .*\n.*Exchange SingleP", plan)

@@ -88,3 +88,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     assert total == 6
     assert all(shared in Path(file.removeprefix("file:")).parents for file in table.inputFiles())
+
+
+def test_only_scratch_tables_are_released(spark, target):
+    spark.range(3).write.parquet(target)
+    table, foreign = scratch.materialize(spark.range(3), "numbers"), spark.read.parquet(target)
+    scratch.release(table, foreign)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+    assert foreign.count() == 3

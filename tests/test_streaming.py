@@ -10,7 +10,7 @@ from reelshelf.plans.definitions import sql_definition
 from reelshelf.sources.snapshots import Snapshot
 from reelshelf.streaming import documents, monitors
 from reelshelf.streaming.jobs import STREAM_JOBS
-from tests.support.comparison import assert_same_rows, sql_rows, values
+from tests.support.comparison import assert_same_rows, sorted_tuples, sql_rows, values
 from tests.support.messy import MessyCrawl
 from tests.support.sessions import settings, stopped_at_publish
 from tests.support.tables import add_rows, data_files, response
@@ -52,7 +52,7 @@ class Feed:
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -69,7 +69,9 @@ def test_any_batching_and_any_stop_give_the_same_result(crawl, target, name):
     feed.assert_final_result()
 
 
-@pytest.mark.parametrize("name, table", [("merge", "documents"), ("id-status", "id_status")])
+@pytest.mark.parametrize(
+    "name, table", [("merge", "documents"), ("id-status", "id_status"), ("ingest", "records")]
+)
 def test_many_batches_are_folded_into_few_parts(spark, crawl, target, name, table):
     feed = Feed(crawl, name, target)
     feed.deliver(*[feed.rows[start::10] for start in range(10)])
@@ -86,7 +88,8 @@ def test_a_late_request_joins_two_sessions_while_the_stream_runs(spark, crawl, t
         add_rows(data.folder, "fetch_log", [response(3, 1, second=300)])
         query.processAllAvailable()
         assert values(monitors.FETCH_SESSIONS.read(spark, target), "requests") == [3]
-        assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+        assert not query.lastProgress["stateOperators"]
+        assert sorted_tuples(Snapshot(spark, target).read("seen")) == [(1,), (2,), (3,)]
     finally:
         query.stop()
 
