@@ -45,10 +45,11 @@ def rebuild_catalog(
         numbered = normalize.number_statistics(titles, carry=_LINK_LISTS)
         snapshot.write_all(_measures_and_links(numbered, genre))
 
+    studios = normalize.settle_studios(documents).select("id", "name")
     other_tables = {
-        "quarantine": lambda: quality.quarantine(documents, later_copies, date_formats),
+        "quarantine": lambda: quality.quarantine(documents, later_copies, studios, date_formats),
         **_title_tables(titles, date_formats),
-        "studio": lambda: normalize.settle_studios(documents).select("id", "name").orderBy("id"),
+        "studio": studios.orderBy("id"),
         "domains": lambda: normalize.domain_table(documents),
         "genre": genre,
     }
@@ -108,10 +109,12 @@ def add_titles(staged: DataFrame, folder: str, date_formats: Sequence[str] = ())
             lambda: normalize.number_statistics(titles, catalog.last_id("statistics"), _LINK_LISTS),
         ],
     )
+    new_studios = unknown(normalize.settle_studios(titles).select("id", "name"), "studio", "id")
+    studios = catalog.table("studio").unionByName(new_studios)
     additions = {
-        "quarantine": lambda: quality.quarantine(titles, titles.limit(0), date_formats),
+        "quarantine": lambda: quality.quarantine(titles, titles.limit(0), studios, date_formats),
         **_title_tables(titles, date_formats),
-        "studio": unknown(normalize.settle_studios(titles).select("id", "name"), "studio", "id"),
+        "studio": new_studios,
         "domains": unknown(normalize.domain_table(titles), "domains", "domain", "value"),
         **_measures_and_links(numbered, catalog.table("genre").unionByName(genre)),
         "genre": genre,

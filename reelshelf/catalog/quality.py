@@ -18,12 +18,15 @@ from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.functions.numbers import parse_counter
 from reelshelf.operators.constraints import broken_keys, orphans
 from reelshelf.operators.frames import union_all
+from reelshelf.operators.skew import splittable
 from reelshelf.schemas import COUNTERS, TITLE_KEY
 from reelshelf.sources.scratch import materialize
 from reelshelf.sources.snapshots import Snapshot
 
 _ROW = ["kind", "seq", "id"]
 
+_STUDIO_ENTRY = "concat_ws(' ', entry.id, entry.name)"
+
 _HAS_REPEATS = "array_compact({0}) != array_distinct(array_compact({0}))"
 
 # By document field: the reasons it can give for a rejection, each with its condition.
@@ -71,6 +74,31 @@ def free_text_dates(documents: DataFrame) -> DataFrame:
     )
 
 
+def agreed_dates(entries: DataFrame) -> DataFrame:
+    """For each title and date field, the reading that most of the typed `entries` agree on.
+
+    A tie goes to the more precise reading and then to the first entered. `votes` counts the entries
+    for it, `entries` all that have a text, and `unreadable` those without a date in it.
+    """
+    votes = (
+        with_free_date(_date_texts(entries), "free", F.col("value"))
+        .groupBy(*TITLE_KEY, "field", "free")
+        .agg(F.count("*").alias("votes"), F.min("seq").alias("first_seq"))
+    )
+    fineness = "array_position(array('year', 'season', 'month', 'day'), free.precision)"
+    best = f"max(struct(votes, {fineness}, ~first_seq, free)) FILTER (WHERE free.date IS NOT NULL)"
+    return (
+        votes.groupBy(*TITLE_KEY, "field")
+        .agg(
+            F.expr(best).alias("best"),
+            F.sum("votes").alias("entries"),
+            F.expr("sum(if(free.date IS NULL, votes, 0))").alias("unreadable"),
+        )
+        .select(*TITLE_KEY, "field", "best.free.*", "best.votes", "entries", "unreadable")
+        .fillna({"votes": 0})
+    )
+
+
 def standardize_dates(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Rewrite as yyyy-MM-dd the dates that only a lenient reading finds, so a load keeps them."""
     for field in DATE_FIELDS:
@@ -101,17 +129,26 @@ def cast_failures(documents: DataFrame) -> DataFrame:
 
 
 def quarantine(
-    documents: DataFrame, later_copies: DataFrame, date_formats: Sequence[str] = ()
+    documents: DataFrame,
+    later_copies: DataFrame,
+    studios: DataFrame,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """What a load leaves out: `later_copies`, unusable links and faulty values, with a `reason`."""
+    """What a load leaves out or turns into null, with its `reason`, `field` and `value`.
+
+    That is `later_copies`, faulty values, list entries that are repeated or have no key, and the
+    names that lose to the one in `studios` (id, name). A list entry also has its `position`, from
+    1. Its value is the genre's name, or the studio's id and name.
+    """
     copies = later_copies.selectExpr(*_ROW, "'later_copy' AS reason", "'id' AS field")
-    link_faults = F.explode(_reasons(_rules(documents, _LINK_RULES))).alias("reason")
-    links = documents.select(*_ROW, link_faults).withColumn(
-        "field", F.when(F.col("reason").isin(*_LINK_RULES["genres"]), "genres").otherwise("studios")
-    )
     columns = [*INSTANT_FIELDS, *COUNTERS, *DATE_FIELDS, *model.ENUM_COLUMNS["anime"]]
     values = lost_values(documents, columns, date_formats)
-    return union_all([copies, links, values.withColumn("reason", F.lit("faulty_value"))])
+    findings = [copies, values.withColumn("reason", F.lit("faulty_value"))]
+    findings.append(_unusable_entries(documents, "genre", "name", "entry.name"))
+    if "studios" in documents.columns:
+        findings.append(_unusable_entries(documents, "studio", "id", _STUDIO_ENTRY))
+        findings.append(_discarded_studio_names(documents, studios))
+    return union_all(findings)
 
 
 def screen(documents: DataFrame) -> DataFrame:
@@ -189,6 +226,34 @@ def studio_conflicts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _unusable_entries(documents: DataFrame, linked: str, key: str, value: str) -> DataFrame:
+    """The entries of the list of genres or studios that lack their `key` or repeat it."""
+    keys = f"{linked}s.{key}"
+    reason = f"""CASE
+        WHEN entry.{key} IS NULL THEN '{linked}_without_{key}'
+        WHEN array_position(keys, entry.{key}) <= index THEN 'repeated_{linked}'
+    END AS reason"""
+    return (
+        documents.where(f"{keys} != array_distinct(array_compact({keys}))")
+        .selectExpr(*_ROW, f"{keys} AS keys", f"posexplode({linked}s) AS (index, entry)")
+        .selectExpr(*_ROW, reason, f"'{linked}s' field", f"{value} value", "index + 1 position")
+        .where("reason IS NOT NULL")
+    )
+
+
+def _discarded_studio_names(documents: DataFrame, studios: DataFrame) -> DataFrame:
+    entries = documents.selectExpr(*_ROW, "posexplode(studios) AS (index, entry)")
+    chosen = splittable(studios.selectExpr("id AS studio_id", "name AS chosen_name"))
+    loses = "entry.id = studio_id AND entry.name IS NOT NULL AND NOT entry.name <=> chosen_name"
+    return entries.join(chosen, F.expr(loses), "left_semi").selectExpr(
+        *_ROW,
+        "'discarded_studio_name' AS reason",
+        "'studios' AS field",
+        f"{_STUDIO_ENTRY} AS value",
+        "index + 1 AS position",
+    )
+
+
 def _finding() -> list[Column | str]:
     return ["kind", "seq", "field", "id", F.col("value").alias("raw_value")]
 

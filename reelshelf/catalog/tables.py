@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelshelf.catalog import model, normalize
 from reelshelf.crawl.merge import first_copies, whole_first_copies
 from reelshelf.functions.lists import genre_names, studio_ids
+from reelshelf.functions.titles import variant_columns
 from reelshelf.operators.frames import row_counts, union_all
 from reelshelf.schemas import KINDS, check_kind
 from reelshelf.session import run_together
@@ -39,6 +40,21 @@ class Catalog(ABC):
             rows = self.table(kind).join(self._measures(kind), "id")
         return rows.select("id", *columns)
 
+    def flat_titles(self, kind: str) -> DataFrame:
+        """A title table without nesting or placeholders. Its `synonyms` are joined by bars."""
+        flattened = {
+            "title": variant_columns(F.col("title")),
+            "alternative_titles": [F.array_join("alternative_titles", "|").alias("synonyms")],
+            **dict.fromkeys(model.JSON_PLACEHOLDERS, []),
+        }
+        rows = self.table(kind)
+        return rows.select(*[part for name in rows.columns for part in flattened.get(name, [name])])
+
+    def genre_sizes(self, kind: str) -> DataFrame:
+        """One row (id, name, count) per genre that titles of the kind have."""
+        sizes = self.table(f"{kind}_genre").groupBy(F.col("genre_id").alias("id")).count()
+        return self.table("genre").join(sizes, "id")
+
     def top_titles(self, kind: str, measures: Sequence[str], pick: Selection) -> DataFrame:
         """The few titles (id, title, `measures`) that `pick` selects by their id and measures.
 
@@ -162,6 +178,11 @@ class DocumentCatalog(Catalog):
         ]
         return normalize.of_kind(self._first_copies, check_kind(kind)).select("id", *derived)
 
+    def genre_sizes(self, kind: str) -> DataFrame:
+        titles = normalize.of_kind(self._first_copies, check_kind(kind))
+        sizes = titles.select(F.explode(genre_names()).alias("name")).groupBy("name").count()
+        return self._genre.join(sizes, "name").select("id", "name", "count")
+
     def top_titles(self, kind: str, measures: Sequence[str], pick: Selection) -> DataFrame:
         return pick(self.titles(kind, "title", *measures))
 

@@ -70,12 +70,12 @@ def catalog_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_anime_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the `anime` table, and show it with its nested columns flattened."""
-    return _flat_titles(spark, data_dir, "anime")
+    return _extract(spark, data_dir, ["anime"], "anime").flat_titles("anime")
 
 
 def load_manga_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the `manga` table, and show it with its nested columns flattened."""
-    return _flat_titles(spark, data_dir, "manga")
+    return _extract(spark, data_dir, ["manga"], "manga").flat_titles("manga")
 
 
 def load_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,11 @@ def free_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.free_text_dates(CrawlFolder(spark, data_dir).documents())
 
 
+def agreed_title_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's start and end date as most of the people who typed one in mean it."""
+    return quality.agreed_dates(CrawlFolder(spark, data_dir).title_dates())
+
+
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the documents into accepted and rejected, and list each reason for a rejection."""
     documents = CrawlFolder(spark, data_dir).documents()
@@ -140,7 +145,8 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a load leaves out or turns into null, with the reason."""
     documents = CrawlFolder(spark, data_dir).documents()
-    return quality.quarantine(documents, mark_later_copies(documents).where("is_later_copy"))
+    later_copies = mark_later_copies(documents).where("is_later_copy")
+    return quality.quarantine(documents, later_copies, normalize.settle_studios(documents))
 
 
 def studio_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,16 +247,6 @@ def _both_bridges(catalog: Catalog, linked: str) -> DataFrame:
     )
 
 
-def _flat_titles(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    flattened = {
-        "title": titles.variant_columns(F.col("title")),
-        "alternative_titles": [F.array_join("alternative_titles", "|").alias("synonyms")],
-        **dict.fromkeys(model.JSON_PLACEHOLDERS, []),
-    }
-    table = _extract(spark, data_dir, [kind], kind).table(kind)
-    return table.select(*[part for name in table.columns for part in flattened.get(name, [name])])
-
-
 def _title_summaries(catalog: Catalog) -> DataFrame:
     columns = ("title", "synopsis", "mean", "users_listed")
     measured = union_all(

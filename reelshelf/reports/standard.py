@@ -26,8 +26,7 @@ ADULT_GENRES = ("Hentai", "Ecchi", "Harem", "Erotica", "Magical Sex Shift", "Rev
 def genre_counts(catalog: Catalog, kind: str) -> DataFrame:
     """The number of titles in each genre that the kind uses, largest first."""
     total = f"{kind}_count"
-    counts = catalog.table(f"{kind}_genre").groupBy("genre_id").agg(F.count("*").alias(total))
-    named = _dimension(catalog, "genre").join(counts, "genre_id")
+    named = catalog.genre_sizes(kind).toDF("genre_id", "genre_name", total)
     return named.orderBy(F.desc(total), "genre_id")
 
 

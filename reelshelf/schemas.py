@@ -93,6 +93,9 @@ LISTING_PAGES = _struct(
     seq=_LONG, walk_id=_LONG, year=_INT, season=_TEXT, page_no=_INT, status_code=_INT, body=_TEXT
 )
 
+# Start and end dates of titles, as people typed them.
+TITLE_DATES = _struct(seq=_LONG, kind=_TEXT, id=_LONG, start_date=_TEXT, end_date=_TEXT)
+
 
 def check_kind(kind: str) -> str:
     """Return `kind`, or raise if it is neither anime nor manga."""

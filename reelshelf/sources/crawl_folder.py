@@ -36,7 +36,7 @@ class CrawlFolder:
     """A folder of tables named `<table>.parquet`, each a single file or a folder of files.
 
     The tables are `anime_docs`, `manga_docs`, `anime_staged`, `manga_staged`, `dead_ids`,
-    `fetch_log` and `season_pages`. Methods that take kinds read both when given none.
+    `fetch_log`, `season_pages` and `title_dates`. Methods that take kinds read both if given none.
     """
 
     spark: SparkSession
@@ -72,6 +72,9 @@ class CrawlFolder:
     def listing_pages(self) -> DataFrame:
         return self._read("season_pages", schemas.LISTING_PAGES)
 
+    def title_dates(self) -> DataFrame:
+        return self._read("title_dates", schemas.TITLE_DATES, missing_ok=True)
+
     def fetch_log_stream(self, **options: str) -> DataFrame:
         """The fetch log as a stream of arriving files. Options go to Spark's file source."""
         return self._stream("fetch_log", schemas.FETCH_LOG, options)

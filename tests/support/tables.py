@@ -20,6 +20,7 @@ SCHEMAS = {
     "dead_ids": schemas.TOMBSTONES,
     "fetch_log": schemas.FETCH_LOG,
     "season_pages": schemas.LISTING_PAGES,
+    "title_dates": schemas.TITLE_DATES,
 }
 
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)

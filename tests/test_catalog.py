@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from reelshelf.catalog import database, deletion, integrity, load, quality
+from reelshelf.catalog.changes import write_catalog_changes
 from reelshelf.catalog.measures import upsert_measures
 from reelshelf.catalog.tables import DocumentCatalog, StoredCatalog
 from reelshelf.refresh import Refresh
@@ -199,17 +200,31 @@ def test_a_fill_recovers_from_rows_that_a_lost_task_left(spark):
         assert sorted(values(derby.read("t", "id"), "id")) == [0, 1, 2]
 
 
-def test_postgres_gets_its_own_types(spark, crawl):
-    data = crawl(anime_docs=[NEWCOMER | {"media_type": "it's"}])
+def postgres_load(data, **options) -> tuple[list[str], dict]:
+    """The statements that a load would run, and the rows that it would fill each table with."""
     with (
         mock.patch.object(Database, "table_names", return_value={"anime", "anime_genre"}),
-        mock.patch.object(Database, "fill"),
+        mock.patch.object(Database, "fill") as fill,
         mock.patch.object(Database, "execute") as execute,
     ):
-        postgres = Database(spark, "jdbc:postgresql://example.org/catalog")
-        database.load_database(DocumentCatalog(data.documents()), postgres)
+        postgres = Database(data.spark, "jdbc:postgresql://example.org/catalog")
+        database.load_database(DocumentCatalog(data.documents()), postgres, **options)
     statements = [statement for call in execute.call_args_list for statement in call.args[0]]
+    return statements, dict(call.args for call in fill.call_args_list)
+
+
+def test_a_domain_of_any_size_is_loaded_as_a_lookup_table(crawl):
+    size = database.MAX_ENUM_VALUES + 1
+    data = crawl(anime_docs=[{"seq": n, "id": n, "media_type": f"type {n}"} for n in range(size)])
+    statements, fills = postgres_load(data)
+    assert fills["media_type_domain"].count() == size
+    assert list(fills).index("media_type_domain") < list(fills).index("anime")
+    assert '"media_type" TEXT REFERENCES "media_type_domain" ("value")' in " ".join(statements)
 
+
+def test_postgres_gets_its_own_types(crawl):
+    data = crawl(anime_docs=[NEWCOMER | {"media_type": "it's"}])
+    statements, _ = postgres_load(data, native_enums=True)
     assert statements[:2] == ['DROP TABLE "anime_genre"', 'DROP TABLE "anime"']
     assert """CREATE TYPE "media_type" AS ENUM ('it''s')""" in statements
     assert """CREATE TYPE "nsfw" AS ENUM ('white', 'gray', 'black')""" in statements
@@ -218,3 +233,47 @@ def test_postgres_gets_its_own_types(spark, crawl):
         '"title" JSON', '"alternative_titles" TEXT[]', '"season" "season"', "TIMESTAMPTZ"
     ):
         assert column in anime
+
+
+def test_every_list_entry_is_loaded_or_quarantined(crawl, target):
+    genres = [{"name": "Drama"}, {"name": None}, None, {"name": "Drama"}, {"name": ""}]
+    studios = [(1, "Bee"), (1, "Ant"), (None, "Nobody"), (2, None)]
+    listed = {"genres": genres, "studios": [{"id": n, "name": name} for n, name in studios]}
+    data = crawl(anime_docs=[{"seq": 1, "id": 7, **listed}])
+    loaded = load.rebuild_catalog(data.documents(), target)
+    assert sorted_tuples(loaded.table("genre"), "name") == [("",), ("Drama",)]
+    assert sorted_tuples(loaded.table("studio")) == [(1, "Ant"), (2, None)]
+    assert sorted_tuples(loaded.table("quarantine"), "field", "position", "reason", "value") == [
+        ("genres", 2, "genre_without_name", None),
+        ("genres", 3, "genre_without_name", None),
+        ("genres", 4, "repeated_genre", "Drama"),
+        ("studios", 1, "discarded_studio_name", "1 Bee"),
+        ("studios", 2, "repeated_studio", "1 Ant"),
+        ("studios", 3, "studio_without_id", "Nobody"),
+    ]
+
+
+def test_changes_between_catalogs_ignore_the_new_numbering(crawl, target):
+    def anime(title_id: int, genre: str, studio: tuple, **fields) -> dict:
+        lists = {"genres": [{"name": genre}], "studios": [dict(zip(("id", "name"), studio))]}
+        return {"seq": title_id, "id": title_id, **lists, **fields}
+
+    before = [anime(5, "Drama", (1, "Bee")), anime(6, "Noir", (2, "Old"), rank=3, synopsis="")]
+    after = [anime(4, "Action", (1, "Bee")), before[0], anime(6, "Drama", (2, "New"), title="")]
+    old = DocumentCatalog(crawl(anime_docs=before, manga_docs=[{"seq": 1, "id": 5}]).documents())
+    new = DocumentCatalog(crawl(anime_docs=after).documents())
+    assert sorted_tuples(write_catalog_changes(old, new, target)) == [
+        ("anime", 4, None, "added", None),
+        ("anime", 6, None, "changed", "original_title,synopsis"),
+        ("anime_genre", 4, "Action", "added", None),
+        ("anime_genre", 6, "Drama", "added", None),
+        ("anime_genre", 6, "Noir", "removed", None),
+        ("anime_statistics", 4, None, "added", None),
+        ("anime_statistics", 6, None, "changed", "rank"),
+        ("anime_studio", 4, "1", "added", None),
+        ("genre", None, "Action", "added", None),
+        ("genre", None, "Noir", "removed", None),
+        ("manga", 5, None, "removed", None),
+        ("manga_statistics", 5, None, "removed", None),
+        ("studio", None, "2", "changed", "name"),
+    ]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
@@ -92,3 +93,13 @@ def test_free_reading_keeps_every_date_the_strict_one_finds(spark, data_dir):
     strict = {row[:3]: row[3] for row in tuples(catalog.date_repairs(spark, data_dir), *columns)}
     free = tuples(catalog.free_text_dates(spark, data_dir), *columns, "recovered")
     assert {row[:3]: None if row[4] else row[3] for row in free} == strict
+
+
+def test_typed_dates_are_settled_by_their_votes(spark, crawl):
+    texts = ["soon", "Spring 1999", "1999", "3 April 1999", "'99", "990403", "4 April 1999"]
+    entries = [{"seq": n, "kind": "anime", "id": 1, "start_date": t} for n, t in enumerate(texts)]
+    data = crawl(title_dates=[*entries, {"seq": 9, "kind": "manga", "id": 1, "end_date": "?"}])
+    assert sorted(tuples(catalog.agreed_title_dates(spark, data.folder))) == [
+        ("anime", 1, "start_date", date(1999, 4, 3), "day", 2, 7, 1),
+        ("manga", 1, "end_date", None, None, 0, 1, 1),
+    ]
