@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelshelf.catalog import database, deletion, integrity, load, measures, quality
+from reelshelf.catalog import changes, database, deletion, integrity, load, measures, quality
 from reelshelf.catalog.tables import StoredCatalog
 from reelshelf.crawl import frontier, jobs, listings
 from reelshelf.crawl.merge import whole_first_copies
@@ -38,6 +38,9 @@ _OPTIONS = {
     "date_formats": {"nargs": "+", "help": "further Spark datetime patterns to accept"},
     "free_dates": {"action": "store_true", "help": "also accept dates such as 'Apr 3rd, 1999'"},
     "strict": {"action": "store_true", "help": "publish nothing if any document is rejected"},
+    "quarantine": {"help": "where the lines that are no documents go"},
+    "old_catalog": {"help": "folder of the published catalog to compare with"},
+    "native_enums": {"action": "store_true", "help": "PostgreSQL enums instead of lookup tables"},
     "names": {"nargs": "+", "help": "exact genre names"},
     "url": {"help": "JDBC address"},
     "missing_title": {"help": "text to store for a missing title variant"},
@@ -64,6 +67,19 @@ def import_documents(spark: SparkSession, kind: str, files: list[str], target: s
     json_files.import_document_arrays(spark, files, kind, target)
 
 
+@_command
+def import_lines(
+    spark: SparkSession,
+    kind: str,
+    files: list[str],
+    target: str,
+    quarantine: str,
+    strict: bool = False,
+) -> None:
+    """Convert JSON Lines files of documents into a new Parquet table, setting bad lines aside."""
+    json_files.import_json_lines(spark, files, kind, target, quarantine, strict)
+
+
 @_command
 def import_tombstones(spark: SparkSession, kind: str, files: list[str], target: str) -> None:
     """Append JSON arrays of dead ids to a Parquet table."""
@@ -77,6 +93,14 @@ def export_documents(spark: SparkSession, data: str, target: str, store: str | N
     json_files.write_json_lines(json_files.document_json(titles), target)
 
 
+@_command
+def export_state(
+    spark: SparkSession, data: str, kind: str, target: str, store: str | None = None
+) -> None:
+    """Write a kind's documents, staging and dead ids as JSON arrays."""
+    json_files.write_crawl_state(_state(CrawlFolder(spark, data), store), kind, target)
+
+
 @_command
 def resume(
     spark: SparkSession,
@@ -175,12 +199,24 @@ def check(spark: SparkSession, catalog: str) -> None:
     integrity.verify(StoredCatalog.open(spark, catalog))
 
 
+@_command
+def diff(spark: SparkSession, old_catalog: str, catalog: str, target: str) -> None:
+    """List the records that were added, removed or changed between two catalogs."""
+    old, new = (StoredCatalog.open(spark, folder) for folder in (old_catalog, catalog))
+    changes.write_catalog_changes(old, new, target).groupBy("table_name", "change").count().show(30)
+
+
 @_command
 def load_database(
-    spark: SparkSession, catalog: str, url: str, missing_title: str | None = None
+    spark: SparkSession,
+    catalog: str,
+    url: str,
+    missing_title: str | None = None,
+    native_enums: bool = False,
 ) -> None:
     """Drop, recreate and fill the catalog's tables in a database."""
-    database.load_database(StoredCatalog.open(spark, catalog), Database(spark, url), missing_title)
+    published = StoredCatalog.open(spark, catalog)
+    database.load_database(published, Database(spark, url), missing_title, native_enums)
 
 
 @_command

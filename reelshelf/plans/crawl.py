@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from reelshelf.catalog.normalize import counter
 from reelshelf.crawl import audits, frontier, jobs, listings, merge, responses, traffic
@@ -13,7 +13,7 @@ from reelshelf.crawl.frontier import DEFAULT_LIMIT, Sweep
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.functions.json_values import typed, with_json_object
 from reelshelf.operators.frames import union_all
-from reelshelf.schemas import KINDS, TITLE_KEY
+from reelshelf.schemas import KINDS, SCORE, TITLE_KEY
 from reelshelf.session import run_together
 from reelshelf.sources import json_files
 from reelshelf.sources.crawl_folder import CrawlFolder, CrawlState
@@ -95,6 +95,32 @@ def json_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read("index").join(described.distinct(), "digest").drop("digest")
 
 
+def crawl_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all documents and dead ids as JSON arrays, and list each entry as read back."""
+    state, folder = CrawlFolder(spark, data_dir).state(), scratch_path(spark, "state")
+    write = [partial(json_files.write_crawl_state, state, k, f"{folder}/{k}") for k in KINDS]
+    exports = dict(zip(KINDS, run_together(spark, write)))
+
+    def read_back(kind: str, table: str) -> DataFrame:
+        paths = [exports[kind].path(table, part) for part in exports[kind].parts(table)]
+        entries = json_files.read_array_entries(spark, paths)
+        return entries.selectExpr(f"'{kind}' kind", f"'{table}' collection", "seq", "body")
+
+    reads = [partial(read_back, kind, table) for kind in KINDS for table in exports[kind].tables()]
+    members = ["id", "title", "alternative_titles", "mean"]
+    entries = with_json_object(union_all(run_together(spark, reads)), "doc", F.col("body"), members)
+    return entries.select(
+        "kind",
+        "collection",
+        F.col("seq").alias("position"),
+        F.coalesce(typed("doc.id", LongType()), F.col("body").try_cast("long")).alias("id"),
+        typed("doc.title", StringType()).alias("title"),
+        typed("doc.alternative_titles", StringType(), "$.ja").alias("jp_title"),
+        typed("doc.mean", SCORE).alias("mean"),
+        F.array_size(F.array_distinct(F.json_object_keys("body"))).alias("member_count"),
+    )
+
+
 def route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every response into document, tombstone or retry."""
     log = CrawlFolder(spark, data_dir).fetch_log()

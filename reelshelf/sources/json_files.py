@@ -1,6 +1,8 @@
-"""Collections as JSON files: arrays from a single-machine crawler in, JSON Lines out and in."""
+"""Collections as JSON files: the arrays of a single-machine crawler, and JSON Lines."""
 
+import secrets
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +10,30 @@ from pyspark.sql.types import LongType
 
 from reelshelf.functions.documents import document_columns
 from reelshelf.functions.json_values import (
-    END_MARK,
     STRICT_SYNTAX,
+    WRAPPER,
     single_line,
     typed,
     with_json_object,
 )
 from reelshelf.operators.frames import empty_frame, union_all
-from reelshelf.operators.ordered import running_total
+from reelshelf.operators.ordered import number_rows, running_total
+from reelshelf.operators.ranking import first_per_key
 from reelshelf.schemas import DOCUMENT_FIELDS, KINDS, TITLE_KEY, TOMBSTONES, check_kind
+from reelshelf.session import run_together
 from reelshelf.sources import files
-from reelshelf.sources.scratch import materialize
+from reelshelf.sources.crawl_folder import CrawlState
+from reelshelf.sources.scratch import materialize, release
 from reelshelf.sources.snapshots import Snapshot
 
+# The one entry of an array that is put right after a file's. No file can know it.
+_LAST_ENTRY = secrets.randbits(63)
+
+_EMPTY_OBJECT = r"\A[ \t\r]*\{[ \t\r]*\}[ \t\r]*\z"
+
+# A bare id takes about a hundredth of a document's bytes.
+_IDS_PER_DOCUMENT = 100
+
 
 def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
     """Typed documents from files, or folders of files, that each hold one JSON array.
@@ -28,17 +41,20 @@ def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -
     `seq` counts the documents from 1, over the files in natural order (2 before 10). `body`
     keeps each one's JSON, with the members that no schema knows. A missing or malformed file is
     an error, and so is an entry that isn't an object with an integer id.
+    """
+    parsed = _parse_documents(read_array_entries(spark, paths), kind)
+    title_id = _required(F.col("id"), "a document has no id in")
+    return _typed_documents(parsed.withColumn("id", title_id), kind)
 
-    An array can't be split, so each file is first cut into rows by one task.
+
+def read_array_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row (file, seq, body) for each entry of the files' JSON arrays, counted over all files.
+
+    An array can't be split, so each file is cut into rows by one task and must fit its memory.
+    Large collections should come as JSON Lines.
     """
-    entries = materialize(_array_entries(spark, paths, "string"), "json-entries")
-    sequence = {"kind": F.lit(check_kind(kind)), "place": _natural_order(F.col("file"))}
-    sizes = entries.groupBy("file").count().withColumns(sequence)
-    offsets = running_total(sizes, ["kind"], ["place", "file"], F.col("count"), "before")
-    numbered = entries.join(materialize(offsets, "file-offsets"), "file").select(
-        "file", (F.col("before") + F.col("index") + 1).alias("seq"), F.col("entry").alias("body")
-    )
-    return _typed_documents(numbered, kind, "seq")
+    entries = _array_entries(spark, paths, "string")
+    return _in_file_order(entries.selectExpr("file", "0L AS split", "index", "entry AS body"))
 
 
 def import_document_arrays(
@@ -50,14 +66,60 @@ def import_document_arrays(
     return spark.read.schema(documents.schema).parquet(table_path)
 
 
+def import_json_lines(
+    spark: SparkSession,
+    paths: Sequence[str],
+    kind: str,
+    table_path: str,
+    quarantine_path: str,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Convert plain JSON Lines files into two new Parquet tables, and return them.
+
+    The first has the typed documents, repeats included, with their line's number as `seq` and its
+    text as `body`. Lines count from 1 over the files in natural order. The second has the
+    `line_no`, `text` and `reason` of each line that is `malformed` or has `no_id`, a top-level
+    integer. Blank lines are skipped. If `strict`, a bad line is an error and nothing is written.
+
+    A file of any size is read by many tasks. A missing one is an error.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("index"),
+        F.rtrim("value", F.lit("\r")).alias("body"),
+    )
+    parsed = _parse_documents(_in_file_order(lines).where(F.col("body").rlike("[^ \t]")), kind)
+    is_object = F.col("_parsed").isNotNull() | F.col("body").rlike(_EMPTY_OBJECT)
+    faults = parsed.where(F.col("id").isNull()).select(
+        F.col("seq").alias("line_no"),
+        F.col("body").alias("text"),
+        F.when(is_object, "no_id").otherwise("malformed").alias("reason"),
+    )
+    if strict and (fault := faults.orderBy("line_no").drop("text").first()):
+        raise ValueError(f"line {fault.line_no} is no document: {fault.reason}")
+    tables = {
+        table_path: _typed_documents(parsed.where(F.col("id").isNotNull()), kind),
+        quarantine_path: faults,
+    }
+    for path, rows in reversed(tables.items()):
+        rows.write.parquet(path)
+    return tuple(spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items())
+
+
 def read_json_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """One kind's typed documents from the export that `write_json_lines` published in `folder`.
 
-    An export holds each title once and in id order, so the id also serves as `seq`.
+    They come back under the ids that they were exported with, whatever their bodies say. An export
+    holds each title once and in id order, so the id also serves as `seq`.
     """
-    lines = Snapshot(spark, folder).read("documents").where(F.col("kind") == kind)
-    bodies = lines.select("kind", F.lit(folder).alias("file"), F.col("value").alias("body"))
-    return _typed_documents(bodies, kind, "kind").withColumn("seq", F.col("id"))
+    export = Snapshot(spark, folder)
+    lines, index = (export.read(t).where(F.col("kind") == kind) for t in ("documents", "index"))
+    bodies = lines.select(line_digest(F.col("value")), F.col("value").alias("body"))
+    exported = index.selectExpr("digest", "id AS seq")
+    rows = first_per_key(bodies, ["digest"], ["digest"]).join(exported, "digest")
+    parsed = _parse_documents(rows, kind).withColumn("id", F.col("seq"))
+    return _typed_documents(parsed, kind).withColumn("kind", F.lit(kind))
 
 
 def read_tombstone_lists(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -106,6 +168,33 @@ def write_json_lines(bodies: DataFrame, target: str) -> Snapshot:
     return snapshot.publish()
 
 
+def write_crawl_state(
+    state: CrawlState, kind: str, target: str, documents_per_file: int = 10_000
+) -> Snapshot:
+    """Replace the export in `target` with one kind's state as the JSON arrays a crawler keeps.
+
+    The tables `main` and `staged` hold every document in `seq` order, and `dead` every tombstone's
+    bare id in ascending order. Each is a row of folders `file=<number>` with one whole array in
+    each, `[]` if it is empty. Null fields are left out, and non-ASCII text isn't escaped.
+    """
+    own = F.col("kind") == check_kind(kind)
+    # Numbering the copies lets even those of a single id spread over many tasks.
+    dead = state.tombstones.where(own).groupBy("id").count()
+    blocks = dead.selectExpr("*", "explode(sequence(0, count - 1, 4096)) AS low")
+    dead = blocks.selectExpr(
+        "id", "explode(sequence(low, least(low + 4096, count) - 1)) AS copy", "string(id) AS entry"
+    )
+    tables = {
+        "main": (_whole_documents(state.main.where(own), kind), documents_per_file),
+        "staged": (_whole_documents(state.staged.where(own), kind), documents_per_file),
+        "dead": (dead, documents_per_file * _IDS_PER_DOCUMENT),
+    }
+    snapshot = Snapshot(state.main.sparkSession, target)
+    writes = [partial(_write_arrays, snapshot, name, *table) for name, table in tables.items()]
+    run_together(snapshot.spark, writes)
+    return snapshot.publish()
+
+
 def line_digest(line: Column) -> Column:
     return F.unhex(F.sha2(line, 256)).alias("digest")
 
@@ -116,26 +205,68 @@ def _array_entries(spark: SparkSession, paths: Sequence[str], entry_type: str) -
     if blank:
         raise ValueError(f"not one whole JSON array: {blank[0]}")
     texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    wrapped = F.concat(F.lit('{"entries":'), "value", F.lit(f',"{END_MARK}":true}}'))
+    wrapped = F.concat(F.lit(f'{{"{WRAPPER}":['), "value", F.lit(f",[{_LAST_ENTRY}]]}}"))
     # The parser's own error would quote the whole file, so faults are caught and raised by name.
     attempt = F.from_json(
         wrapped,
-        f"entries array<{entry_type}>, {END_MARK} boolean, fault string",
+        f"{WRAPPER} array<array<{entry_type}>>, fault string",
         {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"},
     )
     parsed = texts.select(F.col("_metadata.file_path").alias("file"), F.inline(F.array(attempt)))
-    whole = F.when(F.col("fault").isNull() & F.col(END_MARK), F.col("entries"))
+    is_alone = f"size({WRAPPER}) = 2 AND string(get(get({WRAPPER}, 1), 0)) = '{_LAST_ENTRY}'"
+    whole = F.expr(f"if(fault IS NULL AND {is_alone}, get({WRAPPER}, 0), NULL)")
     entries = _required(whole, "not one whole JSON array:")
     return parsed.select("file", F.posexplode(entries).alias("index", "entry"))
 
 
-def _typed_documents(rows: DataFrame, kind: str, keep: str) -> DataFrame:
-    fields = DOCUMENT_FIELDS[check_kind(kind)]
-    parsed = with_json_object(rows, "_parsed", F.col("body"), ["id", *fields])
-    title_id = _required(typed("_parsed.id", LongType()), "a document has no id in")
-    return parsed.select(
-        keep, title_id.alias("id"), *document_columns("_parsed", fields), "body"
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Rows (file, seq, body) for `rows`, whose `index` has no gaps within a `split` of a `file`."""
+    rows = materialize(rows, "json-entries")
+    sizes = rows.groupBy("file", "split").agg(F.count("*").alias("size"), F.expr("min(index) low"))
+    places = sizes.withColumns({"all": F.lit(0), "place": _natural_order(F.col("file"))})
+    offsets = running_total(places, ["all"], ["place", "file", "split"], F.col("size"), "before")
+    numbered = rows.join(materialize(offsets, "file-offsets"), ["file", "split"])
+    return numbered.selectExpr("file", "before + index - low + 1 AS seq", "body")
+
+
+def _parse_documents(rows: DataFrame, kind: str) -> DataFrame:
+    """Add `_parsed`, and the `id` that the `body` states."""
+    members = ["id", *DOCUMENT_FIELDS[check_kind(kind)]]
+    parsed = with_json_object(rows, "_parsed", F.col("body"), members)
+    return parsed.withColumn("id", typed("_parsed.id", LongType()))
+
+
+def _typed_documents(parsed: DataFrame, kind: str) -> DataFrame:
+    return parsed.select("seq", "id", *document_columns("_parsed", DOCUMENT_FIELDS[kind]), "body")
+
+
+def _whole_documents(documents: DataFrame, kind: str) -> DataFrame:
+    """Rows (seq, entry). A raw body that doesn't state its document's id is given it, last."""
+    stated = with_json_object(documents, "_parsed", F.col("body"), ["id"])
+    ending = F.concat(F.lit(',"id":'), "id", F.lit("}"))
+    body = F.when(typed("_parsed.id", LongType()) == F.col("id"), F.col("body")).otherwise(
+        F.regexp_replace("body", F.lit(r"\}\s*\z"), ending)
     )
+    rendered = F.to_json(F.struct("id", *DOCUMENT_FIELDS[kind]), {"ignoreNullFields": "true"})
+    return stated.select("seq", F.coalesce(single_line(body), rendered).alias("entry"))
+
+
+def _write_arrays(snapshot: Snapshot, table: str, entries: DataFrame, per_file: int) -> None:
+    """Write each `entry` as a line of an array, in the order of the columns before it."""
+    numbered = number_rows(entries, entries.columns[:-1], "n", after=-1)
+    if total := numbered.count():
+        opening = f"if(n % {per_file} = 0, '[', '')"
+        closing = f"if((n + 1) % {per_file} = 0 OR n + 1 = {total}, ']', ',')"
+        lines = (
+            numbered.selectExpr(f"n DIV {per_file} AS file", "*")
+            .repartition("file")
+            .sortWithinPartitions("file", "n")
+            .selectExpr("file", f"{opening} || entry || {closing} AS value")
+        )
+    else:
+        lines = snapshot.spark.sql("SELECT 0L AS file, '[]' AS value")
+    snapshot.write(table, lines, partition_by=["file"], file_format="text")
+    release(numbered)
 
 
 def _required(value: Column, complaint: str) -> Column:

@@ -9,7 +9,8 @@ from reelshelf.crawl.responses import first_hits
 from reelshelf.schemas import DOCUMENT_FIELDS
 from reelshelf.sources import json_files
 from tests.support.comparison import sorted_tuples, tuples
-from tests.support.tables import data_files, response
+from tests.support.sessions import settings
+from tests.support.tables import data_files, documents, response
 
 
 def write(folder, name: str, text: str) -> str:
@@ -25,8 +26,8 @@ def test_documents_are_numbered_across_files_in_natural_order(spark, tmp_path, s
     }
     for name, entries in arrays.items():
         write(tmp_path, name, json.dumps(entries, indent=4, ensure_ascii=False))
-    documents = json_files.read_document_arrays(spark, [str(tmp_path)], "anime")
-    rows = sorted_tuples(documents, "seq", "id", "title", "body")
+    imported = json_files.read_document_arrays(spark, [str(tmp_path)], "anime")
+    rows = sorted_tuples(imported, "seq", "id", "title", "body")
     assert [row[:3] for row in rows] == [(1, 9, '語 "x"\n'), (2, 1, ""), (3, 1, "last")]
     assert json.loads(rows[1][3]) == arrays["db_2.json"][1]
 
@@ -40,6 +41,7 @@ def test_documents_are_numbered_across_files_in_natural_order(spark, tmp_path, s
         '[{"id": 1}',
         '{"id": 1}',
         '[{"id": 1}][]',
+        '[],"entries":[{"id": 1}]',
         "null",
         "[1]",
         "[{}]",
@@ -97,3 +99,57 @@ def test_typed_documents_survive_export_and_import(spark, golden_data, target):
     restored = json_files.read_json_lines(spark, target, "anime")
     columns = ("id", *DOCUMENT_FIELDS["anime"])
     assert tuples(restored.orderBy("id"), *columns) == tuples(anime.orderBy("id"), *columns)
+
+
+def test_an_export_returns_under_the_ids_that_were_asked_for(spark, crawl, target):
+    bodies = {5: '{"id":9,"title":"moved"}', 6: '{"title":"no id"}', 7: '{"title":"no id"}'}
+    log = crawl(fetch_log=[response(n, n, body=body) for n, body in bodies.items()]).fetch_log()
+    json_files.write_json_lines(first_hits(log), target)
+    assert dict(tuples(json_files.read_json_lines(spark, target, "anime"), "id", "body")) == bodies
+
+
+def test_lines_keep_their_numbers_and_bad_ones_are_set_aside(spark, tmp_path_factory, target):
+    folder = tmp_path_factory.mktemp("lines")
+    write(folder, "2.jsonl", '{"id":1}\r\n \t\n{ }\n{"id":"2"}\n{"id":3} x\n[]\n')
+    write(folder, "3.jsonl", "")
+    write(folder, "10.jsonl", '{"id":4,"id":1,"title":"語"}')
+    tables = ([str(folder)], "anime", target, f"{target}-bad")
+    with pytest.raises(ValueError, match="line 3"):
+        json_files.import_json_lines(spark, *tables, strict=True)
+    imported, faults = json_files.import_json_lines(spark, *tables)
+    assert sorted_tuples(imported, "seq", "id", "title") == [(1, 1, None), (7, 1, "語")]
+    assert imported.where("seq = 1").first().body == '{"id":1}'
+    assert sorted_tuples(faults) == [
+        (3, "{ }", "no_id"),
+        (4, '{"id":"2"}', "no_id"),
+        (5, '{"id":3} x', "malformed"),
+        (6, "[]", "malformed"),
+    ]
+    with pytest.raises(Exception, match="absent"):
+        json_files.import_json_lines(spark, [str(folder / "absent")], *tables[1:])
+
+
+def test_one_large_file_of_lines_is_read_by_several_tasks(spark, tmp_path, target):
+    source = write(tmp_path, "all.jsonl", "".join(f'{{"id":{n}}}\n' for n in range(1, 5001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        imported, _ = json_files.import_json_lines(spark, [source], "manga", target, f"{target}-x")
+    assert len(imported.inputFiles()) > 2
+    assert sorted_tuples(imported, "seq", "id") == [(n, n) for n in range(1, 5001)]
+
+
+def test_the_state_is_exported_as_whole_arrays_and_comes_back(spark, crawl, target, spread_out):
+    stored = [*documents(9, 2, 2, 4, label="語"), {"seq": 5, "id": 8, "body": '{"id": 1,\n"x":2}'}]
+    dead = [2**63 - 1, *[3] * 250, -1]
+    state = crawl(anime_docs=stored, dead_ids=[{"kind": "anime", "id": n} for n in dead]).state()
+    export = json_files.write_crawl_state(state, "anime", target, documents_per_file=2)
+    texts = {
+        table: [file.read_text(encoding="utf-8") for file in data_files(export, table)]
+        for table in export.tables()
+    }
+    main, staged, tombstones = (list(map(json.loads, texts[t])) for t in ("main", "staged", "dead"))
+    assert [[entry["id"] for entry in array] for array in main] == [[9, 2], [2, 4], [8]]
+    assert main[0][0] == {"id": 9, "title": "語 1"} and "語" in texts["main"][0]
+    assert (staged, sum(tombstones, []), len(tombstones)) == ([[]], sorted(dead), 2)
+    paths = {"anime": list(map(str, data_files(export, "dead")))}
+    restored = json_files.read_tombstone_lists(spark, paths)
+    assert sorted_tuples(restored) == sorted_tuples(state.tombstones)
