@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from reelshelf.llm.arrays import split_words, sum_runs
 from reelshelf.llm.piece_lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceTrie
-from reelshelf.llm.runtime import batch_function, map_batches, stage, text_of
+from reelshelf.llm.runtime import batch_function, map_batches, stage, stage_and_measure, text_of
 from reelshelf.llm.vocabularies import read_ranks
 from reelshelf.sources.scratch import release
 
 UNDETERMINED = "und"
+# Every task holds the model, which takes about 300 KB for each language.
+MAX_LANGUAGES = 1000
 
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_lowercase)
 # Lattices of this many words stay in the processor's cache.
@@ -62,7 +64,9 @@ def fit_languages(
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     rows = labelled.where(F.col("lang").isNotNull())
     rows = rows.select("lang", text_of().alias("text"), draw.alias("draw"))
-    sizes = stage(rows.groupBy("lang").count(), "languages")
+    sizes, n_languages = stage_and_measure(rows.groupBy("lang").count(), "languages")
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values, too many to be languages")
     languages = sorted(row["lang"] for row in sizes.collect())
     sample = rows.join(F.broadcast(sizes), "lang").where(f"draw * count < {sample_per_language}")
 

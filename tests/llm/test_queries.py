@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelshelf.llm import queries
+from reelshelf.llm.__main__ import main
 from reelshelf.llm.licenses import BASE_NOTICES
 from tests.llm.test_bpe import TOKENIZER
 from tests.llm.test_licenses import words_of
@@ -84,3 +85,8 @@ def test_base_notices_are_the_exact_runs_of_words(results):
         places = (len(found), min(found, default=None), max(found, default=None))
         assert row[1:6] == (len(words), *places, ",".join(sorted(set(found.values()))))
         assert set(found.values()) <= set(row.labels.split(",")) and bool(found) <= row.score <= 1
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, documents, target):
+    main(["license-notices", "--data", sample_dir, "--target", target])
+    assert spark.read.parquet(target).count() == len(documents)
