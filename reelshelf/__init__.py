@@ -1,3 +1,3 @@
 """Crawl bookkeeping, a relational catalog and reports for anime and manga, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
