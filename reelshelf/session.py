@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The catalog jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, generated code looks for its classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot join key even when that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

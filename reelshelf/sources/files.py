@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Write options for output whose completeness is known without a `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""

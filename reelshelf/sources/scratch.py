@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelshelf.sources import files
 
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -50,7 +48,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.option(_WRITE_SUCCESS_MARKER, False).parquet(path)
+    frame.write.options(**files.UNMARKED).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     with _lock:
         _table_paths[table] = path

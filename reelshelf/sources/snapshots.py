@@ -103,7 +103,7 @@ class Snapshot:
         path, bounds = self.path(table, part), Observation()
         if bounds_of:
             rows = rows.observe(bounds, F.min(bounds_of).alias("lo"), F.max(bounds_of).alias("hi"))
-        rows.write.save(path, file_format, partitionBy=list(partition_by) or None)
+        rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **files.UNMARKED)
         if bounds_of:
             part = Part(part.name, [bounds.get["lo"], bounds.get["hi"]])
         # Without rows, a partitioned write leaves no file to read.

@@ -52,6 +52,18 @@ def test_from_json_files_to_sql(spark, tmp_path):
     assert json.loads(manga.read_text())["background"] == "kept"
 
 
+def test_json_lines_come_in_and_the_state_goes_out(spark, tmp_path, target):
+    source, data = tmp_path / "titles.jsonl", tmp_path / "data"
+    source.write_text('{"id":1,"background":"kept"}\nbroken\n')
+    add_rows(data, "dead_ids", [{"kind": "manga", "id": 2}])
+    tables = {"target": data / "manga_docs.parquet", "quarantine": tmp_path / "bad"}
+    run("import-lines", kind="manga", files=source, **tables)
+    run("export-state", kind="manga", data=data, target=target)
+    (main_file,), (dead_file,) = (data_files(Snapshot(spark, target), t) for t in ("main", "dead"))
+    assert json.loads(main_file.read_text()) == [{"id": 1, "background": "kept"}]
+    assert json.loads(dead_file.read_text()) == [2]
+
+
 def test_catalog_upkeep(spark, crawl, tmp_path, capsys):
     data = crawl(
         anime_docs=golden.ANIME, anime_staged=documents(3), dead_ids=[{"kind": "anime", "id": 5}]
@@ -63,7 +75,9 @@ def test_catalog_upkeep(spark, crawl, tmp_path, capsys):
     run("delete-genres", catalog=catalog, names="Ecchi")
     run("reports", catalog=catalog, target=reports, top=1)
     run("unused-folders", target=catalog)
+    run("diff", catalog=catalog, target=tmp_path / "diff", **{"old-catalog": catalog})
 
+    assert Snapshot(spark, str(tmp_path / "diff")).read("changes").count() == 0
     written = Snapshot(spark, reports)
     assert values(written.read("anime_genre_counts"), "genre_name") == ["Action", "Harem"]
     assert values(written.read("most_listed_anime"), "anime_id") == [3]
