@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelshelf.llm.arrays import WHITE_SPACE, flat_values, list_array, split_words, sum_runs
@@ -115,12 +115,22 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     return {"word": words.dictionary.cast(pa.binary()), "n": np.bincount(words.indices.to_numpy())}
 
 
+def _commonest(counts: DataFrame, size: int) -> list[Row]:
+    """The top rows of `counts`. A histogram keeps every task from sending its own top rows."""
+    tier = F.floor(F.log2("n"))
+    lowest, contenders = 0, 0
+    for lowest, words in sorted(counts.groupBy(tier).count().collect(), reverse=True):
+        if (contenders := contenders + words) >= size:
+            break
+    return counts.where(tier >= lowest).orderBy(F.desc("n"), "word").take(size)
+
+
 def _frequency_model(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
     """The untrained model, from exact counts over all texts."""
     counts = map_batches(texts, _count_words, "word binary, n long")
     counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
     counts, total = stage_and_measure(counts, "word-counts", "sum(n)")
-    commonest = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).collect()
+    commonest = _commonest(counts, vocabulary_size)
     release(counts)
 
     words, occurrences = [bytes(word) for word, _ in commonest], [n for _, n in commonest]
