@@ -1,7 +1,8 @@
 """Scoring texts by masked pseudo-likelihood (Salazar et al., 2020).
 
 Each token in turn is hidden and predicted from both of its sides, and a text's score is the sum of
-those log-probabilities. Fluent text scores high for its length, and junk or scrambled text low.
+those log-probabilities. Per token, scrambled text scores lower than fluent text, and repetitive
+spam higher, so a filter should cut both tails.
 
 Tokens are lower-cased words and single ASCII punctuation marks. A word outside the vocabulary is
 predicted as the rare token, and then pays for its spelling byte by byte.

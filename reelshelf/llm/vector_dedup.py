@@ -11,6 +11,8 @@ A shard counts the links to its home nodes and returns a spanning forest of them
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
@@ -33,6 +35,7 @@ from reelshelf.operators.frames import union_all
 from reelshelf.operators.graphs import connected_components
 from reelshelf.operators.ordered import number_rows
 from reelshelf.operators.ranking import top_per_group
+from reelshelf.sources.scratch import release
 
 WANTED_RECALL = 0.9
 
@@ -70,8 +73,10 @@ def near_duplicate_vectors(
     nodes = number_rows(distinct, ["digest", "space"], "node")
     # A block holds a whole shard, or all pivots of one, with room to spare.
     share = F.lit(1 / (2 * max(shard_size, _MOST_PIVOTS)))
-    graph = _united_graph(_overlapping_shards(nodes, shard_size, share))
+    with _overlapping_shards(nodes, shard_size, share) as members:
+        graph = _united_graph(members)
     visits = _search(graph, nodes, threshold, share)
+    release(graph)
 
     found = visits.groupBy("node").agg(F.sum("links").alias("found"))
     edges = visits.select(F.col("node").alias("src"), F.explode("partners").alias("dst"))
@@ -85,6 +90,7 @@ def near_duplicate_vectors(
     recall = _recall(nodes, outcomes, threshold, share)
     names = outcomes.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     named = lookup(outcomes.join(lookup(names, "component-names"), "component"), "named-nodes")
+    release(nodes, outcomes)
     return rows.join(named, ["space", "digest"], "left").selectExpr(
         "vec_id",
         "nvl(found + weight - 1, 0) AS n_links",
@@ -127,7 +133,8 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(is_left), tile.filter(~is_left)
 
 
-def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> DataFrame:
+@contextmanager
+def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> Iterator[DataFrame]:
     """Rows (shard, node, vector, weight, is_home), with at most `shard_size` in a shard.
 
     A larger shard is split around pivots drawn from it, so dense regions get more of them. Rows go
@@ -149,12 +156,12 @@ def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> Dat
 
     schema = "shard long, node long, vector array<double>, weight long, is_home boolean, pivot long"
     rows = nodes.selectExpr("space AS shard", "node", "vector", "weight", "true AS is_home")
-    settled = []
+    settled, levels = [], []
     for depth in count():
         sizes = rows.groupBy("shard").count().where(F.col("count") > shard_size)
         sizes, n_large = stage_and_measure(sizes, "large-shards")
         if not n_large:
-            return union_all([*settled, rows])
+            break
         sizes = broadcast_if_small(sizes, n_large)
         settled.append(rows.join(sizes, "shard", "left_anti"))
         large = rows.join(sizes, "shard")
@@ -163,6 +170,9 @@ def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> Dat
         tiles = in_tiles(large, pivots, ["shard"], "node", share).groupBy("shard", "tile")
         parts = tiles.applyInArrow(split, schema).withColumn("shard", F.xxhash64("shard", "pivot"))
         rows = stage(parts.drop("pivot"), "shards")
+        levels.append(rows)
+    yield union_all([*settled, rows])
+    release(*levels)
 
 
 def _united_graph(members: DataFrame) -> DataFrame:
