@@ -80,7 +80,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         finals.append(materialize(shortened.where("is_final"), "final-paths"))
         paths, spent = shortened.where("NOT is_final"), [shortened]
         if not slices and len(sizes) > 3 and 2 * size > sizes[-4]:
-            slices.append(_neighboring_slices(paths.where("src IS NOT NULL")))
+            slices.append(_neighboring_slices(paths.where("src IS NOT NULL"), size))
         if slices:
             spent.append(materialize(_search_slices(*slices, paths.where("src IS NULL")), "paths"))
             paths = union_all([paths, spent[-1]])
@@ -163,13 +163,16 @@ def _lineages(merges: list[DataFrame]) -> DataFrame:
     return lineages
 
 
-def _neighboring_slices(links: DataFrame) -> DataFrame:
+def _neighboring_slices(links: DataFrame, size: int) -> DataFrame:
     """`links` with a `place`, in an order in which nodes that merge early lie close together."""
 
     def downhill(edges: DataFrame, seed: int) -> DataFrame:
         falls = f"xxhash64(src, {seed}) > xxhash64(dst, {seed})"
         return edges.selectExpr(f"if({falls}, src, dst) AS src", f"if({falls}, dst, src) AS dst")
 
+    if size <= _LINKS_PER_SLICE:
+        # Within a single slice, any order will do.
+        return materialize(links.withColumn("place", F.lit(0)), "links")
     merges = _contractions(links, downhill)
     located = links.select("src", "dst", "steps").join(_lineages(merges).toDF("src", "at"), "src")
     numbered = number_rows(located, ["at", "src", "dst"], "place")
