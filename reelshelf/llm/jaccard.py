@@ -152,27 +152,36 @@ def _shared_in_fronts(texts: DataFrame, buckets: int, percent: int, width: int)
 
         # A shingle that repeats in the batch is settled here, and goes to its bucket only once.
         is_repeat, repeats = _repeats(shingles)
-        homes = np.append(np.where(is_repeat, owners, shingles), repeats) % buckets
-        shingles = np.append(np.where(is_repeat, _BLANK, shingles), repeats)
-        owners = np.append(owners, np.full(len(repeats), _BLANK))
-        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-        starts = np.flatnonzero(np.diff(homes[order], prepend=-1))
-        offsets = np.append(starts, len(order))
-        return {
-            "bucket": homes[order[starts]],
-            "shingles": list_array(offsets, shingles[order]),
-            "owners": list_array(offsets, owners[order]),
-        }
+        return _by_bucket(
+            np.append(np.where(is_repeat, owners, shingles), repeats) % buckets,
+            owners=np.append(owners, np.full(len(repeats), _BLANK)),
+            shingles=np.append(np.where(is_repeat, _BLANK, shingles), repeats),
+        )
 
     def count(bucket: pa.Table) -> pa.Table:
         shingles, owners = flat_values(bucket["shingles"])[0], flat_values(bucket["owners"])[0]
-        sharing = owners[_repeats(shingles)[0] | (shingles == _BLANK)]
-        return pa.table(list(np.unique(sharing, return_counts=True)), ["owner", "shared"])
-
-    schema = "bucket long, shingles array<long>, owners array<long>"
-    dealt = map_batches(texts.select("owner", "text"), deal, schema)
-    counts = dealt.groupBy("bucket").applyInArrow(count, "owner long, shared long")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+        is_shared = _repeats(shingles)[0] | (shingles == _BLANK)
+        owners, counts = np.unique(owners[is_shared], return_counts=True)
+        return pa.table(_by_bucket(owners % buckets, owners=owners, counts=counts))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, slots = np.unique(flat_values(bucket["owners"])[0], return_inverse=True)
+        shared = np.bincount(slots, flat_values(bucket["counts"])[0])
+        return pa.table({"owner": owners, "shared": shared.astype(np.int64)})
+
+    packed = "bucket long, owners array<long>"
+    dealt = map_batches(texts.select("owner", "text"), deal, f"{packed}, shingles array<long>")
+    counts = dealt.groupBy("bucket").applyInArrow(count, f"{packed}, counts array<long>")
+    return counts.groupBy("bucket").applyInArrow(add_up, "owner long, shared long")
+
+
+def _by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row for each bucket in use, with its values as lists, which are cheap to shuffle."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    offsets = np.append(starts, len(order))
+    lists = {name: list_array(offsets, values[order]) for name, values in columns.items()}
+    return {"bucket": buckets[order[starts]], **lists}
 
 
 def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
