@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\v\f\r"
+LARGEST_PACKED = (1 << 21) - 1
 
 _SEPARATOR, _WORD, _MARK = range(3)
 
@@ -27,6 +28,32 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return values, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of numbers as bytes of seven bits, the eighth saying that a number goes on."""
+    digits, is_used = np.empty((len(numbers), 3), np.uint8), np.ones((len(numbers), 3), bool)
+    for place in range(3):
+        digits[:, place] = numbers >> 7 * place & 127
+    for place in (1, 2):
+        is_used[:, place] = numbers >> 7 * place
+        digits[:, place - 1] |= is_used[:, place] * np.uint8(128)
+    data = digits[is_used]
+    ends = np.append(0, np.flatnonzero(data < 128) + 1)[offsets].astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that `pack` was given."""
+    runs = packed.to_pylist()
+    data = np.frombuffer(b"".join(runs), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    numbers, sizes = data[lasts].astype(np.int32), np.diff(lasts, prepend=-1)
+    for back in (1, 2):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 127
+    return numbers, np.searchsorted(lasts, offsets_of([len(run) for run in runs]))
+
+
 def split_words(
     texts: pa.Array, separators: bytes, marks: bytes = b"", max_bytes: int | None = None
 ) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelshelf.llm.arrays import flat_values, list_array, offsets_of
+from reelshelf.llm.arrays import LARGEST_PACKED, flat_values, list_array, offsets_of, pack, unpack
 from reelshelf.llm.runtime import batch_function, stage, text_of
 from reelshelf.sources.scratch import release
 
-# Words are numbered like code points, so that UTF-8 can hold the numbers in one to four bytes.
-_MOST_WORD_NUMBERS = 0x10FFFF
 _RARE = 0
 _LONGEST_BROADCAST_WORD = 64
 
@@ -36,8 +34,8 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
     truncation or padding. A null or empty text has none. Rows with a null or repeated `doc_id`
     are encoded like any other. `broadcast_words` bounds the broadcast and never changes a result.
     """
-    if not 0 <= broadcast_words <= _MOST_WORD_NUMBERS:
-        raise ValueError(f"broadcast_words must be between 0 and {_MOST_WORD_NUMBERS}")
+    if not 0 <= broadcast_words <= LARGEST_PACKED:
+        raise ValueError(f"broadcast_words must be between 0 and {LARGEST_PACKED}")
     context = documents.sparkSession.sparkContext
     tokenizer = _load(tokenizer_file)
     texts = documents.select("doc_id", _split(text_of(), tokenizer).alias("words"))
@@ -52,6 +50,8 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
     rare_ids = stage(
         numbered.select("row", F.posexplode("rare_words").alias("position", "word"))
         .join(word_table.where(~is_common), "word")
+        # A text's rare words are scattered, so listing them before the shuffle only adds bytes.
+        .repartition("row")
         .groupBy("row")
         .agg(F.expr("sort_array(collect_list(struct(position, ids))).ids AS rare_ids")),
         "rare-ids",
@@ -150,10 +150,8 @@ def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
         words, bounds = word_lists.flatten(), offsets_of(word_lists.value_lengths().to_numpy())
         numbers = pc.add(pc.index_in(words, common_words.value), 1).fill_null(_RARE).to_numpy()
         rare = np.flatnonzero(numbers == _RARE)
-        points = numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        packed = [points[a:b].encode("utf-8", "surrogatepass") for a, b in pairwise(bounds)]
         rare_words = list_array(np.searchsorted(rare, bounds), words.take(rare))
-        columns = [pa.array(packed, pa.binary()), rare_words]
+        columns = [pack(numbers, bounds), rare_words]
         return pa.StructArray.from_arrays(columns, ["numbers", "rare_words"])
 
     returns = "struct<numbers: binary, rare_words: array<string>>"
@@ -164,13 +162,12 @@ def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
 
 def _fill_in_ids(numbered: DataFrame, common_ids: Broadcast) -> DataFrame:
     def fill_in(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        points = [text.decode("utf-8", "surrogatepass") for text in packed.to_pylist()]
-        numbers = np.frombuffer("".join(points).encode("utf-32-le", "surrogatepass"), "<i4")
+        numbers, bounds = unpack(packed)
         known, is_rare = common_ids.value, numbers == _RARE
         places = np.where(is_rare, len(known) + np.cumsum(is_rare), numbers) - 1
         id_lists = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)])
         ids, word_offsets = flat_values(id_lists.take(places))
-        return list_array(word_offsets[offsets_of([len(text) for text in points])], ids)
+        return list_array(word_offsets[bounds], ids)
 
     token_ids = batch_function(numbered.sparkSession, fill_in, "array<int>")
     return numbered.select("doc_id", token_ids("numbers", "rare_ids").alias("token_ids"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelshelf.llm.arrays import split_words, sum_runs
+from reelshelf.llm.arrays import LARGEST_PACKED, offsets_of, pack, split_words, sum_runs, unpack
 
 
 @settings(deadline=None)
@@ -17,6 +17,13 @@ def test_a_batch_is_split_as_its_texts_are_one_by_one(texts):
     assert found == [re.findall(rb"[,.]|[^ \n,.]{1,3}", text.encode()) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, LARGEST_PACKED) | st.sampled_from([127, 128, 1 << 14]))))
+def test_packed_numbers_come_back(runs):
+    numbers, offsets = np.array(sum(runs, []), np.int64), offsets_of([len(run) for run in runs])
+    assert all(map(np.array_equal, unpack(pack(numbers, offsets)), (numbers, offsets)))
+
+
 def test_empty_runs_sum_to_zero():
     assert sum_runs(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
     assert sum_runs(np.array([]), np.array([0, 0])).tolist() == [0]
