@@ -45,5 +45,6 @@ def sorted_first_copies(frame: DataFrame, keys: Sequence[str], order: Sequence[s
 
     Only hot keys are thinned out beforehand. The other copies meet in the sort anyway.
     """
-    thinned = unmarked(mark_later_copies(frame, keys, order, _HARMLESS_COPIES))
-    return first_per_key(thinned.repartitionByRange(*keys), keys, order).sortWithinPartitions(*keys)
+    if not frame.groupBy(*keys).count().where(F.col("count") > _HARMLESS_COPIES).isEmpty():
+        frame = unmarked(mark_later_copies(frame, keys, order, _HARMLESS_COPIES))
+    return first_per_key(frame.repartitionByRange(*keys), keys, order).sortWithinPartitions(*keys)
