@@ -16,6 +16,12 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths, dtype=np.int64))
 
 
+def slices_of(lengths: np.ndarray, size: int) -> list[slice]:
+    """Runs of consecutive rows whose `lengths` add up to about `size`."""
+    starts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(lengths)]))
+
+
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

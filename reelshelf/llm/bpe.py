@@ -19,12 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelshelf.llm.arrays import LARGEST_PACKED, flat_values, list_array, offsets_of, pack, unpack
+from reelshelf.llm.arrays import (
+    LARGEST_PACKED,
+    flat_values,
+    list_array,
+    offsets_of,
+    pack,
+    slices_of,
+    unpack,
+)
 from reelshelf.llm.runtime import batch_function, stage, text_of
 from reelshelf.sources.scratch import release
 
 _RARE = 0
 _LONGEST_BROADCAST_WORD = 64
+# A batch of packed texts unfolds to many times its size, so it is worked on in parts.
+_VALUES_AT_ONCE = 1 << 18
 
 
 def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500_000) -> DataFrame:
@@ -70,13 +80,17 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     spark = encoded.sparkSession
     piece_table = spark.sparkContext.broadcast(_piece_table(_load(tokenizer_file)))
 
-    def join_pieces(token_ids: pa.Array) -> pa.Array:
+    def decode_some(token_ids: pa.Array) -> pa.Array:
         pieces = piece_table.value
         matched = pieces["piece"].take(pc.index_in(token_ids.flatten(), pieces["id"]))
         offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         texts = pc.binary_join(list_array(offsets, matched.fill_null(b"")), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def join_pieces(token_ids: pa.Array) -> pa.Array:
+        parts = slices_of(token_ids.value_lengths().fill_null(0).to_numpy(), _VALUES_AT_ONCE)
+        return pa.concat_arrays([decode_some(token_ids[rows]) for rows in parts])
+
     return encoded.withColumn("text", batch_function(spark, join_pieces, "string")("token_ids"))
 
 
@@ -162,12 +176,17 @@ def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
 
 def _fill_in_ids(numbered: DataFrame, common_ids: Broadcast) -> DataFrame:
     def fill_in(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        numbers, bounds = unpack(packed)
-        known, is_rare = common_ids.value, numbers == _RARE
-        places = np.where(is_rare, len(known) + np.cumsum(is_rare), numbers) - 1
+        known = common_ids.value
         id_lists = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)])
-        ids, word_offsets = flat_values(id_lists.take(places))
-        return list_array(word_offsets[bounds], ids)
+        parts, used = [], len(known)
+        for rows in slices_of(pc.binary_length(packed).to_numpy(), _VALUES_AT_ONCE):
+            numbers, bounds = unpack(packed[rows])
+            is_rare = numbers == _RARE
+            places = np.where(is_rare, used + np.cumsum(is_rare), numbers) - 1
+            used += np.count_nonzero(is_rare)
+            ids, word_offsets = flat_values(id_lists.take(places))
+            parts.append(list_array(word_offsets[bounds], ids))
+        return pa.concat_arrays(parts)
 
     token_ids = batch_function(numbered.sparkSession, fill_in, "array<int>")
     return numbered.select("doc_id", token_ids("numbers", "rare_ids").alias("token_ids"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ def use_small_batches(spark: SparkSession) -> None:
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str):
     """A column function that applies `function` to small batches of Arrow arrays."""
     use_small_batches(spark)
-    return F.arrow_udf(function, returns)
+    return F.arrow_udf(_tidy(function), returns)
 
 
 def map_batches(
@@ -42,7 +43,8 @@ def map_batches(
 ) -> DataFrame:
     """Turn each small batch of rows into any number of rows, which `function` gives by column."""
     use_small_batches(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: map(pa.record_batch, map(function, batches)), schema)
+    convert = _tidy(function)
+    return frame.mapInArrow(lambda batches: map(pa.record_batch, map(convert, batches)), schema)
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
@@ -93,6 +95,19 @@ def in_tiles(
     return placed.withColumn("tile", F.explode(tiles)).drop("height", "width")
 
 
+def _tidy(function: Callable) -> Callable:
+    """Return freed memory to the system after each batch. A reused worker would keep its peak."""
+
+    @wraps(function)
+    def tidied(*arguments):
+        result = function(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
+
+    return tidied
+
+
 @contextmanager
 def _stage_settings(spark: SparkSession) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in _STAGE_SETTINGS}

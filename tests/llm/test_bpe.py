@@ -17,7 +17,8 @@ TRICKY_PIECES = [
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 40, 500_000])
-def test_texts_get_the_tokenizers_own_ids_and_come_back(spark, broadcast_words):
+def test_texts_get_the_tokenizers_own_ids_and_come_back(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(bpe, "_VALUES_AT_ONCE", 1000)
     generator = random.Random(broadcast_words)
     noise = ["".join(generator.choices(TRICKY_PIECES, k=40)) for _ in range(600)]
     rows = odd_rows() + list(enumerate(noise, 1000))
