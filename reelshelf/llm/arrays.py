@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 LARGEST_PACKED = (1 << 21) - 1
@@ -34,6 +35,19 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return values, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def places_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where each word stands in a `vocabulary` without repeats, or -1. No word may be null.
+
+    The hash table holds the batch's distinct words, which are far fewer than the vocabulary's.
+    """
+    coded = words.dictionary_encode()
+    codes = pc.index_in(vocabulary, coded.dictionary).fill_null(-1).to_numpy()
+    used = np.flatnonzero(codes >= 0)
+    places = np.full(len(coded.dictionary), -1, np.int32)
+    places[codes[used]] = used
+    return places[coded.indices.to_numpy()]
+
+
 def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run of numbers as bytes of seven bits, the eighth saying that a number goes on."""
     digits, is_used = np.empty((len(numbers), 3), np.uint8), np.ones((len(numbers), 3), bool)

@@ -25,16 +25,19 @@ from reelshelf.llm.arrays import (
     list_array,
     offsets_of,
     pack,
+    places_in,
     slices_of,
     unpack,
 )
 from reelshelf.llm.runtime import batch_function, stage, text_of
 from reelshelf.sources.scratch import release
 
+# Common words are numbered from 1.
 _RARE = 0
 _LONGEST_BROADCAST_WORD = 64
 # A batch of packed texts unfolds to many times its size, so it is worked on in parts.
 _VALUES_AT_ONCE = 1 << 18
+_BYTES_ENCODED_AT_ONCE = 1 << 12
 
 
 def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500_000) -> DataFrame:
@@ -135,8 +138,8 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Each distinct `word` with its `ids`, and a `tier` that rises with its frequency."""
 
     def encode_words(words: pa.Array) -> pa.Array:
-        encodings = tokenizer.value.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        parts = slices_of(pc.binary_length(words).to_numpy(), _BYTES_ENCODED_AT_ONCE)
+        return pa.concat_arrays([_encode_each(words[rows], tokenizer.value) for rows in parts])
 
     ids = batch_function(texts.sparkSession, encode_words, "array<int>")
     is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
@@ -147,6 +150,13 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return counted.select("word", ids("word").alias("ids"), tier.alias("tier"))
 
 
+def _encode_each(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each word. Batch encoding would start a thread, and a cache, for every core."""
+    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return list_array(offsets, pa.array(encoding.ids, pa.int32()))
+
+
 def _lowest_common_tier(word_table: DataFrame, room: int) -> int:
     """The lowest tier that fits into `room` along with all higher ones, of 256 tiers at most."""
     tiers = word_table.where("tier >= 0").groupBy("tier").count().collect()
@@ -162,7 +172,7 @@ def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
 
     def number(word_lists: pa.Array) -> pa.Array:
         words, bounds = word_lists.flatten(), offsets_of(word_lists.value_lengths().to_numpy())
-        numbers = pc.add(pc.index_in(words, common_words.value), 1).fill_null(_RARE).to_numpy()
+        numbers = places_in(words, common_words.value) + 1
         rare = np.flatnonzero(numbers == _RARE)
         rare_words = list_array(np.searchsorted(rare, bounds), words.take(rare))
         columns = [pack(numbers, bounds), rare_words]

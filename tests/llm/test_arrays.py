@@ -6,7 +6,15 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelshelf.llm.arrays import LARGEST_PACKED, offsets_of, pack, split_words, sum_runs, unpack
+from reelshelf.llm.arrays import (
+    LARGEST_PACKED,
+    offsets_of,
+    pack,
+    places_in,
+    split_words,
+    sum_runs,
+    unpack,
+)
 
 
 @settings(deadline=None)
@@ -24,6 +32,13 @@ def test_packed_numbers_come_back(runs):
     assert all(map(np.array_equal, unpack(pack(numbers, offsets)), (numbers, offsets)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aé", max_size=2)), st.lists(st.text("aé", max_size=2), unique=True))
+def test_words_are_found_at_their_place_in_a_vocabulary(words, vocabulary):
+    places = places_in(pa.array(words, pa.string()), pa.array(vocabulary, pa.string()))
+    assert places.tolist() == [vocabulary.index(w) if w in vocabulary else -1 for w in words]
+
+
 def test_empty_runs_sum_to_zero():
     assert sum_runs(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
     assert sum_runs(np.array([]), np.array([0, 0])).tolist() == [0]
