@@ -79,6 +79,16 @@ def test_many_batches_are_folded_into_few_parts(spark, crawl, target, name, tabl
     assert len(Snapshot(spark, target).parts(table)) < 8
 
 
+def test_a_long_ingest_keeps_few_parts_and_still_knows_its_first_responses(spark, crawl, target):
+    feed = Feed(crawl, "ingest", target)
+    batches = [feed.rows[start::50] for start in range(50)]
+    feed.deliver(*batches, batches[0])
+    feed.assert_final_result()
+    snapshot = Snapshot(spark, target)
+    assert snapshot.version >= 50
+    assert len(snapshot.parts("records")) <= 8
+
+
 def test_a_late_request_joins_two_sessions_while_the_stream_runs(spark, crawl, target):
     data = crawl(fetch_log=[response(1, 1, second=0), response(2, 1, second=600)])
     query = monitors.FETCH_SESSIONS.start(data.fetch_log_stream(), target, "100 milliseconds")
