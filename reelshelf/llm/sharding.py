@@ -13,11 +13,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelshelf.llm.runtime import stage_and_measure
+from reelshelf.llm.runtime import stage, stage_and_measure
+from reelshelf.operators.ordered import running_total
 from reelshelf.sources.scratch import release
 
 # The ring has 2**64 points, and so 65,536 arcs of 2**48.
 _ARC_BITS = 48
+_ARCS = 1 << (64 - _ARC_BITS)
+# A task doesn't notice this many extra rows in one arc.
+_HARMLESS_ROWS = 1000
 
 
 def assign_shards(
@@ -30,6 +34,7 @@ def assign_shards(
 
     `key` should identify a row. Contents play no part, so copies and large sources spread like
     any other rows. Rows with a null or a repeated key are placed too, in any order among them.
+    However many share a key, they overflow like any others and never meet in one task.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
@@ -38,11 +43,11 @@ def assign_shards(
         F.col(key).alias("key"),
         F.struct("*").alias("row"),
     )
-    runs = _walk_ring(rows.groupBy("arc").count(), shards, slack, virtual_nodes)
-    rank = F.row_number().over(Window.partitionBy("arc").orderBy("key")) - 1
+    arcs, total = stage_and_measure(rows.groupBy("arc").count(), "ring-arcs", "sum(count)")
+    runs = _walk_ring(arcs, shards, slack, virtual_nodes)
     kept = [F.col("row")[name].alias(name) for name in frame.drop("shard", "slot").columns]
     return (
-        rows.withColumn("rank", rank)
+        _ranked(rows, arcs, total)
         # A shard cuts one run in two at most, so there are no more runs than arcs and shards.
         .join(F.broadcast(runs), "arc")
         .where("rank >= first_rank AND rank < first_rank + size")
@@ -50,6 +55,23 @@ def assign_shards(
     )
 
 
+def _ranked(rows: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
+    """`rows` with their gapless `rank` within their arc, in the order of their keys.
+
+    Distinct keys fill the arcs evenly. An arc that a repeated key crowds is ranked by many tasks.
+    """
+    rank = F.row_number().over(Window.partitionBy("arc").orderBy("key")) - 1
+    crowded = arcs.where(F.col("count") > 2 * total // _ARCS + _HARMLESS_ROWS)
+    if crowded.isEmpty():
+        return rows.withColumn("rank", rank)
+    even = rows.join(F.broadcast(crowded), "arc", "left_anti").withColumn("rank", rank)
+    copies = rows.join(F.broadcast(crowded), "arc", "left_semi")
+    # Once stored, the numbers that tell the copies apart are the same for a task that runs again.
+    copies = stage(copies.withColumn("copy", F.monotonically_increasing_id()), "crowded-arcs")
+    ranked = running_total(copies, ["arc"], ["key", "copy"], F.lit(1), "rank")
+    return even.unionByName(ranked.drop("copy"))
+
+
 def _walk_ring(arcs: DataFrame, shards: int, slack: float, virtual_nodes: int) -> DataFrame:
     """Runs (arc, first_rank, size, shard, first_slot) that place all rows of `arcs` (arc, count).
 

@@ -7,6 +7,7 @@ import pytest
 from reelshelf.llm.sharding import assign_shards
 from tests.llm.support import frame, odd_rows, with_clashes
 from tests.support.comparison import sorted_tuples, tuples
+from tests.support.sessions import SPREAD_OUT, settings
 
 ROWS = 20_003
 
@@ -47,6 +48,17 @@ def test_odd_rows_and_a_hot_key_are_spread_evenly(spark):
     assert gapless_counts(placed.collect()) == [20, 20, 20]
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_half_of_all_rows_is_ranked_by_many_tasks(spark, hot_key):
+    rows = spark.range(ROWS).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS name")
+    with settings(spark, SPREAD_OUT):
+        placed = assign_shards(rows, "name", 4).selectExpr("*", "spark_partition_id() AS task")
+        placed = placed.collect()
+    assert sorted(row.id for row in placed) == list(range(ROWS))
+    assert gapless_counts(placed) == [5000, 5001, 5001, 5001]
+    assert max(Counter(row.task for row in placed).values()) < ROWS / 4
+
+
 def test_an_empty_table_stays_empty(spark):
     assert assign_shards(frame(spark, []), "doc_id", 3).collect() == []
     with pytest.raises(ValueError):
