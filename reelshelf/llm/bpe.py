@@ -29,12 +29,11 @@ from reelshelf.llm.arrays import (
     slices_of,
     unpack,
 )
-from reelshelf.llm.runtime import batch_function, stage, text_of
+from reelshelf.llm.runtime import batch_function, frequency_tier, lowest_tier_within, stage, text_of
 from reelshelf.sources.scratch import release
 
 # Common words are numbered from 1.
 _RARE = 0
-_LONGEST_BROADCAST_WORD = 64
 # A batch of packed texts unfolds to many times its size, so it is worked on in parts.
 _VALUES_AT_ONCE = 1 << 18
 _BYTES_ENCODED_AT_ONCE = 1 << 12
@@ -54,7 +53,7 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
     texts = documents.select("doc_id", _split(text_of(), tokenizer).alias("words"))
 
     word_table = stage(_word_table(texts, context.broadcast(tokenizer)), "words")
-    is_common = F.col("tier") >= _lowest_common_tier(word_table, broadcast_words)
+    is_common = F.col("tier") >= lowest_tier_within(word_table, broadcast_words)
     common = word_table.where(is_common).toArrow().sort_by([("tier", "descending")])
     common_words = context.broadcast(common["word"].combine_chunks())
     common_ids = context.broadcast(common["ids"].combine_chunks())
@@ -142,8 +141,7 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
         return pa.concat_arrays([_encode_each(words[rows], tokenizer.value) for rows in parts])
 
     ids = batch_function(texts.sparkSession, encode_words, "array<int>")
-    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
-    tier = F.when(is_short, F.floor(4 * F.log2("count"))).otherwise(-1)
+    tier = frequency_tier("word", "count")
     # Before a plain `explode`, Spark would split each text once more to see if it has any words.
     words = texts.select(F.explode_outer("words").alias("word")).where("word IS NOT NULL")
     counted = words.groupBy("word").count()
@@ -157,16 +155,6 @@ def _encode_each(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     return list_array(offsets, pa.array(encoding.ids, pa.int32()))
 
 
-def _lowest_common_tier(word_table: DataFrame, room: int) -> int:
-    """The lowest tier that fits into `room` along with all higher ones, of 256 tiers at most."""
-    tiers = word_table.where("tier >= 0").groupBy("tier").count().collect()
-    for tier, size in sorted(tiers, reverse=True):
-        room -= size
-        if room < 0:
-            return tier + 1
-    return 0
-
-
 def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
     """Each text as the `numbers` of its words, and the `rare_words` that have no number."""
 

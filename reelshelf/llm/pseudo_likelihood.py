@@ -4,8 +4,9 @@ Each token in turn is hidden and predicted from both of its sides, and a text's
 those log-probabilities. Per token, scrambled text scores lower than fluent text, and repetitive
 spam higher, so a filter should cut both tails.
 
-Tokens are lower-cased words and single ASCII punctuation marks. A word outside the vocabulary is
-predicted as the rare token, and then pays for its spelling byte by byte.
+Tokens are lower-cased words and single ASCII punctuation marks. The network tells the commonest
+apart. Any other is predicted as the rare token, and then as one of the `rare_words`, which are
+counted over the whole corpus however many they are.
 """
 
 import string
@@ -18,8 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import WHITE_SPACE, flat_values, list_array, split_words, sum_runs
-from reelshelf.llm.runtime import batch_function, map_batches, stage_and_measure, text_of
+from reelshelf.llm.arrays import (
+    WHITE_SPACE,
+    flat_values,
+    list_array,
+    places_in,
+    split_words,
+    sum_runs,
+)
+from reelshelf.llm.rare_words import Lexicon, fit_rare_words
+from reelshelf.llm.runtime import batch_function, lookup, map_batches, stage_and_measure, text_of
 from reelshelf.llm.window_network import REACH, WindowNetwork
 from reelshelf.sources.scratch import release
 
@@ -33,11 +42,9 @@ _BLOCKS = "block long, examples long, sums array<float>"
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class TokenPredictor:
     # Word n of the vocabulary is token n + 1.
     vocabulary: pa.Array
-    # For spelling rare words. The space stands for a word's end.
-    byte_log_probabilities: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
 
@@ -50,63 +57,117 @@ class MaskedModel:
         tokens[places] = known.take(words.indices)
         return tokens, places
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens and the pseudo-log-likelihood of each text."""
+    def score(self, texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of tokens, and its pseudo-log-likelihood as far as `lexicon` goes."""
         words, bounds = _words(texts)
         tokens, places = self.tokenize(words, bounds)
-        spelled = b" ".join([*words.dictionary.to_numpy(zero_copy_only=False), b""])
-        letters = np.frombuffer(spelled, np.uint8)
-        word_offsets = np.append(0, np.flatnonzero(letters == ord(" ")) + 1)
-        spellings = sum_runs(self.byte_log_probabilities[letters], word_offsets)
-        scores = spellings[words.indices.to_numpy()] * (tokens[places] == _RARE)
+        as_rare = lexicon.log_probabilities(words.dictionary)
+        scores = as_rare[words.indices.to_numpy()] * (tokens[places] == _RARE)
         for start in range(0, len(places), _SCORING_BATCH):
             some = slice(start, start + _SCORING_BATCH)
             scores[some] += self.network.log_probabilities(self.weights, tokens, places[some])
         return np.diff(bounds), sum_runs(scores, bounds)
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    predictor: TokenPredictor
+    lexicon: Lexicon
+    # The (word, gain) of every recurring word that the lexicon lacks.
+    stored_words: DataFrame
+
+
 def fit_masked_model(
     documents: DataFrame,
     vocabulary_size: int = 8192,
     mask_rate: float = 0.15,
     epochs: int = 1,
     steps_per_epoch: int = 4,
+    broadcast_words: int = 500_000,
 ) -> MaskedModel:
     """Count the words of every `text`, and train on `mask_rate` of the tokens of every text.
 
     An epoch deals the texts into `steps_per_epoch` parts. In a step, each task trains its own copy
     of the weights on its share of one part, and the copies are averaged. The weights therefore
     depend a little on how `documents` is partitioned. Null and empty texts teach nothing.
+
+    The network tells `vocabulary_size` words apart, and the counts all others. `broadcast_words`
+    bounds the part of the counts that every task holds, and never changes a score.
     """
     texts = documents.select(text_of().alias("text"))
-    model = _frequency_model(texts, vocabulary_size)
+    counts = map_batches(texts, _count_words, "word binary, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    counts, total = stage_and_measure(counts, "word-counts", "sum(n)")
+    vocabulary = {bytes(word): n for word, n in _commonest(counts, vocabulary_size)}
+    lexicon, stored_words = fit_rare_words(counts, vocabulary, broadcast_words)
+    release(counts)
+
+    network = WindowNetwork(np.array([total - sum(vocabulary.values()), *vocabulary.values()]))
+    words = pa.array(list(vocabulary), pa.large_binary())
+    predictor = TokenPredictor(words, network, network.initial_weights())
     part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
     for step in range(epochs * steps_per_epoch):
-        model = _trained(model, texts.where(part == step % steps_per_epoch), mask_rate, step)
-    return model
+        share = texts.where(part == step % steps_per_epoch)
+        predictor = _trained(predictor, share, mask_rate, step)
+    return MaskedModel(predictor, lexicon, stored_words)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Every row, with three columns about its whole `text` added or replaced.
 
     They are `n_tokens`, the `pseudo_log_likelihood` in nats, and `log_perplexity`, the nats that a
-    token costs on average. A null text, or one without tokens, has 0, 0 and null.
+    token costs on average. A null text, or one without tokens, has 0, 0 and null. Equal texts
+    score alike, whatever their other columns hold.
     """
+    predictor, lexicon = model.predictor, model.lexicon
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(model.score(texts), ["tokens", "total"])
+        return pa.StructArray.from_arrays(predictor.score(texts, lexicon), ["tokens", "total"])
 
     returns = "struct<tokens: long, total: double>"
-    scored = batch_function(documents.sparkSession, score, returns)(text_of())
-    return documents.withColumns(
-        {
-            "n_tokens": scored["tokens"],
-            "pseudo_log_likelihood": scored["total"],
-            "log_perplexity": F.try_divide(-scored["total"], scored["tokens"]),
-        }
+    in_task = batch_function(documents.sparkSession, score, returns)(text_of())
+    # Texts are read before the join, so a caller who drops them never shuffles them.
+    scored = documents.withColumns(
+        {"n_tokens": in_task["tokens"], "pseudo_log_likelihood": in_task["total"]}
+    )
+    # Meanwhile the columns go by number, which keeps their names from clashing.
+    names = scored.columns
+    scored = scored.select("*", F.xxhash64(text_of()))
+    scored = scored.toDF(*[f"c{n}" for n in range(len(names))], "text_key")
+    gains = lookup(_stored_gains(documents, model), "text-gains")
+    total = f"c{names.index('pseudo_log_likelihood')}"
+    return (
+        scored.join(gains, "text_key", "left")
+        .withColumn(total, F.expr(f"{total} + nvl(gain, 0)"))
+        .drop("text_key", "gain")
+        .toDF(*names)
+        .withColumn("log_perplexity", F.expr("try_divide(-pseudo_log_likelihood, n_tokens)"))
     )
 
 
+def _stored_gains(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """The `gain` that the model's stored words give each distinct text, by its `text_key`."""
+    vocabulary, lexicon = model.predictor.vocabulary, model.lexicon
+
+    def unknown_words(batch: pa.RecordBatch) -> dict:
+        words, bounds = _words(batch["text"])
+        distinct, codes = words.dictionary, words.indices.to_numpy()
+        is_unknown = lexicon.lacks(distinct) & (places_in(distinct, vocabulary) < 0)
+        places = np.flatnonzero(is_unknown[codes])
+        rows = np.searchsorted(bounds, places, "right") - 1
+        pairs, uses = np.unique(rows << 32 | codes[places], return_counts=True)
+        return {
+            "text_key": batch["text_key"].take(pairs >> 32),
+            "word": distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()),
+            "uses": uses,
+        }
+
+    texts = documents.select(text_of().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    used = map_batches(texts, unknown_words, "text_key long, word binary, uses long").distinct()
+    gains = used.join(model.stored_words, "word")
+    return gains.groupBy("text_key").agg(F.expr("sum(uses * gain) AS gain"))
+
+
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return split_words(pc.utf8_lower(texts), WHITE_SPACE, _PUNCTUATION)
 
@@ -126,26 +187,9 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
     return counts.where(tier >= lowest).orderBy(F.desc("n"), "word").take(size)
 
 
-def _frequency_model(texts: DataFrame, vocabulary_size: int) -> MaskedModel:
-    """The untrained model, from exact counts over all texts."""
-    counts = map_batches(texts, _count_words, "word binary, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    counts, total = stage_and_measure(counts, "word-counts", "sum(n)")
-    commonest = _commonest(counts, vocabulary_size)
-    release(counts)
-
-    words, occurrences = [bytes(word) for word, _ in commonest], [n for _, n in commonest]
-    letters = np.bincount(np.frombuffer(b" ".join(words), np.uint8), minlength=256) + 1
-    network = WindowNetwork(np.array([total - sum(occurrences), *occurrences]))
-    return MaskedModel(
-        pa.array(words, pa.large_binary()),
-        np.log(letters / letters.sum()),
-        network,
-        network.initial_weights(),
-    )
-
-
-def _trained(model: MaskedModel, texts: DataFrame, mask_rate: float, step: int) -> MaskedModel:
+def _trained(
+    model: TokenPredictor, texts: DataFrame, mask_rate: float, step: int
+) -> TokenPredictor:
     """The model after one pass of AdaGrad over `texts` in each task, averaged over the tasks."""
     rate = np.float32(_LEARNING_RATE / np.sqrt(1 + step))
 

@@ -13,6 +13,7 @@ from reelshelf.sources.scratch import materialize, materialize_and_measure
 # The most narrow rows that are ever broadcast: a hash table of a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+_LONGEST_BROADCAST_WORD = 64
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -70,6 +71,22 @@ def lookup(frame: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(*stage_and_measure(frame, label))
 
 
+def frequency_tier(word: str, count: str) -> Column:
+    """One of 256 tiers that rise with a word's count, or -1 if it is too long to broadcast."""
+    is_short = F.octet_length(word) <= _LONGEST_BROADCAST_WORD
+    return F.when(is_short, F.floor(4 * F.log2(count))).otherwise(-1)
+
+
+def lowest_tier_within(words: DataFrame, room: int) -> int:
+    """The lowest `tier` of `words` that fits into `room` rows along with all higher ones."""
+    tiers = words.where("tier >= 0").groupBy("tier").count().collect()
+    for tier, size in sorted(tiers, reverse=True):
+        room -= size
+        if room < 0:
+            return tier + 1
+    return 0
+
+
 def in_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, share: Column
 ) -> DataFrame:

@@ -1,12 +1,15 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelshelf.llm.pseudo_likelihood import fit_masked_model, score_documents
+from reelshelf.llm.rare_words import fit_rare_words
 from reelshelf.llm.window_network import WindowNetwork
-from tests.llm.support import frame, odd_rows, with_clashes
+from tests.llm.support import frame, odd_rows, prose, with_clashes
 from tests.support.comparison import values
 
 NETWORK = WindowNetwork(1000 // np.arange(1, 201))
@@ -52,6 +55,37 @@ def test_unseen_fluent_text_beats_the_same_words_scrambled(spark):
     assert natural < 4 and 40 < scrambled < junk
 
 
+def test_rare_words_get_their_discounted_share_of_the_counts(spark):
+    counts = {b"the": 90, b"often": 7, b"twice": 2, b"once": 1}
+    table = frame(spark, list(counts.items()), "word binary, n long")
+    lexicon, stored = fit_rare_words(table, {b"the": 90}, broadcast_words=10)
+    words = pa.array([b"often", b"twice", b"once", b"never"], pa.large_binary())
+    spelled = np.exp(lexicon.spelling.log_probabilities(words))
+    counted = np.exp(lexicon.log_probabilities(words)) - spelled
+    assert counted == pytest.approx([6 / 11, 1 / 11, 0, 0])
+    assert counted.sum() + math.exp(lexicon.spelling.log_share) == pytest.approx(1)
+    assert stored.isEmpty()
+
+
+def test_every_recurring_word_counts_whether_it_is_broadcast_or_joined(spark):
+    rows = [(n, " ".join(prose(n % 30, 80))) for n in range(200, 240)]
+    recurring = Counter(word for _, text in rows for word in text.split())
+    probes = [*rows, *odd_rows()]
+    documents = with_clashes(frame(spark, probes), "gain", "text_key", "c0", "a.b")
+
+    def fitted(broadcast_words):
+        model = fit_masked_model(frame(spark, rows), 5, epochs=0, broadcast_words=broadcast_words)
+        scored = score_documents(documents, model)
+        assert scored.columns[:-3] == documents.columns
+        scores = values(scored.orderBy("doc_id", "text"), "pseudo_log_likelihood")
+        return model.stored_words.count(), scores
+
+    (none, broadcast), (some, mixed), (every, joined) = map(fitted, (10_000, 100, 0))
+    assert 0 == none < some < every == sum(n > 1 for n in recurring.values())
+    assert len(broadcast) == len(probes)
+    assert mixed == pytest.approx(broadcast) and joined == pytest.approx(broadcast)
+
+
 @pytest.mark.parametrize("training_rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_are_learned_from_and_scored_whole(spark, training_rows):
     model = fit_masked_model(frame(spark, training_rows), steps_per_epoch=2)
