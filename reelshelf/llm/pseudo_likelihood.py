@@ -19,25 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import (
-    WHITE_SPACE,
-    flat_values,
-    list_array,
-    places_in,
-    split_words,
-    sum_runs,
-)
+from reelshelf.llm.arrays import WHITE_SPACE, flat_values, list_array, split_words, sum_runs
 from reelshelf.llm.rare_words import Lexicon, fit_rare_words
-from reelshelf.llm.runtime import batch_function, lookup, map_batches, stage_and_measure, text_of
+from reelshelf.llm.runtime import lookup, map_batches, stage, stage_and_measure, text_of
 from reelshelf.llm.window_network import REACH, WindowNetwork
+from reelshelf.operators.ranking import first_per_key
 from reelshelf.sources.scratch import release
 
 _RARE = 0
 _PUNCTUATION = string.punctuation.encode()
 _TRAINING_BATCH = 2048
-_SCORING_BATCH = 8192
+_SCORING_BATCH = 65_536
 _LEARNING_RATE = 0.1
 _WEIGHTS_PER_BLOCK = 2048
+_SCORES = "text_key long, tokens long, total double, lacking array<long>"
 _BLOCKS = "block long, examples long, sums array<float>"
 
 
@@ -57,23 +52,30 @@ class TokenPredictor:
         tokens[places] = known.take(words.indices)
         return tokens, places
 
-    def score(self, texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens, and its pseudo-log-likelihood as far as `lexicon` goes."""
+    def score(self, texts: pa.Array, lexicon: Lexicon) -> dict:
+        """Each text's `tokens`, their `total` score, and the words whose gains it is `lacking`."""
         words, bounds = _words(texts)
         tokens, places = self.tokenize(words, bounds)
-        as_rare = lexicon.log_probabilities(words.dictionary)
-        scores = as_rare[words.indices.to_numpy()] * (tokens[places] == _RARE)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        as_rare, hashes, is_lacking = lexicon.look_up(distinct)
+        codes, is_rare = words.indices.to_numpy(), tokens[places] == _RARE
+        scores = as_rare[codes] * is_rare
         for start in range(0, len(places), _SCORING_BATCH):
             some = slice(start, start + _SCORING_BATCH)
             scores[some] += self.network.log_probabilities(self.weights, tokens, places[some])
-        return np.diff(bounds), sum_runs(scores, bounds)
+        lacking = np.flatnonzero(is_lacking[codes] & is_rare)
+        return {
+            "tokens": np.diff(bounds),
+            "total": sum_runs(scores, bounds),
+            "lacking": list_array(np.searchsorted(lacking, bounds), hashes[codes[lacking]]),
+        }
 
 
 @dataclass(frozen=True)
 class MaskedModel:
     predictor: TokenPredictor
     lexicon: Lexicon
-    # The (word, gain) of every recurring word that the lexicon lacks.
+    # The (word_hash, gain) of every recurring word that the lexicon lacks.
     stored_words: DataFrame
 
 
@@ -116,56 +118,40 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Every row, with three columns about its whole `text` added or replaced.
 
     They are `n_tokens`, the `pseudo_log_likelihood` in nats, and `log_perplexity`, the nats that a
-    token costs on average. A null text, or one without tokens, has 0, 0 and null. Equal texts
-    score alike, whatever their other columns hold.
+    token costs on average. A null text, or one without tokens, has 0, 0 and null. Texts are told
+    apart by 64-bit hashes, so copies score alike whatever their other columns hold.
     """
-    predictor, lexicon = model.predictor, model.lexicon
-
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(predictor.score(texts, lexicon), ["tokens", "total"])
-
-    returns = "struct<tokens: long, total: double>"
-    in_task = batch_function(documents.sparkSession, score, returns)(text_of())
-    # Texts are read before the join, so a caller who drops them never shuffles them.
-    scored = documents.withColumns(
-        {"n_tokens": in_task["tokens"], "pseudo_log_likelihood": in_task["total"]}
-    )
-    # Meanwhile the columns go by number, which keeps their names from clashing.
-    names = scored.columns
-    scored = scored.select("*", F.xxhash64(text_of()))
-    scored = scored.toDF(*[f"c{n}" for n in range(len(names))], "text_key")
-    gains = lookup(_stored_gains(documents, model), "text-gains")
-    total = f"c{names.index('pseudo_log_likelihood')}"
-    return (
-        scored.join(gains, "text_key", "left")
-        .withColumn(total, F.expr(f"{total} + nvl(gain, 0)"))
-        .drop("text_key", "gain")
-        .toDF(*names)
-        .withColumn("log_perplexity", F.expr("try_divide(-pseudo_log_likelihood, n_tokens)"))
+    rows = documents.drop("n_tokens", "pseudo_log_likelihood", "log_perplexity")
+    # With the key as a column, a caller who drops the texts never shuffles them.
+    keyed = rows.select("*", F.xxhash64(text_of()))
+    numbered = [f"c{n}" for n in range(len(rows.columns))]
+    scores = _text_scores(documents, model)
+    return keyed.toDF(*numbered, "text_key").join(scores, "text_key", "left").select(
+        *[F.col(number).alias(name) for number, name in zip(numbered, rows.columns)],
+        F.col("tokens").alias("n_tokens"),
+        F.col("total").alias("pseudo_log_likelihood"),
+        F.expr("try_divide(-total, tokens) AS log_perplexity"),
     )
 
 
-def _stored_gains(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """The `gain` that the model's stored words give each distinct text, by its `text_key`."""
-    vocabulary, lexicon = model.predictor.vocabulary, model.lexicon
+def _text_scores(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """One row (text_key, tokens, total) for each distinct text."""
+    predictor, lexicon = model.predictor, model.lexicon
 
-    def unknown_words(batch: pa.RecordBatch) -> dict:
-        words, bounds = _words(batch["text"])
-        distinct, codes = words.dictionary, words.indices.to_numpy()
-        is_unknown = lexicon.lacks(distinct) & (places_in(distinct, vocabulary) < 0)
-        places = np.flatnonzero(is_unknown[codes])
-        rows = np.searchsorted(bounds, places, "right") - 1
-        pairs, uses = np.unique(rows << 32 | codes[places], return_counts=True)
-        return {
-            "text_key": batch["text_key"].take(pairs >> 32),
-            "word": distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()),
-            "uses": uses,
-        }
+    def score(batch: pa.RecordBatch) -> dict:
+        keys, firsts = np.unique(batch["text_key"].to_numpy(), return_index=True)
+        return {"text_key": keys, **predictor.score(batch["text"].take(firsts), lexicon)}
 
     texts = documents.select(text_of().alias("text")).withColumn("text_key", F.xxhash64("text"))
-    used = map_batches(texts, unknown_words, "text_key long, word binary, uses long").distinct()
-    gains = used.join(model.stored_words, "word")
-    return gains.groupBy("text_key").agg(F.expr("sum(uses * gain) AS gain"))
+    scored = first_per_key(map_batches(texts, score, _SCORES), ["text_key"], ["total"])
+    scored = stage(scored, "scored-texts")
+    lacking = scored.select("text_key", F.explode("lacking").alias("word_hash"))
+    gains = lacking.join(model.stored_words, "word_hash").selectExpr("text_key", "0L", "gain")
+    parts = scored.drop("lacking").union(gains).groupBy("text_key")
+    sums = [F.sum(name).alias(name) for name in ("tokens", "total")]
+    scores = lookup(parts.agg(*sums), "text-scores")
+    release(scored)
+    return scores
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

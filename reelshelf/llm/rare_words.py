@@ -6,19 +6,20 @@ words by their spelling. So junk that occurs once gets no credit for having been
 word that recurs has a `gain`: the nats by which it is likelier than its spelling.
 
 The table of gains grows with the corpus. Its commonest words, which are all the hot keys, are
-broadcast. The others stay in shared storage and are joined by shuffle.
+broadcast. The others stay in shared storage and are joined by shuffle. Both go by 64-bit hashes.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import places_in, sum_runs
-from reelshelf.llm.runtime import batch_function, frequency_tier, lowest_tier_within, stage
+from reelshelf.llm.arrays import sum_runs
+from reelshelf.llm.runtime import frequency_tier, lowest_tier_within, map_batches, stage
 
 
 @dataclass(frozen=True)
@@ -28,33 +29,35 @@ class Spelling:
     # Of the mass that is shared out by spelling.
     log_share: float
 
-    def log_probabilities(self, words: pa.Array) -> np.ndarray:
-        letters = np.frombuffer(b" ".join([*words.to_numpy(zero_copy_only=False), b""]), np.uint8)
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        letters = np.frombuffer(b" ".join([*words, b""]), np.uint8)
         offsets = np.append(0, np.flatnonzero(letters == ord(" ")) + 1)
         return self.log_share + sum_runs(self.byte_log_probabilities[letters], offsets)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows: how to spell, and the `common` words with their gains."""
+    """What every task knows: how to spell, and the sorted hashes and gains of `common` words."""
 
     spelling: Spelling
     common: Broadcast
 
-    def lacks(self, words: pa.Array) -> np.ndarray:
-        return places_in(words, self.common.value["word"]) < 0
-
-    def log_probabilities(self, words: pa.Array) -> np.ndarray:
-        """Of each word among the rare ones, but for the gain of a word that the lexicon lacks."""
-        common = self.common.value
-        gains = np.append(common["gain"].to_numpy(), 0)[places_in(words, common["word"])]
-        return self.spelling.log_probabilities(words) + gains
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's log-probability among the rare ones, its hash, and if its gain is lacking."""
+        known, gains = self.common.value
+        hashes = _hashes(words)
+        places = np.searchsorted(known, hashes)
+        is_known = places < len(known)
+        is_known[is_known] = known[places[is_known]] == hashes[is_known]
+        log_probabilities = self.spelling.log_probabilities(words)
+        log_probabilities[is_known] += gains[places[is_known]]
+        return log_probabilities, hashes, ~is_known
 
 
 def fit_rare_words(
     counts: DataFrame, vocabulary: dict[bytes, int], broadcast_words: int
 ) -> tuple[Lexicon, DataFrame]:
-    """A lexicon of `broadcast_words` at most, and the recurring words (word, gain) that it lacks.
+    """A lexicon of `broadcast_words` at most, and the gains (word_hash, gain) that it lacks.
 
     `counts` has every (word, n) of the corpus, and `vocabulary` those that the network predicts.
     """
@@ -66,21 +69,19 @@ def fit_rare_words(
     letters = np.bincount(np.frombuffer(b" ".join(vocabulary), np.uint8), minlength=256) + 1
     spelling = Spelling(np.log(letters / letters.sum()), np.log(share))
 
-    def gain(words: pa.Array, n: pa.Array) -> pa.Array:
-        counted = np.log((n.to_numpy() - 1) * share / spelled)
-        return pa.array(np.logaddexp(0, counted - spelling.log_probabilities(words)))
-
-    gains = stage(
-        counts.where("n > 1").select(
-            "word",
-            batch_function(spark, gain, "double")("word", "n").alias("gain"),
-            frequency_tier("word", "n").alias("tier"),
-        ),
-        "word-gains",
-    )
+    def weigh(batch: pa.RecordBatch) -> dict:
+        words = batch["word"].to_numpy(zero_copy_only=False).tolist()
+        counted = np.log((batch["n"].to_numpy() - 1) * share / spelled)
+        gains = np.logaddexp(0, counted - spelling.log_probabilities(words))
+        return {"word_hash": _hashes(words), "gain": gains, "tier": batch["tier"]}
+
+    recurring = counts.where("n > 1").withColumn("tier", frequency_tier("word", "n"))
+    gains = stage(map_batches(recurring, weigh, "word_hash long, gain double, tier long"), "gains")
     is_common = F.col("tier") >= lowest_tier_within(gains, broadcast_words)
-    common = gains.where(is_common).select("word", "gain").toArrow()
-    words = common["word"].cast(pa.large_binary()).combine_chunks()
-    common = pa.record_batch({"word": words, "gain": common["gain"].combine_chunks()})
-    lexicon = Lexicon(spelling, spark.sparkContext.broadcast(common))
-    return lexicon, gains.where(~is_common).drop("tier")
+    common = gains.where(is_common).drop("tier").toArrow().sort_by("word_hash")
+    common = spark.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+    return Lexicon(spelling, common), gains.where(~is_common).drop("tier")
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)

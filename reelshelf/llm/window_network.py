@@ -14,9 +14,14 @@ from reelshelf.llm.arrays import offsets_of
 # Tokens that the network sees on each side.
 REACH = 2
 
+_SIDES = np.r_[-REACH:0, 1 : REACH + 1][:, None]
 _EMBEDDING = 16
 _HIDDEN = 32
 _CLASSES = 48
+# The work on this many examples stays in the processor's cache.
+_ROWS_AT_ONCE = 2048
+# Up to this size, a logit's exponential is far from the limits of single precision.
+_TAME_LOGIT = 60
 
 
 class WindowNetwork:
@@ -66,12 +71,23 @@ class WindowNetwork:
         order = np.argsort(self._class_of[tokens[places]], kind="stable")
         targets = tokens[places[order]]
         classes = self._class_of[targets]
-        neighbors = tokens[places[order, None] + np.r_[-REACH:0, 1 : REACH + 1]]
-        inputs = embedding.take(neighbors, axis=0).reshape(len(places), -1)
-        hidden = np.tanh(inputs @ mixing + hidden_bias)
+        neighbors = tokens.take(places[order] + _SIDES).T
+        pieces = [slice(n, n + _ROWS_AT_ONCE) for n in range(0, len(places), _ROWS_AT_ONCE)]
+        if gradient is None and len(places) > len(embedding):
+            # With more places than tokens, it is cheaper to mix every embedding once for each side.
+            mixed = [embedding @ side for side in np.split(mixing, 2 * REACH)]
+            hidden = np.empty((len(places), _HIDDEN), weights.dtype)
+            for rows in pieces:
+                hidden[rows] = hidden_bias
+                for table, side in zip(mixed, neighbors[rows].T):
+                    hidden[rows] += table.take(side, axis=0)
+        else:
+            inputs = embedding.take(neighbors, axis=0).reshape(len(places), -1)
+            hidden = inputs @ mixing + hidden_bias
+        np.tanh(hidden, out=hidden)
 
         # Each softmax is some examples, some outputs, and the right output for each example.
-        softmaxes = [(slice(None), slice(self.padding, None), classes)]
+        softmaxes = [(rows, slice(self.padding, None), classes[rows]) for rows in pieces]
         class_rows = pairwise(offsets_of(np.bincount(classes)).tolist())
         for (start, end), (low, high) in zip(class_rows, pairwise(self._class_starts.tolist())):
             if start < end and high - low > 1:
@@ -81,16 +97,20 @@ class WindowNetwork:
         if gradient is not None:
             d_embedding, d_mixing, d_hidden_bias, d_output, d_output_bias = self._layers(gradient)
             d_hidden = np.zeros_like(hidden)
+        # No hidden value exceeds 1, so the weights bound the logits, and mostly spare them a shift.
+        bounds = abs(output) @ np.ones(_HIDDEN, weights.dtype) + abs(output_bias[:, 0])
+        needs_shift = bounds.max() > _TAME_LOGIT
         for rows, outputs, right in softmaxes:
             logits = output[outputs] @ hidden[rows].T
             logits += output_bias[outputs]
-            logits -= logits.max(axis=0)
+            if needs_shift:
+                logits -= logits.max(axis=0)
             chosen = (right, np.arange(len(right)))
-            in_order[rows] += logits[chosen]
+            right_logits = logits[chosen]
             totals = np.exp(logits, out=logits).sum(axis=0)
-            in_order[rows] -= np.log(totals)
+            in_order[rows] += right_logits - np.log(totals)
             if gradient is not None:
-                errors = logits / -totals
+                errors = np.multiply(logits, -1 / totals, out=logits)
                 errors[chosen] += 1
                 d_output[outputs] += errors @ hidden[rows]
                 d_output_bias[outputs] += errors.sum(axis=1, keepdims=True)
@@ -100,7 +120,7 @@ class WindowNetwork:
             d_hidden *= 1 - hidden * hidden
             d_mixing += inputs.T @ d_hidden
             d_hidden_bias += d_hidden.sum(axis=0)
-            cells = neighbors[..., None] * _EMBEDDING + np.arange(_EMBEDDING)
+            cells = neighbors.reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
             np.add.at(d_embedding.reshape(-1), cells.ravel(), (d_hidden @ mixing.T).ravel())
         log_probabilities = np.empty_like(in_order)
         log_probabilities[order] = in_order

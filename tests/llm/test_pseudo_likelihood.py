@@ -3,7 +3,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from reelshelf.llm.pseudo_likelihood import fit_masked_model, score_documents
@@ -35,6 +34,20 @@ def test_a_hidden_token_has_a_distribution_that_depends_on_both_sides():
     assert not np.allclose(distribution(1, 2), distribution(1, 9))
 
 
+def test_many_places_at_once_score_as_they_do_in_small_groups():
+    tokens, places = np.random.default_rng(3).integers(200, size=5004), np.arange(2, 5002)
+    apart = [NETWORK.log_probabilities(WEIGHTS, tokens, few) for few in np.split(places, 50)]
+    together = NETWORK.log_probabilities(WEIGHTS, tokens, places)
+    assert together == pytest.approx(np.concatenate(apart))
+
+
+def test_huge_weights_do_not_overflow():
+    tokens = np.array([[3, 1, token, 2, 5] for token in range(200)]).ravel()
+    weights = (300 * WEIGHTS).astype(np.float32)
+    scores = NETWORK.log_probabilities(weights, tokens, np.arange(2, 1000, 5))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_the_gradient_matches_finite_differences():
     generator = np.random.default_rng(2)
     tokens, places = generator.integers(200, size=60), np.arange(2, 58)
@@ -59,9 +72,9 @@ def test_rare_words_get_their_discounted_share_of_the_counts(spark):
     counts = {b"the": 90, b"often": 7, b"twice": 2, b"once": 1}
     table = frame(spark, list(counts.items()), "word binary, n long")
     lexicon, stored = fit_rare_words(table, {b"the": 90}, broadcast_words=10)
-    words = pa.array([b"often", b"twice", b"once", b"never"], pa.large_binary())
+    words = [b"often", b"twice", b"once", b"never"]
     spelled = np.exp(lexicon.spelling.log_probabilities(words))
-    counted = np.exp(lexicon.log_probabilities(words)) - spelled
+    counted = np.exp(lexicon.look_up(words)[0]) - spelled
     assert counted == pytest.approx([6 / 11, 1 / 11, 0, 0])
     assert counted.sum() + math.exp(lexicon.spelling.log_share) == pytest.approx(1)
     assert stored.isEmpty()
