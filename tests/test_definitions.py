@@ -26,7 +26,7 @@ def results(request, spark, data_dir):
         frame = QUERIES[name](spark, data_dir)
         return frame.columns, frame.collect()
 
-    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         pool = ThreadPoolExecutor(4)
