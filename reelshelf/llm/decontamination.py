@@ -1,68 +1,86 @@
 """Finding benchmark passages in training texts, even where some of their words were swapped.
 
 A text overlaps an item if, laid side by side, 13 of 16 consecutive words agree. That includes the
-usual test for a shared run of 13 words. Words are compared without case and punctuation.
+usual test for a shared run of 13 words. Of a shorter item the same share must agree, rounded up:
+10 of 12 words, 6 of 7, or 5 of 5. Words are compared without case and punctuation, and in scripts
+that are written without spaces every character is a word.
 
 Spaced seeds (Ma, Tromp and Li, 2002) find the places to look at: at every position, each mask
-hashes the words under its ones and ignores the others. Only DataFrame functions are used.
+hashes the words under its ones and ignores the others. A filter of bounded size drops nearly all
+of a corpus's seeds before they are joined with the benchmark's. Only DataFrame functions are used.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.runtime import broadcast_if_small, lookup, stage_and_measure, text_of
+from reelshelf.llm.key_filter import KeyFilter
+from reelshelf.llm.runtime import (
+    broadcast_if_small,
+    join_evenly,
+    lookup,
+    stage_and_measure,
+    text_of,
+)
+from reelshelf.sources.scratch import release
 
 WINDOW = 16
 MATCHES = 13
-# An item of fewer than MATCHES words must occur whole. Below this length it proves nothing.
-SHORTEST_ITEM = 8
-# Wherever three substitutions fall in a window, one of these masks fits in and avoids them all.
-MASKS = ("1110111", "111010000011")
-
-# Latin-1 but for its letters and digits, general punctuation, and CJK punctuation.
-_LATIN_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(256) if not chr(code).isalnum())
-_SEPARATORS = "[" + _LATIN_SEPARATORS + r"\x{2000}-\x{206f}\x{3000}-\x{303f}]+"
-
-
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+# By the length of a window: wherever its substitutions fall, one of these fits in and avoids them.
+MASKS = {
+    **{length: ("1" * length,) for length in range(1, 6)},
+    6: ("1111", "11011"),
+    7: ("11011",),
+    8: ("11111", "111011"),
+    9: ("111011",),
+    10: ("1110111",),
+    11: ("111101", "110010011"),
+    12: ("11111", "111011"),
+    **{length: ("1110111", "111010000011") for length in range(13, WINDOW + 1)},
+}
+
+# Thai, Lao, Tibetan and Myanmar; Khmer; Chinese and Japanese, with half-width and rare forms.
+_UNSPACED = (
+    r"\x{e00}-\x{109f}\x{1780}-\x{17ff}"
+    r"\x{2e80}-\x{9fff}\x{f900}-\x{faff}\x{ff66}-\x{ff9f}\x{20000}-\x{3ffff}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+# The first choice is the usual case of the second, and much faster.
+_WORD = rf"[a-z]++(?=[ ,.\n])|[{_LETTER}&&[^{_UNSPACED}]]++|[{_LETTER}]"
+_log = logging.getLogger(__name__)
+
+
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
     """One row for each way in which a text (doc_id, text) overlaps an item (item_id, text).
 
     Columns: doc_id, item_id, the overlap's `first_word` in the text and `first_item_word` in the
     item, both from 0, its length `n_words`, and the `n_substitutions` in it. Null and empty texts
-    overlap nothing. A repeated item counts once, and a repeated text as often as it occurs.
+    and tables overlap nothing. A repeated item counts once, and a repeated text as often as it
+    occurs. Other columns are ignored. The work on a text grows in step with its length.
+
+    Every item is searched for. If a benchmark has answers as common as "yes", raise `min_words`;
+    the number of items that this leaves out is logged.
     """
-    items = benchmark.select("item_id", _words().alias("words")).distinct()
-    items, item_words = stage_and_measure(
-        items.where(F.size("words") >= SHORTEST_ITEM).withColumn("item_key", F.xxhash64("words")),
-        "benchmark-items",
-        "sum(size(words))",
-    )
-    sized_items = items.withColumn("item_size", F.size("words"))
-    item_seeds = (
-        _seeds(sized_items, "item_key", "item_size")
-        .where("position + span <= item_size")
-        .selectExpr("seed", "item_key", "item_size", "position AS item_position")
+    items, item_words, windows = _items(benchmark, min_words)
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    alignments, n_alignments = _alignments(texts, items, windows)
+
+    # Generators keep Spark from hashing a text again for each bit, or splitting it for each hit.
+    suspects = (
+        texts.select("doc_id", "text", F.explode(F.array("doc_key")).alias("doc_key"))
+        .where(KeyFilter.of(alignments, F.col("doc_key"), n_alignments).admits(F.col("doc_key")))
+        .select("doc_id", "doc_key", F.explode(F.array(_words())).alias("words"))
     )
-    # Unlike the id, its hash is never null. Rows that share one are each verified on their own.
-    texts = documents.select("doc_id", F.xxhash64("doc_id").alias("doc_key"), "text")
-    alignments = lookup(
-        _seeds(texts.withColumn("words", _words()), "doc_key")
-        .join(lookup(item_seeds.distinct(), "benchmark-seeds"), "seed")
-        .selectExpr("doc_key", "item_key", "item_size", "position - item_position AS shift")
-        .distinct(),
-        "alignments",
+    passages = suspects.join(broadcast_if_small(alignments, n_alignments), "doc_key").select(
+        "doc_id", *alignments.columns, F.expr("slice(words, shift + low + 1, size) AS passage")
     )
-    passage = "transform(sequence(shift, shift + item_size - 1), at -> get(words, at)) AS passage"
-    passages = (
-        texts.join(alignments, "doc_key", "left_semi")
-        .withColumn("words", _words())
-        .join(alignments, "doc_key")
-        .selectExpr("doc_id", "item_key", "shift", passage)
-    )
-    return _verified(passages.join(broadcast_if_small(items, item_words), "item_key"))
+    beside = join_evenly(passages, items, item_words, "item_key", "doc_key")
+    return _verified(beside.withColumn("words", F.expr("slice(words, low + 1, size)")))
 
 
-def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def flag_contamination(documents: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
     """Every row of `documents`, with four columns added or replaced.
 
     They are `contaminated`, the `n_items` that the text overlaps, the `matched_words` of its best
@@ -71,7 +89,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     matched = F.col("n_words") - F.col("n_substitutions")
     verdicts = lookup(
-        benchmark_overlaps(documents, benchmark)
+        benchmark_overlaps(documents, benchmark, min_words)
         .groupBy("doc_id")
         .agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
@@ -91,46 +109,100 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return joined.select(rows["*"], *[column.alias(name) for name, column in added.items()])
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that `flag_contamination` finds clean, with their columns as they are."""
-    leaks = lookup(benchmark_overlaps(documents, benchmark).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
+    """The rows that `flag_contamination` finds clean, with their columns as they are.
+
+    However many leaks there are, hardly any clean row is shuffled.
+    """
+    overlaps = benchmark_overlaps(documents, benchmark, min_words)
+    leaks, n_leaks = stage_and_measure(overlaps.select("doc_id").distinct(), "leaks")
+    is_same = documents["doc_id"].eqNullSafe(leaks["doc_id"])
+    if (hinted := broadcast_if_small(leaks, n_leaks)) is not leaks:
+        return documents.join(hinted, is_same, "left_anti")
+    may_leak = KeyFilter.of(leaks, F.xxhash64("doc_id"), n_leaks).admits(F.xxhash64("doc_id"))
+    cleared = documents.where(may_leak).join(leaks, is_same, "left_anti")
+    return documents.where(~may_leak).union(cleared)
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower(text_of()), _SEPARATORS), "")
+    return F.regexp_extract_all(F.lower(text_of()), F.lit(_WORD), 0)
+
+
+def _items(benchmark: DataFrame, min_words: int) -> tuple[DataFrame, int, list[int]]:
+    """The items (item_id, item_key, words, window), their total of words, and their windows."""
+    items = benchmark.select("item_id", _words().alias("words")).distinct()
+    items, item_words = stage_and_measure(
+        items.selectExpr("*", "xxhash64(words) item_key", f"least(size(words), {WINDOW}) window"),
+        "benchmark-items",
+        "sum(size(words))",
+    )
+    is_used = F.size("words") >= max(min_words, 1)
+    counts = items.groupBy(F.when(is_used, F.col("window"))).count().collect()
+    if left_out := dict(counts).get(None):
+        _log.warning("left out %d benchmark items of under %d words", left_out, max(min_words, 1))
+    return items.where(is_used), item_words, [window for window, _ in counts if window]
+
+
+def _alignments(texts: DataFrame, items: DataFrame, windows: list[int]) -> tuple[DataFrame, int]:
+    """The counted rows (doc_key, item_key, shift, low, size) at which seeds hit.
+
+    The item's word n stands beside the text's word `shift` + n. Any window that qualifies holds a
+    hit, and so lies within the `size` words of the item from `low` on.
+    """
+    masks = sorted({mask for window in windows or [WINDOW] for mask in MASKS[window]})
+    uses = ", ".join(f"({window}, '{mask}')" for window in MASKS for mask in MASKS[window])
+    item_seeds, n_seeds = stage_and_measure(
+        _seeds(items.withColumn("size", F.size("words")), masks, "item_key", "window", "size")
+        .where(f"(window, mask) IN ({uses}) AND position + length(mask) <= size")
+        .selectExpr("seed", "item_key", "position AS item_position")
+        .distinct(),
+        "benchmark-seeds",
+    )
+    known = KeyFilter.of(item_seeds, F.col("seed"), n_seeds)
+    text_seeds = _seeds(texts.withColumn("words", _words()), masks, "doc_key").drop("mask")
+    candidates = text_seeds.where(known.admits(F.col("seed")))
+    alignments = stage_and_measure(
+        join_evenly(candidates, item_seeds, n_seeds, "seed", "doc_key")
+        .groupBy("doc_key", "item_key", F.expr("position - item_position AS shift"))
+        .agg(F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit"))
+        .withColumn("low", F.expr(f"greatest(first_hit - {WINDOW} + 1, -shift, 0)"))
+        .selectExpr("doc_key", "item_key", "shift", "low", f"last_hit + {WINDOW} - low AS size"),
+        "alignments",
+    )
+    release(item_seeds, known.bitmap)
+    return alignments
 
 
-def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
-    """The `seed` and `span` of each mask at each `position` of `words`, all in generated code."""
+def _seeds(texts: DataFrame, masks: Sequence[str], *keep: str) -> DataFrame:
+    """The `seed` of each `mask` at each `position` of `words`, all in generated code."""
     seeds = []
-    for mask in MASKS:
+    for mask in masks:
         picked = [f"get(words, position + {n})" for n, bit in enumerate(mask) if bit == "1"]
-        seeds.append(f"{len(mask)}, xxhash64({int(mask, 2)}, {', '.join(picked)})")
+        seeds.append(f"'{mask}', xxhash64({int(mask, 2)}, {', '.join(picked)})")
     # Before a plain `posexplode`, Spark would split each text once more to see if it has words.
     positions = texts.selectExpr(*keep, "words", "posexplode_outer(words) AS (position, word)")
-    stacked = f"stack({len(MASKS)}, {', '.join(seeds)}) AS (span, seed)"
+    stacked = f"stack({len(masks)}, {', '.join(seeds)}) AS (mask, seed)"
     return positions.selectExpr(*keep, "position", stacked)
 
 
 def _verified(aligned: DataFrame) -> DataFrame:
     """The stretch that qualifying windows cover, of each `passage` beside an item's `words`."""
-    agreeing = "filter(sequence(0, size(words) - 1), at -> get(passage, at) <=> words[at])"
-    others = f"(least({MATCHES}, size(words)) - 1)"
-    opens = f"filter(agreeing, (at, n) -> get(agreeing, n + {others}) - at < {WINDOW})"
-    closes = f"filter(agreeing, (at, n) -> at - get(agreeing, n - {others}) < {WINDOW})"
-    stretch = f"struct(array_min({opens}) AS low, array_max({closes}) AS high)"
+    agreeing = "array_compact(transform(words, (word, at) -> if(get(passage, at) = word, at, NULL)))"
+    opening = f"transform(agreeing, (at, n) -> if(get(agreeing, n + more) - at < {WINDOW}, n, NULL))"
+    more = f"int(ceil(window * {MATCHES} / {WINDOW})) - 1 AS more"
+    kept = ["doc_id", "item_id", "shift", "low"]
     return (
-        aligned.withColumn("agreeing", F.expr(agreeing))
-        # A generator keeps Spark from copying these expressions into the filter.
-        .selectExpr("doc_id", "item_id", "shift", "agreeing", f"inline(array({stretch}))")
-        .where("low IS NOT NULL")
+        # Generators keep Spark from copying these expressions into each other.
+        aligned.selectExpr(*kept, more, f"explode(array({agreeing})) AS agreeing")
+        .selectExpr("*", f"explode(array({opening})) AS opening")
+        .selectExpr("*", "array_min(opening) AS first", "array_max(opening) + more AS last")
+        .where("first IS NOT NULL")
         .selectExpr(
             "doc_id",
             "item_id",
-            "shift + low AS first_word",
-            "low AS first_item_word",
-            "high - low + 1 AS n_words",
-            "n_words - size(filter(agreeing, at -> at >= low AND at <= high)) AS n_substitutions",
+            "shift + low + agreeing[first] AS first_word",
+            "low + agreeing[first] AS first_item_word",
+            "agreeing[last] - agreeing[first] + 1 AS n_words",
+            "n_words - (last - first + 1) AS n_substitutions",
         )
     )

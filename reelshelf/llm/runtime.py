@@ -3,17 +3,23 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from reelshelf.operators.skew import salted_join
 from reelshelf.sources.scratch import materialize, materialize_and_measure
 
 # The most narrow rows that are ever broadcast: a hash table of a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 _LONGEST_BROADCAST_WORD = 64
+_ROWS_PER_BATCH = 4096
+_ROWS_PER_SALT = 10_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -48,6 +54,25 @@ def map_batches(
     return frame.mapInArrow(lambda batches: map(pa.record_batch, map(convert, batches)), schema)
 
 
+def map_rows(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """The narrow rows that `function` yields as the rows of one task stream through it."""
+    use_small_batches(frame.sparkSession)
+    columns = arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while rows := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*rows)), schema=columns)
+
+    return frame.mapInArrow(convert, schema)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Store `frame` in shared storage, where it outlives any executor, and free its shuffles."""
     with _stage_settings(frame.sparkSession):
@@ -71,6 +96,20 @@ def lookup(frame: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(*stage_and_measure(frame, label))
 
 
+def join_evenly(many: DataFrame, few: DataFrame, rows: int, key: str, spread_by: str) -> DataFrame:
+    """An inner join on a `key` that may hold most of `many`, with `few` of so many narrow `rows`.
+
+    If those are too many to broadcast, each hot key is dealt out to many tasks by `spread_by`.
+    """
+    if rows <= BROADCAST_ROWS:
+        return many.join(F.broadcast(few), key)
+    many = stage(many, "unjoined")
+    salts = many.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
+    hot = lookup(salts.where("salts > 1"), "hot-keys")
+    sides = [side.join(hot, key, "left").fillna({"salts": 1}) for side in (many, few)]
+    return salted_join(*sides, [key, "salts"], spread_by, F.col("salts")).drop("salts")
+
+
 def frequency_tier(word: str, count: str) -> Column:
     """One of 256 tiers that rise with a word's count, or -1 if it is too long to broadcast."""
     is_short = F.octet_length(word) <= _LONGEST_BROADCAST_WORD

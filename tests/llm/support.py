@@ -1,6 +1,8 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import uuid
+from contextlib import contextmanager
 
 import pyarrow as pa
 
@@ -54,3 +56,22 @@ def components(ids, is_link) -> dict:
                 low, high = sorted((smallest[one], smallest[other]))
                 smallest = {key: low if value == high else value for key, value in smallest.items()}
     return smallest
+
+
+@contextmanager
+def shuffled_bytes(spark):
+    """Yields a function that adds up what the jobs of the block wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

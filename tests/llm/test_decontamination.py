@@ -1,66 +1,118 @@
+import math
 import random
+import time
 from itertools import combinations
 
 import pytest
 
 from reelshelf.llm import decontamination, runtime
-from reelshelf.llm.decontamination import MASKS, MATCHES, SHORTEST_ITEM, WINDOW
-from tests.llm.support import frame, odd_rows, prose, with_clashes
+from reelshelf.llm.decontamination import MASKS, MATCHES, WINDOW
+from tests.llm.support import frame, odd_rows, prose, shuffled_bytes, with_clashes
 from tests.support.comparison import sorted_tuples
 
 ITEMS = "item_id long, text string"
 
 
+def needed(window: int) -> int:
+    return math.ceil(window * MATCHES / WINDOW)
+
+
 def overlaps_by_brute_force(words, item):
-    needed = min(MATCHES, len(item))
+    more = needed(min(WINDOW, len(item))) - 1
     for shift in range(-len(item), len(words)):
         beside = dict(enumerate(words, -shift))
         at = [n for n, word in enumerate(item) if beside.get(n) == word]
-        windows = [(low, high) for low, high in zip(at, at[needed - 1 :]) if high - low < WINDOW]
-        if windows and len(item) >= SHORTEST_ITEM:
+        windows = [(low, high) for low, high in zip(at, at[more:]) if high - low < WINDOW]
+        if windows:
             low, high = windows[0][0], windows[-1][1]
             size = high - low + 1
             yield shift + low, low, size, size - sum(low <= n <= high for n in at)
 
 
-def test_the_masks_miss_no_window():
-    ones = [{n for n, bit in enumerate(mask) if bit == "1"} for mask in MASKS]
-    placed = [{n + shift for n in mask} for mask in ones for shift in range(WINDOW - max(mask))]
-    for substituted in combinations(range(WINDOW), WINDOW - MATCHES):
+@pytest.mark.parametrize("window", range(1, WINDOW + 1))
+def test_the_masks_miss_no_window(window):
+    ones = [{n for n, bit in enumerate(mask) if bit == "1"} for mask in MASKS[window]]
+    placed = [{n + shift for n in mask} for mask in ones for shift in range(window - max(mask))]
+    for substituted in combinations(range(window), window - needed(window)):
         assert any(mask.isdisjoint(substituted) for mask in placed)
-    assert min(map(len, MASKS)) <= SHORTEST_ITEM
 
 
 @pytest.mark.parametrize("broadcast_rows", [runtime.BROADCAST_ROWS, 0])
 def test_overlaps_equal_those_of_all_alignments(spark, spread_out, monkeypatch, broadcast_rows):
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(runtime, "_ROWS_PER_SALT", 5)
     generator = random.Random(2)
-    items = [prose(n, size) for n, size in enumerate([5, 8, 12, 13, 14, 16, 25, 60])]
+    items = [prose(n, size) for n, size in enumerate([*range(1, 18), 25, 60])]
+    items.append(["tick", "tock"] * 10)
     texts = []
-    for n in range(200):
-        passage = generator.choice(items)[generator.choice([0, 0, 3]) :]
+    for n in range(400):
+        passage = generator.choice(items)[generator.choice([0, 0, 1, 3]) :]
         passage = ["other" if generator.random() < n % 4 / 12 else word for word in passage]
-        texts.append(prose(100 + n, n % 3 * 9) + passage + prose(400 + n, n % 5 * 4))
+        texts.append(prose(100 + n, n % 3 * 9) + passage + prose(900 + n, n % 5 * 4))
 
-    found = decontamination.benchmark_overlaps(
-        frame(spark, list(enumerate(map(" ".join, texts)))),
-        frame(spark, list(enumerate(map(" ".join, items))), ITEMS),
-    )
+    documents = frame(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
     expected = [
         (doc_id, item_id, *overlap)
         for doc_id, words in enumerate(texts)
         for item_id, item in enumerate(items)
         for overlap in overlaps_by_brute_force(words, item)
     ]
-    assert sorted_tuples(found) == expected
+    found = decontamination.benchmark_overlaps(documents, benchmark)
+    assert sorted_tuples(found) == sorted(expected)
     assert {overlap[-1] for overlap in expected} >= {0, 1, 2, 3}
 
 
-def test_odd_rows_are_clean_and_a_disguised_passage_is_not(spark):
+def test_short_unspaced_and_slightly_changed_items_are_found(spark, caplog):
+    short, dozen = "Which planet is closest to the sun?", prose(1, 12)
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(58))
+    texts = [
+        f"Quiz: {short} Mercury.",
+        f"前言{unspaced[:20]}，{unspaced[20:]}后记",
+        " ".join([*dozen[:5], "swapped", *dozen[6:]]),
+        "Which planet is largest? Not the sun.",
+        unspaced[::-1],
+    ]
+    documents = frame(spark, list(enumerate(texts)))
+    benchmark = frame(spark, list(enumerate([short, unspaced, " ".join(dozen)])), ITEMS)
+    flagged = decontamination.flag_contamination(documents, benchmark)
+    expected = [(0, 0, 7), (1, 1, 58), (2, 2, 11), (3, None, 0), (4, None, 0)]
+    assert sorted_tuples(flagged, "doc_id", "item_id", "matched_words") == expected
+
+    kept = decontamination.drop_contaminated(documents, benchmark, min_words=8)
+    assert sorted_tuples(kept, "doc_id") == [(0,), (3,), (4,)]
+    assert "left out 1 benchmark items" in caplog.text
+
+
+def test_a_long_repetitive_text_takes_seconds(spark):
+    documents, benchmark = frame(spark, [(1, "ha " * 100_000)]), frame(spark, [(1, "ha " * 100)])
+    began = time.monotonic()
+    found = decontamination.benchmark_overlaps(documents, benchmark.toDF("item_id", "text"))
+    assert found.count() == 100_000 + 100 - 2 * MATCHES + 1
+    assert time.monotonic() - began < 120
+
+
+def test_a_benchmark_too_large_to_broadcast_leaves_the_corpus_unshuffled(
+    spark, spread_out, monkeypatch
+):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    items = [" ".join(prose(-n, 30)) for n in range(5000, 5020)]
+    texts = [" ".join(prose(n, 500)) for n in range(1500)] + items[:3]
+    documents = frame(spark, list(enumerate(texts)))
+    with shuffled_bytes(spark) as total:
+        benchmark = frame(spark, list(enumerate(items)), ITEMS)
+        kept = sorted_tuples(decontamination.drop_contaminated(documents, benchmark))
+    assert kept == list(enumerate(texts[:1500]))
+    assert 0 < total() < sum(map(len, texts)) / 20
+
+
+@pytest.mark.parametrize("broadcast_rows", [runtime.BROADCAST_ROWS, 0])
+def test_odd_rows_are_clean_and_a_disguised_passage_is_not(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
     item = prose(1, 20)
     disguised = "Quoted: “" + ",\n".join(item).upper() + "”"
     rows = [*odd_rows(), (200, disguised), (200, disguised)]
-    documents = with_clashes(frame(spark, rows), "words", "doc_key", "item_id", "a.b")
+    documents = with_clashes(frame(spark, rows), "words", "doc_key", "item_id", "bits", "a.b")
     items = [(7, " ".join(item)), (7, " ".join(item)), (3, " ".join(item)), (4, None), (None, "")]
     benchmark = frame(spark, items, ITEMS)
 

@@ -3,7 +3,8 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from reelshelf.llm import runtime
+from reelshelf.llm import key_filter, runtime
+from reelshelf.llm.key_filter import KeyFilter
 
 
 def test_each_pair_of_a_hot_group_meets_in_one_small_tile(spark):
@@ -23,6 +24,29 @@ def test_only_a_counted_small_table_is_broadcast(spark):
     assert runtime.broadcast_if_small(table, runtime.BROADCAST_ROWS) is not table
 
 
+def test_a_hot_key_of_a_shuffled_join_is_dealt_out(spark, spread_out, monkeypatch):
+    monkeypatch.setattr(runtime, "_ROWS_PER_SALT", 50)
+    many = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id % 50) AS key")
+    few = spark.range(40).toDF("key")
+    joined = runtime.join_evenly(many, few, runtime.BROADCAST_ROWS + 1, "key", "id")
+    rows = joined.selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in rows) == [n for n in range(3000) if n < 2000 or n % 50 < 40]
+    assert max(Counter(row.task for row in rows).values()) < 1200
+
+
+def test_a_key_filter_admits_all_its_keys_and_few_others(spark, monkeypatch):
+    def admitted(keys: int) -> tuple[int, int]:
+        known = KeyFilter.of(spark.range(keys), F.xxhash64("id"), keys)
+        passed = spark.range(200_000).where(known.admits(F.xxhash64("id")))
+        return tuple(passed.selectExpr(f"count_if(id < {keys})", f"count_if(id >= {keys})").first())
+
+    own, others = admitted(20_000)
+    assert own == 20_000 and others < 200
+    assert admitted(0) == (0, 0)
+    monkeypatch.setattr(key_filter, "MOST_WORDS", 100)
+    assert admitted(20_000)[0] == 20_000
+
+
 def test_staging_leaves_the_session_as_it_was(spark):
     codec = spark.conf.get("spark.sql.parquet.compression.codec")
     assert runtime.stage_and_measure(spark.range(0), "nothing", "sum(id)")[1] == 0
