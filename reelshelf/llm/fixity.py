@@ -2,7 +2,8 @@
 
 Each site hashes its own replica, and only the trees are compared. A leaf is a record. A branch
 covers a fixed range of offsets, so that the branches of two replicas line up, and hashes its
-children in order. Equal roots clear a whole file, and only unequal branches are opened.
+children in order. Equal roots clear a whole file. Only the branches that are unequal are opened,
+and those above bytes that a site couldn't read.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,42 +16,53 @@ from reelshelf.operators.frames import union_all
 BRANCH_SPANS = (1 << 16, 1 << 21, 1 << 26, 1 << 62)
 ROOT_LEVEL = len(BRANCH_SPANS)
 
+_LEAF = ("offset", "length", "record_id", "digest", "fault")
+# What two leaves must share to be taken for the same record, from the surest sign to the weakest.
+_PAIRINGS = (("offset", "digest"), ("digest",), ("record_id",), ("offset",))
+
 
 def merkle_trees(ranges: DataFrame) -> DataFrame:
-    """The nodes (level, file, offset, digest) of one tree for each file of `warc.read_ranges`.
+    """The nodes (level, file, offset, digest, fault) of a tree for each file of `warc.read_ranges`.
 
-    Leaves are on level 0 and keep their `length` and `record_id`. Stored partitioned by `level`,
-    the result is a manifest against which the same replica can be audited later.
+    Leaves are on level 0 and keep their `length` and `record_id`. A branch has one of the faults
+    below it. A repeated range counts once, other columns are ignored, and no ranges make no trees.
+    Stored partitioned by `level`, the result is a manifest against which to audit a replica later.
     """
-    levels = [stage(ranges, "leaves")]
+    levels = [stage(ranges.select("file", *_LEAF).distinct(), "leaves")]
     children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
     for level, span in enumerate(BRANCH_SPANS, 1):
         digest = F.unhex(F.sha2(F.concat(F.lit(f"{level}:"), F.to_json(children)), 256))
-        branches = levels[-1].groupBy("file", _branch(span).alias("branch")).agg(digest)
-        levels.append(stage(branches.toDF("file", "offset", "digest"), "branches"))
+        branches = levels[-1].groupBy("file", _branch(span)).agg(digest, F.min("fault"))
+        levels.append(stage(branches.toDF("file", "offset", "digest", "fault"), "branches"))
     return union_all(nodes.select(F.lit(n).alias("level"), "*") for n, nodes in enumerate(levels))
 
 
 def locate_damage(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """Where the trees of a `replica` depart from those of the `primary`; no rows if nowhere.
+    """Where the trees of a `replica` depart from those of the `primary`, or either has a fault.
+
+    Columns: file, record_id, problem, and each side's offset, bytes and fault. The problem is
+    `unreadable` if there is a fault, even where both sides hold the same bytes. Otherwise it is
+    `changed`, `missing` from the replica, `extra` in it, or `moved`. Intact neighbors that moved by
+    the same distance, as they do behind a lost record, share a row without an id for each 64 MB.
 
-    Columns: file, record_id, problem, and the offset and bytes of what differs on each side. The
-    problem is `changed`, `missing` from the replica, `extra` in it, or `moved`. Intact records
-    that moved by the same distance, as they do behind a lost one, share a row without an id.
+    There are no rows exactly if all files are sound and equal in every byte. A repeated node
+    counts once, and other columns are ignored.
     """
-    nodes = primary.withColumn("is_primary", F.lit(True)).unionByName(
-        replica.withColumn("is_primary", F.lit(False))
+    nodes = union_all(
+        trees.select("level", "file", *_LEAF, F.lit(is_primary).alias("is_primary"))
+        for trees, is_primary in ((primary, True), (replica, False))
     )
+    agrees = "min(is_primary) < max(is_primary) AND min(digest) = max(digest)"
     opened = nodes.where(F.col("level") == ROOT_LEVEL)
     for level in reversed(range(ROOT_LEVEL)):
-        unequal = (
+        suspect = (
             opened.groupBy("file", F.col("offset").alias("branch"))
-            .agg(F.expr("count(*) = 2 AND min(digest) = max(digest) AS agrees"))
-            .where("NOT agrees")
+            .agg(F.expr(f"{agrees} AND count(fault) = 0 AS is_clear"))
+            .where("NOT is_clear")
         )
         below = nodes.where(F.col("level") == level)
         opened = below.withColumn("branch", _branch(BRANCH_SPANS[level])).join(
-            lookup(unequal, "unequal-branches"), ["file", "branch"], "left_semi"
+            lookup(suspect, "suspect-branches"), ["file", "branch"], "left_semi"
         )
     return _findings(opened)
 
@@ -60,38 +72,57 @@ def _branch(span: int) -> Column:
 
 
 def _findings(leaves: DataFrame) -> DataFrame:
-    """Pair leaves up: first by place and digest, then by digest, and last by their record."""
-    twins = F.count("*").over(Window.partitionBy("file", "digest", "offset"))
-    copy = F.row_number().over(Window.partitionBy("file", "digest", "is_primary").orderBy("offset"))
-    by_digest = (
-        leaves.repartition("file", "digest")
-        .withColumn("twins", twins)
-        .where("twins = 1")
-        .withColumn("copy", copy)
-        .groupBy("file", "digest", "copy")
-        .agg(
-            F.min("record_id").alias("record_id"),
-            F.expr("min(offset) FILTER (WHERE is_primary) AS primary_offset"),
-            F.expr("min(length) FILTER (WHERE is_primary) AS primary_bytes"),
-            F.expr("min(offset) FILTER (WHERE NOT is_primary) AS replica_offset"),
-            F.expr("min(length) FILTER (WHERE NOT is_primary) AS replica_bytes"),
-        )
-        .withColumn("distance", F.expr("replica_offset - primary_offset"))
-        .withColumn("record_id", F.expr("if(distance IS NULL, record_id, NULL)"))
-    )
-    extents = {
-        f"{side}_{part}": total(f"{side}_{part}")
-        for side in ("primary", "replica")
-        for part, total in (("offset", F.min), ("bytes", F.sum))
-    }
+    leaf, is_primary = F.struct(*_LEAF), F.col("is_primary")
+    sides = F.when(is_primary, leaf).alias("ours"), F.when(~is_primary, leaf).alias("theirs")
+    pairs = leaves.select("file", *sides).distinct()
+    for fields in _PAIRINGS:
+        pairs = _paired(pairs, fields).where("NOT ours <=> theirs OR ours.fault IS NOT NULL")
+
     problem = """CASE
-        WHEN distance IS NOT NULL THEN 'moved'
-        WHEN replica_offset IS NULL THEN 'missing'
-        WHEN primary_offset IS NULL THEN 'extra'
+        WHEN nvl(ours.fault, theirs.fault) IS NOT NULL THEN 'unreadable'
+        WHEN theirs IS NULL THEN 'missing'
+        WHEN ours IS NULL THEN 'extra'
+        WHEN ours.digest = theirs.digest THEN 'moved'
         ELSE 'changed'
     END AS problem"""
+    # Neighbors that moved alike have the same gap to the bytes that moved alike before them.
+    distance = F.expr("theirs.offset - ours.offset")
+    branch = F.expr(f"ours.offset DIV {BRANCH_SPANS[-2]}")
+    alike = Window.partitionBy("file", "problem", distance, branch).orderBy("ours.offset")
+    gap = F.expr("ours.offset + ours.length") - F.sum("ours.length").over(alike)
+    is_moved = F.col("problem") == "moved"
+    place = F.array("ours.offset", "theirs.offset")
+    findings = pairs.selectExpr("*", problem).withColumns(
+        {
+            "record_id": F.when(~is_moved, F.coalesce("ours.record_id", "theirs.record_id")),
+            "place": F.when(is_moved, F.array(distance, branch, gap)).otherwise(place),
+        }
+    )
+    extents = [
+        F.expr(f"{total}({side}.{field}) AS {site}_{name}")
+        for site, side in (("primary", "ours"), ("replica", "theirs"))
+        for name, total, field in (
+            ("offset", "min", "offset"),
+            ("bytes", "sum", "length"),
+            ("fault", "min", "fault"),
+        )
+    ]
+    return findings.groupBy("file", "record_id", "problem", "place").agg(*extents).drop("place")
+
+
+def _paired(pairs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Rows (file, ours, theirs), with lone leaves that agree in `fields` paired up in order."""
+    leaf = F.coalesce("ours", "theirs")
+    is_lone = F.col("ours").isNull() | F.col("theirs").isNull()
+    # A row that takes no part gets a key of its own.
+    apart = F.when(~is_lone | leaf[fields[-1]].isNull(), F.array("ours.offset", "theirs.offset"))
+    key = F.struct(*[leaf[field].alias(field) for field in fields], apart.alias("apart"))
+    queue = Window.partitionBy("file", "key", F.col("ours").isNull()).orderBy(leaf["offset"])
     return (
-        by_digest.groupBy("file", "record_id", "distance")
-        .agg(*[column.alias(name) for name, column in extents.items()])
-        .selectExpr("file", "record_id", problem, *extents)
+        pairs.withColumn("key", key)
+        .repartition("file", "key")
+        .withColumn("turn", F.row_number().over(queue))
+        .groupBy("file", "key", "turn")
+        .agg(F.max("ours").alias("ours"), F.max("theirs").alias("theirs"))
+        .drop("key", "turn")
     )

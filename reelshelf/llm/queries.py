@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshelf.llm import bpe, decontamination, jaccard, language_id, licenses, pseudo_likelihood
+from reelshelf.llm import (
+    bpe,
+    decontamination,
+    fixity,
+    jaccard,
+    language_id,
+    licenses,
+    pseudo_likelihood,
+    warc,
+)
 from reelshelf.llm.arrays import flat_values
 from reelshelf.llm.runtime import batch_function
 from reelshelf.llm.sharding import assign_shards
@@ -166,3 +175,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("notices").alias("labels"),
         F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
     )
+
+
+def replica_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that differ, or can't be read, in the archive folders `primary` and `replica`."""
+    ranges = (warc.read_ranges(spark, f"{data_dir}/{site}") for site in ("primary", "replica"))
+    return fixity.locate_damage(*map(fixity.merkle_trees, ranges))

@@ -1,19 +1,29 @@
-"""Writing web pages as WARC 1.1 archives, and reading archives as ranges of bytes.
+"""Writing web pages as WARC 1.1 archives, and reading archives as ranges of their stored bytes.
 
-Both go through Spark's text format, which streams bytes unchanged on any Hadoop file system. A
-task holds one record at a time, however large the file.
+Spark's own readers decompress, drop byte order marks and skip empty and hidden files, any of which
+would hide damage. So tasks stream the files through Arrow's file systems, which reach shared
+mounts, HDFS, S3, GCS and Azure. A task holds a few megabytes, however large a file or record.
 """
 
 import re
+import uuid
+import zlib
+from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain, islice
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelshelf.llm.runtime import arrow_schema, lookup, map_rows, stage
+from reelshelf.llm.warc_ranges import BLANK_LINE, GZIP_WINDOW, ranges_of_extent
 from reelshelf.sources import files
 
-_RECORD_START = "WARC/1."
-_BLANK_LINE = "\r\n\r\n"
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_BYTES = 1 << 20
 _HEADER = "\r\n".join(
     [
         "WARC/1.1",
@@ -26,14 +36,19 @@ _HEADER = "\r\n".join(
         "Content-Length: %s",
     ]
 )
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.txt(\.gz)?")
+_INDEX = "record_id string, file string, offset long, length long"
+_RANGES = """
+    file string, extent long, offset long, length long, record_id string, digest binary,
+    fault string
+"""
 
 
 def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     """One row (page_id, record_id, record) for each row of `pages` (page_id, url, html).
 
     A null `html` is empty, and a null `url` is `about:blank`. Line breaks in a URL are escaped.
-    The record's id follows from the row, so a repeated row gives the same record again.
+    The record's id follows from the row, so a repeated row gives the same record again. Other
+    columns are ignored.
     """
     url = F.coalesce("url", F.lit("about:blank"))
     url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -44,74 +59,101 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     )
     date = F.lit(captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     header = F.format_string(_HEADER, "record_id", date, "url", "digest", F.octet_length("block"))
-    record = F.concat(header, F.lit(_BLANK_LINE), "block").alias("record")
+    record = F.concat(header, F.lit(BLANK_LINE.decode()), "block").alias("record")
     named = blocks.withColumn("digest", F.sha2("block", 256)).withColumn("record_id", record_id)
     return named.select("page_id", "record_id", record)
 
 
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that is named as for Spark, and the folder's path in it."""
+    file_system, location = files.resolve(spark, folder)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def write_archives(
     records: DataFrame, folder: str, compress: bool = True, records_per_file: int = 50_000
-) -> None:
-    """Write the column `record` to a new folder, as files `<task>-<number>.warc[.gz]`.
+) -> DataFrame:
+    """Write `records` (record_id, record) to a new folder, as files `<task>-<number>.warc[.gz]`.
 
-    Nothing is shuffled. A compressed file is a single gzip stream.
+    Returns the index (record_id, file, offset, length) by which any record can be read alone: in
+    a compressed file, each is a gzip member of its own. Null records are left out, and an empty
+    table gives an empty folder. Nothing is shuffled. A file gets its name only once it is whole,
+    so a task that is lost and run again leaves nothing behind.
     """
-    options = {
-        "lineSep": _BLANK_LINE,
-        "maxRecordsPerFile": records_per_file,
-        "compression": "gzip" if compress else "none",
-        "zlib.compress.level": "BEST_SPEED",
-    }
-    records.select("record").write.options(**options).text(folder)
-    spark = records.sparkSession
-    file_system, location = files.resolve(spark, folder)
-    for name in files.list_names(spark, folder):
-        if part := _PART_FILE.fullmatch(name):
-            archive = part.expand(r"/\1-\2.warc\3")
-            if not file_system.rename(location.suffix(f"/{name}"), location.suffix(archive)):
-                raise OSError(f"can't rename {name} in {folder}")
+    store, root = open_folder(records.sparkSession, folder)
+    if store.get_file_info(root).type != fs.FileType.NotFound:
+        raise FileExistsError(folder)
+    drafts = f"{root}/_drafts-{uuid.uuid4().hex}"
+    store.create_dir(drafts)
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        task = TaskContext.get()
+        for number, first in enumerate(rows):
+            name = f"{task.partitionId():05}-{number:03}.warc{'.gz' * compress}"
+            draft = f"{drafts}/{task.taskAttemptId()}"
+            with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+                for record_id, record in chain([first], islice(rows, records_per_file - 1)):
+                    stored = record + BLANK_LINE
+                    stored = _gzip_member(stored) if compress else stored
+                    yield record_id, name, stream.tell(), stream.write(stored)
+            store.move(draft, f"{root}/{name}")
+
+    rows = records.where("record IS NOT NULL").selectExpr("record_id", "binary(record) AS record")
+    try:
+        return stage(map_rows(rows, write, _INDEX), "archive-index")
+    finally:
+        store.delete_dir(drafts)
+
 
+def read_ranges(spark: SparkSession, folder: str, extent_bytes: int = 128 << 20) -> DataFrame:
+    """Every byte below `folder`, as ranges (file, offset, length, record_id, digest, fault).
 
-def read_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives below `folder` as consecutive ranges (file, offset, length, record_id, digest).
+    `file` is relative to `folder`. Offsets count stored bytes, and `digest` is their SHA-256. In a
+    `.warc` or `.warc.gz` file, a range is a record. Whatever can't be read as one has a `fault`
+    that says why, and reaches to the next record, so damage never spreads. Bytes that the store
+    fails to deliver have a fault and no digest. Other files, hidden ones too, are cut into plain
+    blocks. An empty file has one empty range, and an empty folder has none.
 
-    A range begins at every `WARC/1.`, so it is a whole record unless its content quotes that, and
-    no damaged header can derail the ranges after it. `file` is relative to `folder`, `digest` is
-    the range's SHA-256, and offsets count uncompressed bytes, after any byte order mark. A file
-    that can't be read or decompressed to its end has only the ranges before the fault.
+    Tasks share a large file in extents of `extent_bytes`, which changes no range of a sound file.
     """
-    file_system, location = files.resolve(spark, folder)
-    depth = file_system.makeQualified(location).depth()
-    options = {"lineSep": _RECORD_START, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    header = F.substring_index("value", _BLANK_LINE, 1)
-    content_length = F.regexp_extract(header, r"(?im)^Content-Length: *(\d{1,15})", 1)
-    pieces = (
-        spark.read.options(**options)
-        .text(folder)
-        .select(
-            F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", ""),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id(),
-            F.octet_length("value"),
-            F.octet_length(header) + len(_BLANK_LINE) + content_length.try_cast("long"),
-            F.regexp_extract(header, r"(?im)^WARC-Record-ID: *<([^>\s]+)>", 1),
-            F.unhex(F.sha2(F.concat(F.lit(_RECORD_START), "value"), 256)),
-        )
-        .toDF("file", "split", "position", "size", "declared_size", "declared_id", "digest")
+    store, root = open_folder(spark, folder)
+
+    def scan(extents: Iterator[tuple]) -> Iterator[tuple]:
+        for file, low, high in extents:
+            for found in ranges_of_extent(store, f"{root}/{file}", low, high):
+                yield file, low, *found
+
+    ranges = stage(map_rows(_extents(spark, store, root, extent_bytes), scan, _RANGES), "ranges")
+    # An extent that begins inside a record takes the records quoted in it for real ones.
+    earlier = Window.partitionBy("file").orderBy("extent").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranges.groupBy("file", "extent").agg(F.expr("max(offset + length) AS end"))
+    covered = ends.select("file", "extent", F.max("end").over(earlier).alias("covered"))
+    return (
+        ranges.join(lookup(covered, "extents"), ["file", "extent"])
+        .where("covered IS NULL OR offset + length > covered")
+        .drop("extent", "covered")
     )
 
-    in_order = Window.partitionBy("file").orderBy("split", "position")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # The reader cuts the marker off every piece but the first, which is empty in a sound file.
-    marker = F.when(F.row_number().over(in_order) > 1, len(_RECORD_START)).otherwise(0)
-    declared_end = F.col("offset") + len(_RECORD_START) + F.col("declared_size")
-    is_quoted = F.coalesce(F.col("offset") < F.max(declared_end).over(earlier), F.lit(False))
-    record_id = F.last("declared_id", ignorenulls=True).over(in_order)
+
+def _gzip_member(record: bytes) -> bytes:
+    deflater = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=GZIP_WINDOW)
+    return deflater.compress(record) + deflater.flush()
+
+
+def _extents(spark: SparkSession, store: fs.FileSystem, root: str, extent_bytes: int) -> DataFrame:
+    """The files below `root` in pieces (file, low, high), of which a task gets about one."""
+    sizes = {
+        entry.path.removeprefix(f"{root}/"): entry.size or 0
+        for entry in store.get_file_info(fs.FileSelector(root, recursive=True))
+        if entry.type != fs.FileType.Directory
+    }
+    listing = pa.table([list(sizes), list(sizes.values())], arrow_schema("file string, size long"))
+    work = sum(sizes.values()) + len(sizes) * min(_OPENING_BYTES, extent_bytes)
+    lows = f"explode(sequence(0L, greatest(size - 1, 0), {extent_bytes})) AS low"
     return (
-        pieces.withColumn("length", (F.col("size") + marker).cast("long"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-        .withColumn("declared_id", F.when(~is_quoted, F.col("declared_id")))
-        .withColumn("record_id", record_id)
-        .where("length > 0")
-        .selectExpr("file", "offset", "length", "nullif(record_id, '') AS record_id", "digest")
+        spark.createDataFrame(listing)
+        .selectExpr("*", lows)
+        .selectExpr("file", "low", f"least(low + {extent_bytes}, size) AS high")
+        .repartition(max(work // extent_bytes, spark.sparkContext.defaultParallelism))
     )

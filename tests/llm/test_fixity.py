@@ -2,26 +2,31 @@
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import datetime, timezone
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
-from reelshelf.llm import fixity, warc
+from reelshelf.llm import fixity, queries, warc
+from reelshelf.llm.warc_ranges import ranges_of_extent
 from tests.llm.support import frame, prose, with_clashes
 from tests.support.comparison import sorted_tuples
-from tests.support.sessions import settings
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
+QUOTED = "WARC/1.1\r\nWARC-Record-ID: <urn:quoted>\r\nContent-Length: 6\r\n\r\n漢字\r\n\r\n"
 ODD_PAGES = [
     (1, None, None),
     (None, "http://example.org/a\r\nContent-Length: 1", ""),
-    (3, "http://example.org/é", "WARC/1.1\r\nWARC-Record-ID: <urn:quoted>\r\n\r\n漢字\r\n\r\n"),
+    (3, "http://example.org/é", QUOTED * 3000 + "and so on"),
     (4, "http://example.org/", "twice"),
     (4, "http://example.org/", "twice"),
-    (5, "http://example.org/long", "long " * 100_000),
+    (5, "http://example.org/long", " ".join(prose(5, 200_000))),
+    (6, "http://example.org/last", "last"),
 ]
 
 
@@ -39,37 +44,71 @@ def parse(archive: bytes) -> list[tuple[int, str, bytes]]:
     return records
 
 
-def archived(spark, pages: list[tuple], folder: Path) -> bytes:
+def archived(spark, pages: list[tuple], folder: Path, compress: bool) -> list[tuple[str, bytes]]:
+    """Each record's id and stored bytes, read one by one through the index."""
     clashing = with_clashes(frame(spark, pages, PAGES), "record", "digest").coalesce(1)
-    warc.write_archives(warc.page_records(clashing, NOON), str(folder))
-    return gzip.decompress((folder / "00000-000.warc.gz").read_bytes())
+    index = warc.write_archives(warc.page_records(clashing, NOON), str(folder), compress)
+    return [
+        (record_id, (folder / file).read_bytes()[offset : offset + length])
+        for file, offset, length, record_id in sorted_tuples(index, *index.columns[1:], "record_id")
+    ]
 
 
-def trees_of(spark, folder: Path, archives: dict[str, bytes]):
-    for name, content in archives.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+def store(folder: Path, contents: dict[str, bytes]) -> str:
+    folder.mkdir(parents=True)
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content)
-    return fixity.merkle_trees(warc.read_ranges(spark, str(folder)))
+    return str(folder)
+
+
+def audit(spark, folder: Path, primary: dict[str, bytes], replica: dict[str, bytes]):
+    store(folder / "primary", primary)
+    store(folder / "replica", replica)
+    return queries.replica_damage(spark, str(folder))
+
+
+def flipped(content: bytes, bit: int) -> bytes:
+    return content[: bit // 8] + bytes([content[bit // 8] ^ 1 << bit % 8]) + content[bit // 8 + 1 :]
 
 
 @pytest.fixture(scope="module")
-def archive(spark, tmp_path_factory) -> bytes:
+def members(spark, tmp_path_factory) -> list[tuple[str, bytes]]:
     pages = [(n, f"http://example.org/{n}", " ".join(prose(n, 300))) for n in range(300)]
-    return archived(spark, pages, tmp_path_factory.mktemp("warc") / "out")
+    return archived(spark, pages, tmp_path_factory.mktemp("warc") / "out", compress=True)
+
+
+@pytest.fixture(scope="module")
+def packed(members) -> bytes:
+    return b"".join(member for _, member in members)
 
 
-def test_odd_pages_read_back_as_ranges_that_cover_every_byte(spark, tmp_path):
-    content = archived(spark, ODD_PAGES, tmp_path / "out")
-    records = parse(content)
-    assert [block for *_, block in records] == [(html or "").encode() for *_, html in ODD_PAGES]
+@pytest.fixture(scope="module")
+def archive(packed) -> bytes:
+    return gzip.decompress(packed)
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_odd_pages_read_back_as_one_range_each(spark, tmp_path, compress):
+    stored = archived(spark, ODD_PAGES, tmp_path / "new folder", compress)
+    records = [parse(gzip.decompress(data) if compress else data) for _, data in stored]
+    assert [block for ((*_, block),) in records] == [(p[2] or "").encode() for p in ODD_PAGES]
+
+    name = "00000-000.warc" + ".gz" * compress
+    assert [file.name for file in (tmp_path / "new folder").iterdir()] == [name]
+    offsets = accumulate((len(data) for _, data in stored), initial=0)
+    assert sorted_tuples(warc.read_ranges(spark, str(tmp_path / "new folder"), 100_000)) == [
+        (name, offset, len(data), record_id, hashlib.sha256(data).digest(), None)
+        for offset, (record_id, data) in zip(offsets, stored)
+    ]
 
-    (tmp_path / "out" / "plain.warc").write_bytes(content)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
-        ranges = sorted_tuples(warc.read_ranges(spark, str(tmp_path / "out")))
-    assert sum(length for _, _, length, *_ in ranges) == 2 * len(content)
-    for _, offset, length, record_id, digest in ranges:
-        assert digest == hashlib.sha256(content[offset : offset + length]).digest()
-        assert record_id == max(record for record in records if record[0] <= offset)[1]
+
+def test_files_are_limited_in_size_and_never_overwritten(spark, tmp_path):
+    records = warc.page_records(frame(spark, ODD_PAGES, PAGES).coalesce(1), NOON)
+    index = warc.write_archives(records, str(tmp_path / "out"), records_per_file=3)
+    assert [n for _, n in sorted_tuples(index.groupBy("file").count())] == [3, 3, 1]
+    with pytest.raises(FileExistsError):
+        warc.write_archives(records, str(tmp_path / "out"))
 
 
 def test_each_kind_of_damage_is_located(spark, archive, tmp_path):
@@ -83,10 +122,9 @@ def test_each_kind_of_damage_is_located(spark, archive, tmp_path):
         "new.warc": archive[: at[1]],
     }
     intact = {name: archive for name in damaged if name != "new.warc"}
-    primary = trees_of(spark, tmp_path / "a", intact | {"gone.warc": archive[: at[1]]})
-    findings = fixity.locate_damage(primary, trees_of(spark, tmp_path / "deep" / "b", damaged))
+    findings = audit(spark, tmp_path, intact | {"gone.warc": archive[: at[1]]}, damaged)
     assert sorted_tuples(findings, "file", "primary_offset", "problem", "record_id") == [
-        ("cut.warc", at[298], "changed", ids[298]),
+        ("cut.warc", at[298], "unreadable", ids[298]),
         ("cut.warc", at[299], "missing", ids[299]),
         ("gone.warc", 0, "missing", ids[0]),
         ("lost.warc", at[50], "missing", ids[50]),
@@ -96,19 +134,82 @@ def test_each_kind_of_damage_is_located(spark, archive, tmp_path):
         ("swapped.warc", 0, "moved", None),
         ("swapped.warc", at[1], "moved", None),
     ]
-    # Below equal roots nothing is read, so not even the loss of all leaves shows.
-    assert fixity.locate_damage(primary, primary.where("level > 0")).collect() == []
 
 
-def test_a_cut_off_compressed_file_is_read_up_to_the_fault(spark, archive, tmp_path):
-    packed = gzip.compress(archive)
-    (tmp_path / "cut.warc.gz").write_bytes(packed[: len(packed) // 2])
-    found = sorted_tuples(warc.read_ranges(spark, str(tmp_path)), "offset", "record_id")
-    assert 100 < len(found) < 160
-    assert found == [record[:2] for record in parse(archive)[: len(found)]]
+def test_damage_that_a_text_reader_would_hide_is_reported(spark, archive, members, tmp_path):
+    at, (first, second) = [offset for offset, *_ in parse(archive)], [m for _, m in members[:2]]
+    both = {"halved.warc.gz": first + second[:400], "empty.warc.gz": b"", "notes.txt": b"equal"}
+    primary = both | {"junk.warc.gz": b"one thing", "marked.warc": archive, "lacking.warc": b""}
+    primary |= {"_hidden.warc": archive[: at[1]], ".index": b"a"}
+    replica = both | {"junk.warc.gz": b"another", "marked.warc": b"\xef\xbb\xbf" + archive}
+    replica |= {"_hidden.warc": archive[:999], ".index": b"b"}
+    findings = audit(spark, tmp_path, primary, replica).selectExpr(
+        "file", "problem", "replica_offset", "isnotnull(primary_fault)", "isnotnull(replica_fault)"
+    )
+    assert sorted_tuples(findings) == [
+        (".index", "changed", 0, False, False),
+        ("_hidden.warc", "unreadable", 0, False, True),
+        ("halved.warc.gz", "unreadable", len(first), True, True),
+        ("junk.warc.gz", "unreadable", 0, True, True),
+        ("lacking.warc", "missing", None, False, False),
+        ("marked.warc", "moved", 3, False, False),
+        ("marked.warc", "unreadable", 0, False, True),
+    ]
+
+
+def test_one_flipped_bit_of_a_compressed_file_names_one_record(spark, members, tmp_path):
+    (_, before), (record_id, member), (_, after) = members[:3]
+    bits = [*range(0, 800, 7), *range(800, 8 * len(member), 97), 8 * len(member) - 1]
+    replica = {f"{bit}.warc.gz": before + flipped(member, bit) + after for bit in bits}
+    findings = audit(spark, tmp_path, dict.fromkeys(replica, before + member + after), replica)
+    found = sorted_tuples(findings, "file", "record_id", "replica_offset", "replica_bytes")
+    assert found == [(name, record_id, len(before), len(member)) for name in sorted(replica)]
+
+
+def test_random_damage_is_found_wherever_bytes_differ(spark, archive, packed, tmp_path):
+    generator, primary, replica = random.Random(6), {}, {}
+    for n in range(60):
+        name, content = [(f"{n}.warc", archive), (f"{n}.warc.gz", packed), (f"{n}", packed)][n % 3]
+        primary[name] = content
+        for _ in range(n % 4):
+            at, lost = generator.randrange(len(content)), generator.choice([0, 1, 1, 30, 5000])
+            put = generator.randbytes(generator.choice([lost, lost, 0, 2]))
+            content = content[:at] + put + content[at + lost :]
+        replica[name] = content
+    findings = audit(spark, tmp_path, primary, replica).collect()
+    assert {row.file for row in findings} == {n for n in primary if primary[n] != replica[n]}
+
+    # Fetching only the reported records from the primary repairs the replica.
+    for name, content in primary.items():
+        repaired = bytearray(replica[name].ljust(len(content))[: len(content)])
+        for row in findings:
+            if row.file == name and row.primary_offset is not None:
+                place = slice(row.primary_offset, row.primary_offset + row.primary_bytes)
+                moved = replica[name][row.replica_offset or 0 :][: row.primary_bytes]
+                repaired[place] = moved if row.problem == "moved" else content[place]
+                assert content[place] != replica[name][place]
+        assert repaired == content, name
+
+
+def test_a_file_that_the_store_cannot_deliver_is_a_fault(tmp_path):
+    (found,) = ranges_of_extent(fs.LocalFileSystem(), str(tmp_path / "vanished.warc"), 100, 250)
+    assert found[:4] == (100, 150, None, None) and "vanished.warc" in found.fault
+
+
+def test_repeated_rows_and_other_columns_change_no_finding(spark, archive, tmp_path):
+    ranges = warc.read_ranges(spark, store(tmp_path / "site", {"a.warc": archive}))
+    clashes = ("level", "branch", "is_primary", "key")
+    trees = fixity.merkle_trees(ranges)
+    again = fixity.merkle_trees(with_clashes(ranges.union(ranges).where("offset > 0"), *clashes))
+    findings = fixity.locate_damage(with_clashes(trees.union(trees), *clashes[1:]), again)
+    assert sorted_tuples(findings, "problem", "primary_bytes") == [("missing", parse(archive)[1][0])]
+    # Below equal roots nothing is read, so not even the loss of all leaves shows.
+    assert fixity.locate_damage(trees, trees.where("level > 0")).collect() == []
 
 
-def test_replicas_of_an_empty_table_agree(spark, tmp_path):
-    assert archived(spark, [], tmp_path / "out") == b""
-    trees = trees_of(spark, tmp_path / "out", {})
-    assert fixity.locate_damage(trees, trees).collect() == []
+def test_replicas_of_an_empty_table_agree_and_an_absent_one_is_an_error(spark, tmp_path):
+    assert archived(spark, [], tmp_path / "primary", compress=True) == []
+    with pytest.raises(FileNotFoundError):
+        warc.read_ranges(spark, str(tmp_path / "replica"))
+    store(tmp_path / "replica", {})
+    assert queries.replica_damage(spark, str(tmp_path)).collect() == []
