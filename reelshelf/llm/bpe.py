@@ -7,9 +7,7 @@ tokenizer encodes that table, and two joins bring the ids back to their position
 - The others are joined by shuffle. Meanwhile a text waits as a compact list of word numbers.
 """
 
-import json
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +28,7 @@ from reelshelf.llm.arrays import (
     unpack,
 )
 from reelshelf.llm.runtime import batch_function, frequency_tier, lowest_tier_within, stage, text_of
+from reelshelf.llm.vocabularies import byte_level_pieces, encode_each, load_byte_level
 from reelshelf.sources.scratch import release
 
 # Common words are numbered from 1.
@@ -49,7 +48,7 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
     if not 0 <= broadcast_words <= LARGEST_PACKED:
         raise ValueError(f"broadcast_words must be between 0 and {LARGEST_PACKED}")
     context = documents.sparkSession.sparkContext
-    tokenizer = _load(tokenizer_file)
+    tokenizer = load_byte_level(tokenizer_file)
     texts = documents.select("doc_id", _split(text_of(), tokenizer).alias("words"))
 
     word_table = stage(_word_table(texts, context.broadcast(tokenizer)), "words")
@@ -80,7 +79,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     and bytes that aren't UTF-8 become U+FFFD.
     """
     spark = encoded.sparkSession
-    piece_table = spark.sparkContext.broadcast(_piece_table(_load(tokenizer_file)))
+    piece_table = spark.sparkContext.broadcast(byte_level_pieces(load_byte_level(tokenizer_file)))
 
     def decode_some(token_ids: pa.Array) -> pa.Array:
         pieces = piece_table.value
@@ -96,25 +95,6 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("text", batch_function(spark, join_pieces, "string")("token_ids"))
 
 
-def _load(tokenizer_file: str) -> Tokenizer:
-    """The tokenizer, if it is of the kind whose tokens never reach across the cuts of `_split`."""
-    config = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    splitter = config["pre_tokenizer"] or {}
-    if (
-        config["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(
-            added["lstrip"] or added["rstrip"] or added["single_word"]
-            or any(map(str.isspace, added["content"]))
-            for added in config["added_tokens"]
-        )
-    ):
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
-    return Tokenizer.from_str(json.dumps(config | {"truncation": None, "padding": None}))
-
-
 def _split(text: Column, tokenizer: Tokenizer) -> Column:
     """Cut a text where the tokenizer always does: before white space and after letters.
 
@@ -138,7 +118,7 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def encode_words(words: pa.Array) -> pa.Array:
         parts = slices_of(pc.binary_length(words).to_numpy(), _BYTES_ENCODED_AT_ONCE)
-        return pa.concat_arrays([_encode_each(words[rows], tokenizer.value) for rows in parts])
+        return pa.concat_arrays([encode_each(words[rows], tokenizer.value) for rows in parts])
 
     ids = batch_function(texts.sparkSession, encode_words, "array<int>")
     tier = frequency_tier("word", "count")
@@ -148,13 +128,6 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return counted.select("word", ids("word").alias("ids"), tier.alias("tier"))
 
 
-def _encode_each(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    """The ids of each word. Batch encoding would start a thread, and a cache, for every core."""
-    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return list_array(offsets, pa.array(encoding.ids, pa.int32()))
-
-
 def _number_words(texts: DataFrame, common_words: Broadcast) -> DataFrame:
     """Each text as the `numbers` of its words, and the `rare_words` that have no number."""
 
@@ -188,17 +161,3 @@ def _fill_in_ids(numbered: DataFrame, common_ids: Broadcast) -> DataFrame:
 
     token_ids = batch_function(numbered.sparkSession, fill_in, "array<int>")
     return numbered.select("doc_id", token_ids("numbers", "rare_ids").alias("token_ids"))
-
-
-def _piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
-    """The bytes that each id stands for."""
-    # Pieces spell a visible Latin-1 byte as itself, and the others in order from U+0100.
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = sorted(set(range(256)) - set(visible))
-    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    vocabulary = tokenizer.get_vocab()
-    pieces = [
-        bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
-        for piece in vocabulary
-    ]
-    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})

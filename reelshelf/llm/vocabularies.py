@@ -1,9 +1,16 @@
 """Finding and reading the files of public tokenizers."""
 
 import base64
+import json
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from reelshelf.llm.arrays import list_array
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names.
@@ -17,3 +24,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each piece in a file with one piece in Base64, and its rank, per line."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
+
+
+def load_byte_level(tokenizer_file: str, special_tokens: bool = True) -> Tokenizer:
+    """The tokenizer, if it is of the kind whose tokens never reach from one word into the next.
+
+    Without `special_tokens`, their strings are ordinary text.
+    """
+    config = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+    splitter = config["pre_tokenizer"] or {}
+    if (
+        config["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(
+            added["lstrip"] or added["rstrip"] or added["single_word"]
+            or any(map(str.isspace, added["content"]))
+            for added in config["added_tokens"]
+        )
+    ):
+        raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
+    if not special_tokens:
+        config["added_tokens"] = [added for added in config["added_tokens"] if not added["special"]]
+    return Tokenizer.from_str(json.dumps(config | {"truncation": None, "padding": None}))
+
+
+def encode_each(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each word. Batch encoding would start a thread, and a cache, for every core."""
+    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return list_array(offsets, pa.array(encoding.ids, pa.int32()))
+
+
+def byte_level_pieces(tokenizer: Tokenizer) -> pa.RecordBatch:
+    """The bytes that each id stands for."""
+    # Pieces spell a visible Latin-1 byte as itself, and the others in order from U+0100.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    hidden = sorted(set(range(256)) - set(visible))
+    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    vocabulary = tokenizer.get_vocab()
+    pieces = [
+        bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
+        for piece in vocabulary
+    ]
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
