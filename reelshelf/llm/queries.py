@@ -1,12 +1,15 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
-The tables are `documents` (doc_id, text, lang), `benchmark` (item_id, text) and `embeddings`
-(vec_id, embedding, label), each as `<name>.parquet`. Vocabularies come from TOKENIZER_DIR. The SQL
-beside a query states its result a second time, for DuckDB, so that tests can compare the two.
+The tables are `documents` (doc_id, text, lang), `benchmark` (item_id, text), `embeddings` (vec_id,
+embedding, label), `conversations` (conv_id, turn, role, text) and `edits` (doc_id, seq, start,
+deleted, inserted), each as `<name>.parquet`. Vocabularies come from TOKENIZER_DIR. The SQL beside
+a query states its result a second time, for DuckDB, so that tests can compare the two.
 """
 
 import hashlib
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +22,14 @@ from reelshelf.llm import (
     jaccard,
     language_id,
     licenses,
+    pair_index,
     pseudo_likelihood,
+    quality_rules,
     warc,
 )
 from reelshelf.llm.arrays import flat_values
-from reelshelf.llm.runtime import batch_function
+from reelshelf.llm.prefix_trie import PrefixTrie, gather_conversations, prefix_trie
+from reelshelf.llm.runtime import batch_function, map_rows, stage
 from reelshelf.llm.sharding import assign_shards
 from reelshelf.llm.vector_dedup import near_duplicate_vectors
 from reelshelf.llm.vocabularies import vocabulary_file
@@ -31,6 +37,7 @@ from reelshelf.llm.vocabularies import vocabulary_file
 BPE_TOKENIZER = "byte_bpe_50k.json"
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 TRAINING_SHARDS = 40
 
 
@@ -181,3 +188,109 @@ def replica_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that differ, or can't be read, in the archive folders `primary` and `replica`."""
     ranges = (warc.read_ranges(spark, f"{data_dir}/{site}") for site in ("primary", "replica"))
     return fixity.locate_damage(*map(fixity.merkle_trees, ranges))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with its members and what sharing it saves."""
+    conversations = gather_conversations(read_table(spark, data_dir, "conversations"))
+    return describe_trie(prefix_trie(conversations))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The nodes with `ends_sha256`: of the ids that end there, ascending and joined by commas.
+
+    The lists of a node stream through the hash one by one, so none has to be held whole.
+    """
+
+    def hash_ends(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, lists in groupby(rows, itemgetter(0, 1)):
+            digest = hashlib.sha256(next(lists)[2].encode())
+            for *_, ids in lists:
+                digest.update(f",{ids}".encode())
+            yield *node, digest.hexdigest()
+
+    node = ["conv_id", "depth"]
+    in_order = trie.endings.repartition(*node).sortWithinPartitions(*node, "ends")
+    listed = in_order.selectExpr(*node, "array_join(CAST(ends AS array<string>), ',') AS ids")
+    digests = map_rows(listed, hash_ends, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest())
+
+
+# Follows a table `paths` (conv_id, turns), where turns are a list of (role, text).
+PREFIX_TRIE_SQL = """
+, members AS (
+    SELECT conv_id, depth, turns[1:depth] AS prefix, depth = len(turns) AS is_end
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM paths)
+), nodes AS (
+    SELECT prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        (count(*) - 1) * coalesce(strlen(prefix[-1].text), 0) AS saved,
+        string_agg(conv_id, ',' ORDER BY conv_id) FILTER (is_end) AS ends
+    FROM members GROUP BY prefix, depth
+), linked AS (
+    SELECT node.*, count(child.depth) AS n_children
+    FROM nodes node LEFT JOIN (FROM nodes WHERE depth > 0) child
+        ON child.prefix[1:child.depth - 1] = node.prefix
+    GROUP BY ALL
+), subtrees AS (
+    SELECT prefix[1:top] AS top_prefix, count_if(n_children = 0) AS n_leaves, sum(saved) AS saved
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM linked) GROUP BY ALL
+)
+SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs, n_children,
+    n_leaves::BIGINT AS n_leaves, subtrees.saved::BIGINT AS saved_tokens,
+    sha256(coalesce(node.ends, '')) AS ends_sha256
+FROM linked node JOIN subtrees ON top_prefix = node.prefix
+LEFT JOIN nodes parent
+    ON parent.depth = node.depth - 1 AND parent.prefix = node.prefix[1:node.depth - 1]
+"""
+CONVERSATIONS_SQL = """
+SELECT conv_id, list(
+    {'role': coalesce(role, ''), 'text': coalesce(text, '')}
+    ORDER BY turn NULLS FIRST, coalesce(role, ''), coalesce(text, '')
+) AS turns
+FROM conversations WHERE conv_id IS NOT NULL GROUP BY conv_id
+"""
+CONVERSATION_PREFIXES_SQL = f"WITH paths AS ({CONVERSATIONS_SQL}){PREFIX_TRIE_SQL}"
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus.
+
+    `groups_sha256` is the digest of its groups, or empty if it has no tokens.
+    """
+
+    def hash_groups(groups: pa.Array) -> pa.Array:
+        texts = (text.as_buffer() for text in groups)
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts])
+
+    documents = read_table(spark, data_dir, "documents")
+    tokenizers = map(vocabulary_file, (BPE_TOKENIZER, PIECE_MODEL))
+    index = pair_index.index_pairs(documents, *tokenizers, condense=hash_groups)
+    scored = pair_index.score_documents(index, pair_index.pair_counts(index))
+    counts = scored.drop("groups", "document_sum").columns
+    return scored.selectExpr(*counts, "groups AS groups_sha256", "document_sum")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main measurements, and the verdicts of the first and the latest policy.
+
+    Where one rule decides against a document, `n_rescued` says how many of the whole corpus
+    would be kept without that rule.
+    """
+    ledger = stage(quality_rules.rule_ledger(read_table(spark, data_dir, "documents")), "ledger")
+    ablations = quality_rules.rule_ablations(ledger).withColumnRenamed("rule", "decisive_rule")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = ~quality_rules.POLICIES[1].keeps(F.col("failures"))
+    return (
+        quality_rules.apply_policy(ledger)
+        .join(F.broadcast(ablations), "decisive_rule", "left")
+        .select(
+            "doc_id",
+            *measures,
+            base_failed.alias("base_failed"),
+            "kept",
+            "failures",
+            F.array_join("failed_rules", ",").alias("failed_rules"),
+            "decisive_rule",
+            "n_rescued",
+        )
+    )

@@ -3,7 +3,9 @@
 import random
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 
 ODD_TEXTS = [
@@ -47,6 +49,14 @@ def prose(seed: int, length: int, syllables: str = "ka ri to mu sen lo vi pa ne
     return ["".join(generator.choices(parts, k=generator.randint(1, 4))) for _ in range(length)]
 
 
+def sql_tuples(data_dir: str, table: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that reads one table of a folder."""
+    path = Path(data_dir, f"{table}.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(table)
+        return connection.sql(statement).fetchall()
+
+
 def components(ids, is_link) -> dict:
     """The smallest id that each id reaches, by trying all pairs."""
     smallest = {one: one for one in ids}
