@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once into a scratch table and read from there.
 
     The table outlives any executor, cuts the lineage and has a known size. The last matters on
@@ -48,7 +48,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.options(**files.UNMARKED).parquet(path)
+    frame.write.options(**files.UNMARKED).parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(frame.schema).parquet(path)
     with _lock:
         _table_paths[table] = path
