@@ -4,14 +4,13 @@ Each token in turn is hidden and predicted from both of its sides, and a text's
 those log-probabilities. Per token, scrambled text scores lower than fluent text, and repetitive
 spam higher, so a filter should cut both tails.
 
-Tokens are lower-cased words and single ASCII punctuation marks. The network tells the commonest
-apart. Any other is predicted as the rare token, and then as one of the `rare_words`, which are
-counted over the whole corpus however many they are.
+Tokens are lower-cased words and single ASCII punctuation marks. The commonest have an output of the
+network to themselves. Any other has a hashed one, which the network predicts from the context just
+the same. The few words that share one are told apart by their counts over the whole corpus.
 """
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,55 +18,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import WHITE_SPACE, flat_values, list_array, split_words, sum_runs
-from reelshelf.llm.rare_words import Lexicon, fit_rare_words
+from reelshelf.llm.arrays import WHITE_SPACE, list_array, pack, split_words, sum_runs
+from reelshelf.llm.lane_training import padded, train
+from reelshelf.llm.rare_words import BUCKET_CLASSES, Lexicon, Spelled, fit_rare_words
 from reelshelf.llm.runtime import lookup, map_batches, stage, stage_and_measure, text_of
-from reelshelf.llm.window_network import REACH, WindowNetwork
+from reelshelf.llm.window_network import FREQUENCY_CLASSES, WindowNetwork, frequency_classes
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.sources.scratch import release
 
-_RARE = 0
 _PUNCTUATION = string.punctuation.encode()
-_TRAINING_BATCH = 2048
 _SCORING_BATCH = 65_536
-_LEARNING_RATE = 0.1
-_WEIGHTS_PER_BLOCK = 2048
 _SCORES = "text_key long, tokens long, total double, lacking array<long>"
-_BLOCKS = "block long, examples long, sums array<float>"
 
 
 @dataclass(frozen=True)
 class TokenPredictor:
-    # Word n of the vocabulary is token n + 1.
+    # Word n of the vocabulary is token n. The buckets of all other words follow.
     vocabulary: pa.Array
     network: WindowNetwork
     weights: np.ndarray
 
-    def tokenize(self, words: pa.DictionaryArray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The tokens of a batch, with padding around each text, and the places of its words."""
-        known = pc.add(pc.index_in(words.dictionary, self.vocabulary), 1).fill_null(_RARE)
-        texts_begun = np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
-        places = np.arange(len(words)) + REACH * texts_begun
-        tokens = np.full(len(words) + REACH * len(bounds), self.network.padding, np.int32)
-        tokens[places] = known.take(words.indices)
-        return tokens, places
-
     def score(self, texts: pa.Array, lexicon: Lexicon) -> dict:
         """Each text's `tokens`, their `total` score, and the words whose gains it is `lacking`."""
         words, bounds = _words(texts)
-        tokens, places = self.tokenize(words, bounds)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        as_rare, hashes, is_lacking = lexicon.look_up(distinct)
-        codes, is_rare = words.indices.to_numpy(), tokens[places] == _RARE
-        scores = as_rare[codes] * is_rare
+        distinct, codes = Spelled.of(words.dictionary), words.indices.to_numpy()
+        own = _tokens_of(words.dictionary, distinct, self.vocabulary)
+        in_bucket, is_lacking = lexicon.look_up(distinct)
+        is_rare = own >= len(self.vocabulary)
+        scores = (in_bucket * is_rare)[codes]
+        tokens, places = padded(self.network, own[codes], bounds)
         for start in range(0, len(places), _SCORING_BATCH):
             some = slice(start, start + _SCORING_BATCH)
             scores[some] += self.network.log_probabilities(self.weights, tokens, places[some])
-        lacking = np.flatnonzero(is_lacking[codes] & is_rare)
+        lacking = np.flatnonzero((is_lacking & is_rare)[codes])
+        hashes = distinct.hashes[codes[lacking]]
         return {
             "tokens": np.diff(bounds),
             "total": sum_runs(scores, bounds),
-            "lacking": list_array(np.searchsorted(lacking, bounds), hashes[codes[lacking]]),
+            "lacking": list_array(np.searchsorted(lacking, bounds), hashes),
         }
 
 
@@ -82,36 +70,41 @@ class MaskedModel:
 def fit_masked_model(
     documents: DataFrame,
     vocabulary_size: int = 8192,
-    mask_rate: float = 0.15,
     epochs: int = 1,
-    steps_per_epoch: int = 4,
+    lane_tokens: int = 1 << 18,
     broadcast_words: int = 500_000,
 ) -> MaskedModel:
-    """Count the words of every `text`, and train on `mask_rate` of the tokens of every text.
+    """Count the words of every `text`, and train on every token of every distinct one.
 
-    An epoch deals the texts into `steps_per_epoch` parts. In a step, each task trains its own copy
-    of the weights on its share of one part, and the copies are averaged. The weights therefore
-    depend a little on how `documents` is partitioned. Null and empty texts teach nothing.
+    But for rounding, the model depends on the texts alone, not on their order or partitioning.
+    Null and empty texts teach nothing, and the model of an empty table goes by spelling alone.
 
-    The network tells `vocabulary_size` words apart, and the counts all others. `broadcast_words`
-    bounds the part of the counts that every task holds, and never changes a score.
+    `vocabulary_size` words get an output of their own. A task trains on `lane_tokens` at a time,
+    or on a longer text whole. `broadcast_words` bounds the part of the counts that every task
+    holds, and never changes a score.
     """
     texts = documents.select(text_of().alias("text"))
     counts = map_batches(texts, _count_words, "word binary, n long")
     counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
     counts, total = stage_and_measure(counts, "word-counts", "sum(n)")
-    vocabulary = {bytes(word): n for word, n in _commonest(counts, vocabulary_size)}
-    lexicon, stored_words = fit_rare_words(counts, vocabulary, broadcast_words)
+    common = {bytes(word): n for word, n in _commonest(counts, vocabulary_size)}
+    lexicon, stored_words = fit_rare_words(counts, common, broadcast_words)
     release(counts)
 
-    network = WindowNetwork(np.array([total - sum(vocabulary.values()), *vocabulary.values()]))
-    words = pa.array(list(vocabulary), pa.large_binary())
-    predictor = TokenPredictor(words, network, network.initial_weights())
-    part = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
-    for step in range(epochs * steps_per_epoch):
-        share = texts.where(part == step % steps_per_epoch)
-        predictor = _trained(predictor, share, mask_rate, step)
-    return MaskedModel(predictor, lexicon, stored_words)
+    vocabulary, common_counts = pa.array(list(common), pa.large_binary()), list(common.values())
+    network = WindowNetwork(
+        np.append(common_counts, lexicon.buckets.occurrences),
+        np.append(frequency_classes(common_counts), FREQUENCY_CLASSES + BUCKET_CLASSES),
+    )
+
+    def tokenize(batch: pa.RecordBatch) -> dict:
+        words, bounds = _words(batch["text"].unique())
+        own = _tokens_of(words.dictionary, Spelled.of(words.dictionary), vocabulary)
+        return {"tokens": pack(own[words.indices.to_numpy()], bounds)}
+
+    tokenized = map_batches(texts, tokenize, "tokens binary")
+    weights = train(network, tokenized, total, lane_tokens, epochs)
+    return MaskedModel(TokenPredictor(vocabulary, network, weights), lexicon, stored_words)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -119,7 +112,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     They are `n_tokens`, the `pseudo_log_likelihood` in nats, and `log_perplexity`, the nats that a
     token costs on average. A null text, or one without tokens, has 0, 0 and null. Texts are told
-    apart by 64-bit hashes, so copies score alike whatever their other columns hold.
+    apart by 64-bit hashes, so copies score alike whatever their other columns hold. The work on a
+    text grows in step with its length, and an empty table stays empty.
     """
     rows = documents.drop("n_tokens", "pseudo_log_likelihood", "log_perplexity")
     # With the key as a column, a caller who drops the texts never shuffles them.
@@ -158,6 +152,11 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return split_words(pc.utf8_lower(texts), WHITE_SPACE, _PUNCTUATION)
 
 
+def _tokens_of(words: pa.Array, spelled: Spelled, vocabulary: pa.Array) -> np.ndarray:
+    places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+    return np.where(places < 0, len(vocabulary) + spelled.buckets, places).astype(np.int32)
+
+
 def _count_words(batch: pa.RecordBatch) -> dict:
     words, _ = _words(batch["text"])
     return {"word": words.dictionary.cast(pa.binary()), "n": np.bincount(words.indices.to_numpy())}
@@ -171,53 +170,3 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
         if (contenders := contenders + words) >= size:
             break
     return counts.where(tier >= lowest).orderBy(F.desc("n"), "word").take(size)
-
-
-def _trained(
-    model: TokenPredictor, texts: DataFrame, mask_rate: float, step: int
-) -> TokenPredictor:
-    """The model after one pass of AdaGrad over `texts` in each task, averaged over the tasks."""
-    rate = np.float32(_LEARNING_RATE / np.sqrt(1 + step))
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random, examples = np.random.default_rng(step), 0
-        weights, squares = model.weights.copy(), np.ones_like(model.weights)
-        for batch in batches:
-            tokens, places = model.tokenize(*_words(batch["text"]))
-            masked = random.permutation(places[random.random(len(places)) < mask_rate])
-            examples += len(masked)
-            for start in range(0, len(masked), _TRAINING_BATCH):
-                gradient, some = np.zeros_like(weights), masked[start : start + _TRAINING_BATCH]
-                model.network.log_probabilities(weights, tokens, some, gradient)
-                squares += gradient * gradient
-                gradient /= np.sqrt(squares)
-                weights += rate * gradient
-        if examples:
-            offsets = np.append(np.arange(0, len(weights), _WEIGHTS_PER_BLOCK), len(weights))
-            blocks = np.arange(len(offsets) - 1)
-            sums = list_array(offsets, weights * examples)
-            yield pa.record_batch(
-                {"block": blocks, "examples": np.full_like(blocks, examples), "sums": sums}
-            )
-
-    copies = texts.mapInArrow(train, _BLOCKS)
-    totals = copies.repartition("block").mapInArrow(_add_blocks, _BLOCKS).toArrow()
-    if not len(totals):
-        return model
-    sums, _ = flat_values(totals.sort_by("block")["sums"])
-    return replace(model, weights=sums / totals["examples"][0].as_py())
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' copies of each block as they stream by."""
-    totals = {}
-    for batch in batches:
-        sums, offsets = flat_values(batch["sums"])
-        copies = np.split(sums.astype(np.float64), offsets[1:-1])
-        for block, n, copy in zip(batch["block"].tolist(), batch["examples"].tolist(), copies):
-            examples, total = totals.get(block, (0, 0))
-            totals[block] = (examples + n, total + copy)
-    for block, (examples, total) in totals.items():
-        yield pa.record_batch(
-            {"block": [block], "examples": [examples], "sums": [total.astype(np.float32)]}
-        )

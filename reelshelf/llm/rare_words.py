@@ -1,9 +1,13 @@
-"""The probabilities of the words that a network's vocabulary has no room for.
+"""The words that share a network's hashed outputs, and how they are told apart within one.
 
-They come from exact counts over the whole corpus, by absolute discounting (Ney, Essen and Kneser,
-1994). Each distinct word gives up one occurrence, and that mass is shared out among all possible
-words by their spelling. So junk that occurs once gets no credit for having been counted, and any
-word that recurs has a `gain`: the nats by which it is likelier than its spelling.
+Such an output is a bucket. A word's first two bytes pick the bucket's class, which so tells of its
+script and language, and its hash picks the bucket in that class.
+
+Within a bucket, probabilities come from exact counts over the whole corpus, by absolute
+discounting (Ney, Essen and Kneser, 1994). Each distinct word gives up one occurrence, and that
+mass is shared out among all possible words by their spelling. So junk that occurs once gets no
+credit for having been counted, and any word that recurs has a `gain`: the nats by which it is
+likelier than its spelling.
 
 The table of gains grows with the corpus. Its commonest words, which are all the hot keys, are
 broadcast. The others stay in shared storage and are joined by shuffle. Both go by 64-bit hashes.
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,37 +26,65 @@ from pyspark.sql import functions as F
 from reelshelf.llm.arrays import sum_runs
 from reelshelf.llm.runtime import frequency_tier, lowest_tier_within, map_batches, stage
 
+_CLASS_BITS = 5
+_BUCKETS_PER_CLASS = 128
+BUCKET_CLASSES = np.arange(_BUCKETS_PER_CLASS << _CLASS_BITS) // _BUCKETS_PER_CLASS
+
 
 @dataclass(frozen=True)
-class Spelling:
-    # The space stands for a word's end.
-    byte_log_probabilities: np.ndarray
-    # Of the mass that is shared out by spelling.
-    log_share: float
+class Spelled:
+    """Words as their `letters` in a row, each ended by a space, with their hashes and buckets."""
 
-    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+    letters: np.ndarray
+    offsets: np.ndarray
+    hashes: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "Spelled":
+        words = words.to_numpy(zero_copy_only=False).tolist()
         letters = np.frombuffer(b" ".join([*words, b""]), np.uint8)
         offsets = np.append(0, np.flatnonzero(letters == ord(" ")) + 1)
-        return self.log_share + sum_runs(self.byte_log_probabilities[letters], offsets)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
+        classes = _class_of(letters[offsets[:-1]], letters[offsets[:-1] + 1])
+        buckets = classes * _BUCKETS_PER_CLASS + hashes % _BUCKETS_PER_CLASS
+        return cls(letters, offsets, hashes, buckets)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The `distinct` words and the `occurrences` in each bucket, and how common each byte is."""
+
+    distinct: np.ndarray
+    occurrences: np.ndarray
+    byte_shares: np.ndarray
+
+    def log_spelled_counts(self, words: Spelled) -> np.ndarray:
+        """Each word's part of the occurrences that its bucket's words gave up, and of one more."""
+        classes = _class_of(*np.indices((256, 256))).ravel()
+        by_class = np.bincount(classes, np.outer(self.byte_shares, self.byte_shares).ravel())
+        by_bucket = by_class[BUCKET_CLASSES] / _BUCKETS_PER_CLASS
+        spelling = sum_runs(np.log(self.byte_shares)[words.letters], words.offsets)
+        in_bucket = np.minimum(spelling - np.log(by_bucket)[words.buckets], 0)
+        return in_bucket + np.log1p(self.distinct)[words.buckets]
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows: how to spell, and the sorted hashes and gains of `common` words."""
+    """What every task knows: the buckets, and the sorted hashes and gains of `common` words."""
 
-    spelling: Spelling
+    buckets: Buckets
     common: Broadcast
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's log-probability among the rare ones, its hash, and if its gain is lacking."""
+    def look_up(self, words: Spelled) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log-probability within its bucket, and whether that may lack a gain."""
         known, gains = self.common.value
-        hashes = _hashes(words)
-        places = np.searchsorted(known, hashes)
+        places = np.searchsorted(known, words.hashes)
         is_known = places < len(known)
-        is_known[is_known] = known[places[is_known]] == hashes[is_known]
-        log_probabilities = self.spelling.log_probabilities(words)
-        log_probabilities[is_known] += gains[places[is_known]]
-        return log_probabilities, hashes, ~is_known
+        is_known[is_known] = known[places[is_known]] == words.hashes[is_known]
+        log_counts = self.buckets.log_spelled_counts(words)
+        log_counts[is_known] += gains[places[is_known]]
+        return log_counts - np.log1p(self.buckets.occurrences)[words.buckets], ~is_known
 
 
 def fit_rare_words(
@@ -59,29 +92,36 @@ def fit_rare_words(
 ) -> tuple[Lexicon, DataFrame]:
     """A lexicon of `broadcast_words` at most, and the gains (word_hash, gain) that it lacks.
 
-    `counts` has every (word, n) of the corpus, and `vocabulary` those that the network predicts.
+    `counts` has every (word, n) of the corpus, and `vocabulary` those that are in no bucket.
     """
-    spark = counts.sparkSession
-    distinct, occurrences = counts.selectExpr("count(*)", "nvl(sum(n), 0)").first()
-    # One more word than was seen leaves some mass even if the vocabulary holds them all.
-    spelled = distinct - len(vocabulary) + 1
-    share = spelled / (occurrences - sum(vocabulary.values()) + 1)
-    letters = np.bincount(np.frombuffer(b" ".join(vocabulary), np.uint8), minlength=256) + 1
-    spelling = Spelling(np.log(letters / letters.sum()), np.log(share))
+    buckets = _count_buckets(counts, list(vocabulary))
 
     def weigh(batch: pa.RecordBatch) -> dict:
-        words = batch["word"].to_numpy(zero_copy_only=False).tolist()
-        counted = np.log((batch["n"].to_numpy() - 1) * share / spelled)
-        gains = np.logaddexp(0, counted - spelling.log_probabilities(words))
-        return {"word_hash": _hashes(words), "gain": gains, "tier": batch["tier"]}
+        words, counted = Spelled.of(batch["word"]), np.log(batch["n"].to_numpy() - 1)
+        gains = np.logaddexp(0, counted - buckets.log_spelled_counts(words))
+        return {"word_hash": words.hashes, "gain": gains, "tier": batch["tier"]}
 
     recurring = counts.where("n > 1").withColumn("tier", frequency_tier("word", "n"))
     gains = stage(map_batches(recurring, weigh, "word_hash long, gain double, tier long"), "gains")
-    is_common = F.col("tier") >= lowest_tier_within(gains, broadcast_words)
+    is_common = gains["tier"] >= lowest_tier_within(gains, broadcast_words)
     common = gains.where(is_common).drop("tier").toArrow().sort_by("word_hash")
-    common = spark.sparkContext.broadcast([column.to_numpy() for column in common.columns])
-    return Lexicon(spelling, common), gains.where(~is_common).drop("tier")
+    common = counts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in common.columns])
+    return Lexicon(buckets, common), gains.where(~is_common).drop("tier")
+
+
+def _count_buckets(counts: DataFrame, vocabulary: list[bytes]) -> Buckets:
+    def count(batch: pa.RecordBatch) -> dict:
+        rare = batch.filter(pc.invert(pc.is_in(batch["word"], pa.array(vocabulary, pa.binary()))))
+        return {"bucket": Spelled.of(rare["word"]).buckets, "n": rare["n"]}
+
+    words = map_batches(counts, count, "bucket long, n long")
+    totals = words.groupBy("bucket").agg(F.count("*"), F.sum("n")).toArrow()
+    sums = np.zeros((2, len(BUCKET_CLASSES)), np.int64)
+    sums[:, totals[0].to_numpy()] = totals[1].to_numpy(), totals[2].to_numpy()
+    letters = np.bincount(np.frombuffer(b" ".join(vocabulary), np.uint8), minlength=256) + 1
+    return Buckets(*sums, letters / letters.sum())
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def _class_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of two bytes."""
+    return (first.astype(np.int64) << 8 | second) * 40503 % (1 << 16) >> (16 - _CLASS_BITS)

@@ -73,10 +73,10 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` in shared storage, where it outlives any executor, and free its shuffles."""
     with _stage_settings(frame.sparkSession):
-        return materialize(frame, label)
+        return materialize(frame, label, partition_by)
 
 
 def stage_and_measure(frame: DataFrame, label: str, measure: str = "count(*)"):

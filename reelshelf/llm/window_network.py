@@ -1,6 +1,6 @@
 """A small network that predicts a hidden token from the tokens on both of its sides.
 
-The neighbors' embeddings feed one hidden layer. The output is a softmax over frequency classes
+The neighbors' embeddings feed one hidden layer. The output is a softmax over classes of tokens
 times a softmax within the token's class (Goodman, 2001). It is exactly normalised, and costs about
 the square root of a softmax over the whole vocabulary.
 """
@@ -13,28 +13,33 @@ from reelshelf.llm.arrays import offsets_of
 
 # Tokens that the network sees on each side.
 REACH = 2
+FREQUENCY_CLASSES = 48
 
 _SIDES = np.r_[-REACH:0, 1 : REACH + 1][:, None]
 _EMBEDDING = 16
 _HIDDEN = 32
-_CLASSES = 48
+_UNSEEN_COUNT = 0.1
 # The work on this many examples stays in the processor's cache.
 _ROWS_AT_ONCE = 2048
 # Up to this size, a logit's exponential is far from the limits of single precision.
 _TAME_LOGIT = 60
 
 
+def frequency_classes(counts: np.ndarray) -> np.ndarray:
+    """Classes for tokens in the order of their `counts`, so that common tokens have small ones."""
+    mass = np.sqrt(counts)
+    return (FREQUENCY_CLASSES * (np.cumsum(mass) - mass) / mass.sum()).astype(int)
+
+
 class WindowNetwork:
     """The shape of the network for a vocabulary. Its weights are one flat array, kept outside."""
 
-    def __init__(self, counts: np.ndarray):
-        """`counts` says how often each token occurs. One more token stands for a text's ends."""
+    def __init__(self, counts: np.ndarray, classes: np.ndarray):
+        """Each token's count and its class, which never falls. One more token pads the texts."""
         self.padding = len(counts)
-        self._counts = counts + 1.0
-        mass = np.sqrt(self._counts)
-        bins = (_CLASSES * (np.cumsum(mass) - mass) / mass.sum()).astype(int)
-        self._class_of = np.unique(bins, return_inverse=True)[1].astype(np.uint8)
-        self._class_starts = offsets_of(np.bincount(self._class_of))
+        self._counts = counts + _UNSEEN_COUNT
+        self.class_of = np.unique(classes, return_inverse=True)[1].astype(np.uint8)
+        self._class_starts = offsets_of(np.bincount(self.class_of))
         # The tokens' outputs come first, and then those of the classes.
         outputs = len(counts) + len(self._class_starts) - 1
         self._shapes = [
@@ -49,10 +54,10 @@ class WindowNetwork:
     def initial_weights(self) -> np.ndarray:
         """Weights that predict each token by its frequency alone."""
         weights = np.random.default_rng(0).normal(0, 0.15, self._offsets[-1]).astype(np.float32)
-        *_, output, output_bias = self._layers(weights)
+        *_, output, output_bias = self.layers(weights)
         output[:] = 0
-        class_counts = np.bincount(self._class_of, self._counts)
-        shares = [self._counts / class_counts[self._class_of], class_counts / class_counts.sum()]
+        class_counts = np.bincount(self.class_of, self._counts)
+        shares = [self._counts / class_counts[self.class_of], class_counts / class_counts.sum()]
         output_bias[:, 0] = np.log(np.concatenate(shares))
         return weights
 
@@ -67,10 +72,10 @@ class WindowNetwork:
 
         The gradient of their sum is added to `gradient`, if that is given.
         """
-        embedding, mixing, hidden_bias, output, output_bias = self._layers(weights)
-        order = np.argsort(self._class_of[tokens[places]], kind="stable")
+        embedding, mixing, hidden_bias, output, output_bias = self.layers(weights)
+        order = np.argsort(self.class_of[tokens[places]], kind="stable")
         targets = tokens[places[order]]
-        classes = self._class_of[targets]
+        classes = self.class_of[targets]
         neighbors = tokens.take(places[order] + _SIDES).T
         pieces = [slice(n, n + _ROWS_AT_ONCE) for n in range(0, len(places), _ROWS_AT_ONCE)]
         if gradient is None and len(places) > len(embedding):
@@ -95,7 +100,7 @@ class WindowNetwork:
 
         in_order = np.zeros(len(places), np.float32)
         if gradient is not None:
-            d_embedding, d_mixing, d_hidden_bias, d_output, d_output_bias = self._layers(gradient)
+            d_embedding, d_mixing, d_hidden_bias, d_output, d_output_bias = self.layers(gradient)
             d_hidden = np.zeros_like(hidden)
         # No hidden value exceeds 1, so the weights bound the logits, and mostly spare them a shift.
         bounds = abs(output) @ np.ones(_HIDDEN, weights.dtype) + abs(output_bias[:, 0])
@@ -110,22 +115,27 @@ class WindowNetwork:
             totals = np.exp(logits, out=logits).sum(axis=0)
             in_order[rows] += right_logits - np.log(totals)
             if gradient is not None:
-                errors = np.multiply(logits, -1 / totals, out=logits)
-                errors[chosen] += 1
-                d_output[outputs] += errors @ hidden[rows]
-                d_output_bias[outputs] += errors.sum(axis=1, keepdims=True)
-                d_hidden[rows] += errors.T @ output[outputs]
+                # The errors are these times `scale`, which is cheaper to apply to the narrow side.
+                logits[chosen] -= totals
+                scale = (-1 / totals)[:, None]
+                d_output[outputs] += logits @ (hidden[rows] * scale)
+                d_output_bias[outputs] += logits @ scale
+                d_hidden[rows] += logits.T @ output[outputs] * scale
 
         if gradient is not None:
             d_hidden *= 1 - hidden * hidden
             d_mixing += inputs.T @ d_hidden
             d_hidden_bias += d_hidden.sum(axis=0)
-            cells = neighbors.reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
-            np.add.at(d_embedding.reshape(-1), cells.ravel(), (d_hidden @ mixing.T).ravel())
+            by_column = mixing.reshape(2 * REACH, _EMBEDDING, _HIDDEN).swapaxes(0, 1)
+            d_inputs = (by_column.reshape(mixing.shape) @ d_hidden.T).reshape(_EMBEDDING, -1)
+            used = neighbors.T.ravel().astype(np.intp)
+            for column, parts in zip(d_embedding.T, d_inputs):
+                np.add.at(column, used, parts)
         log_probabilities = np.empty_like(in_order)
         log_probabilities[order] = in_order
         return log_probabilities
 
-    def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
+    def layers(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of the embedding, mixing, hidden bias, output and output bias."""
         parts = np.split(flat, self._offsets[1:-1])
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]

@@ -1,17 +1,21 @@
 import math
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelshelf.llm.pseudo_likelihood import fit_masked_model, score_documents
-from reelshelf.llm.rare_words import fit_rare_words
-from reelshelf.llm.window_network import WindowNetwork
+from reelshelf.llm.rare_words import Spelled, fit_rare_words
+from reelshelf.llm.window_network import REACH, WindowNetwork, frequency_classes
 from tests.llm.support import frame, odd_rows, prose, with_clashes
 from tests.support.comparison import values
 
-NETWORK = WindowNetwork(1000 // np.arange(1, 201))
+COUNTS = 1000 // np.arange(1, 201)
+NETWORK = WindowNetwork(COUNTS, frequency_classes(COUNTS))
 WEIGHTS = np.random.default_rng(1).normal(0, 0.3, len(NETWORK.initial_weights()))
 
 
@@ -24,6 +28,48 @@ def fluent(seed: int, length: int = 200) -> list[str]:
     return [f"w{word}" for word in words]
 
 
+def score_token_by_token(text: str, model, counts: Counter) -> float:
+    """A text's score with one softmax at a time, and with the corpus's own `counts` of words."""
+    network, vocabulary = model.predictor.network, model.predictor.vocabulary.to_pylist()
+    embedding, mixing, hidden_bias, output, bias = network.layers(model.predictor.weights)
+    marks = re.escape(string.punctuation)
+    words = re.findall(rf"[{marks}]|[^\s{marks}]+".encode(), text.lower().encode())
+    bucket_of = {word: Spelled.of(pa.array([word])).buckets[0] for word in {*counts, *words}}
+    token_of = {word: len(vocabulary) + bucket for word, bucket in bucket_of.items()}
+    token_of |= {word: n for n, word in enumerate(vocabulary)}
+    tokens = [network.padding] * REACH + [token_of[w] for w in words] + [network.padding] * REACH
+
+    total = 0
+    for at, word in enumerate(words, REACH):
+        token, around = tokens[at], tokens[at - REACH : at] + tokens[at + 1 : at + REACH + 1]
+        logits = output @ np.tanh(embedding[around].ravel() @ mixing + hidden_bias[0]) + bias[:, 0]
+        of_tokens, of_classes = np.split(np.exp(logits.astype(float)), [network.padding])
+        own_class = network.class_of[token]
+        total += math.log(of_classes[own_class] / of_classes.sum())
+        total += math.log(of_tokens[token] / of_tokens[network.class_of == own_class].sum())
+        if word not in vocabulary:
+            spelled = model.lexicon.buckets.log_spelled_counts(Spelled.of(pa.array([word])))[0]
+            in_bucket = sum(n for other, n in counts.items() if token_of[other] == token)
+            total += math.log((max(counts[word] - 1, 0) + math.exp(spelled)) / (in_bucket + 1))
+    return total
+
+
+def scores_of(spark, model, texts: list[list[str]], column: str) -> list[float]:
+    scored = score_documents(frame(spark, list(enumerate(map(" ".join, texts)))), model)
+    return values(scored.orderBy("doc_id"), column)
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    return frame(spark, [(n, " ".join(fluent(n))) for n in range(1500)])
+
+
+@pytest.fixture(scope="module")
+def model(corpus):
+    """Half of the language's words have only hashed outputs in it."""
+    return fit_masked_model(corpus.repartition(2), vocabulary_size=20, lane_tokens=50_000)
+
+
 def test_a_hidden_token_has_a_distribution_that_depends_on_both_sides():
     def distribution(left, right):
         tokens = np.array([[3, left, token, right, 5] for token in range(200)]).ravel()
@@ -58,25 +104,49 @@ def test_the_gradient_matches_finite_differences():
         assert (up - down).sum() / 2 == pytest.approx(gradient @ step, abs=1e-4)
 
 
-def test_unseen_fluent_text_beats_the_same_words_scrambled(spark):
-    corpus = frame(spark, [(n, " ".join(fluent(n))) for n in range(4000)])
-    model = fit_masked_model(corpus)
+def test_unseen_fluent_text_beats_the_same_words_scrambled(spark, model):
     words = fluent(-5000)
     texts = [words, random.Random(1).sample(words, len(words)), [f"zq{n}x" for n in range(200)]]
-    scored = score_documents(frame(spark, list(enumerate(map(" ".join, texts)))), model)
-    natural, scrambled, junk = np.exp(values(scored.orderBy("doc_id"), "log_perplexity"))
+    natural, scrambled, junk = np.exp(scores_of(spark, model, texts, "log_perplexity"))
     assert natural < 4 and 40 < scrambled < junk
 
 
-def test_rare_words_get_their_discounted_share_of_the_counts(spark):
-    counts = {b"the": 90, b"often": 7, b"twice": 2, b"once": 1}
+def test_two_rare_words_get_their_odds_from_their_context(spark, model):
+    words, common = fluent(-5001), set(model.predictor.vocabulary.to_pylist())
+    places = {word: at for at, word in enumerate(words[2:-2], 2) if word.encode() not in common}
+    rare = list(places)[:2]
+    texts = [
+        [*words[places[home] - 2 : places[home]], word, *words[places[home] + 1 : places[home] + 3]]
+        for home in rare
+        for word in rare
+    ]
+    at_home, abroad, other_abroad, other_at_home = scores_of(spark, model, texts, "log_perplexity")
+    assert at_home + 1 < abroad and other_at_home + 1 < other_abroad
+
+
+def test_scores_equal_a_plain_loop_over_the_tokens(spark, model):
+    counts = Counter(word.encode() for n in range(1500) for word in fluent(n))
+    texts = [fluent(-5002, 60), ["w3"], ["Never", "seen:", "naïve,", *fluent(7, 9), "字"]]
+    expected = [score_token_by_token(" ".join(words), model, counts) for words in texts]
+    assert scores_of(spark, model, texts, "pseudo_log_likelihood") == pytest.approx(expected, 1e-4)
+
+
+def test_the_model_is_the_same_on_any_partitioning(spread_out, corpus, model):
+    other = fit_masked_model(corpus.repartition(48), vocabulary_size=20, lane_tokens=50_000)
+    assert np.allclose(other.predictor.weights, model.predictor.weights, atol=1e-3)
+
+
+def test_rare_words_get_their_discounted_share_of_their_buckets_counts(spark):
+    candidates = pa.array([b"ab%d" % n for n in range(2000)])
+    buckets = Spelled.of(candidates).buckets
+    neighbors = candidates.filter(buckets == buckets[0])[:4]
+    counts = {b"the": 90, b"elsewhere": 5, **dict(zip(neighbors.to_pylist(), [7, 2, 1]))}
     table = frame(spark, list(counts.items()), "word binary, n long")
     lexicon, stored = fit_rare_words(table, {b"the": 90}, broadcast_words=10)
-    words = [b"often", b"twice", b"once", b"never"]
-    spelled = np.exp(lexicon.spelling.log_probabilities(words))
-    counted = np.exp(lexicon.look_up(words)[0]) - spelled
-    assert counted == pytest.approx([6 / 11, 1 / 11, 0, 0])
-    assert counted.sum() + math.exp(lexicon.spelling.log_share) == pytest.approx(1)
+    spelled = np.exp(lexicon.buckets.log_spelled_counts(Spelled.of(neighbors)))
+    counted = 11 * np.exp(lexicon.look_up(Spelled.of(neighbors))[0]) - spelled
+    assert counted == pytest.approx([6, 1, 0, 0])
+    assert counted.sum() + lexicon.buckets.distinct[buckets[0]] + 1 == pytest.approx(11)
     assert stored.isEmpty()
 
 
@@ -101,7 +171,7 @@ def test_every_recurring_word_counts_whether_it_is_broadcast_or_joined(spark):
 
 @pytest.mark.parametrize("training_rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_are_learned_from_and_scored_whole(spark, training_rows):
-    model = fit_masked_model(frame(spark, training_rows), steps_per_epoch=2)
+    model = fit_masked_model(frame(spark, training_rows), lane_tokens=20_000)
     documents = with_clashes(frame(spark, odd_rows()), "n_tokens", "total")
     scored = score_documents(documents, model).collect()
     assert len(scored) == len(odd_rows())
