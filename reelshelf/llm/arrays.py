@@ -75,12 +75,12 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(
-    texts: pa.Array, separators: bytes, marks: bytes = b"", max_bytes: int | None = None
+    texts: pa.Array, separators: bytes, marks: bytes = b""
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in a row, as bytes, and the offsets of the texts among them.
 
     Words are the runs of bytes between `separators`, which must include the space. Each byte of
-    `marks` is a word of its own. A run of more than `max_bytes` counts as several words.
+    `marks` is a word of its own.
     """
     encoded = texts.cast(pa.large_binary()).to_pylist()
     joined = b" ".join([b"", *encoded, b""])
@@ -90,12 +90,6 @@ def split_words(
     starts = np.flatnonzero(is_break & (kinds[1:] != _SEPARATOR))
     offsets = offsets_of(np.flatnonzero(is_break & (kinds[:-1] != _SEPARATOR)) - starts)
     bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
-
-    if max_bytes and len(too_long := np.flatnonzero(np.diff(offsets) > max_bytes)):
-        cuts = [np.arange(offsets[n] + max_bytes, offsets[n + 1], max_bytes) for n in too_long]
-        finer = np.sort(np.concatenate([offsets, *cuts]))
-        offsets, bounds = finer, np.searchsorted(finer, offsets[bounds])
-
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, separators))]
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return words.dictionary_encode(), bounds

@@ -5,8 +5,7 @@ by expectation maximisation (Kudo, 2018). A text is never tokenized in one parti
 forward algorithm sums over all its segmentations. No piece reaches across two words, so that sum
 is a product over the words, and each distinct word of a batch is worked out once.
 
-Words are lower-cased and end at any ASCII character but a letter. A run of over 64 bytes counts
-as several words.
+Words are lower-cased, end at any ASCII character but a letter, and may have any length.
 """
 
 import string
@@ -18,19 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import split_words, sum_runs
-from reelshelf.llm.piece_lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceTrie
+from reelshelf.llm.arrays import slices_of, split_words, sum_runs
+from reelshelf.llm.piece_lattice import MIN_PROBABILITY, Lattice, PieceTrie
 from reelshelf.llm.runtime import batch_function, map_batches, stage, stage_and_measure, text_of
 from reelshelf.llm.vocabularies import read_ranks
 from reelshelf.sources.scratch import release
 
 UNDETERMINED = "und"
-# Every task holds the model, which takes about 300 KB for each language.
-MAX_LANGUAGES = 1000
 
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_lowercase)
-# Lattices of this many words stay in the processor's cache.
-_WORDS_AT_ONCE = 8192
+# The sums over this many bytes and languages stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 16
+_LANGUAGES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -44,29 +42,37 @@ class LanguageModel:
         """One row per language and one column per text."""
         words, bounds = _words(texts)
         by_word = np.empty((len(self.languages), len(words.dictionary)))
-        for start in range(0, len(words.dictionary), _WORDS_AT_ONCE):
-            some = slice(start, start + _WORDS_AT_ONCE)
+        for some in slices_of(pc.binary_length(words.dictionary).to_numpy(), _BYTES_AT_ONCE):
             lattice = Lattice(self.trie, words.dictionary[some])
-            by_word[:, some] = [lattice.log_likelihoods(row) for row in self.probabilities]
+            for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
+                rows = slice(first, first + _LANGUAGES_AT_ONCE)
+                by_word[rows, some] = lattice.log_likelihoods(self.probabilities[rows].T.copy()).T
         return np.array([sum_runs(row.take(words.indices), bounds) for row in by_word])
 
 
 def fit_languages(
-    labelled: DataFrame, ranks_file: str, sample_per_language: int = 2000, iterations: int = 3
+    labelled: DataFrame,
+    ranks_file: str,
+    sample_per_language: int = 2000,
+    iterations: int = 3,
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Learn the languages of `labelled` (doc_id, text, lang). Rows without a `lang` are ignored.
 
     Of a language with more than `sample_per_language` rows, about that many are used, whole. They
-    are picked by the hash of their id. The model's size depends on the vocabulary and on the
-    number of languages alone.
+    are picked by the hash of their id. Null and empty texts teach nothing, a repeated row counts
+    each time, and an empty table gives a model without languages.
+
+    Every task holds the model, which takes about 300 KB for each language. So more than
+    `max_languages` labels are an error.
     """
     trie = PieceTrie(word_pieces(ranks_file))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     rows = labelled.where(F.col("lang").isNotNull())
     rows = rows.select("lang", text_of().alias("text"), draw.alias("draw"))
     sizes, n_languages = stage_and_measure(rows.groupBy("lang").count(), "languages")
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {n_languages} values, too many to be languages")
+    if n_languages > max_languages:
+        raise ValueError(f"lang has {n_languages} values; raise max_languages to learn them")
     languages = sorted(row["lang"] for row in sizes.collect())
     sample = rows.join(F.broadcast(sizes), "lang").where(f"draw * count < {sample_per_language}")
 
@@ -85,7 +91,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the probability of that language when all are equally likely beforehand. A tie goes
     to the first in alphabetical order. A text that is null or has no letter is `und` with score 0,
-    as is every text if the model knows no language.
+    as is every text if the model knows no language. A text is scored whole, in time that grows in
+    step with its length. Repeated rows get the same answer, and an empty table stays empty.
     """
     guess = _best_guess(documents, model)
     return documents.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
@@ -108,7 +115,7 @@ def word_pieces(ranks_file: str) -> list[bytes]:
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    return split_words(pc.utf8_lower(texts), _SEPARATORS, max_bytes=MAX_WORD_BYTES)
+    return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:

@@ -8,11 +8,9 @@ import pyarrow as pa
 
 from reelshelf.llm.arrays import offsets_of
 
-# Sums start this high instead of at 1. With words of at most MAX_WORD_BYTES, and no piece less
-# likely than MIN_PROBABILITY, they then stay in the range of doubles without any logarithms.
-_SCALE = 1e260
-MAX_WORD_BYTES = 64
 MIN_PROBABILITY = 1e-8
+# Over this many bytes, a sum falls by far less than the range of doubles.
+_RESCALED_EVERY = 16
 
 
 class PieceTrie:
@@ -32,48 +30,86 @@ class PieceTrie:
 
 
 class Lattice:
-    """Every place at which a piece fits into one of `words`, each read with a leading space."""
+    """Every place at which a piece fits into one of `words`, each read with a leading space.
+
+    The sums advance through all words at once, a byte at a time. They are rescaled on the way, so
+    a word may have any length.
+    """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         spelled = words.to_numpy(zero_copy_only=False)
         data = np.frombuffer(b" " + b"\0 ".join(spelled) + b"\0", np.uint8)
         offsets = offsets_of([len(word) + 2 for word in spelled])
         self._starts, self._ends, self._places = offsets[:-1], offsets[1:] - 1, len(data)
+        self._shortest_first = np.argsort(np.diff(offsets))
+        self._lengths = np.diff(offsets)[self._shortest_first] - 1
+
+        by_length, origins = [], np.flatnonzero(data)
+        nodes = np.zeros(len(origins), np.int64)
+        while len(origins):
+            nodes = trie.step(nodes, data[origins + len(by_length)])
+            alive = np.flatnonzero(nodes)
+            origins, nodes = origins[alive], nodes[alive]
+            pieces = trie.piece_at[nodes]
+            fitting = origins[pieces >= 0]
+            by_length.append((fitting, fitting + len(by_length) + 1, pieces[pieces >= 0]))
+        self._longest_arc = len(by_length)
 
-        # Arcs come by their distance from the word's start, and in each step one per word at most.
-        self._arcs = []
-        frontier = self._starts
-        while len(frontier):
-            origins, nodes, length = frontier, np.zeros(len(frontier), np.int64), 0
-            while len(origins):
-                nodes = trie.step(nodes, data[origins + length])
-                length += 1
-                alive = np.flatnonzero(nodes)
-                origins, nodes = origins[alive], nodes[alive]
-                pieces = trie.piece_at[nodes]
-                if len(fitting := np.flatnonzero(pieces >= 0)):
-                    starts = origins[fitting]
-                    self._arcs.append((starts, starts + length, pieces[fitting]))
-            frontier = frontier[data[frontier + 1] != 0] + 1
+        # Arcs come by their depth, the distance from the word's start. At one, all targets differ.
+        arcs = [np.concatenate(column) for column in zip(*by_length)]
+        depths = (np.arange(len(data)) - np.repeat(self._starts, np.diff(offsets)))[arcs[0]]
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        self._arcs = [column[order] for column in arcs]
+        self._first_arcs = offsets_of(np.bincount(depths))
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """Of each word: the sum, over its segmentations, of the product of their pieces."""
-        return np.log(self._forward(probabilities)[self._ends]) - np.log(_SCALE)
+        """Of each word: the sum, over its segmentations, of the product of their pieces.
+
+        With a column of `probabilities` for each of several models, the result has one too.
+        """
+        forward, factors = self._forward(probabilities)
+        log_likelihoods = np.log(forward[self._ends])
+        for depth, factor in factors.items():
+            log_likelihoods[self._longer_than(depth)] += np.log(factor[:, 0])
+        return log_likelihoods
 
     def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, when segmentations count by their probabilities."""
-        forward = self._forward(probabilities)
+        forward, factors = self._forward(probabilities)
         backward, counts = np.zeros(self._places), np.zeros(len(probabilities))
         backward[self._ends] = occurrences / forward[self._ends]
-        for origins, targets, pieces in reversed(self._arcs):
+        for depth in reversed(range(len(self._first_arcs) - 1)):
+            origins, targets, pieces = self._arcs_at(depth)
             onward = probabilities[pieces] * backward[targets]
-            backward[origins] += onward
+            np.add.at(backward, origins, onward)
             np.add.at(counts, pieces, forward[origins] * onward)
+            if depth in factors:
+                backward[self._ahead_of(depth)] /= factors[depth]
         return counts
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros(self._places)
-        forward[self._starts] = _SCALE
-        for origins, targets, pieces in self._arcs:
-            np.add.at(forward, targets, forward.take(origins) * probabilities.take(pieces))
-        return forward
+    def _forward(self, probabilities: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """The sum at each place, and by depth the factors by which the sums ahead were divided."""
+        forward, factors = np.zeros((self._places, *probabilities.shape[1:])), {}
+        forward[self._starts] = 1
+        for depth in range(len(self._first_arcs) - 1):
+            if depth and not depth % _RESCALED_EVERY:
+                ahead = self._ahead_of(depth)
+                factors[depth] = forward[ahead].max(axis=1, keepdims=True)
+                forward[ahead] /= factors[depth]
+            origins, targets, pieces = self._arcs_at(depth)
+            arriving = forward.take(origins, axis=0) * probabilities.take(pieces, axis=0)
+            forward[targets] = forward.take(targets, axis=0) + arriving
+        return forward, factors
+
+    def _arcs_at(self, depth: int) -> list[np.ndarray]:
+        own = slice(self._first_arcs[depth], self._first_arcs[depth + 1])
+        return [column[own] for column in self._arcs]
+
+    def _longer_than(self, depth: int) -> np.ndarray:
+        return self._shortest_first[np.searchsorted(self._lengths, depth, side="right") :]
+
+    def _ahead_of(self, depth: int) -> np.ndarray:
+        """For each word that goes on at `depth`, a row of the places that earlier arcs reach."""
+        words = self._longer_than(depth)[:, None]
+        places = self._starts[words] + depth + np.arange(self._longest_arc)
+        return np.minimum(places, self._ends[words])

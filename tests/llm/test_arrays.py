@@ -20,9 +20,9 @@ from reelshelf.llm.arrays import (
 @settings(deadline=None)
 @given(st.lists(st.text("ab é,.\n")))
 def test_a_batch_is_split_as_its_texts_are_one_by_one(texts):
-    words, bounds = split_words(pa.array(texts, pa.string()), b" \n", b",.", max_bytes=3)
+    words, bounds = split_words(pa.array(texts, pa.string()), b" \n", b",.")
     found = [words[start:end].to_pylist() for start, end in pairwise(bounds)]
-    assert found == [re.findall(rb"[,.]|[^ \n,.]{1,3}", text.encode()) for text in texts]
+    assert found == [re.findall(rb"[,.]|[^ \n,.]+", text.encode()) for text in texts]
 
 
 @settings(deadline=None)

@@ -1,11 +1,13 @@
 import math
+import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelshelf.llm import language_id
-from reelshelf.llm.piece_lattice import MAX_WORD_BYTES, MIN_PROBABILITY, Lattice, PieceTrie
+from reelshelf.llm.piece_lattice import MIN_PROBABILITY, Lattice, PieceTrie
 from reelshelf.llm.vocabularies import vocabulary_file
 from tests.llm.support import frame, odd_rows, prose, with_clashes
 
@@ -30,6 +32,17 @@ def segmentations(word: bytes) -> list[list[int]]:
     return [[n, *rest] for n in fitting for rest in segmentations(word[len(PIECES[n]) :])]
 
 
+def forward_in_logs(text: str, log_probabilities: dict[bytes, float]) -> float:
+    """The log of the sum over all segmentations of a whole text, one byte at a time."""
+    data = b"".join(b" " + word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    sums, longest = [0.0], max(map(len, log_probabilities))
+    for end in range(1, len(data) + 1):
+        pieces = {start: data[start:end] for start in range(max(end - longest, 0), end)}
+        ways = [sums[n] + log_probabilities[p] for n, p in pieces.items() if p in log_probabilities]
+        sums.append(np.logaddexp.reduce(ways))
+    return sums[-1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "ta ne", "aa"), (900, None, "bb"), (901, "", "bb"), (902, "unlabelled", None)]
@@ -38,7 +51,7 @@ def model(spark):
 
 
 def test_the_lattice_sums_and_weighs_every_segmentation():
-    words, occurrences = [b"a", b"abab", b"bababa", b"bb"], np.array([3, 1, 2, 5])
+    words, occurrences = [b"a", b"abab", b"bababa", b"bb", b"bbbbbaba" * 5], np.arange(1, 6)
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)))
     totals, uses = [], np.zeros(len(PIECES))
     for word, times in zip(words, occurrences):
@@ -52,12 +65,42 @@ def test_the_lattice_sums_and_weighs_every_segmentation():
 
 
 def test_the_least_likely_word_does_not_underflow():
-    lattice = Lattice(PieceTrie([b" ", b"a"]), pa.array([b"a" * MAX_WORD_BYTES]))
+    lattice = Lattice(PieceTrie([b" ", b"a"]), pa.array([b"a" * 5000]))
     probabilities = np.full(2, MIN_PROBABILITY)
-    expected = (MAX_WORD_BYTES + 1) * math.log(MIN_PROBABILITY)
+    expected = 5001 * math.log(MIN_PROBABILITY)
     assert lattice.log_likelihoods(probabilities) == pytest.approx([expected])
     uses = lattice.expected_counts(probabilities, np.array([1e12]))
-    assert uses == pytest.approx([1e12, 1e12 * MAX_WORD_BYTES])
+    assert uses == pytest.approx([1e12, 1e12 * 5000])
+
+
+def test_whole_texts_with_long_runs_score_as_by_a_plain_forward_pass(spark, model):
+    # Two nearly equal languages keep the scores away from 0 and 1, where all would agree.
+    noise = np.random.default_rng(2).normal(1, 1e-3, model.trie.size)
+    probabilities = model.probabilities.mean(axis=0) * np.array([np.ones_like(noise), noise])
+    twins = replace(model, languages=["aa", "bb"], probabilities=probabilities)
+    run = "".join(prose(3, 1400, SYLLABLES["dd"]))
+    texts = [run, "".join(prose(4, 2000)), f"Ta-ne, {run[:22]} and 3 more: {' '.join(prose(5, 50))}"]
+    assert len(run.encode()) > 10_000
+
+    tables = [dict(zip(language_id.word_pieces(RANKS), np.log(row))) for row in probabilities]
+    expected = np.array([[forward_in_logs(text, table) for text in texts] for table in tables])
+    assert twins.log_likelihoods(pa.array(texts)) == pytest.approx(expected, rel=1e-10)
+    rows = sorted(language_id.identify_languages(frame(spark, [*enumerate(texts)]), twins).collect())
+    assert [row.lang_pred for row in rows] == [twins.languages[n] for n in expected.argmax(axis=0)]
+    certainty = 1 / (1 + np.exp(-np.ptp(expected, axis=0)))
+    assert [row.score for row in rows] == pytest.approx(certainty) and certainty.max() < 0.99
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    tied = replace(model, probabilities=model.probabilities[[0, 2, 2, 3]])
+    row = language_id.identify_languages(frame(spark, [(1, "дане мируда " * 9)]), tied).first()
+    assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.5))
+
+
+def test_more_languages_than_allowed_are_an_error(spark):
+    labelled = frame(spark, labelled_rows(0, 1, 5), LABELLED)
+    with pytest.raises(ValueError, match="4 values"):
+        language_id.fit_languages(labelled, RANKS, max_languages=3)
 
 
 def test_short_unseen_texts_are_identified(spark, model):
