@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -23,27 +24,34 @@ from pyspark.sql.types import DataType
 from reelshelf.llm.arrays import offsets_of
 from reelshelf.llm.runtime import batch_function, text_of
 
-# The phrases that tell open, copyleft and closed texts apart, with their labels.
+
+class Notice(NamedTuple):
+    label: str
+    # The most characters that may be inserted, deleted or replaced.
+    max_edits: int
+
+
+# The phrases that tell open, copyleft and closed texts apart.
 BASE_NOTICES = {
-    "cc by": "cc-by",
-    "general public license": "gpl",
-    "all rights reserved": "reserved",
+    "cc by": Notice("cc-by", 0),
+    "general public license": Notice("gpl", 2),
+    "all rights reserved": Notice("reserved", 2),
 }
-# Names and opening words of widely used licenses.
+# Names and opening words of widely used licenses. Where one letter changes the terms, none may.
 NOTICES = BASE_NOTICES | {
-    "affero general public license": "agpl",
-    "apache license": "apache",
-    "bsd license": "bsd",
-    "redistribution and use in source and binary forms": "bsd",
-    "creative commons attribution": "cc-by",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
-    "lesser general public license": "lgpl",
-    "mit license": "mit",
-    "permission is hereby granted free of charge": "mit",
-    "mozilla public license": "mpl",
-    "public domain": "public-domain",
+    "affero general public license": Notice("agpl", 3),
+    "apache license": Notice("apache", 1),
+    "bsd license": Notice("bsd", 1),
+    "redistribution and use in source and binary forms": Notice("bsd", 3),
+    "creative commons attribution": Notice("cc-by", 3),
+    "cc by nc": Notice("cc-by-nc", 0),
+    "cc by nd": Notice("cc-by-nd", 0),
+    "cc by sa": Notice("cc-by-sa", 0),
+    "lesser general public license": Notice("lgpl", 3),
+    "mit license": Notice("mit", 1),
+    "permission is hereby granted free of charge": Notice("mit", 3),
+    "mozilla public license": Notice("mpl", 2),
+    "public domain": Notice("public-domain", 1),
 }
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -53,26 +61,24 @@ _SCAN = """struct<n_words: long, notices: array<struct<
 >>>"""
 
 
-def allowed_edits(phrase: str) -> int:
-    """None below 12 characters, then one for every 7, up to three. Seeds so keep 6 or more."""
-    return min(3, max(0, len(phrase) - 5) // 7)
-
-
-def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: Mapping[str, Notice] = NOTICES) -> DataFrame:
     """Every row, with the `n_words` of its `text` and the `notices` in it added or replaced.
 
     A notice has its `label` and `phrase`, the characters inserted, deleted or replaced (`edits`),
     its first `word`, and the characters `start` to `end` of the text that it spans, all from 0. It
     covers whole words. Of overlapping matches of one phrase, the exact ones all count, and
     otherwise the closest and then the first. A null or empty text has no words and no notices.
+
+    A text is scanned whole, in time that grows in step with its length. Repeated rows are each
+    scanned, other columns stay as they are, and an empty table stays empty.
     """
-    labels = {b" ".join(_words(phrase)).decode(): label for phrase, label in notices.items()}
-    if not labels or "" in labels:
-        raise ValueError("give at least one notice, and a word in each")
+    wanted = {b" ".join(_words(phrase)).decode(): Notice(*rule) for phrase, rule in notices.items()}
+    if not wanted or not all(0 <= rule.max_edits < len(phrase) for phrase, rule in wanted.items()):
+        raise ValueError("give at least one notice, each with more characters than edits")
     arrow_type = to_arrow_type(DataType.fromDDL(_SCAN))
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _NoticeFinder(labels)
+        finder = _NoticeFinder(wanted)
         for texts in batches:
             yield pa.array(map(finder.scan, texts.to_pylist()), arrow_type)
 
@@ -85,12 +91,12 @@ def _words(text: str) -> list[bytes]:
 
 
 class _NoticeFinder:
-    def __init__(self, labels: Mapping[str, str]):
-        self._labels = labels
+    def __init__(self, notices: Mapping[str, Notice]):
+        self._notices = notices
         self._patterns = {}
         self._seeds = ahocorasick.Automaton()
-        for phrase in labels:
-            pieces = allowed_edits(phrase) + 1
+        for phrase, notice in notices.items():
+            pieces = notice.max_edits + 1
             self._patterns[phrase] = [
                 regex.compile(f"(?:{regex.escape(phrase)}){{e<={n}}}") for n in range(pieces)
             ]
@@ -105,7 +111,8 @@ class _NoticeFinder:
         candidates = defaultdict(set)
         for last, uses in self._seeds.iter(line):
             for phrase, seed_end in uses:
-                candidates[phrase].update(_spans_near(line, last + 1 - seed_end, phrase))
+                start, edits = last + 1 - seed_end, self._notices[phrase].max_edits
+                candidates[phrase].update(_spans_near(line, start, phrase, edits))
         matches = [match for found in candidates.items() for match in self._verify(line, *found)]
         if not matches:
             return len(words), []
@@ -116,7 +123,7 @@ class _NoticeFinder:
         for start, end, phrase, edits in sorted(matches):
             first, last = bisect_left(in_line, start), bisect_left(in_line, end) - 1
             span = (in_text[first][0], in_text[last][1])
-            notices.append((self._labels[phrase], phrase, edits, first, *span))
+            notices.append((self._notices[phrase].label, phrase, edits, first, *span))
         return len(words), notices
 
     def _verify(self, line: str, phrase: str, spans: set[tuple[int, int]]) -> Iterator[tuple]:
@@ -132,9 +139,8 @@ class _NoticeFinder:
                 yield start, end, phrase, edits
 
 
-def _spans_near(line: str, start: int, phrase: str) -> list[tuple[int, int]]:
+def _spans_near(line: str, start: int, phrase: str, edits: int) -> list[tuple[int, int]]:
     """The runs of whole words that could be `phrase`, if without edits it began at `start`."""
-    edits = allowed_edits(phrase)
 
     def spaces_near(place: int) -> list[int]:
         nearby = range(max(place - edits, 0), min(place + edits + 1, len(line)))

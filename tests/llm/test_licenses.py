@@ -1,7 +1,9 @@
 import random
 import re
 
-from reelshelf.llm.licenses import NOTICES, allowed_edits, scan_licenses
+import pytest
+
+from reelshelf.llm.licenses import NOTICES, Notice, scan_licenses
 from tests.llm.support import frame, odd_rows, prose, with_clashes
 
 
@@ -23,8 +25,7 @@ def closest_by_brute_force(text: str) -> dict[str, int]:
     """The fewest edits with which any run of words spells each phrase, where that is allowed."""
     words, closest = words_of(text), {}
     runs = {" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b)}
-    for phrase in NOTICES:
-        limit = allowed_edits(phrase)
+    for phrase, (_, limit) in NOTICES.items():
         near = [edit_distance(run, phrase) for run in runs if abs(len(run) - len(phrase)) <= limit]
         if near and min(near) <= limit:
             closest[phrase] = min(near)
@@ -54,6 +55,22 @@ def test_a_notice_reports_its_place_in_the_original_text(spark):
     ]
 
 
+def test_each_phrase_has_its_own_bound_on_edits(spark):
+    documents = frame(spark, [(1, "MIT licence, BSD licence, CC BX")])
+    assert [n.label for n in scan_licenses(documents).first().notices] == ["mit", "bsd"]
+    own = {"MIT License": Notice("mit", 0), "cc by": Notice("cc-by", 1)}
+    assert [n.label for n in scan_licenses(documents, own).first().notices] == ["cc-by"]
+    with pytest.raises(ValueError):
+        scan_licenses(documents, {"gpl": Notice("gpl", 3)})
+
+
+def test_of_overlapping_matches_the_exact_the_closest_or_the_first_count(spark):
+    texts = ["free free free", "fray free frey", "frex free frey"]
+    scanned = scan_licenses(frame(spark, list(enumerate(texts))), {"free free": Notice("free", 2)})
+    found = [[(n.word, n.edits) for n in row.notices] for row in sorted(scanned.collect())]
+    assert found == [[(0, 0), (1, 0)], [(1, 1)], [(0, 1)]]
+
+
 def test_odd_rows_are_scanned_to_their_end(spark):
     rows = [*odd_rows(), (200, "word " * 50_000 + "cc by " * 2000)]
     scanned = scan_licenses(with_clashes(frame(spark, rows), "notices")).collect()
