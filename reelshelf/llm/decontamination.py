@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.key_filter import KeyFilter
+from reelshelf.llm.key_filter import KeyFilter, without_ids
 from reelshelf.llm.runtime import (
     broadcast_if_small,
     join_evenly,
@@ -114,14 +114,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int
 
     However many leaks there are, hardly any clean row is shuffled.
     """
-    overlaps = benchmark_overlaps(documents, benchmark, min_words)
-    leaks, n_leaks = stage_and_measure(overlaps.select("doc_id").distinct(), "leaks")
-    is_same = documents["doc_id"].eqNullSafe(leaks["doc_id"])
-    if (hinted := broadcast_if_small(leaks, n_leaks)) is not leaks:
-        return documents.join(hinted, is_same, "left_anti")
-    may_leak = KeyFilter.of(leaks, F.xxhash64("doc_id"), n_leaks).admits(F.xxhash64("doc_id"))
-    cleared = documents.where(may_leak).join(leaks, is_same, "left_anti")
-    return documents.where(~may_leak).union(cleared)
+    return without_ids(documents, benchmark_overlaps(documents, benchmark, min_words))
 
 
 def _words() -> Column:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm.runtime import stage
+from reelshelf.llm.runtime import broadcast_if_small, stage, stage_and_measure
 
 # Every task gets the filter, so it never exceeds 32 MB.
 MOST_WORDS = 1 << 22
@@ -49,6 +49,16 @@ class KeyFilter:
         return F.bitwise_not(word).bitwiseAND(_bits(key)) == 0
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `rows` whose `doc_id`, null included, isn't one of `unwanted`. Hardly any is shuffled."""
+    ids, n_ids = stage_and_measure(unwanted.select("doc_id").distinct(), "unwanted-ids")
+    is_same = rows["doc_id"].eqNullSafe(ids["doc_id"])
+    if (hinted := broadcast_if_small(ids, n_ids)) is not ids:
+        return rows.join(hinted, is_same, "left_anti")
+    is_suspect = KeyFilter.of(ids, F.xxhash64("doc_id"), n_ids).admits(F.xxhash64("doc_id"))
+    return rows.where(~is_suspect).union(rows.where(is_suspect).join(ids, is_same, "left_anti"))
+
+
 def _word(key: Column, words: int) -> Column:
     return F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % words
 

@@ -25,6 +25,7 @@ from reelshelf.llm import (
     pair_index,
     pseudo_likelihood,
     quality_rules,
+    token_counts,
     warc,
 )
 from reelshelf.llm.arrays import flat_values
@@ -161,7 +162,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `n_base`, `first_word`, `last_word` and `base_labels` are about the exact matches of the three
     base phrases. `labels` covers all matches, and `score` is the share of right characters in the
-    closest one, 0 without any.
+    closest one, 0 without any. `notices` lists the matches with their edits and spans.
     """
 
     def labels(notices: str) -> Column:
@@ -181,6 +182,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("base").alias("base_labels"),
         labels("notices").alias("labels"),
         F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def edited_token_counts(
+    spark: SparkSession, data_dir: str, edits: DataFrame | None = None
+) -> DataFrame:
+    """Every document's tokens as it is and after its `edits`, and what those cost to encode."""
+    ranks = vocabulary_file(BPE_RANKS)
+    trees = token_counts.build_count_trees(read_table(spark, data_dir, "documents"), ranks)
+    edits = read_table(spark, data_dir, "edits") if edits is None else edits
+    return token_counts.apply_edits(trees, edits, ranks).selectExpr(
+        "doc_id",
+        "n_tokens - token_change AS n_tokens",
+        "n_edits",
+        "n_tokens AS n_tokens_edited",
+        "encoded_chars AS reencoded_chars",
     )
 
 

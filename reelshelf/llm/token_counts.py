@@ -14,12 +14,17 @@ from operator import add, itemgetter
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from reelshelf.llm.runtime import text_of, use_small_batches
+from reelshelf.llm.key_filter import KeyFilter
+from reelshelf.llm.runtime import (
+    arrow_schema,
+    batch_function,
+    stage_and_measure,
+    text_of,
+    use_small_batches,
+)
 from reelshelf.llm.vocabularies import read_ranks
 
 # The pre-tokens of the public byte-level vocabularies, written so as not to backtrack.
@@ -30,10 +35,13 @@ _FORCED_CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[,.，、。])")
 # The tokenizer's matcher can't look past a huge run of white space for its last character.
 _SPACE = r"[^\S\x1c-\x1f]"
 _BEFORE_LAST_SPACE = re.compile(rf"(?={_SPACE}(?!{_SPACE}|\Z))")
-_TREES = """
-    doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>,
+_STEP = ("n_edits", "token_change", "encoded_chars")
+_SUMS = """
+    n_tokens long, char_sums array<int>, token_sums array<int>,
     n_edits long, token_change long, encoded_chars long
 """
+_TREES = f"doc_id long, text string, {_SUMS}"
+_CHARS_PER_BATCH = 1 << 20
 
 
 def build_count_trees(documents: DataFrame, ranks_file: str) -> DataFrame:
@@ -41,16 +49,22 @@ def build_count_trees(documents: DataFrame, ranks_file: str) -> DataFrame:
 
     It has doc_id, text, `n_tokens`, the tree's `char_sums` and `token_sums`, and what the latest
     step did: its `n_edits`, its `token_change` and the `encoded_chars` that it took. A null text
-    is empty. The strings of special tokens count as ordinary text.
+    is empty. The strings of special tokens count as ordinary text. The work on a text grows in
+    step with its length. Other columns are ignored, and an empty table stays empty.
     """
+    count, sums = _token_counter(documents.sparkSession, ranks_file), arrow_schema(_SUMS)
 
-    def build(rows: Iterator[dict], count: Callable[[str], int]) -> Iterator[dict]:
-        for row in rows:
-            tree = CountTree(count)
-            tree.replace(0, 0, row["text"])
-            yield tree.as_row(row["doc_id"], n_edits=0)
+    def tree_of(text: str) -> dict:
+        tree = CountTree(count)
+        tree.replace(0, 0, text)
+        return tree.as_row(None, n_edits=0)
 
-    return _map_trees(documents.select("doc_id", text_of().alias("text")), build, ranks_file)
+    def build(texts: pa.Array) -> pa.Array:
+        return pa.array(map(tree_of, texts.to_pylist()), pa.struct(sums))
+
+    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    trees = texts.withColumn("tree", batch_function(documents.sparkSession, build, _SUMS)("text"))
+    return trees.select("doc_id", "text", "tree.*")
 
 
 def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str) -> DataFrame:
@@ -62,18 +76,26 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str) -> DataFram
     null `start` appends, and a null `deleted` or `inserted` is nothing. Edits whose `doc_id` is
     null or unknown are ignored, and trees that share an id each get all its edits.
 
+    A filter of the edited ids lets the other trees pass without a shuffle or a call into Python.
     A document's edits stream past its tree, so any number of them fit into memory.
     """
     order = ["seq", "start", "deleted", "inserted"]
-    changes = edits.select("doc_id", *order).withColumn("inserted", text_of("inserted"))
+    changes = edits.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), *order)
+    changes = changes.withColumn("inserted", text_of("inserted"))
+    changes, n_changes = stage_and_measure(changes, "edits")
+    key = F.xxhash64("doc_id")
+    may_change = KeyFilter.of(changes, key, n_changes).admits(key)
     merged = (
-        trees.select("doc_id", "text", "char_sums", "token_sums")
-        .unionByName(changes.where("doc_id IS NOT NULL"), allowMissingColumns=True)
+        trees.where(may_change)
+        .select("doc_id", "text", "char_sums", "token_sums")
+        .unionByName(changes, allowMissingColumns=True)
         .repartition(F.coalesce("doc_id", F.xxhash64("text")))
         .sortWithinPartitions("doc_id", F.col("inserted").isNotNull(), *order)
     )
+    count, schema = _token_counter(trees.sparkSession, ranks_file), arrow_schema(_TREES)
 
-    def edit(rows: Iterator[dict], count: Callable[[str], int]) -> Iterator[dict]:
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
         for doc_id, own in groupby(rows, itemgetter("doc_id")):
             copies, n_edits, previous = [], 0, None
             for row in own:
@@ -88,7 +110,10 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str) -> DataFram
                         tree.replace(row["start"], row["deleted"] or 0, row["inserted"])
             yield from (tree.as_row(doc_id, n_edits) for tree in copies)
 
-    return _map_trees(merged, edit, ranks_file)
+    use_small_batches(trees.sparkSession)
+    edited = merged.mapInArrow(lambda batches: _in_batches(edit(batches), schema), _TREES)
+    untouched = trees.where(~may_change).withColumns(dict.fromkeys(_STEP, F.lit(0)))
+    return edited.union(untouched.select(edited.columns))
 
 
 class CountTree:
@@ -171,31 +196,28 @@ def _cut(text: str, size: int) -> list[str]:
     return leaves
 
 
-def _map_trees(frame: DataFrame, function: Callable, ranks_file: str) -> DataFrame:
-    """The trees that `function` makes of a partition's rows and a counter of tokens."""
-    use_small_batches(frame.sparkSession)
-    encoding = frame.sparkSession.sparkContext.broadcast(
+def _token_counter(spark: SparkSession, ranks_file: str) -> Callable[[str], int]:
+    encoding = spark.sparkContext.broadcast(
         tiktoken.Encoding(
             "ranks", pat_str=PRE_TOKENS, mergeable_ranks=read_ranks(ranks_file), special_tokens={}
         )
     )
-    schema = to_arrow_schema(StructType.fromDDL(_TREES))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(leaf: str) -> int:
         encode = encoding.value.encode_ordinary
-
-        def count(leaf: str) -> int:
-            if len(leaf) < 16 * LEAF_CHARS:
-                return len(encode(leaf))
-            return sum(len(encode(part)) for part in _BEFORE_LAST_SPACE.split(leaf))
-
-        trees, size = [], 0
-        for tree in function((row for batch in batches for row in batch.to_pylist()), count):
-            trees.append(tree)
-            size += len(tree["text"]) + LEAF_CHARS
-            if size > 1 << 20:
-                yield pa.RecordBatch.from_pylist(trees, schema)
-                trees, size = [], 0
-        yield pa.RecordBatch.from_pylist(trees, schema)
-
-    return frame.mapInArrow(run, _TREES)
+        if len(leaf) < 16 * LEAF_CHARS:
+            return len(encode(leaf))
+        return sum(len(encode(part)) for part in _BEFORE_LAST_SPACE.split(leaf))
+
+    return count
+
+
+def _in_batches(trees: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for tree in trees:
+        batch.append(tree)
+        size += len(tree["text"]) + LEAF_CHARS
+        if size > _CHARS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)

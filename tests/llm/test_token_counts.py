@@ -3,10 +3,12 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+from reelshelf.llm.count_store import CountStore
 from reelshelf.llm.token_counts import LEAF_CHARS, CountTree, apply_edits, build_count_trees
 from reelshelf.llm.vocabularies import vocabulary_file
-from tests.llm.support import frame, odd_rows, prose, with_clashes
-from tests.support.comparison import tuples
+from reelshelf.sources.snapshots import Snapshot
+from tests.llm.support import frame, odd_rows, prose, shuffled_bytes, with_clashes
+from tests.support.comparison import sorted_tuples, tuples
 
 RANKS = vocabulary_file("byte_bpe_50k.tiktoken")
 EDITS = "doc_id long, seq long, start long, deleted long, inserted string"
@@ -40,6 +42,37 @@ def test_a_stored_tree_encodes_only_what_an_edit_touches(spark, target):
     assert row.encoded_chars < 3 * LEAF_CHARS
 
 
+def test_editing_a_hundredth_of_the_trees_shuffles_about_that_share(spark, target):
+    texts = [" ".join(prose(n, 400)) for n in range(1000)]
+    build_count_trees(frame(spark, list(enumerate(texts))), RANKS).write.parquet(target)
+    edits = frame(spark, [(n, 1, 0, 0, "new ") for n in range(0, 1000, 100)], EDITS)
+    with shuffled_bytes(spark) as total:
+        edited = apply_edits(spark.read.parquet(target), edits, RANKS)
+        rows = sorted_tuples(edited, "doc_id", "text", "n_edits")
+    assert rows == [(n, "new " * (n % 100 == 0) + t, n % 100 == 0) for n, t in enumerate(texts)]
+    assert 0 < total() < 0.015 * sum(map(len, texts))
+
+
+def test_a_store_rewrites_only_edited_trees_and_takes_each_batch_once(spark, target):
+    texts = [" ".join(prose(n, 100)) for n in range(10)]
+    store = CountStore(spark, target, RANKS)
+    store.load(frame(spark, list(enumerate(texts))))
+    base = Snapshot(spark, target).parts("base")
+
+    def append(batch: int, ids: list[int]) -> Snapshot:
+        store.edit(frame(spark, [(n, 1, 10_000, 0, " more") for n in ids], EDITS), batch)
+        return Snapshot(spark, target)
+
+    for batch in (1, 1, 2):
+        snapshot = append(batch, [0, batch - 1])
+    assert snapshot.parts("base") == base
+    assert sorted_tuples(snapshot.read("edited"), "doc_id") == [(0,), (1,)]
+    assert append(3, [2]).parts("edited") == []
+    edited = [text + " more" * {0: 2, 1: 1, 2: 1}.get(n, 0) for n, text in enumerate(texts)]
+    found = sorted_tuples(store.trees(), "doc_id", "text", "n_tokens")
+    assert found == [(n, text, count(text)) for n, text in enumerate(edited)]
+
+
 def test_odd_rows_and_odd_edits_have_defined_results(spark):
     edits = [
         (0, 1, None, None, "was null"),
