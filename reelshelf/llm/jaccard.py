@@ -8,8 +8,11 @@ three lossless steps decide who meets whom:
 2. Texts with equal sets go on as one.
 3. Similar sets share one of their rarest shingles (Bayardo, Ma and Srikant, 2007). Each such
    shingle gathers its sets in a neighborhood, and a neighborhood's size bands are the cells that
-   are cut into tiles. Boilerplate is never rare, and so gathers nothing.
+   are cut into tiles. Boilerplate is never rare, and so gathers nothing. Nor does a shingle gather
+   a set in which too few commoner ones follow it (Xiao et al., 2008).
 
+In a large cell, near copies settle against one typical set, in small blocks. What is left, such as
+texts from one template, meets as signatures, and shingles are fetched only where those allow a link.
 No pairs are ever listed: a tile returns one row for each of its sets.
 """
 
@@ -19,25 +22,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.llm.arrays import flat_values, list_array, offsets_of
 from reelshelf.llm.runtime import (
     batch_function,
-    in_tiles,
     lookup,
     map_batches,
     stage,
     stage_and_measure,
     text_of,
 )
-from reelshelf.llm.shingles import link_sets, shingle_sets
+from reelshelf.llm.shingles import candidate_clusters, link_sets, shingle_sets, signature
 from reelshelf.operators.graphs import connected_components
 from reelshelf.sources.scratch import release
 
 _CELL = ["leader", "band"]
 _SETS_PER_BLOCK = 2048
+# Whole sets travel in smaller blocks than their signatures.
+_SETS_PER_SMALL_BLOCK = 64
 _SHINGLES_PER_BUCKET = 2_000_000
 # Stands for a shingle that is known to be shared, and for the owner of one that is merely present.
 _BLANK = 0
@@ -53,6 +57,7 @@ def similarity_components(
     own included. A null or empty text has no shingles and no links. Repeated rows are copies like
     any others, and a row with a null `doc_id` links others but names no component.
 
+    Other columns are ignored, and an empty table stays empty. A task holds a long text's whole set.
     Shingles are compared by 64-bit hashes. `block_shingles` sizes the tiles and changes no result.
     """
     if not 0 < percent <= 100 or width < 1:
@@ -114,7 +119,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
 def _sets_worth_comparing(
     texts: DataFrame, profiles: DataFrame, total_shingles: int, percent: int, width: int
 ) -> DataFrame:
-    """The distinct sets (node, digest, first_id, size, shingles) that may have a partner or copy.
+    """The distinct sets (node, digest, first_id, size, shingles, signature) that may be linked.
 
     Only the front of each set, in hash order, is looked at: as many shingles as a partner can
     lack, and a quarter of the others. The lowest shingles that two similar sets have in common
@@ -131,12 +136,15 @@ def _sets_worth_comparing(
 
     def as_lists(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, width)
-        return list_array(offsets_of([len(shingles) for shingles in sets]), np.concatenate(sets))
+        lists = list_array(offsets_of(list(map(len, sets))), np.concatenate(sets))
+        signatures = pa.array(map(signature, sets), pa.binary())
+        return pa.StructArray.from_arrays([lists, signatures], ["shingles", "signature"])
 
-    shingles = batch_function(texts.sparkSession, as_lists, "array<long>")("text")
+    returns = "struct<shingles: array<long>, signature: binary>"
     sets = texts.join(lookup(chosen, "chosen-texts"), "owner")
-    sets = sets.select("digest", "first_id", "size", shingles.alias("shingles"))
-    return sets.withColumn("node", F.monotonically_increasing_id())
+    sets = sets.withColumn("set", batch_function(texts.sparkSession, as_lists, returns)("text"))
+    node = F.monotonically_increasing_id().alias("node")
+    return sets.select(node, "digest", "first_id", "size", "set.*")
 
 
 def _shared_in_fronts(texts: DataFrame, buckets: int, percent: int, width: int) -> DataFrame:
@@ -214,13 +222,19 @@ def _neighborhoods(sets: DataFrame, percent: int) -> DataFrame:
             (1 - F.count("*").over(whole_set) / F.col("size")).alias("oddity"),
             F.row_number().over(commonest_first).alias("rank"),
         )
-        .where(f"rank >= {_least_overlap('size', percent)}")
-        .drop("rank"),
+        .where(f"rank >= {_least_overlap('size', percent)}"),
         "rarest-shingles",
     )
     leader = F.min(F.struct("oddity", "node"))["node"].alias("leader")
-    leaders = lookup(rarest.groupBy("shingle").agg(leader), "leaders")
-    members = stage(rarest.join(leaders, "shingle").drop("shingle").distinct(), "neighborhoods")
+    leaders = rarest.groupBy("shingle").agg(leader, F.min("size").alias("smallest"))
+    members = stage(
+        rarest.join(lookup(leaders, "leaders"), "shingle")
+        # If this is the rarest shingle that two sets share, they share `rank` shingles at most.
+        .where(f"{100 + percent}L * rank >= {percent} * (size + smallest)")
+        .select("leader", "node", "size", "oddity")
+        .distinct(),
+        "neighborhoods",
+    )
     release(frequencies, rarest)
     return members
 
@@ -233,30 +247,80 @@ def _links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
         "band", F.explode(F.array(own_band, own_band + 1))
     )
     share = F.greatest(F.col("size") / block_shingles, F.lit(1 / _SETS_PER_BLOCK))
-    share = F.least(share, F.lit(0.5))
+    small_share = share * (_SETS_PER_BLOCK / _SETS_PER_SMALL_BLOCK)
     cells = members.groupBy(*_CELL).agg(
         F.min(F.struct("oddity", "node"))["node"].alias("anchor"),
-        F.ceil(F.sum(share)).alias("blocks"),
+        F.ceil(F.sum(F.least(small_share, F.lit(0.25)))).alias("blocks"),
         ((F.count("*") > 1) & F.some(F.col("band") == own_band)).alias("is_needed"),
     )
     members = members.join(lookup(cells.where("is_needed"), "cells"), _CELL)
 
-    # First each block of a cell is a tile of its own, along with the cell's most typical set.
+    # First each small block of a cell is a tile of its own, along with the cell's most typical set.
     blocks = "if(node = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     alone = members.selectExpr("*", f"explode({blocks}) AS tile", "true AS is_left")
-    first_links = stage(_link_tiles(alone, sets, percent), "links")
+    links = stage(_link_tiles(alone, sets, percent), "links")
 
     # What is tied to the anchor needn't meet again. The rest still meets all the other blocks.
-    split = members.where("blocks > 1")
-    outcomes = split.join(first_links.withColumnRenamed("src", "node"), [*_CELL, "node"])
-    loose, n_loose = stage_and_measure(outcomes.where("dst != anchor").drop("dst"), "loose-sets")
-    links = first_links
+    outcomes = links.withColumnRenamed("src", "node").dropDuplicates([*_CELL, "node"])
+    split = members.where("blocks > 1").join(outcomes, [*_CELL, "node"])
+    split = split.selectExpr(*_CELL, "node", "size", "dst != anchor AS is_loose")
+    split, n_loose = stage_and_measure(split, "split-cells", "count_if(is_loose)")
     if n_loose:
-        across = in_tiles(loose, split, _CELL, "node", share)
-        links = links.unionByName(stage(_link_tiles(across, sets, percent), "links"))
+        candidates = _screened(split, sets, percent, F.least(share, F.lit(0.5)))
+        links = links.unionByName(stage(_link_tiles(candidates, sets, percent), "links"))
+    release(split)
     return links.select("src", "dst")
 
 
+def _screened(members: DataFrame, sets: DataFrame, percent: int, share: Column) -> DataFrame:
+    """Small tiles of the `members` whose signatures allow a link to or from a loose one.
+
+    The signatures of a block travel as one row. Each block of loose sets meets itself and every
+    later block, and the blocks of tied sets come last.
+    """
+    is_loose = F.col("is_loose")
+    grids = members.groupBy(*_CELL).agg(
+        F.ceil(F.sum(F.when(is_loose, share))).alias("loose"),
+        F.ceil(F.sum(F.when(is_loose, 0).otherwise(share))).alias("tied"),
+    )
+    block = "if(is_loose, pmod(xxhash64(node), loose), loose + pmod(xxhash64(node), tied))"
+    partners = "explode(sequence(0, if(block < loose, loose + tied, loose) - 1))"
+    blocks = (
+        members.join(lookup(grids.where("loose > 0"), "grids"), _CELL)
+        .join(sets.select("node", "signature"), "node")
+        .groupBy(*_CELL, "loose", "tied", F.expr(block).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "size", "signature"))).alias("sets"))
+        .withColumn("partner", F.expr(partners))
+        .withColumn("tile", F.expr("least(block, partner) + loose * greatest(block, partner)"))
+    )
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sides = tile.sort_by("block")["sets"].combine_chunks()
+        (nodes, sizes, signatures), probes = sides.flatten().flatten(), len(sides[0])
+        clusters = candidate_clusters(signatures.to_pylist(), sizes.to_numpy(), probes, percent)
+        parts = [part for cluster in clusters for part in _even_parts(cluster, probes)]
+        chosen = np.concatenate([np.zeros(0, int), *parts])
+        return pa.table(
+            {
+                **{key: pa.repeat(tile[key][0], len(chosen)) for key in (*_CELL, "tile")},
+                "part": np.repeat(np.arange(len(parts)), list(map(len, parts))),
+                "node": nodes.take(chosen),
+                "is_left": chosen < probes,
+            }
+        )
+
+    schema = "leader long, band long, tile long, part long, node long, is_left boolean"
+    chosen = blocks.groupBy(*_CELL, "tile").applyInArrow(screen, schema)
+    return chosen.withColumns({"tile": F.xxhash64("tile", "part"), "oddity": F.lit(0.0)})
+
+
+def _even_parts(cluster: np.ndarray, probes: int) -> list[np.ndarray]:
+    """Where few sets meet many, the many are cut up. That at most doubles the rows."""
+    few, many = sorted((cluster[cluster < probes], cluster[cluster >= probes]), key=len)
+    size = max(len(few), _SETS_PER_SMALL_BLOCK) if len(few) else len(many)
+    return [np.append(few, many[start : start + size]) for start in range(0, len(many), size)]
+
+
 def _link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare each tile's left sets with all of its sets. Each `src` gets its least odd tie."""
 

@@ -10,7 +10,7 @@ import xxhash
 from reelshelf.llm.arrays import WHITE_SPACE, split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BITS_PER_SHINGLE = 4
+_BITS_PER_SHINGLE = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -33,33 +33,69 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """A set's hashed bitmap. Its width is a power of two, so it folds to any smaller one."""
+    bits = 1 << max(_BITS_PER_SHINGLE * len(shingles) - 1, 63).bit_length()
+    flags = np.zeros(bits, bool)
+    flags[shingles & bits - 1] = True
+    return np.packbits(flags).tobytes()
+
+
 def link_sets(sets: list[np.ndarray], probes: int, percent: int) -> np.ndarray:
     """For each set, the first that it is tied to when the first `probes` are compared with all.
 
-    Every bit in which two sets' bitmaps differ is a shingle that only one of them has. That bounds
-    their overlap from above (Sandes, Teodoro and Melo, 2020), and few pairs are left to intersect.
-    Pairs that are already tied are skipped, so a group of near copies takes linear time.
+    Only the pairs that their signatures allow are intersected. Pairs that are already tied are
+    skipped, so a group of near copies takes linear time.
     """
-    sizes = np.array([len(shingles) for shingles in sets])
-    bits = 64 * (1 + _BITS_PER_SHINGLE * sizes.max() // 64)
-    bitmaps = np.array([_bitmap(shingles, bits) for shingles in sets])
-
-    def is_enough(overlap, one, other):
-        return 100 * overlap >= percent * (sizes[one] + sizes[other] - overlap)
-
+    bounds = _Bounds(list(map(signature, sets)), np.array(list(map(len, sets))), percent)
     roots = np.arange(len(sets))
     for probe in range(probes):
-        others = probe + np.flatnonzero(roots[probe:] != roots[probe])
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        differing = np.maximum(differing, abs(sizes[others] - sizes[probe]))
-        at_most = (sizes[probe] + sizes[others] - differing) // 2
-        for other in others[is_enough(at_most, probe, others)]:
+        for other in bounds.allowed(probe, probe + np.flatnonzero(roots[probe:] != roots[probe])):
             low, high = sorted((roots[probe], roots[other]))
-            if low != high and is_enough(_overlap(sets[probe], sets[other]), probe, other):
+            if low != high and bounds.is_enough(_overlap(sets[probe], sets[other]), probe, other):
                 roots[roots == high] = low
     return roots
 
 
+def candidate_clusters(
+    signatures: list[bytes], sizes: np.ndarray, probes: int, percent: int
+) -> list[np.ndarray]:
+    """The groups of sets that might be tied, going by their signatures alone.
+
+    The first `probes` are compared with all the others, or with each other if there are none.
+    """
+    bounds, roots = _Bounds(signatures, sizes, percent), np.arange(len(sizes))
+    for probe in range(probes):
+        first = probes if probes < len(sizes) else probe
+        others = bounds.allowed(probe, first + np.flatnonzero(roots[first:] != roots[probe]))
+        if len(others):
+            roots[np.isin(roots, roots[others])] = roots[probe]
+    return [np.flatnonzero(roots == root) for root in np.flatnonzero(np.bincount(roots) > 1)]
+
+
+class _Bounds:
+    """Upper bounds on the overlaps of some sets (Sandes, Teodoro and Melo, 2020).
+
+    Every bit in which two signatures differ is a shingle that only one of the sets has.
+    """
+
+    def __init__(self, signatures: list[bytes], sizes: np.ndarray, percent: int):
+        width = min(map(len, signatures)) // 8
+        parts = (np.frombuffer(bits, np.uint64).reshape(-1, width) for bits in signatures)
+        self._bitmaps = np.array([np.bitwise_or.reduce(halves) for halves in parts])
+        self._sizes, self._percent = sizes, percent
+
+    def allowed(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that may be similar to `one`."""
+        unequal = np.bitwise_count(self._bitmaps.take(others, axis=0) ^ self._bitmaps[one])
+        own, sizes = self._sizes[one], self._sizes[others]
+        differing = np.maximum(unequal.sum(axis=1, dtype=np.int32), abs(sizes - own))
+        return others[self.is_enough((own + sizes - differing) // 2, one, others)]
+
+    def is_enough(self, overlap, one, other):
+        return 100 * overlap >= self._percent * (self._sizes[one] + self._sizes[other] - overlap)
+
+
 def _hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     runs = hashes[: max(len(hashes) - width + 1, 0)].copy()
     for step in range(1, width):
@@ -69,11 +105,5 @@ def _hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return runs.view(np.int64)
 
 
-def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
-    flags = np.zeros(bits, bool)
-    flags[shingles % bits] = True
-    return np.packbits(flags).view(np.uint64)
-
-
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)

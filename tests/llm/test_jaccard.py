@@ -6,7 +6,7 @@ import pytest
 
 from reelshelf.llm import jaccard, runtime
 from reelshelf.llm.shingles import link_sets
-from tests.llm.support import ODD_TEXTS, components, frame, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, components, frame, prose, shuffled_bytes, with_clashes
 from tests.support.comparison import sorted_tuples, tuples
 
 
@@ -15,6 +15,16 @@ def shingles(text: str | None, width: int) -> set:
     return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
 
 
+def templated(count: int, slots: int = 20) -> list[str]:
+    """Texts of 200 words, of which every tenth has one of three values in the first `slots`."""
+    generator, texts = random.Random(count), []
+    for _ in range(count):
+        words = prose(77, 200)
+        words[5 : 10 * slots : 10] = [f"slot{n}-{generator.randrange(3)}" for n in range(slots)]
+        texts.append(" ".join(words))
+    return texts
+
+
 def edited_families() -> list[str]:
     """Texts of many lengths, each edited until some copies fall just short, and shared passages."""
     generator, texts = random.Random(3), []
@@ -27,6 +37,7 @@ def edited_families() -> list[str]:
     chain = prose(50, 400)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [" ".join(prose(51, 80) + prose(100 + n, n)) for n in range(40)]
+    texts += templated(60, slots=12)
     generator.shuffle(texts)
     return [*texts, texts[0].upper(), "É one", "é one", *ODD_TEXTS, *ODD_TEXTS]
 
@@ -51,6 +62,23 @@ def test_components_equal_those_of_all_pairs(
     assert sorted_tuples(found) == [(n, len(sets[n]), root) for n, root in expected.items()]
 
 
+def test_four_times_the_templated_texts_shuffle_at_most_six_times_the_bytes(spark):
+    totals = []
+    for texts in (templated(2000), templated(8000)):
+        with shuffled_bytes(spark) as total:
+            found = sorted_tuples(jaccard.similarity_components(frame(spark, [*enumerate(texts)])))
+        totals.append(total())
+    assert totals[1] <= 6 * totals[0]
+
+    # Two of these texts are linked exactly if they differ in four slots at most.
+    values = np.array([[int(word[-1]) for word in text.split()[5::10]] for text in texts], np.int8)
+    roots = np.arange(len(texts))
+    for own in values:
+        linked = roots[(values != own).sum(axis=1) <= 4]
+        roots[np.isin(roots, linked)] = linked.min()
+    assert [root for *_, root in found] == roots.tolist() != list(range(len(texts)))
+
+
 def test_a_pair_exactly_at_the_threshold_links():
     hashes = np.sort(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 100))
     assert link_sets([hashes, hashes[:80], hashes[21:]], 3, 80).tolist() == [0, 0, 2]
