@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found by range search on one flat proximity graph.
 
 1. Equal vectors become one weighted node.
-2. Nodes are clustered into overlapping shards of bounded size. Each has one home shard.
+2. Nodes are clustered into overlapping shards of bounded size. Each has one home shard. A large
+   group of near copies leaves only its center there, and `vector_crowds` counts its links.
 3. Every shard builds a robust-pruned graph, and each node's adjacency lists are united.
 4. Every node is searched for from the medoids of its shards. Where a search finds a node that
    also lies in other shards, it goes on there, until no search has anywhere new to go.
@@ -21,7 +22,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.llm import vector_graph
 from reelshelf.llm.arrays import flat_values, list_array, offsets_of
 from reelshelf.llm.runtime import (
     batch_function,
@@ -31,6 +31,8 @@ from reelshelf.llm.runtime import (
     stage,
     stage_and_measure,
 )
+from reelshelf.llm.vector_crowds import choose_centers, crowd_links
+from reelshelf.llm.vector_graph import VISITS, matrix_of, robust_edges, search_shard, sides_of
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.graphs import connected_components
 from reelshelf.operators.ordered import number_rows
@@ -54,8 +56,12 @@ def near_duplicate_vectors(
     any others, and a row with a null `vec_id` links others but names no component and isn't kept.
 
     Columns: vec_id, `n_links` to other rows, `component_id` (the smallest id that links lead to),
-    `kept` (whether that is its own), and `recall`. The last is the share of their true links that
-    the search found for the vectors whose id is divisible by `audit_every`, or 1 if they have none.
+    `kept` (whether that is its own), `recall` and `audited_links`. Those are the true links of the
+    vectors whose id is divisible by `audit_every`. `recall` is the share of them that was found,
+    and null if there are none. Other columns are ignored, and an empty table stays empty.
+
+    A group of near copies costs work in step with its size. Only where its cosines are too close
+    to the threshold to be inferred are its vectors compared with each other, spread over tasks.
     """
     if not 0 < threshold <= 1 or shard_size < 8:
         raise ValueError("threshold must be above 0 and at most 1, and shard_size at least 8")
@@ -73,13 +79,18 @@ def near_duplicate_vectors(
     nodes = number_rows(distinct, ["digest", "space"], "node")
     # A block holds a whole shard, or all pivots of one, with room to spare.
     share = F.lit(1 / (2 * max(shard_size, _MOST_PIVOTS)))
-    with _overlapping_shards(nodes, shard_size, share) as members:
-        graph = _united_graph(members)
-    visits = _search(graph, nodes, threshold, share)
+    with _overlapping_shards(nodes, threshold, shard_size, share) as (members, followers):
+        followers, n_followers = stage_and_measure(followers, "followers")
+        radii = followers.groupBy(F.col("center").alias("node")).agg(F.max("angle").alias("radius"))
+        graph = _united_graph(members, radii)
+    links = visits = _search(graph, threshold, share)
     release(graph)
+    if n_followers:
+        near = visits.select(F.col("node").alias("center"), F.inline("near"))
+        links = union_all([visits, crowd_links(nodes, followers, near, threshold, share)])
 
-    found = visits.groupBy("node").agg(F.sum("links").alias("found"))
-    edges = visits.select(F.col("node").alias("src"), F.explode("partners").alias("dst"))
+    found = links.groupBy("node").agg(F.sum("links").alias("found"))
+    edges = links.select(F.col("node").alias("src"), F.explode("partners").alias("dst"))
     outcomes = stage(
         nodes.drop("vector")
         .join(found, "node")
@@ -87,16 +98,17 @@ def near_duplicate_vectors(
         .withColumn("component", F.coalesce("component", "node")),
         "searched-nodes",
     )
-    recall = _recall(nodes, outcomes, threshold, share)
+    recall, audited_links = _audit(nodes, outcomes, threshold, share)
     names = outcomes.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     named = lookup(outcomes.join(lookup(names, "component-names"), "component"), "named-nodes")
-    release(nodes, outcomes)
+    release(nodes, followers, outcomes)
     return rows.join(named, ["space", "digest"], "left").selectExpr(
         "vec_id",
         "nvl(found + weight - 1, 0) AS n_links",
         "nvl(smallest_id, vec_id) AS component_id",
         "nvl(vec_id = component_id, false) AS kept",
-        f"double({recall}) AS recall",
+        f"double({'NULL' if recall is None else recall}) AS recall",
+        f"{audited_links}L AS audited_links",
     )
 
 
@@ -122,40 +134,22 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", space, units).select("vec_id", "space", "unit.*")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return flat_values(rows["vector"])[0].reshape(len(rows), -1)
-
-
-def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The left and the right rows of a tile, each in the order of their nodes."""
-    tile = tile.sort_by("node")
-    is_left = tile["is_left"].to_numpy()
-    return tile.filter(is_left), tile.filter(~is_left)
-
-
 @contextmanager
-def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> Iterator[DataFrame]:
-    """Rows (shard, node, vector, weight, is_home), with at most `shard_size` in a shard.
+def _overlapping_shards(
+    nodes: DataFrame, threshold: float, shard_size: int, share: Column
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Rows (shard, node, vector, weight, is_home), at most `shard_size` a shard, and `followers`.
 
     A larger shard is split around pivots drawn from it, so dense regions get more of them. Rows go
-    to their nearest pivot, and a home row also leaves a guest at the second nearest.
+    to their nearest pivot, and a home row also leaves a guest at the second nearest. A row that is
+    linked with the center of a crowd follows that, and the center stands in for its guests.
     """
-
-    def split(tile: pa.Table) -> pa.Table:
-        rows, pivots = _sides(tile)
-        cosines = _matrix(rows) @ _matrix(pivots).T
-        # Ties fall at random, so that even vectors that can't be told apart are spread out.
-        cosines += np.random.default_rng(rows["node"][0].as_py()).random(cosines.shape) * 1e-12
-        choices = np.argsort(-cosines, axis=1)
-        at_home = np.flatnonzero(rows["is_home"].to_numpy())
-        dealt = rows.select(["shard", "node", "vector", "weight"])
-        dealt = pa.concat_tables([dealt, dealt.take(at_home)])
-        is_home = np.append(rows["is_home"].to_numpy(), np.zeros(len(at_home), bool))
-        pivot = np.append(choices[:, 0], choices[at_home, 1])
-        return dealt.append_column("is_home", [is_home]).append_column("pivot", [pivot])
-
-    schema = "shard long, node long, vector array<double>, weight long, is_home boolean, pivot long"
-    rows = nodes.selectExpr("space AS shard", "node", "vector", "weight", "true AS is_home")
+    schema = """shard long, node long, vector array<double>, weight long, is_home boolean,
+        is_center boolean, pivot long, angle double"""
+    rows = nodes.selectExpr(
+        "space AS shard", "node", "vector", "weight", "true AS is_home", "false AS is_center"
+    )
+    followers = [rows.selectExpr("node", "vector", "weight", "node center", "0D angle").limit(0)]
     settled, levels = [], []
     for depth in count():
         sizes = rows.groupBy("shard").count().where(F.col("count") > shard_size)
@@ -168,19 +162,76 @@ def _overlapping_shards(nodes: DataFrame, shard_size: int, share: Column) -> Ite
         drawn = top_per_group(large, ["shard"], [F.xxhash64("node", F.lit(depth))], _MOST_PIVOTS)
         pivots = drawn.where(f"position <= ceil(4 * count / {shard_size})").drop("position")
         tiles = in_tiles(large, pivots, ["shard"], "node", share).groupBy("shard", "tile")
-        parts = tiles.applyInArrow(split, schema).withColumn("shard", F.xxhash64("shard", "pivot"))
-        rows = stage(parts.drop("pivot"), "shards")
-        levels.append(rows)
-    yield union_all([*settled, rows])
+        parts = tiles.applyInArrow(lambda tile: _split(*sides_of(tile), threshold), schema)
+        parts, n_followers = stage_and_measure(parts, "shards", "count(angle)")
+        levels.append(parts)
+        rows = parts.where("angle IS NULL").withColumn("shard", F.xxhash64("shard", "pivot"))
+        rows = rows.drop("pivot", "angle")
+        if n_followers:
+            left = parts.where("angle IS NOT NULL")
+            followers.append(left.selectExpr("node", "vector", "weight", "pivot center", "angle"))
+            gone = broadcast_if_small(followers[-1].select("node", "center"), n_followers)
+            rows = stage(_with_stand_ins(union_all([*settled, rows]), gone, nodes), "shards")
+            settled = []
+            levels.append(rows)
+    yield union_all([*settled, rows]).drop("is_center"), union_all(followers)
     release(*levels)
 
 
-def _united_graph(members: DataFrame) -> DataFrame:
-    """`members` with each node's `neighbors` from all of its `shards`."""
+def _with_stand_ins(rows: DataFrame, followers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`rows`, with one guest row of a center in each shard in place of those of its `followers`."""
+    hosted = rows.join(followers, "node").selectExpr("shard", "center AS node").distinct()
+    present = rows.select("shard", "node")
+    lacking = lookup(hosted.join(present, hosted.columns, "left_anti"), "stand-ins")
+    guests = nodes.join(lacking, "node").withColumns(
+        {"is_home": F.lit(False), "is_center": F.lit(False)}
+    )
+    return rows.join(followers, "node", "left_anti").unionByName(guests.select(rows.columns))
+
+
+def _split(rows: pa.Table, pivots: pa.Table, threshold: float) -> pa.Table:
+    """`rows` and their new guests, each with its `pivot`. A follower also has its `angle` to it."""
+    centers = pivots.filter(choose_centers(pivots, threshold))
+
+    def following(some: pa.Table) -> np.ndarray:
+        if not len(centers):
+            return np.zeros(len(some), bool)
+        is_free = some["is_home"].to_numpy() & ~some["is_center"].to_numpy()
+        is_free &= ~np.isin(some["node"], centers["node"])
+        return is_free & ((matrix_of(some) @ matrix_of(centers).T).max(axis=1) >= threshold)
+
+    pivots, is_follower = pivots.filter(~following(pivots)), following(rows)
+    cosines = matrix_of(rows) @ matrix_of(pivots).T
+    # Ties fall at random, so that even vectors that can't be told apart are spread out.
+    noise = np.random.default_rng(rows["node"][0].as_py()).random(cosines.shape)
+    nearness = cosines + 1e-12 * noise
+    is_barred = is_follower[:, None] & ~np.isin(pivots["node"], centers["node"])
+    nearest = np.arange(len(rows)), np.where(is_barred, -np.inf, nearness).argmax(axis=1)
+    angles, nearness[nearest] = np.arccos(cosines[nearest].clip(-1, 1)), -np.inf
+
+    is_home = rows["is_home"].to_numpy()
+    is_center = rows["is_center"].to_numpy() | np.isin(rows["node"], centers["node"])
+    hosts = np.flatnonzero(is_home & (len(pivots) > 1))
+    chosen = np.append(nearest[1], nearness[hosts].argmax(axis=1))
+    guests = np.zeros(len(hosts), bool)
+    dealt = rows.take(np.append(np.arange(len(rows)), hosts))
+    return pa.table(
+        {
+            **{name: dealt[name] for name in ("shard", "node", "vector", "weight")},
+            "is_home": np.append(is_home, guests),
+            "is_center": np.append(is_center, guests),
+            "pivot": pivots["node"].take(chosen),
+            "angle": pa.array(np.append(angles, guests), mask=~np.append(is_follower, guests)),
+        }
+    )
+
+
+def _united_graph(members: DataFrame, radii: DataFrame) -> DataFrame:
+    """`members` with each node's `neighbors` from all of its `shards`, and its crowd's `radius`."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        edges = vector_graph.robust_edges(_matrix(shard))
+        edges = robust_edges(matrix_of(shard))
         ends = shard["node"].to_numpy()[edges.nonzero()[1]]
         neighbors = list_array(offsets_of(edges.sum(axis=1)), ends)
         return shard.select(["shard", "node"]).append_column("neighbors", neighbors)
@@ -193,17 +244,16 @@ def _united_graph(members: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
         F.collect_list("shard").alias("shards"),
     )
-    return stage(members.join(united, "node"), "vector-graph")
+    return stage(members.join(united.join(radii, "node", "left"), "node"), "vector-graph")
 
 
-def _search(graph: DataFrame, nodes: DataFrame, threshold: float, share: Column) -> DataFrame:
-    """One row (node, shard, links, partners) for each shard that a node's search came to."""
-    schema = """node long, shard long, links long, partners array<long>,
-        onward array<struct<shard: long, entry: long>>"""
-    visits, pending = [], graph.selectExpr("shard", "node", "vector", "node AS entry")
+def _search(graph: DataFrame, threshold: float, share: Column) -> DataFrame:
+    """One row of `VISITS` for each shard that a node's search came to."""
+    homes = graph.where("is_home").select("node", "vector", "radius")
+    visits, pending = [], graph.selectExpr("shard", *homes.columns, "node AS entry")
     while True:
         tiles = in_tiles(pending, graph, ["shard"], "node", share).groupBy("shard", "tile")
-        searched = tiles.applyInArrow(lambda tile: _search_shard(*_sides(tile), threshold), schema)
+        searched = tiles.applyInArrow(lambda tile: search_shard(*sides_of(tile), threshold), VISITS)
         visits.append(stage(searched, "visits"))
         onward, n_onward = stage_and_measure(
             visits[-1]
@@ -215,52 +265,17 @@ def _search(graph: DataFrame, nodes: DataFrame, threshold: float, share: Column)
         )
         if not n_onward:
             return union_all(visits)
-        pending = nodes.select("node", "vector").join(broadcast_if_small(onward, n_onward), "node")
-
-
-def _search_shard(queries: pa.Table, shard: pa.Table, threshold: float) -> pa.Table:
-    ids, vectors = shard["node"].to_numpy(), _matrix(shard)
-    neighbors, offsets = flat_values(shard["neighbors"])
-    starts, ends = np.repeat(np.arange(len(ids)), np.diff(offsets)), np.searchsorted(ids, neighbors)
-    is_here = ids.take(ends, mode="clip") == neighbors
-    edges = np.zeros((len(ids), len(ids)), bool)
-    edges[starts[is_here], ends[is_here]] = True
-    medoid = vector_graph.medoid(vectors)
-    home_weights = shard["weight"].to_numpy() * shard["is_home"].to_numpy()
-    exits, offsets = flat_values(shard["shards"])
-    exit_nodes = np.repeat(np.arange(len(ids)), np.diff(offsets))
-
-    links, partners, onward = [], [], []
-    # Nodes that one search found are tied through it, so later ones need only one edge to them.
-    tied_to = ids.copy()
-    entries = np.searchsorted(ids, queries["entry"].to_numpy())
-    for node, entry, query in zip(queries["node"].to_numpy(), entries, _matrix(queries)):
-        found = vector_graph.range_search(vectors, edges, [medoid, entry], query, threshold)
-        found = found[ids[found] != node]
-        links.append(home_weights[found].sum())
-        partners.append(sorted(set(tied_to[found].tolist())))
-        onward.append([])
-        if len(found):
-            tied_to[np.isin(tied_to, partners[-1])] = partners[-1][0]
-            ways = np.flatnonzero(np.isin(exit_nodes, found))
-            targets, first = np.unique(exits[ways], return_index=True)
-            onward[-1] = list(zip(targets, ids[exit_nodes[ways[first]]]))
-
-    way_type = pa.struct([("shard", pa.int64()), ("entry", pa.int64())])
-    return (
-        queries.select(["node", "shard"])
-        .append_column("links", pa.array(links, pa.int64()))
-        .append_column("partners", pa.array(partners, pa.list_(pa.int64())))
-        .append_column("onward", pa.array(onward, pa.list_(way_type)))
-    )
+        pending = homes.join(broadcast_if_small(onward, n_onward), "node")
 
 
-def _recall(nodes: DataFrame, outcomes: DataFrame, threshold: float, share: Column) -> float:
-    """Links found over true links, for the audited nodes. Every link that was found is true."""
+def _audit(
+    nodes: DataFrame, outcomes: DataFrame, threshold: float, share: Column
+) -> tuple[float | None, int]:
+    """The share of the audited nodes' true links that was found, and the number of those."""
 
     def count_links(tile: pa.Table) -> pa.Table:
-        queries, others = _sides(tile)
-        is_link = _matrix(queries) @ _matrix(others).T >= threshold
+        queries, others = sides_of(tile)
+        is_link = matrix_of(queries) @ matrix_of(others).T >= threshold
         is_link &= queries["node"].to_numpy()[:, None] != others["node"].to_numpy()
         return pa.table({"links": [is_link.sum(axis=0) @ others["weight"].to_numpy()]})
 
@@ -269,8 +284,9 @@ def _recall(nodes: DataFrame, outcomes: DataFrame, threshold: float, share: Colu
     tiles = in_tiles(audited, nodes.select(columns), ["space"], "node", share)
     exact = tiles.groupBy("space", "tile").applyInArrow(count_links, "links long")
     true_links = exact.agg(F.sum("links")).first()[0]
-    found_links = outcomes.where("is_audited").agg(F.sum("found")).first()[0]
-    recall = found_links / true_links if true_links else 1.0
+    if not true_links:
+        return None, 0
+    recall = outcomes.where("is_audited").agg(F.sum("found")).first()[0] / true_links
     if recall < WANTED_RECALL:
         _log.warning("the search found only %.1f%% of the links; raise shard_size", 100 * recall)
-    return recall
+    return recall, true_links

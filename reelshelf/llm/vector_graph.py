@@ -1,6 +1,18 @@
 """Building and searching the proximity graph of one bounded shard of unit vectors."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+
+from reelshelf.llm.arrays import flat_values, list_array, offsets_of
+
+# More than rounding can ever add to a few angles, in radians.
+ANGLE_ERROR = 1e-6
+VISITS = """
+    node long, shard long, links long, partners array<long>,
+    near array<struct<other: long, apart: double>>, onward array<struct<shard: long, entry: long>>
+"""
 
 _DEGREE = 16
 _CANDIDATES = 48
@@ -9,6 +21,18 @@ _SHORTCUTS = 2
 # An edge is dropped if a kept neighbor is this many times nearer to its end.
 _ALPHA = 1.2
 _BEAM = 8
+_QUERIES_AT_ONCE = 128
+
+
+def matrix_of(rows: pa.Table) -> np.ndarray:
+    return flat_values(rows["vector"])[0].reshape(len(rows), -1)
+
+
+def sides_of(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The left and the right rows of a tile, each in the order of their nodes."""
+    tile = tile.sort_by("node")
+    is_left = tile["is_left"].to_numpy()
+    return tile.filter(is_left), tile.filter(~is_left)
 
 
 def robust_edges(vectors: np.ndarray) -> np.ndarray:
@@ -35,28 +59,127 @@ def medoid(vectors: np.ndarray) -> int:
 
 
 def range_search(
-    vectors: np.ndarray, edges: np.ndarray, entries: list[int], query: np.ndarray, threshold: float
+    vectors: np.ndarray,
+    edges: np.ndarray,
+    entries: np.ndarray,
+    queries: np.ndarray,
+    widen_above: np.ndarray,
 ) -> np.ndarray:
-    """The nodes found from `entries` whose cosine with `query`, in doubles, reaches `threshold`.
+    """Each query's cosines with the nodes that it comes to, and minus infinity for all others.
 
-    A greedy beam search closes in on the query. The search then widens for as long as it keeps
-    finding nodes within twice the threshold's angle, so a range may hold any number of nodes.
+    All queries move in step, from the medoid and from their own entry. A greedy beam search closes
+    in on each. It then widens for as long as it keeps finding nodes with a cosine of the query's
+    `widen_above`, so a range may hold any number of nodes.
     """
-    cosines = np.full(len(vectors), -np.inf)
-    unexpanded, is_unseen = cosines.copy(), np.ones(len(vectors), bool)
-
-    def look_at(nodes) -> None:
-        cosines[nodes] = unexpanded[nodes] = vectors[nodes] @ query
-        is_unseen[nodes] = False
-
-    look_at(entries)
-    beam = [-np.inf] * _BEAM
-    while unexpanded[best := unexpanded.argmax()] > beam[0]:
-        beam = sorted([*beam[1:], unexpanded[best]])
-        unexpanded[best] = -np.inf
-        look_at((edges[best] & is_unseen).nonzero()[0])
-
-    while len(near := np.flatnonzero(unexpanded >= 2 * threshold**2 - 1)):
-        unexpanded[near] = -np.inf
-        look_at((edges[near].any(axis=0) & is_unseen).nonzero()[0])
-    return np.flatnonzero(cosines >= threshold)
+    cosines = np.full((len(queries), len(vectors)), -np.inf)
+    unexpanded, is_unseen = cosines.copy(), np.ones(cosines.shape, bool)
+
+    def look(rows: np.ndarray, is_reached: np.ndarray) -> None:
+        among, nodes = np.nonzero(is_reached & is_unseen[rows])
+        pairs = rows[among], nodes
+        if 32 * len(nodes) > is_reached.size:
+            # So many pairs are cheaper as one product than one by one.
+            needed, places = np.unique(nodes, return_inverse=True)
+            found = (queries[rows] @ vectors[needed].T)[among, places]
+        else:
+            found = np.einsum("ij,ij->i", queries[pairs[0]], vectors[nodes])
+        cosines[pairs] = unexpanded[pairs] = found
+        is_unseen[pairs] = False
+
+    rows, is_entry = np.arange(len(queries)), np.zeros(cosines.shape, bool)
+    is_entry[rows, entries] = is_entry[:, medoid(vectors)] = True
+    look(rows, is_entry)
+    beams = np.full((len(queries), _BEAM), -np.inf)
+    while len(rows):
+        best, worst = unexpanded[rows].argmax(axis=1), beams[rows].argmin(axis=1)
+        goes_on = unexpanded[rows, best] > beams[rows, worst]
+        rows, best, worst = rows[goes_on], best[goes_on], worst[goes_on]
+        beams[rows, worst], unexpanded[rows, best] = unexpanded[rows, best], -np.inf
+        look(rows, edges[best])
+
+    while (is_near := unexpanded >= widen_above[:, None]).any():
+        unexpanded[is_near] = -np.inf
+        rows, nodes = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
+        look(rows, np.matmul(is_near[rows][:, nodes], edges[nodes], dtype=np.float32) > 0)
+    return cosines
+
+
+def search_shard(queries: pa.Table, shard: pa.Table, threshold: float) -> pa.Table:
+    """The `VISITS` of some queries to a shard.
+
+    `links` adds up the weights of the home nodes that a query is linked with, and `partners` keep
+    the components of those links. Where either node is the center of a crowd, the pair is only
+    listed as `near`. The search goes `onward` to all shards of the nodes that it found.
+    """
+    ids, own_ids, angle = shard["node"].to_numpy(), queries["node"].to_numpy(), math.acos(threshold)
+    radii, own_radii = shard["radius"].to_numpy(), queries["radius"].to_numpy()[:, None]
+    is_plain = np.isnan(own_radii) & np.isnan(radii)
+    radii, own_radii = np.nan_to_num(radii), np.nan_to_num(own_radii)
+    # Of two crowds that touch, the wider one reaches the other's center.
+    cosines = _searched(queries, shard, np.cos(np.minimum(2 * (angle + own_radii[:, 0]), np.pi)))
+    cosines[own_ids[:, None] == ids] = -np.inf
+    is_link = is_plain & (cosines >= threshold)
+
+    rows, nodes = np.nonzero(~is_plain & np.isfinite(cosines))
+    apart = np.arccos(cosines[rows, nodes].clip(-1, 1))
+    is_near = apart <= angle + own_radii[rows, 0] + radii[nodes] + ANGLE_ERROR
+    rows, nodes, apart = rows[is_near], nodes[is_near], apart[is_near]
+    is_found = is_link.copy()
+    is_found[rows, nodes] = True
+    return pa.table(
+        {
+            "node": own_ids,
+            "shard": queries["shard"],
+            "links": is_link @ (shard["weight"].to_numpy() * shard["is_home"].to_numpy()),
+            "partners": _spanning_links(is_link, ids),
+            "near": _lists(len(queries), rows, other=ids[nodes], apart=apart),
+            "onward": _ways_on(is_found, shard),
+        }
+    )
+
+
+def _searched(queries: pa.Table, shard: pa.Table, widen_above: np.ndarray) -> np.ndarray:
+    """`range_search` on the part of the united graph that lies in a shard."""
+    ids, vectors = shard["node"].to_numpy(), matrix_of(shard)
+    neighbors, offsets = flat_values(shard["neighbors"])
+    starts, ends = np.repeat(np.arange(len(ids)), np.diff(offsets)), np.searchsorted(ids, neighbors)
+    is_here = ids.take(ends, mode="clip") == neighbors
+    edges = np.zeros((len(ids), len(ids)), bool)
+    edges[starts[is_here], ends[is_here]] = True
+    by_query = np.searchsorted(ids, queries["entry"].to_numpy()), matrix_of(queries), widen_above
+    cuts = range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)
+    batches = zip(*(np.split(column, cuts) for column in by_query))
+    return np.concatenate([range_search(vectors, edges, *batch) for batch in batches])
+
+
+def _spanning_links(is_link: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Nodes that one query found are tied through it, so later ones need only one edge to them."""
+    partners, tied_to = [[] for _ in is_link], np.arange(len(ids))
+    for row in np.flatnonzero(is_link.any(axis=1)):
+        is_tie = np.zeros(len(ids), bool)
+        is_tie[tied_to[is_link[row]]] = True
+        partners[row] = ids[is_tie].tolist()
+        tied_to[is_tie[tied_to]] = is_tie.argmax()
+    return pa.array(partners, pa.list_(pa.int64()))
+
+
+def _ways_on(is_found: np.ndarray, shard: pa.Table) -> pa.Array:
+    """For each query, the shards of the nodes that it found, each with the first such node."""
+    exits, offsets = flat_values(shard["shards"])
+    owners, ways = np.repeat(np.arange(len(shard)), np.diff(offsets)), []
+    finders = np.flatnonzero(is_found.any(axis=1))
+    by_node = is_found[finders].T.copy()
+    for target in np.unique(exits):
+        gates = owners[exits == target]
+        passing = np.flatnonzero(by_node[gates].any(axis=0))
+        entries = gates[by_node[gates][:, passing].argmax(axis=0)]
+        ways.append((finders[passing], np.full(len(passing), target), entries))
+    rows, targets, entries = map(np.concatenate, zip(*ways))
+    return _lists(len(is_found), rows, shard=targets, entry=shard["node"].to_numpy()[entries])
+
+
+def _lists(n_rows: int, rows: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """For each of so many rows, a list of the structs of `fields` that belong to it."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    in_order = structs.take(np.argsort(rows, kind="stable"))
+    return list_array(offsets_of(np.bincount(rows, minlength=n_rows)), in_order)

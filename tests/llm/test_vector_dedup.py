@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 
-from reelshelf.llm import vector_graph
+from reelshelf.llm import vector_dedup, vector_graph
 from reelshelf.llm.vector_dedup import near_duplicate_vectors
 from tests.llm.support import components, frame, with_clashes
 from tests.support.comparison import sorted_tuples
@@ -16,11 +19,38 @@ def clustered(seed: int, sizes: list[int]) -> np.ndarray:
     return generator.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
+def deduplicated(spark, vectors: np.ndarray, **options) -> tuple[np.ndarray, ...]:
+    """The result's columns for vectors of one label, and then their true matrix of links."""
+    rows = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
+    found = sorted_tuples(near_duplicate_vectors(frame(spark, rows, VECTORS), **options))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return *map(np.array, zip(*found)), units @ units.T >= 0.98
+
+
+@pytest.fixture
+def stages(monkeypatch) -> Counter:
+    """Counts the rows of all "visits", and how often "shards" are split."""
+    seen, stage, stage_and_measure = Counter(), vector_dedup.stage, vector_dedup.stage_and_measure
+
+    def counting(rows, label):
+        table = stage(rows, label)
+        seen[label] += table.count() if label == "visits" else 0
+        return table
+
+    monkeypatch.setattr(vector_dedup, "stage", counting)
+    monkeypatch.setattr(
+        vector_dedup, "stage_and_measure", lambda *a: seen.update([a[1]]) or stage_and_measure(*a)
+    )
+    return seen
+
+
 def test_a_search_from_the_medoid_alone_finds_a_range_in_a_sparse_graph():
     vectors = clustered(1, [200, 50] + [3] * 100 + [1] * 300)
     edges, start = vector_graph.robust_edges(vectors), vector_graph.medoid(vectors)
-    found = sum(len(vector_graph.range_search(vectors, edges, [start], v, 0.98)) for v in vectors)
-    assert found >= 0.98 * (vectors @ vectors.T >= 0.98).sum()
+    entries, widen_above = np.full(len(vectors), start), np.full(len(vectors), 2 * 0.98**2 - 1)
+    cosines = vector_graph.range_search(vectors, edges, entries, vectors, widen_above)
+    assert (cosines >= 0.98).sum() >= 0.98 * (vectors @ vectors.T >= 0.98).sum()
+    assert np.isfinite(cosines).mean() < 0.4
     assert edges.mean() < 0.05
 
 
@@ -29,7 +59,7 @@ def test_links_are_true_and_found_across_shards(spark):
     labels = np.arange(len(vectors)) % 7 // 6
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     found = near_duplicate_vectors(frame(spark, rows, VECTORS), shard_size=120, audit_every=10)
-    ids, n_links, component, kept, recall = map(np.array, zip(*sorted_tuples(found)))
+    ids, n_links, component, kept, recall, audited = map(np.array, zip(*sorted_tuples(found)))
 
     is_link = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
     true_links = is_link.sum(axis=1) - 1
@@ -40,6 +70,31 @@ def test_links_are_true_and_found_across_shards(spark):
     assert (component == truth).mean() >= 0.99
     assert (kept == (ids == component)).all()
     assert set(recall) == {n_links[::10].sum() / true_links[::10].sum()}
+    assert set(audited) == {true_links[::10].sum()}
+
+
+def test_large_groups_of_near_copies_have_exact_links_and_take_few_visits(spark, stages):
+    generator = np.random.default_rng(3)
+    tight, loose, step = generator.normal(size=(3, 24))
+    # Two tight groups and some lone vectors lie about the threshold's angle from each other.
+    groups = [(tight, 0.01, 1500), (tight + 0.25 * step, 0.02, 600), (tight, 0.25, 100)]
+    groups += [(loose, 0.08, 800), (0, 1, 60)]
+    vectors = np.concatenate([at + generator.normal(0, blur, (n, 24)) for at, blur, n in groups])
+    _, n_links, component, *_, is_link = deduplicated(spark, vectors, shard_size=200)
+    assert (n_links == is_link.sum(axis=1) - 1).all()
+    assert 0 < is_link[:1500, 1500:2200].mean() < 1
+    assert (component[:, None] == component)[is_link].all() and component[2200] == 2200
+    assert stages["visits"] < len(vectors) / 2
+
+
+def test_isolated_pairs_are_found_after_three_levels_of_splitting(spark, monkeypatch, stages):
+    monkeypatch.setattr(vector_dedup, "_MOST_PIVOTS", 5)
+    ones, turns = np.random.default_rng(4).normal(size=(2, 1000, 64))
+    turns -= ones * ((ones * turns).sum(axis=1) / (ones * ones).sum(axis=1))[:, None]
+    ones, turns = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (ones, turns))
+    vectors = np.concatenate([ones, 0.982 * ones + np.sqrt(1 - 0.982**2) * turns])
+    _, n_links, *_ = deduplicated(spark, vectors, shard_size=150)
+    assert stages["shards"] >= 3 and n_links.max() == 1 and n_links.mean() >= 0.9
 
 
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
@@ -50,7 +105,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     alike = [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e300, 2.1e300], 1)]
     embeddings = frame(spark, [*loners, *alike, (None, [2.0, 4.0], 1)], VECTORS)
     found = near_duplicate_vectors(with_clashes(embeddings, "node", "vector", "kept"))
-    assert sorted_tuples(found.drop("recall")) == [
+    assert set(sorted_tuples(found, "recall", "audited_links")) == {(None, 0)}
+    assert sorted_tuples(found.drop("recall", "audited_links")) == [
         *[(vec_id, 0, vec_id, True) for vec_id, *_ in loners],
         *[(vec_id, 3, 30, vec_id == 30) for vec_id in (30, 31, 31, None)],
     ]
