@@ -15,6 +15,12 @@ _QUERIES = (
     queries.training_shards,
     queries.document_perplexities,
     queries.license_notices,
+    queries.edited_token_counts,
+    queries.replica_damage,
+    queries.conversation_prefixes,
+    queries.tokenizer_alignment,
+    queries.document_quality,
+    queries.quality_rule_costs,
 )
 
 

@@ -19,8 +19,8 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
     "shouting": "2 * n_capital_words > n_words",
+    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
     "dominant_word": "100 * n_top_word > 30 * n_words",
     "few_letters": "100 * n_letter_words < 80 * n_words",
     "word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
@@ -51,8 +51,8 @@ class Policy:
 POLICIES = {
     1: Policy(fatal=("few_words", "repeated_passages")),
     2: Policy(
-        fatal=("few_words", "repeated_passages", "symbols", "duplicate_lines", "shouting"),
-        minor=("dominant_word", "few_letters", "word_length", "bullets", "ellipses"),
+        fatal=("few_words", "repeated_passages", "symbols", "shouting"),
+        minor=("duplicate_lines", "dominant_word", "few_letters", "word_length", "bullets", "ellipses"),
         tolerance=1,
     ),
 }

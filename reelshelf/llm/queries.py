@@ -74,6 +74,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contamination(documents, benchmark).drop("text")
 
 
+# For scripts that are written with spaces.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, row_number() OVER () AS line, unnest(words) AS word,
+        unnest(range(len(words))) AS position
+    FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM documents)
+), items AS (
+    SELECT item_id, hash(words) AS item_key, ceil(least(len(words), 16) * 13 / 16)::INT AS needed,
+        unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM (
+        SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+        FROM benchmark
+    )
+), agreeing AS (
+    SELECT doc_id, line, item_id, item_key, position - place AS shift, needed,
+        row_number() OVER beside AS n, lead(place, needed - 1) OVER beside - place < 16 AS opens
+    FROM texts JOIN items USING (word)
+    WINDOW beside AS (PARTITION BY line, item_id, item_key, position - place ORDER BY place)
+), passages AS (
+    SELECT doc_id, item_id, max(n) - min(n) + needed AS matched
+    FROM agreeing WHERE opens GROUP BY doc_id, line, item_id, item_key, shift, needed
+), verdicts AS (
+    SELECT doc_id, count(DISTINCT [item_id]) AS n_items, max(matched) AS matched,
+        first(item_id ORDER BY matched DESC, item_id NULLS FIRST) AS item_id
+    FROM passages GROUP BY doc_id
+)
+SELECT documents.doc_id, n_items IS NOT NULL AS contaminated, coalesce(n_items, 0) AS n_items,
+    coalesce(matched, 0) AS matched_words, item_id
+FROM documents LEFT JOIN verdicts ON documents.doc_id IS NOT DISTINCT FROM verdicts.doc_id
+"""
+
+
 def is_held_out() -> Column:
     """True for the third of the documents whose language is never learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -103,33 +135,33 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_TEXTS_SQL = r"""
-WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all(
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT doc_id, row_number() OVER () AS line, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
+    SELECT DISTINCT line, unnest(
         [array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]
     ) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles
-    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, line, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (line) GROUP BY ALL
 ), shared AS (
-    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
+    SELECT a.line AS src, b.line AS dst, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
-    SELECT src, dst FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
+    SELECT src, dst FROM shared JOIN sizes a ON a.line = src JOIN sizes b ON b.line = dst
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
 ), reached AS (
-    SELECT doc_id, doc_id AS other FROM documents
+    SELECT line, doc_id AS other_id FROM texts
     UNION
-    SELECT doc_id, dst FROM reached JOIN links ON src = other
+    SELECT dst, other_id FROM reached JOIN links ON src = line
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other_id) AS component_id
+FROM sizes JOIN reached USING (line) GROUP BY doc_id, line, n_shingles
 """
 
 
@@ -312,3 +344,72 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_rescued",
         )
     )
+
+
+DOCUMENT_QUALITY_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, row_number() OVER () AS line, coalesce(text, '') AS content,
+        regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
+        regexp_extract_all(content, '[^\n]*[^\x20\x09-\x0D][^\n]*') AS lines
+    FROM documents
+), words AS (
+    SELECT line, unnest(words) AS word, unnest(range(len(words))) AS n FROM texts
+), runs AS (
+    SELECT line, n, list(word) OVER (PARTITION BY line ORDER BY n ROWS 7 PRECEDING) AS run
+    FROM words
+), repeats AS (
+    SELECT line, count(DISTINCT n - back) AS n_repeat_words
+    FROM (FROM runs WHERE n >= 7 QUALIFY count(*) OVER (PARTITION BY line, run) > 1),
+        range(8) steps(back)
+    GROUP BY line
+), top_words AS (
+    SELECT line, max(times) AS n_top_word
+    FROM (SELECT line, count(*) AS times FROM words GROUP BY line, word) GROUP BY line
+), measured AS (
+    SELECT doc_id, len(words) AS n_words,
+        len(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n_repeat_words, 0) AS repeated,
+        [
+            n_words < 20,
+            100 * repeated > 30 * n_words,
+            10 * n_symbols > n_words,
+            2 * len([w FOR w IN words IF regexp_full_match(w, '\P{Ll}*\p{Lu}\P{Ll}*')]) > n_words,
+            100 * n_dup_lines > 30 * len(lines),
+            100 * coalesce(n_top_word, 0) > 30 * n_words,
+            100 * len([w FOR w IN words IF regexp_matches(w, '\pL')]) < 80 * n_words,
+            word_chars NOT BETWEEN 3 * n_words AND 10 * n_words,
+            10 * len(regexp_extract_all(content, '(?m)^[ \t\v\f\r]*[-*•‣◦▪–]')) > 9 * len(lines),
+            10 * len(regexp_extract_all(content, '(?m)(\.\.\.|…)[ \t\v\f\r]*$')) > 3 * len(lines)
+        ] AS fails
+    FROM texts LEFT JOIN repeats USING (line) LEFT JOIN top_words USING (line)
+), judged AS (
+    SELECT *, [n FOR n IN range(1, 11) IF fails[n]] AS failed,
+        list_select([
+            'few_words', 'repeated_passages', 'symbols', 'shouting', 'duplicate_lines',
+            'dominant_word', 'few_letters', 'word_length', 'bullets', 'ellipses'
+        ], failed) AS names
+    FROM measured
+), excess AS (
+    -- The first four rules are fatal, and one failure among the others is forgiven.
+    SELECT *, len(failed) - list_bool_or(fails[5:])::INT AS too_many,
+        CASE WHEN too_many = 1 THEN names[1] END AS decisive_rule
+    FROM judged
+), rescued AS (
+    SELECT rule AS decisive_rule, count(*) AS n_rescued
+    FROM (SELECT unnest(if(failed[1] < 5, names[:1], names)) AS rule FROM excess WHERE too_many = 1)
+    GROUP BY rule
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, repeated AS n_repeat_words,
+    fails[1] OR fails[2] AS base_failed, too_many = 0 AS kept,
+    coalesce(list_sum([1 << (n - 1) FOR n IN failed]), 0)::BIGINT AS failures,
+    coalesce(array_to_string(names, ','), '') AS failed_rules, decisive_rule, n_rescued
+FROM excess LEFT JOIN rescued USING (decisive_rule)
+"""
+
+
+def quality_rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and what dropping it would bring back."""
+    ledger = quality_rules.rule_ledger(read_table(spark, data_dir, "documents"))
+    return quality_rules.rule_ablations(ledger)

@@ -2,11 +2,13 @@
 
 import random
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 ODD_TEXTS = [
     None,
@@ -49,12 +51,39 @@ def prose(seed: int, length: int, syllables: str = "ka ri to mu sen lo vi pa ne
     return ["".join(generator.choices(parts, k=generator.randint(1, 4))) for _ in range(length)]
 
 
-def sql_tuples(data_dir: str, table: str, statement: str) -> list[tuple]:
-    """The rows of a DuckDB statement that reads one table of a folder."""
-    path = Path(data_dir, f"{table}.parquet")
+def assert_equals_sql(result, data_dir: str, statement: str) -> None:
+    """Compare a result's columns and rows with those of a DuckDB statement over corpus tables."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(table)
-        return connection.sql(statement).fetchall()
+        for table in ("documents", "benchmark", "conversations"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").to_view(table)
+        expected = connection.sql(statement)
+        assert result.columns == expected.columns
+        assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
+
+
+def write_odd_corpus(folder: Path) -> str:
+    """Corpus tables with nulls in every column, repeated rows and keys, and some sound rows."""
+    item, text = " ".join(prose(1, 30)), " ".join(prose(2, 100))
+    texts = [f"{text} {item}", text, f"{text} more", "CC BY, all rights reservd", "a ▁ b"]
+    texts = [*ODD_TEXTS[:-1], "word " * 3000, *texts]
+    documents = [(n, text, ["aa", "bb", None][n % 3]) for n, text in enumerate(texts)]
+    documents += [documents[-3], (100, "one", "aa"), (100, "another", "bb"), (None, "no id", "aa")]
+    turns = [(n, at, "user", texts[(n // 4 + at) % 9]) for n in range(12) for at in range(n % 5)]
+    turns += [turns[0], (None, 0, "user", "no id"), (1, None, None, "first"), (2, 0, "bot", "tie")]
+    vectors = [(0, [1.0, 2.0], 1), (0, [1.0, 2.0], 1), (None, [1.0, 2.1], 1), (3, None, 1)]
+    vectors += [(4, [1.0, None], 1), (5, [1.0, 2.0], None)]
+    edits = [(4, None, None, None, " cat")] * 2 + [(None, 1, 0, 1, None)]
+    tables = {
+        "documents": (documents, "doc_id text lang"),
+        "benchmark": ([(1, item), (1, item), (None, item), (2, None), (3, "")], "item_id text"),
+        "conversations": (turns, "conv_id turn role text"),
+        "embeddings": (vectors, "vec_id embedding label"),
+        "edits": (edits, "doc_id seq start deleted inserted"),
+    }
+    for name, (rows, columns) in tables.items():
+        table = pa.table(list(map(list, zip(*rows))), columns.split())
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
 def components(ids, is_link) -> dict:

@@ -1,92 +1,162 @@
-"""The ready-made queries on the sample tables."""
+"""The ready-made queries, on the sample tables and on tables of odd rows."""
 
 import hashlib
 import struct
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from reelshelf.llm import queries
 from reelshelf.llm.__main__ import main
 from reelshelf.llm.licenses import BASE_NOTICES
+from tests.llm import test_token_alignment, test_token_counts
+from tests.llm.support import assert_equals_sql, write_odd_corpus
 from tests.llm.test_bpe import TOKENIZER
-from tests.llm.test_licenses import words_of
-from tests.support.comparison import sorted_tuples
+from tests.llm.test_licenses import edit_distance, words_of
+from tests.support.comparison import sorted_tuples, tuples
 
 
 @pytest.fixture(scope="module")
-def documents(sample_dir) -> dict[int, dict]:
-    rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    return {row["doc_id"]: row for row in rows}
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_corpus(tmp_path_factory.mktemp("odd-corpus"))
 
 
-@pytest.fixture
-def results(spark, sample_dir, documents):
-    """Runs a query, and pairs its rows with their documents, of which none may be missing."""
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
-    def run(query):
-        rows = query(spark, sample_dir).collect()
-        assert sorted(row.doc_id for row in rows) == sorted(documents)
-        return [(row, documents[row.doc_id]) for row in rows]
 
-    return run
+def texts_of(data_dir: str) -> list[tuple[int | None, str]]:
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return [(row["doc_id"], row["text"] or "") for row in rows]
 
 
-def test_the_round_trip_has_the_tokenizers_digests(results):
-    for row, document in results(queries.bpe_round_trip):
-        ids = TOKENIZER.encode(document["text"]).ids
-        packed = (struct.pack(f"<{len(ids)}I", *ids), document["text"].encode())
-        assert row[1:] == (len(ids), *[hashlib.sha256(data).hexdigest() for data in packed])
+def by_id(data_dir: str, table: str, column: str) -> dict:
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return {row["doc_id"]: row[column] for row in rows}
 
 
-def test_held_out_languages_are_predicted(results):
-    pairs = results(queries.document_languages)
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row, _ in pairs)
-    hits = [row.lang_pred == document["lang"] for row, document in pairs if row.held_out]
+def assert_each_text_gives(rows: list[tuple], data_dir: str, expect) -> None:
+    assert Counter(rows) == Counter((n, *expect(text)) for n, text in texts_of(data_dir))
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.benchmark_contamination, queries.BENCHMARK_CONTAMINATION_SQL),
+        (queries.near_duplicate_texts, queries.NEAR_DUPLICATE_TEXTS_SQL),
+        (queries.conversation_prefixes, queries.CONVERSATION_PREFIXES_SQL),
+        (queries.document_quality, queries.DOCUMENT_QUALITY_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_query_equals_its_sql(spark, data_dir, query, statement):
+    assert_equals_sql(query(spark, data_dir), data_dir, statement)
+
+
+def test_the_round_trip_has_the_tokenizers_digests(spark, data_dir):
+    def expect(text):
+        ids = TOKENIZER.encode(text).ids
+        packed = (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        return len(ids), *[hashlib.sha256(data).hexdigest() for data in packed]
+
+    assert_each_text_gives(tuples(queries.bpe_round_trip(spark, data_dir)), data_dir, expect)
+
+
+def test_held_out_languages_are_predicted(spark, sample_dir):
+    languages = by_id(sample_dir, "documents", "lang")
+    rows = queries.document_languages(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(languages)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
+    hits = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert sum(hits) >= 0.95 * len(hits)
 
 
-def test_every_quoted_benchmark_item_is_flagged(results, sample_dir):
+def test_odd_texts_have_a_language_if_they_have_a_letter(spark, odd_dir):
+    rows = tuples(queries.document_languages(spark, odd_dir), "doc_id", "lang_pred")
+    known = [(doc_id, lang in ("aa", "bb")) for doc_id, lang in rows]
+    assert_each_text_gives(known, odd_dir, lambda text: [any(map(str.isalpha, text))])
+
+
+def test_odd_embeddings_each_have_a_row(spark, odd_dir):
+    found = queries.embedding_duplicates(spark, odd_dir)
+    expected = [(0, 2, 0), (0, 2, 0), (3, 0, 3), (4, 0, 4), (5, 0, 5), (None, 2, 0)]
+    assert sorted_tuples(found, "vec_id", "n_links", "component_id") == expected
+
+
+def test_every_quoted_benchmark_item_is_flagged(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
-    pairs = results(queries.benchmark_contamination)
-    quoting = [row for row, document in pairs if any(item in document["text"] for item in items)]
-    assert quoting and all(row.contaminated for row in quoting)
-    assert sum(row.contaminated for row, _ in pairs) <= 2 * len(quoting)
+    flags = dict(tuples(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated"))
+    quoting = [n for n, text in texts_of(sample_dir) if any(item in text for item in items)]
+    assert quoting and all(map(flags.get, quoting)) and sum(flags.values()) <= 2 * len(quoting)
 
 
-def test_near_duplicate_texts_equal_their_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(queries.NEAR_DUPLICATE_TEXTS_SQL).fetchall()
-    assert sorted_tuples(queries.near_duplicate_texts(spark, sample_dir)) == sorted(expected)
+def test_shards_are_even_and_describe_their_texts(spark, data_dir):
+    rows = queries.training_shards(spark, data_dir).collect()
+    counts = [sum(row.shard == shard for row in rows) for shard in range(40)]
+    assert sum(counts) == len(rows) and max(counts) - min(counts) <= 1
+    assert_each_text_gives(
+        [row[:3] for row in rows],
+        data_dir,
+        lambda text: (len(text.encode()) + 16, zlib.crc32(text.encode())),
+    )
 
 
-def test_shards_are_even_and_describe_their_texts(results):
-    pairs = results(queries.training_shards)
-    counts = Counter(row.shard for row, _ in pairs)
-    assert sorted(counts) == list(range(40)) and max(counts.values()) - min(counts.values()) <= 1
-    for row, document in pairs:
-        data = document["text"].encode()
-        assert (row.size, row.text_crc32) == (len(data) + 16, zlib.crc32(data))
+def test_every_text_with_a_token_has_a_perplexity(spark, data_dir):
+    rows = queries.document_perplexities(spark, data_dir).collect()
+    scored = [(row.doc_id, row.n_tokens > 0 and row.log_perplexity > 0) for row in rows]
+    assert_each_text_gives(scored, data_dir, lambda text: [bool(text.strip())])
 
 
-def test_base_notices_are_the_exact_runs_of_words(results):
-    for row, document in results(queries.license_notices):
-        words = words_of(document["text"])
+def test_base_notices_are_the_exact_runs_of_words(spark, data_dir):
+    def expect(text):
+        words = words_of(text)
         found = {
             start: label
-            for phrase, label in BASE_NOTICES.items()
+            for phrase, (label, _) in BASE_NOTICES.items()
             for start in range(len(words))
             if words[start : start + len(phrase.split())] == phrase.split()
         }
         places = (len(found), min(found, default=None), max(found, default=None))
-        assert row[1:6] == (len(words), *places, ",".join(sorted(set(found.values()))))
-        assert set(found.values()) <= set(row.labels.split(",")) and bool(found) <= row.score <= 1
+        return len(words), *places, ",".join(sorted(set(found.values())))
+
+    rows, texts = queries.license_notices(spark, data_dir).collect(), dict(texts_of(data_dir))
+    assert_each_text_gives([row[:6] for row in rows], data_dir, expect)
+    for row in rows:
+        assert {*row.base_labels.split(",")} <= {"", *row.labels.split(",")}
+        assert bool(row.n_base) <= row.score <= 1 and bool(row.notices) == bool(row.labels)
+        for notice in row.notices:
+            spanned = " ".join(words_of(texts[row.doc_id][notice.start : notice.end]))
+            assert edit_distance(spanned, notice.phrase) == notice.edits
+
+
+def test_token_counts_follow_a_table_of_edits(spark, odd_dir):
+    def expect(text):
+        before, after = map(test_token_counts.count, (text, "a cat" if text == "a" else text))
+        return before, text == "a", after
+
+    rows = [row[:4] for row in queries.edited_token_counts(spark, odd_dir).collect()]
+    assert_each_text_gives(rows, odd_dir, expect)
+
+
+def test_alignments_have_the_counts_and_digests_of_whole_texts(spark, data_dir):
+    scores, _ = test_token_alignment.scores_by_brute_force(texts_of(data_dir))
+    assert Counter(tuples(queries.tokenizer_alignment(spark, data_dir))) == Counter(
+        (*counts, groups and hashlib.sha256(groups.encode()).hexdigest(), document_sum)
+        for *counts, document_sum, groups in scores.elements()
+    )
+
+
+def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
+    labels = by_id(sample_dir, "labels", "quality")
+    rows = queries.document_quality(spark, sample_dir).where("NOT base_failed").collect()
+    hits = [row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels]
+    assert sum(hits) >= 0.9 * len(hits)
 
 
-def test_a_query_runs_from_the_command_line(spark, sample_dir, documents, target):
-    main(["license-notices", "--data", sample_dir, "--target", target])
-    assert spark.read.parquet(target).count() == len(documents)
+def test_a_query_runs_from_the_command_line(spark, odd_dir, target):
+    main(["quality-rule-costs", "--data", odd_dir, "--target", target])
+    failed = dict(tuples(spark.read.parquet(target), "rule", "n_failed"))
+    assert failed["few_words"] == sum(len(text.split()) < 20 for _, text in texts_of(odd_dir))

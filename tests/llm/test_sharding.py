@@ -39,6 +39,28 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark):
         assert all(loads[shard] == capacity for shard in way[: way.index(row.shard)])
 
 
+@pytest.mark.parametrize("slack", [0, 0.05])
+def test_rows_are_placed_as_by_walking_the_ring_one_at_a_time(spark, slack):
+    keys = spark.range(ROWS).selectExpr("id", "shiftright(xxhash64(id), 48) AS arc")
+    queue = sorted_tuples(keys.selectExpr("xxhash64(arc)", "arc", "id"))
+    nodes = spark.range(28).selectExpr("xxhash64(int(id DIV 4), id % 4)", "id DIV 4")
+    ring, loads, expected = sorted_tuples(nodes), [0] * 7, []
+    room = [math.ceil(1.05 * ROWS / 7) if slack else len(range(n, ROWS, 7)) for n in range(7)]
+    # A row whose shard has filled up since it set out queues again, and walks on from there.
+    while queue:
+        open_nodes = [(point, shard) for point, shard in ring if loads[shard] < room[shard]]
+        walking, queue = queue, []
+        for turn, arc, key in walking:
+            _, shard = open_nodes[bisect_left(open_nodes, (arc << 48,)) % len(open_nodes)]
+            if loads[shard] == room[shard]:
+                queue.append((turn, arc, key))
+            else:
+                expected.append((key, shard, loads[shard]))
+                loads[shard] += 1
+    placed = assign_shards(keys, "id", 7, slack, virtual_nodes=4)
+    assert sorted_tuples(placed, "id", "shard", "slot") == sorted(expected)
+
+
 def test_odd_rows_and_a_hot_key_are_spread_evenly(spark):
     rows = odd_rows() + [(7, "hot")] * 43
     documents = with_clashes(frame(spark, rows), "arc", "row", "size", "shard", "a.b")
