@@ -130,7 +130,7 @@ class WindowNetwork:
             d_inputs = (by_column.reshape(mixing.shape) @ d_hidden.T).reshape(_EMBEDDING, -1)
             used = neighbors.T.ravel().astype(np.intp)
             for column, parts in zip(d_embedding.T, d_inputs):
-                np.add.at(column, used, parts)
+                column += np.bincount(used, parts, len(column))
         log_probabilities = np.empty_like(in_order)
         log_probabilities[order] = in_order
         return log_probabilities
