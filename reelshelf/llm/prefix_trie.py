@@ -1,18 +1,19 @@
 """The trie of the turns that conversations begin with, and what storing each prefix once saves.
 
-Conversations are sorted by the digests of their turns and cut into shards of bounded size, so a
-common opening or a large group of copies just spans more shards. Each shard finds its own nodes
-with `turn_bitmaps`. Nearly all of them are final at once; only those along the two borders of
-each shard are merged afterwards.
+A conversation becomes a path of the digests of its turns, so the texts stay where they are. Paths
+are sorted and cut into shards of bounded size, and a common opening or a large group of copies just
+spans more shards. Each shard finds its own nodes with `turn_bitmaps`. Nearly all of them are final
+at once; only those along the two borders of each shard are merged afterwards.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice, starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelshelf.llm.key_filter import KeyFilter
 from reelshelf.llm.runtime import join_evenly, map_rows, stage, stage_and_measure, text_of
 from reelshelf.llm.turn_bitmaps import DIGEST_BYTES, SHARD_NODES, SIZE_BYTES, Path, shard_nodes
 from reelshelf.sources.scratch import release
@@ -31,33 +32,38 @@ class PrefixTrie:
     endings: DataFrame
 
 
-def ordered_turns() -> Column:
-    """An aggregate of rows (turn, role, text) into the list `turns` of (role, text).
+def conversation_paths(turns: DataFrame) -> DataFrame:
+    """One row (conv_id, path) for each conversation of `turns` (conv_id, turn, role, text).
 
+    A path lists 20 bytes for each turn: a 128-bit digest of its role and text, and the text's size.
     A null role or text is empty. The order is by turn, nulls first, and on a tie by role and then
-    text. A repeated row is a turn each time.
+    text. A repeated row is a turn each time, a row without an id belongs to no conversation, and
+    other columns are ignored.
     """
-    row = F.struct("turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    in_order = F.sort_array(F.collect_list(row))
-    return F.transform(in_order, lambda turn: turn.dropFields("turn")).alias("turns")
-
-
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """One row (conv_id, turns) for each conversation. Rows without an id belong to none."""
-    return turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(ordered_turns())
-
-
-def prefix_trie(conversations: DataFrame, shard_size: int = 2048) -> PrefixTrie:
-    """The trie of `conversations` (conv_id, turns), where a turn is a (role, text).
+    rows, place = _filled(turns), F.xxhash64("conv_id", "turn")
+    ties = rows.groupBy(place.alias("place")).count().where("count > 1")
+    ties, n_ties = stage_and_measure(ties, "tied-turns")
+    # Only a text that may have to settle a tie is shuffled.
+    may_tie = KeyFilter.of(ties, F.col("place"), n_ties).admits(place)
+    release(ties)
+    digest = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
+    size = F.lpad(F.hex(F.octet_length("text")), 2 * SIZE_BYTES, "0")
+    step = F.unhex(F.concat(F.substring(digest, 1, 2 * DIGEST_BYTES), size)).alias("step")
+    entry = F.struct("turn", F.when(may_tie, F.struct("role", "text")), step).alias("entry")
+    in_order = F.sort_array(F.collect_list("entry"))
+    return rows.select("conv_id", entry).groupBy("conv_id").agg(in_order["step"].alias("path"))
+
+
+def prefix_trie(paths: DataFrame, shard_size: int = 2048) -> PrefixTrie:
+    """The trie of the `conversation_paths`.
 
     Each distinct sequence of first d turns is a node of depth d, and the conversations that begin
     with it are its members. All are members of the root. A node saves the UTF-8 bytes of its last
     text for every member but one. Subtrees include their top.
 
-    A null list, role or text is empty. Rows without an id are left out, rows that share one are
-    conversations of their own, other columns are ignored, and an empty table has no nodes. Turns
-    are compared by 128-bit digests, so only those are shuffled, however long the texts are. The
-    work on a conversation grows in step with its turns. `shard_size` changes no node.
+    A null path is empty. Rows without an id are left out, rows that share one are conversations of
+    their own, other columns are ignored, and an empty table has no nodes. A task holds the paths of
+    one shard, and works on each in step with its turns. `shard_size` changes no node.
     """
     if shard_size < 1:
         raise ValueError("shard_size must be positive")
@@ -66,8 +72,9 @@ def prefix_trie(conversations: DataFrame, shard_size: int = 2048) -> PrefixTrie:
         while shard := list(starmap(Path, islice(rows, shard_size))):
             yield from shard_nodes(shard)
 
-    named = conversations.where("conv_id IS NOT NULL")
-    paths = stage(named.select(F.col("conv_id").cast("long"), _path().alias("path")), "paths")
+    in_a_row = "binary(concat_ws('', CAST(path AS array<string>))) AS path"
+    named = paths.where("conv_id IS NOT NULL")
+    paths = stage(named.selectExpr("bigint(conv_id) AS conv_id", in_a_row), "paths")
     in_order = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
     numbered = in_order.select("conv_id", F.monotonically_increasing_id().alias("row"), "path")
     parts = stage(map_rows(numbered, walk, SHARD_NODES), "shard-nodes")
@@ -91,24 +98,20 @@ def prefix_trie(conversations: DataFrame, shard_size: int = 2048) -> PrefixTrie:
     )
 
 
-def distinct_turns(trie: PrefixTrie, conversations: DataFrame) -> DataFrame:
-    """The `conversations` without repeated prefixes: each node but the root with its last turn.
+def distinct_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The `turns` of a trie without repeated prefixes: the last turn of each node but the root.
 
-    Columns: conv_id, depth, parent_conv_id, role and text. The ids must be unique.
+    Columns: conv_id, depth, parent_conv_id, role and text.
     """
-    turns = conversations.select("conv_id", F.posexplode("turns"))
-    turns = turns.selectExpr("conv_id", "pos + 1L AS depth", "col.role", "col.text")
-    return trie.nodes.select("conv_id", "depth", "parent_conv_id").join(turns, ["conv_id", "depth"])
-
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    placed = _filled(turns).withColumn("depth", F.row_number().over(in_order)).drop("turn")
+    nodes = trie.nodes.select("conv_id", "depth", "parent_conv_id")
+    return nodes.join(placed, ["conv_id", "depth"])
 
-def _path() -> Column:
-    def in_hex(turn: Column) -> Column:
-        role, text = (F.coalesce(turn[field], F.lit("")) for field in ("role", "text"))
-        digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
-        size = F.lpad(F.hex(F.octet_length(text)), 2 * SIZE_BYTES, "0")
-        return F.concat(F.substring(digest, 1, 2 * DIGEST_BYTES), size)
 
-    return F.unhex(F.concat_ws("", F.transform("turns", in_hex)))
+def _filled(turns: DataFrame) -> DataFrame:
+    texts = [text_of(name).alias(name) for name in ("role", "text")]
+    return turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *texts)
 
 
 def _merged(partial: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from reelshelf.llm import (
     warc,
 )
 from reelshelf.llm.arrays import flat_values
-from reelshelf.llm.prefix_trie import PrefixTrie, gather_conversations, prefix_trie
+from reelshelf.llm.prefix_trie import PrefixTrie, conversation_paths, prefix_trie
 from reelshelf.llm.runtime import batch_function, map_rows, stage
 from reelshelf.llm.sharding import assign_shards
 from reelshelf.llm.vector_dedup import near_duplicate_vectors
@@ -242,8 +242,8 @@ def replica_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct opening of the conversations, with its members and what sharing it saves."""
-    conversations = gather_conversations(read_table(spark, data_dir, "conversations"))
-    return describe_trie(prefix_trie(conversations))
+    paths = conversation_paths(read_table(spark, data_dir, "conversations"))
+    return describe_trie(prefix_trie(paths))
 
 
 def describe_trie(trie: PrefixTrie) -> DataFrame:

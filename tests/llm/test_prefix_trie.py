@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelshelf.llm import queries, runtime
-from reelshelf.llm.prefix_trie import distinct_turns, gather_conversations, prefix_trie
+from reelshelf.llm.prefix_trie import conversation_paths, distinct_turns, prefix_trie
 from tests.llm.support import frame, with_clashes
 from tests.support.comparison import sorted_tuples, tuples
 
@@ -36,7 +36,7 @@ def nodes_by_brute_force(paths: list[tuple[int, tuple]]) -> Counter:
 
 def as_frame(spark, paths: list[tuple[int, tuple]]):
     rows = [(conv_id, n, *turn) for conv_id, turns in paths for n, turn in enumerate(turns)]
-    return gather_conversations(frame(spark, rows, TURNS))
+    return conversation_paths(frame(spark, rows, TURNS))
 
 
 @pytest.mark.parametrize("shard_size, broadcast_rows", [(7, 0), (2048, runtime.BROADCAST_ROWS)])
@@ -57,22 +57,24 @@ def test_nodes_equal_those_of_all_prefixes(
 def test_odd_rows_have_a_defined_order_and_are_stored_once(spark):
     long = "é" * 500_000
     rows = [(1, 1, "b", "x"), (1, 1, "a", "y"), (1, None, None, None), (None, 0, "a", "no id")]
-    rows += [(2, 0, "", ""), (2, 5, "a", "y"), (2, 5, "a", "y"), (3, 0, "a", long), (4, 0, "a", long)]
-    gathered = gather_conversations(with_clashes(frame(spark, rows, TURNS), "turns", "depth"))
+    rows += [(2, 0, "", ""), (2, 5, "a", "y"), (2, 5, "a", "y")]
+    rows += [(3, 0, "a", long), (4, 0, "a", long), *[(5, 0, "a", text) for text in "ebdac"]]
+    turns = with_clashes(frame(spark, rows, TURNS), "path", "depth", "place", "entry")
     others = spark.sql("VALUES (0L, NULL), (4L, array()), (NULL, array())")
-    conversations = with_clashes(gathered.union(others), "path", "row", "prefix")
+    conversations = with_clashes(conversation_paths(turns).union(others), "row", "prefix")
     opening = (("", ""), ("a", "y"))
     paths = [(1, (*opening, ("b", "x"))), (2, (*opening, ("a", "y"))), (0, ()), (4, ())]
-    paths += [(3, (("a", long),)), (4, (("a", long),))]
+    paths += [(3, (("a", long),)), (4, (("a", long),)), (5, tuple(zip("aaaaa", "abcde")))]
 
     trie = prefix_trie(conversations)
     assert Counter(tuples(queries.describe_trie(trie))) == nodes_by_brute_force(paths)
-    assert sorted_tuples(distinct_turns(trie, conversations)) == [
+    assert sorted_tuples(distinct_turns(trie, turns)) == [
         (1, 1, 0, "", ""),
         (1, 2, 1, "a", "y"),
         (1, 3, 1, "b", "x"),
         (2, 3, 1, "a", "y"),
         (3, 1, 0, "a", long),
+        *[(5, depth, 5 * (depth > 1), "a", text) for depth, text in enumerate("abcde", 1)],
     ]
 
 
