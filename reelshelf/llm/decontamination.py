@@ -144,11 +144,11 @@ def _alignments(texts: DataFrame, items: DataFrame, windows: list[int]) -> tuple
     """
     masks = sorted({mask for window in windows or [WINDOW] for mask in MASKS[window]})
     uses = ", ".join(f"({window}, '{mask}')" for window in MASKS for mask in MASKS[window])
+    distinct = items.select("item_key", "words", "window", F.size("words").alias("size")).distinct()
     item_seeds, n_seeds = stage_and_measure(
-        _seeds(items.withColumn("size", F.size("words")), masks, "item_key", "window", "size")
+        _seeds(distinct, masks, "item_key", "window", "size")
         .where(f"(window, mask) IN ({uses}) AND position + length(mask) <= size")
-        .selectExpr("seed", "item_key", "position AS item_position")
-        .distinct(),
+        .selectExpr("seed", "item_key", "position AS item_position"),
         "benchmark-seeds",
     )
     known = KeyFilter.of(item_seeds, F.col("seed"), n_seeds)
@@ -180,13 +180,14 @@ def _seeds(texts: DataFrame, masks: Sequence[str], *keep: str) -> DataFrame:
 
 def _verified(aligned: DataFrame) -> DataFrame:
     """The stretch that qualifying windows cover, of each `passage` beside an item's `words`."""
-    agreeing = "array_compact(transform(words, (word, at) -> if(get(passage, at) = word, at, NULL)))"
-    opening = f"transform(agreeing, (at, n) -> if(get(agreeing, n + more) - at < {WINDOW}, n, NULL))"
+    agreeing = "transform(words, (word, at) -> if(get(passage, at) = word, at, NULL))"
+    opens = f"get(agreeing, n + more) - at < {WINDOW}"
+    opening = f"transform(agreeing, (at, n) -> if({opens}, n, NULL))"
     more = f"int(ceil(window * {MATCHES} / {WINDOW})) - 1 AS more"
     kept = ["doc_id", "item_id", "shift", "low"]
     return (
         # Generators keep Spark from copying these expressions into each other.
-        aligned.selectExpr(*kept, more, f"explode(array({agreeing})) AS agreeing")
+        aligned.selectExpr(*kept, more, f"explode(array(array_compact({agreeing}))) AS agreeing")
         .selectExpr("*", f"explode(array({opening})) AS opening")
         .selectExpr("*", "array_min(opening) AS first", "array_max(opening) + more AS last")
         .where("first IS NOT NULL")

@@ -99,14 +99,17 @@ def lookup(frame: DataFrame, label: str) -> DataFrame:
 def join_evenly(many: DataFrame, few: DataFrame, rows: int, key: str, spread_by: str) -> DataFrame:
     """An inner join on a `key` that may hold most of `many`, with `few` of so many narrow `rows`.
 
-    If those are too many to broadcast, each hot key is dealt out to many tasks by `spread_by`.
+    If those are too many to broadcast, the ones that are asked for are shuffled, and each hot key
+    is dealt out to many tasks by `spread_by`.
     """
     if rows <= BROADCAST_ROWS:
         return many.join(F.broadcast(few), key)
     many = stage(many, "unjoined")
     salts = many.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
-    hot = lookup(salts.where("salts > 1"), "hot-keys")
-    sides = [side.join(hot, key, "left").fillna({"salts": 1}) for side in (many, few)]
+    sizes = "array(count(*), count_if(salts > 1))"
+    salts, (n_keys, n_hot) = stage_and_measure(salts, "salts", sizes)
+    many = many.join(broadcast_if_small(salts.where("salts > 1"), n_hot), key, "left")
+    sides = many.fillna({"salts": 1}), few.join(broadcast_if_small(salts, n_keys), key)
     return salted_join(*sides, [key, "salts"], spread_by, F.col("salts")).drop("salts")
 
 
