@@ -43,7 +43,9 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
 
     The ids are those that the tokenizer gives the whole text, without added special tokens,
     truncation or padding. A null or empty text has none. Rows with a null or repeated `doc_id`
-    are encoded like any other. `broadcast_words` bounds the broadcast and never changes a result.
+    are encoded like any other, other columns are ignored, and an empty table stays empty. The work
+    on a text grows in step with its length. `broadcast_words` bounds the broadcast and never
+    changes a result.
     """
     if not 0 <= broadcast_words <= LARGEST_PACKED:
         raise ValueError(f"broadcast_words must be between 0 and {LARGEST_PACKED}")
@@ -76,7 +78,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The table of pieces has the vocabulary's fixed size, so each task joins ids to its own copy
     and nothing is shuffled. Null and unknown ids match no piece, a null list gives an empty text,
-    and bytes that aren't UTF-8 become U+FFFD.
+    and bytes that aren't UTF-8 become U+FFFD. Other columns stay, and so does an empty table.
     """
     spark = encoded.sparkSession
     piece_table = spark.sparkContext.broadcast(byte_level_pieces(load_byte_level(tokenizer_file)))

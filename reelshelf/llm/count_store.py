@@ -27,7 +27,7 @@ class CountStore:
         snapshot.publish(last_batch=None)
 
     def edit(self, edits: DataFrame, batch: int) -> None:
-        """Apply `edits` as `apply_edits` does, unless this or a later `batch` was applied before."""
+        """Apply `edits` as `apply_edits` does, unless this or a later `batch` came before."""
         snapshot = Snapshot(self._spark, self._folder)
         earlier, last_batch = snapshot.read("edited"), snapshot.notes["last_batch"]
         if last_batch is not None and batch <= last_batch:

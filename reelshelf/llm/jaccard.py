@@ -12,7 +12,7 @@ three lossless steps decide who meets whom:
    a set in which too few commoner ones follow it (Xiao et al., 2008).
 
 In a large cell, near copies settle against one typical set, in small blocks. What is left, such as
-texts from one template, meets as signatures, and shingles are fetched only where those allow a link.
+texts from one template, meets as signatures, and fetches shingles only where those allow a link.
 No pairs are ever listed: a tile returns one row for each of its sets.
 """
 

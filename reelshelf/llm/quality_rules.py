@@ -52,7 +52,14 @@ POLICIES = {
     1: Policy(fatal=("few_words", "repeated_passages")),
     2: Policy(
         fatal=("few_words", "repeated_passages", "symbols", "shouting"),
-        minor=("duplicate_lines", "dominant_word", "few_letters", "word_length", "bullets", "ellipses"),
+        minor=(
+            "duplicate_lines",
+            "dominant_word",
+            "few_letters",
+            "word_length",
+            "bullets",
+            "ellipses",
+        ),
         tolerance=1,
     ),
 }

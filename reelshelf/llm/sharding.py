@@ -34,7 +34,8 @@ def assign_shards(
 
     `key` should identify a row. Contents play no part, so copies and large sources spread like
     any other rows. Rows with a null or a repeated key are placed too, in any order among them.
-    However many share a key, they overflow like any others and never meet in one task.
+    However many share a key, they overflow like any others and never meet in one task. A
+    long text counts as one row like any other, and an empty table stays empty.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")

@@ -126,7 +126,8 @@ def read_ranges(spark: SparkSession, folder: str, extent_bytes: int = 128 << 20)
 
     ranges = stage(map_rows(_extents(spark, store, root, extent_bytes), scan, _RANGES), "ranges")
     # An extent that begins inside a record takes the records quoted in it for real ones.
-    earlier = Window.partitionBy("file").orderBy("extent").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("file").orderBy("extent")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ends = ranges.groupBy("file", "extent").agg(F.expr("max(offset + length) AS end"))
     covered = ends.select("file", "extent", F.max("end").over(earlier).alias("covered"))
     return (

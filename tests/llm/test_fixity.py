@@ -202,7 +202,8 @@ def test_repeated_rows_and_other_columns_change_no_finding(spark, archive, tmp_p
     trees = fixity.merkle_trees(ranges)
     again = fixity.merkle_trees(with_clashes(ranges.union(ranges).where("offset > 0"), *clashes))
     findings = fixity.locate_damage(with_clashes(trees.union(trees), *clashes[1:]), again)
-    assert sorted_tuples(findings, "problem", "primary_bytes") == [("missing", parse(archive)[1][0])]
+    first_size = parse(archive)[1][0]
+    assert sorted_tuples(findings, "problem", "primary_bytes") == [("missing", first_size)]
     # Below equal roots nothing is read, so not even the loss of all leaves shows.
     assert fixity.locate_damage(trees, trees.where("level > 0")).collect() == []
 

@@ -79,13 +79,14 @@ def test_whole_texts_with_long_runs_score_as_by_a_plain_forward_pass(spark, mode
     probabilities = model.probabilities.mean(axis=0) * np.array([np.ones_like(noise), noise])
     twins = replace(model, languages=["aa", "bb"], probabilities=probabilities)
     run = "".join(prose(3, 1400, SYLLABLES["dd"]))
-    texts = [run, "".join(prose(4, 2000)), f"Ta-ne, {run[:22]} and 3 more: {' '.join(prose(5, 50))}"]
+    texts = [run, "".join(prose(4, 2000)), f"Ta-ne, {run[:22]} 3 more: {' '.join(prose(5, 50))}"]
     assert len(run.encode()) > 10_000
 
     tables = [dict(zip(language_id.word_pieces(RANKS), np.log(row))) for row in probabilities]
     expected = np.array([[forward_in_logs(text, table) for text in texts] for table in tables])
     assert twins.log_likelihoods(pa.array(texts)) == pytest.approx(expected, rel=1e-10)
-    rows = sorted(language_id.identify_languages(frame(spark, [*enumerate(texts)]), twins).collect())
+    documents = frame(spark, list(enumerate(texts)))
+    rows = sorted(language_id.identify_languages(documents, twins).collect())
     assert [row.lang_pred for row in rows] == [twins.languages[n] for n in expected.argmax(axis=0)]
     certainty = 1 / (1 + np.exp(-np.ptp(expected, axis=0)))
     assert [row.score for row in rows] == pytest.approx(certainty) and certainty.max() < 0.99

@@ -52,7 +52,8 @@ def test_a_batch_is_measured_as_its_texts_are_one_by_one():
 
 
 def test_odd_rows_are_measured_whole(spark):
-    ledger = quality_rules.rule_ledger(with_clashes(frame(spark, odd_rows()), "n_words", "failures"))
+    documents = with_clashes(frame(spark, odd_rows()), "n_words", "failures")
+    ledger = quality_rules.rule_ledger(documents)
     judged = quality_rules.apply_policy(with_clashes(ledger, "kept", "rule"))
     assert Counter(tuples(judged, "doc_id", *MEASURES, "kept")) == Counter(
         (doc_id, *measure_plainly(text), False) for doc_id, text in odd_rows()

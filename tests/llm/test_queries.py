@@ -88,7 +88,7 @@ def test_odd_embeddings_each_have_a_row(spark, odd_dir):
 
 def test_every_quoted_benchmark_item_is_flagged(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
-    flags = dict(tuples(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated"))
+    flags = dict(row[:2] for row in queries.benchmark_contamination(spark, sample_dir).collect())
     quoting = [n for n, text in texts_of(sample_dir) if any(item in text for item in items)]
     assert quoting and all(map(flags.get, quoting)) and sum(flags.values()) <= 2 * len(quoting)
 

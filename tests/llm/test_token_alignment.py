@@ -19,8 +19,8 @@ MODEL = SentencePieceProcessor(model_file=FILES[1])
 
 
 def b_bytes(token: int) -> bytes:
-    piece = MODEL.id_to_piece(token)
-    return bytes([int(piece[1:-1], 16)]) if MODEL.is_byte(token) else piece.replace("▁", " ").encode()
+    piece = MODEL.id_to_piece(token).replace("▁", " ")
+    return bytes([int(piece[1:-1], 16)]) if MODEL.is_byte(token) else piece.encode()
 
 
 def align_whole(text: str | None) -> tuple[int, int, str, list[tuple[int, int]]]:
