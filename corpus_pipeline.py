@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. The first three return the rows that they keep, with all their columns as they are. Every
-stage turns an empty table into an empty table.
+stage reads whole texts, however long, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from reelshelf.sources.scratch import release
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or aren't more likely in one language than not.
 
-    The languages are learned from the documents' own labels, so without any, nothing is kept.
+    The languages are learned from the documents' own labels, so without any, nothing is kept. A
+    tie between two languages is dropped too. Repeated rows share their fate.
     """
     return language_id.keep_identified(docs, queries.learn_languages(docs))
 
@@ -28,12 +29,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none.
+
+    Rows that share an id, or all lack one, go together. An empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's doc_id, `token_ids`, the `text` decoded from them, and `n_tokens`."""
+    """Each row's doc_id, `token_ids`, the `text` decoded from them, and `n_tokens`.
+
+    A null or empty text has no tokens and decodes as empty. Repeated rows, and rows with a null or
+    repeated id, are each encoded. All other columns are dropped, whatever their names.
+    """
     tokenizer = vocabulary_file(queries.BPE_TOKENIZER)
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
