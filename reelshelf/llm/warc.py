@@ -67,8 +67,13 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder that is named as for Spark, and the folder's path in it."""
     file_system, location = files.resolve(spark, folder)
-    uri = file_system.makeQualified(location).toUri().toASCIIString()
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    location, lacking = file_system.makeQualified(location), []
+    while not file_system.exists(location):
+        location, lacking = location.getParent(), [location.getName(), *lacking]
+    # Only Hadoop knows where its mount tables lead, and it tells only for a path that exists.
+    uri = file_system.resolvePath(location).toUri().toASCIIString()
+    store, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return store, "/".join([root.rstrip("/"), *lacking])
 
 
 def write_archives(

@@ -111,6 +111,14 @@ def test_files_are_limited_in_size_and_never_overwritten(spark, tmp_path):
         warc.write_archives(records, str(tmp_path / "out"))
 
 
+def test_a_folder_can_be_named_through_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sites.link./a", tmp_path.as_uri())
+    records = warc.page_records(frame(spark, ODD_PAGES[:2], PAGES), NOON)
+    index = warc.write_archives(records, "viewfs://sites/a/new/folder")
+    ranges = warc.read_ranges(spark, "viewfs://sites/a/new/folder/")
+    assert sorted_tuples(ranges, *index.columns) == sorted_tuples(index) != []
+
+
 def test_each_kind_of_damage_is_located(spark, archive, tmp_path):
     at, ids, _ = zip(*parse(archive))
     damaged = {
