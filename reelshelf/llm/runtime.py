@@ -75,17 +75,30 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` in shared storage, where it outlives any executor, and free its shuffles."""
-    with _stage_settings(frame.sparkSession):
+    with stage_settings(frame.sparkSession):
         return materialize(frame, label, partition_by)
 
 
 def stage_and_measure(frame: DataFrame, label: str, measure: str = "count(*)"):
     """`stage`, returning also a SQL aggregate of the rows. Where that is null, it is 0."""
-    with _stage_settings(frame.sparkSession):
+    with stage_settings(frame.sparkSession):
         table, measured = materialize_and_measure(frame, label, F.expr(measure))
     return table, measured or 0
 
 
+@contextmanager
+def stage_settings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tables are stored compactly and their shuffles are freed at once."""
+    before = {name: spark.conf.get(name) for name in _STAGE_SETTINGS}
+    try:
+        for name, value in _STAGE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Broadcast a table whose narrow `rows` were counted and are few. Others are shuffled."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
@@ -165,15 +178,3 @@ def _tidy(function: Callable) -> Callable:
         return result
 
     return tidied
-
-
-@contextmanager
-def _stage_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _STAGE_SETTINGS}
-    try:
-        for name, value in _STAGE_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
