@@ -36,6 +36,7 @@ _RARE = 0
 # A batch of packed texts unfolds to many times its size, so it is worked on in parts.
 _VALUES_AT_ONCE = 1 << 18
 _BYTES_ENCODED_AT_ONCE = 1 << 12
+_BYTES_PER_PLACE = 64
 
 
 def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500_000) -> DataFrame:
@@ -54,7 +55,7 @@ def encode(documents: DataFrame, tokenizer_file: str, broadcast_words: int = 500
     texts = documents.select("doc_id", _split(text_of(), tokenizer).alias("words"))
 
     word_table = stage(_word_table(texts, context.broadcast(tokenizer)), "words")
-    is_common = F.col("tier") >= lowest_tier_within(word_table, broadcast_words)
+    is_common = F.col("tier") >= lowest_tier_within(word_table, broadcast_words, _places())
     common = word_table.where(is_common).toArrow().sort_by([("tier", "descending")])
     common_words = context.broadcast(common["word"].combine_chunks())
     common_ids = context.broadcast(common["ids"].combine_chunks())
@@ -115,6 +116,11 @@ def _split(text: Column, tokenizer: Tokenizer) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?sU){ascii_word}|{word}"), 0)
 
 
+def _places() -> Column:
+    """The room that a `word` takes in the broadcast. A long one must be commoner to earn it."""
+    return F.ceil(F.octet_length("word") / _BYTES_PER_PLACE)
+
+
 def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Each distinct `word` with its `ids`, and a `tier` that rises with its frequency."""
 
@@ -123,7 +129,7 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
         return pa.concat_arrays([encode_each(words[rows], tokenizer.value) for rows in parts])
 
     ids = batch_function(texts.sparkSession, encode_words, "array<int>")
-    tier = frequency_tier("word", "count")
+    tier = frequency_tier(F.col("count") / _places())
     # Before a plain `explode`, Spark would split each text once more to see if it has any words.
     words = texts.select(F.explode_outer("words").alias("word")).where("word IS NOT NULL")
     counted = words.groupBy("word").count()

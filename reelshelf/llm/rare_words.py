@@ -101,9 +101,9 @@ def fit_rare_words(
         gains = np.logaddexp(0, counted - buckets.log_spelled_counts(words))
         return {"word_hash": words.hashes, "gain": gains, "tier": batch["tier"]}
 
-    recurring = counts.where("n > 1").withColumn("tier", frequency_tier("word", "n"))
+    recurring = counts.where("n > 1").withColumn("tier", frequency_tier(F.col("n")))
     gains = stage(map_batches(recurring, weigh, "word_hash long, gain double, tier long"), "gains")
-    is_common = gains["tier"] >= lowest_tier_within(gains, broadcast_words)
+    is_common = gains["tier"] >= lowest_tier_within(gains, broadcast_words, F.lit(1))
     common = gains.where(is_common).drop("tier").toArrow().sort_by("word_hash")
     common = counts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in common.columns])
     return Lexicon(buckets, common), gains.where(~is_common).drop("tier")

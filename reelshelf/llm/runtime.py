@@ -17,7 +17,6 @@ from reelshelf.sources.scratch import materialize, materialize_and_measure
 # The most narrow rows that are ever broadcast: a hash table of a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
-_LONGEST_BROADCAST_WORD = 64
 _ROWS_PER_BATCH = 4096
 _ROWS_PER_SALT = 10_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -126,15 +125,14 @@ def join_evenly(many: DataFrame, few: DataFrame, rows: int, key: str, spread_by:
     return salted_join(*sides, [key, "salts"], spread_by, F.col("salts")).drop("salts")
 
 
-def frequency_tier(word: str, count: str) -> Column:
-    """One of 256 tiers that rise with a word's count, or -1 if it is too long to broadcast."""
-    is_short = F.octet_length(word) <= _LONGEST_BROADCAST_WORD
-    return F.when(is_short, F.floor(4 * F.log2(count))).otherwise(-1)
+def frequency_tier(count: Column) -> Column:
+    """One of 256 tiers that rise with a word's `count`. It is negative for a count below 1."""
+    return F.floor(4 * F.log2(count))
 
 
-def lowest_tier_within(words: DataFrame, room: int) -> int:
-    """The lowest `tier` of `words` that fits into `room` rows along with all higher ones."""
-    tiers = words.where("tier >= 0").groupBy("tier").count().collect()
+def lowest_tier_within(words: DataFrame, room: int, places: Column) -> int:
+    """The lowest `tier` of `words` whose `places` fit into `room` along with all higher ones."""
+    tiers = words.where("tier >= 0").groupBy("tier").agg(F.sum(places)).collect()
     for tier, size in sorted(tiers, reverse=True):
         room -= size
         if room < 0:

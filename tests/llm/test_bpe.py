@@ -33,6 +33,15 @@ def test_texts_get_the_tokenizers_own_ids_and_come_back(spark, monkeypatch, broa
     assert found == Counter(expected(*row) for row in rows)
 
 
+def test_a_long_word_is_broadcast_if_it_is_hot(spark, monkeypatch):
+    stage, stored = bpe.stage, {}
+    monkeypatch.setattr(bpe, "stage", lambda rows, name: stored.setdefault(name, stage(rows, name)))
+    texts = ["=" * 200] * 50 + ["-" * 200]
+    encoded = bpe.encode(frame(spark, list(enumerate(texts))), FILE).collect()
+    assert [ids for _, ids in sorted(encoded)] == [TOKENIZER.encode(text).ids for text in texts]
+    assert stored["rare-ids"].count() == 1
+
+
 def test_word_numbers_of_every_width_survive_their_packing(spark):
     text = " ".join(map(str, range(70_000)))
     encoded = bpe.encode(frame(spark, [(1, text)]), FILE).first()
