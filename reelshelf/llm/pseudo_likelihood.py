@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelshelf.llm.arrays import WHITE_SPACE, list_array, pack, split_words, sum_runs
+from reelshelf.llm.arrays import (
+    LARGEST_PACKED,
+    WHITE_SPACE,
+    list_array,
+    pack,
+    split_words,
+    sum_runs,
+)
 from reelshelf.llm.lane_training import padded, train
 from reelshelf.llm.rare_words import BUCKET_CLASSES, Lexicon, Spelled, fit_rare_words
 from reelshelf.llm.runtime import lookup, map_batches, stage, stage_and_measure, text_of
@@ -26,6 +33,7 @@ from reelshelf.llm.window_network import FREQUENCY_CLASSES, WindowNetwork, frequ
 from reelshelf.operators.ranking import first_per_key
 from reelshelf.sources.scratch import release
 
+_LARGEST_VOCABULARY = LARGEST_PACKED - len(BUCKET_CLASSES)
 _PUNCTUATION = string.punctuation.encode()
 _SCORING_BATCH = 65_536
 _SCORES = "text_key long, tokens long, total double, lacking array<long>"
@@ -83,6 +91,8 @@ def fit_masked_model(
     or on a longer text whole. `broadcast_words` bounds the part of the counts that every task
     holds, and never changes a score.
     """
+    if not 0 <= vocabulary_size <= _LARGEST_VOCABULARY or lane_tokens < 1:
+        raise ValueError(f"give 0 to {_LARGEST_VOCABULARY} words, and lanes of at least one token")
     texts = documents.select(text_of().alias("text"))
     counts = map_batches(texts, _count_words, "word binary, n long")
     counts = counts.groupBy("word").agg(F.sum("n").alias("n"))

@@ -118,7 +118,8 @@ class _Archive(_File):
         header = b""
         for piece in self._opening(start):
             header += piece
-            if BLANK_LINE in header or len(header) >= enough:
+            may_be_record = _RECORD_START.startswith(header[: len(_RECORD_START)])
+            if BLANK_LINE in header or len(header) >= enough or not may_be_record:
                 break
         return b"".join(header.partition(BLANK_LINE)[:2]) * header.startswith(_RECORD_START)
 
