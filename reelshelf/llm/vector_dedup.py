@@ -30,9 +30,17 @@ from reelshelf.llm.runtime import (
     lookup,
     stage,
     stage_and_measure,
+    stage_settings,
 )
 from reelshelf.llm.vector_crowds import choose_centers, crowd_links
-from reelshelf.llm.vector_graph import VISITS, matrix_of, robust_edges, search_shard, sides_of
+from reelshelf.llm.vector_graph import (
+    VISITS,
+    matrix_of,
+    robust_edges,
+    search_shard,
+    sides_of,
+    unit_length,
+)
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.graphs import connected_components
 from reelshelf.operators.ordered import number_rows
@@ -65,24 +73,16 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1 or shard_size < 8:
         raise ValueError("threshold must be above 0 and at most 1, and shard_size at least 8")
-    rows = stage(_unit_vectors(embeddings), "vectors")
-    distinct = (
-        rows.where("digest IS NOT NULL")
-        .groupBy("space", "digest")
-        .agg(
-            F.first("vector").alias("vector"),
-            F.count("*").alias("weight"),
-            F.min("vec_id").alias("first_id"),
-            F.some(F.col("vec_id") % audit_every == 0).alias("is_audited"),
-        )
-    )
-    nodes = number_rows(distinct, ["digest", "space"], "node")
+    rows, nodes = _rows_and_nodes(embeddings, audit_every)
     # A block holds a whole shard, or all pivots of one, with room to spare.
     share = F.lit(1 / (2 * max(shard_size, _MOST_PIVOTS)))
     with _overlapping_shards(nodes, threshold, shard_size, share) as (members, followers):
         followers, n_followers = stage_and_measure(followers, "followers")
-        radii = followers.groupBy(F.col("center").alias("node")).agg(F.max("angle").alias("radius"))
-        graph = _united_graph(members, radii)
+        united = stage(_united_lists(members), "adjacency-lists")
+    radii = followers.groupBy(F.col("center").alias("node")).agg(F.max("angle").alias("radius"))
+    graph = nodes.select("node", "vector", "weight").join(united, "node")
+    graph = stage(graph.join(radii, "node", "left"), "vector-graph")
+    release(united)
     links = visits = _search(graph, threshold, share)
     release(graph)
     if n_followers:
@@ -112,26 +112,41 @@ def near_duplicate_vectors(
     )
 
 
-def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """Rows (vec_id, space, vector, digest). The last two are null for a vector without links."""
-    unit_type = pa.struct([("vector", pa.list_(pa.float64())), ("digest", pa.binary())])
+def _rows_and_nodes(embeddings: DataFrame, audit_every: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (vec_id, space, digest), and a numbered node for each direction in each space.
+
+    A space is a label and a length. The digest is null for a vector that links with nothing.
+    """
 
-    def unit(vector: np.ndarray) -> tuple:
-        if not (vector.any() and np.isfinite(vector).all()):
-            return None, None
-        vector = vector / abs(vector).max()
-        vector /= np.linalg.norm(vector)
-        return vector, xxhash.xxh3_128_digest(vector)
+    def direction(vector: np.ndarray) -> bytes | None:
+        is_sound = vector.any() and np.isfinite(vector).all()
+        return xxhash.xxh3_128_digest(unit_length(vector)) if is_sound else None
 
-    def normalize(vectors: pa.Array) -> pa.Array:
+    def digests(vectors: pa.Array) -> pa.Array:
         values, offsets = flat_values(vectors)
-        return pa.array(map(unit, np.split(values, offsets[1:-1])), unit_type)
-
-    returns = "struct<vector: array<double>, digest: binary>"
-    labelled = F.when(F.col("label").isNotNull(), F.col("embedding").cast("array<double>"))
-    units = batch_function(embeddings.sparkSession, normalize, returns)(labelled).alias("unit")
-    space = F.xxhash64("label", F.size(labelled)).alias("space")
-    return embeddings.select("vec_id", space, units).select("vec_id", "space", "unit.*")
+        return pa.array(map(direction, np.split(values, offsets[1:-1])), pa.binary())
+
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    vector = F.when(F.col("label").isNotNull(), vector)
+    digest = batch_function(embeddings.sparkSession, digests, "binary")(vector)
+    rows = embeddings.select("vec_id", F.xxhash64("label", F.size(vector)), digest, vector)
+    rows = stage(rows.toDF("vec_id", "space", "digest", "vector"), "vectors")
+    distinct = (
+        rows.where("digest IS NOT NULL")
+        .groupBy("space", "digest")
+        .agg(
+            F.first("vector").alias("vector"),
+            F.count("*").alias("weight"),
+            F.min("vec_id").alias("first_id"),
+            F.some(F.col("vec_id") % audit_every == 0).alias("is_audited"),
+        )
+    )
+    with stage_settings(embeddings.sparkSession):
+        nodes = number_rows(distinct, ["digest", "space"], "node")
+    named = stage(rows.drop("vector"), "vector-rows")
+    release(rows)
+    return named, nodes
 
 
 @contextmanager
@@ -144,11 +159,10 @@ def _overlapping_shards(
     to their nearest pivot, and a home row also leaves a guest at the second nearest. A row that is
     linked with the center of a crowd follows that, and the center stands in for its guests.
     """
-    schema = """shard long, node long, vector array<double>, weight long, is_home boolean,
-        is_center boolean, pivot long, angle double"""
     rows = nodes.selectExpr(
         "space AS shard", "node", "vector", "weight", "true AS is_home", "false AS is_center"
     )
+    schema = ", ".join(map(" ".join, [*rows.dtypes, ("pivot", "long"), ("angle", "double")]))
     followers = [rows.selectExpr("node", "vector", "weight", "node center", "0D angle").limit(0)]
     settled, levels = [], []
     for depth in count():
@@ -226,35 +240,38 @@ def _split(rows: pa.Table, pivots: pa.Table, threshold: float) -> pa.Table:
     )
 
 
-def _united_graph(members: DataFrame, radii: DataFrame) -> DataFrame:
-    """`members` with each node's `neighbors` from all of its `shards`, and its crowd's `radius`."""
+def _united_lists(members: DataFrame) -> DataFrame:
+    """Each `node` with its `shards`, its `home` among them, and its `neighbors` in all of them."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         edges = robust_edges(matrix_of(shard))
         ends = shard["node"].to_numpy()[edges.nonzero()[1]]
         neighbors = list_array(offsets_of(edges.sum(axis=1)), ends)
-        return shard.select(["shard", "node"]).append_column("neighbors", neighbors)
+        return shard.select(["shard", "node", "is_home"]).append_column("neighbors", neighbors)
 
     lists = members.groupBy("shard").applyInArrow(
-        build, "shard long, node long, neighbors array<long>"
+        build, "shard long, node long, is_home boolean, neighbors array<long>"
     )
-    # A node has one list for each level of splitting at most.
-    united = lists.groupBy("node").agg(
+    # A node has one list for each level of splitting, and a center one for each shard around it.
+    return lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
         F.collect_list("shard").alias("shards"),
+        F.max_by("shard", "is_home").alias("home"),
     )
-    return stage(members.join(united.join(radii, "node", "left"), "node"), "vector-graph")
 
 
 def _search(graph: DataFrame, threshold: float, share: Column) -> DataFrame:
     """One row of `VISITS` for each shard that a node's search came to."""
-    homes = graph.where("is_home").select("node", "vector", "radius")
-    visits, pending = [], graph.selectExpr("shard", *homes.columns, "node AS entry")
+
+    def search_own(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        return search_shard(shard.append_column("entry", shard["node"]), shard, threshold)
+
+    members = graph.withColumn("shard", F.explode("shards"))
+    members = members.withColumn("is_home", F.col("shard") == F.col("home"))
+    visits = [stage(members.groupBy("shard").applyInArrow(search_own, VISITS), "visits")]
     while True:
-        tiles = in_tiles(pending, graph, ["shard"], "node", share).groupBy("shard", "tile")
-        searched = tiles.applyInArrow(lambda tile: search_shard(*sides_of(tile), threshold), VISITS)
-        visits.append(stage(searched, "visits"))
         onward, n_onward = stage_and_measure(
             visits[-1]
             .select("node", F.inline("onward"))
@@ -265,7 +282,11 @@ def _search(graph: DataFrame, threshold: float, share: Column) -> DataFrame:
         )
         if not n_onward:
             return union_all(visits)
-        pending = homes.join(broadcast_if_small(onward, n_onward), "node")
+        onward = broadcast_if_small(onward, n_onward)
+        pending = graph.select("node", "vector", "radius").join(onward, "node")
+        tiles = in_tiles(pending, members, ["shard"], "node", share).groupBy("shard", "tile")
+        searched = tiles.applyInArrow(lambda tile: search_shard(*sides_of(tile), threshold), VISITS)
+        visits.append(stage(searched, "visits"))
 
 
 def _audit(

@@ -25,7 +25,14 @@ _QUERIES_AT_ONCE = 128
 
 
 def matrix_of(rows: pa.Table) -> np.ndarray:
-    return flat_values(rows["vector"])[0].reshape(len(rows), -1)
+    """The rows' vectors in doubles and with length 1. Tables keep them as they were given."""
+    return unit_length(flat_values(rows["vector"])[0].reshape(len(rows), -1))
+
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    vectors /= abs(vectors).max(axis=-1, keepdims=True)
+    return vectors / np.sqrt(np.square(vectors).sum(axis=-1, keepdims=True))
 
 
 def sides_of(tile: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -21,8 +21,10 @@ def clustered(seed: int, sizes: list[int]) -> np.ndarray:
 
 def deduplicated(spark, vectors: np.ndarray, **options) -> tuple[np.ndarray, ...]:
     """The result's columns for vectors of one label, and then their true matrix of links."""
+    vectors = vectors.astype(np.float32).astype(float)
     rows = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
-    found = sorted_tuples(near_duplicate_vectors(frame(spark, rows, VECTORS), **options))
+    singles = frame(spark, rows, VECTORS.replace("double", "float"))
+    found = sorted_tuples(near_duplicate_vectors(singles, **options))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return *map(np.array, zip(*found)), units @ units.T >= 0.98
 
