@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshelf.llm.arrays import flat_values, list_array, offsets_of, unpack
-from reelshelf.llm.runtime import stage, use_small_batches
+from reelshelf.llm.runtime import broadcast_with_code, stage, use_small_batches
 from reelshelf.llm.window_network import REACH, WindowNetwork
 from reelshelf.sources.scratch import release
 
@@ -78,7 +78,7 @@ def _stepped(
     network: WindowNetwork, state: _State, lanes: DataFrame, n_lanes: int, lane_tokens: int
 ) -> _State:
     use_small_batches(lanes.sparkSession)
-    start = lanes.sparkSession.sparkContext.broadcast(state)
+    start = broadcast_with_code(lanes.sparkSession, state)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ((n.as_py(), texts.values) for rows in batches for n, texts in zip(*rows.columns))

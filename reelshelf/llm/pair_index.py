@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshelf.llm.arrays import flat_values, list_array, sum_runs
-from reelshelf.llm.runtime import lookup, map_batches, stage, text_of
+from reelshelf.llm.runtime import broadcast_with_code, lookup, map_batches, stage, text_of
 from reelshelf.llm.token_alignment import B_ID_BITS, Aligner
 
 # A word's place is its number in the bitmap times 64, plus its plane.
@@ -46,7 +46,7 @@ def index_pairs(
     an empty table gives an empty index. `groups` are several times as long as their texts, so
     `condense` may turn each batch of them into other strings, such as digests, to be stored.
     """
-    aligner = documents.sparkSession.sparkContext.broadcast(Aligner(a_file, b_file))
+    aligner = broadcast_with_code(documents.sparkSession, Aligner(a_file, b_file))
 
     def index_block(batch: pa.RecordBatch) -> dict:
         aligned = aligner.value.align(batch["text"])

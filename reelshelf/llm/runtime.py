@@ -1,11 +1,13 @@
 """How the corpus operators use Spark: small batches, stored stages, checked broadcasts, tiles."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +100,16 @@ def stage_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, which a plain broadcast expects executors to import."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Broadcast a table whose narrow `rows` were counted and are few. Others are shuffled."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelshelf.llm.arrays import flat_values, list_array, offsets_of, places_in, slices_of, sum_runs
-from reelshelf.llm.runtime import batch_function, text_of
+from reelshelf.llm.runtime import batch_function, broadcast_with_code, text_of
 from reelshelf.llm.vocabularies import byte_level_pieces, encode_each, load_byte_level
 
 # A link is one number: the id of A, and below it so many bits for that of B.
@@ -36,7 +36,7 @@ def align_tokens(documents: DataFrame, a_file: str, b_file: str) -> DataFrame:
     no tokens if it is null or empty, or if a tokenizer doesn't give its bytes back, as B doesn't
     with U+2581. Time and memory grow in step with a text's length. An empty table stays empty.
     """
-    aligner = documents.sparkSession.sparkContext.broadcast(Aligner(a_file, b_file))
+    aligner = broadcast_with_code(documents.sparkSession, Aligner(a_file, b_file))
 
     def align(texts: pa.Array) -> pa.Array:
         return aligner.value.align(texts).to_struct_array()

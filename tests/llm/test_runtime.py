@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.llm import key_filter, runtime
 from reelshelf.llm.key_filter import KeyFilter
+from reelshelf.llm.piece_lattice import PieceTrie
 
 
 def test_each_pair_of_a_hot_group_meets_in_one_small_tile(spark):
@@ -24,6 +27,13 @@ def test_only_a_counted_small_table_is_broadcast(spark):
     assert runtime.broadcast_if_small(table, runtime.BROADCAST_ROWS) is not table
 
 
+def test_a_broadcast_object_loads_where_the_package_is_absent(spark):
+    sent = runtime.broadcast_with_code(spark, PieceTrie([b"a", b"ab"]))
+    script = "import pickle, sys; sys.modules['reelshelf'] = None; "
+    script += "print(pickle.load(open(sys.argv[1], 'rb')).size)"
+    assert subprocess.check_output([sys.executable, "-c", script, sent._path]) == b"2\n"
+
+
 def test_a_hot_key_of_a_shuffled_join_is_dealt_out(spark, spread_out, monkeypatch):
     monkeypatch.setattr(runtime, "_ROWS_PER_SALT", 50)
     many = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id % 50) AS key")
