@@ -72,70 +72,94 @@ class WindowNetwork:
 
         The gradient of their sum is added to `gradient`, if that is given.
         """
-        embedding, mixing, hidden_bias, output, output_bias = self.layers(weights)
+        embedding, mixing, hidden_bias, *output_layers = self.layers(weights)
         order = np.argsort(self.class_of[tokens[places]], kind="stable")
         targets = tokens[places[order]]
-        classes = self.class_of[targets]
-        neighbors = tokens.take(places[order] + _SIDES).T
-        pieces = [slice(n, n + _ROWS_AT_ONCE) for n in range(0, len(places), _ROWS_AT_ONCE)]
-        if gradient is None and len(places) > len(embedding):
-            # With more places than tokens, it is cheaper to mix every embedding once for each side.
-            mixed = [embedding @ side for side in np.split(mixing, 2 * REACH)]
-            hidden = np.empty((len(places), _HIDDEN), weights.dtype)
-            for rows in pieces:
-                hidden[rows] = hidden_bias
-                for table, side in zip(mixed, neighbors[rows].T):
-                    hidden[rows] += table.take(side, axis=0)
-        else:
-            inputs = embedding.take(neighbors, axis=0).reshape(len(places), -1)
-            hidden = inputs @ mixing + hidden_bias
-        np.tanh(hidden, out=hidden)
+        neighbors = tokens.take(places[order] + _SIDES).astype(np.intp)
+
+        def inputs_of(rows: slice) -> np.ndarray:
+            return embedding.take(neighbors[:, rows].T, axis=0).reshape(-1, len(mixing))
+
+        hidden = np.empty((len(places), _HIDDEN), weights.dtype)
+        # A whole block of biases is added much faster than one row to each row.
+        biases = np.tile(hidden_bias, (min(len(places), _ROWS_AT_ONCE), 1))
+        for rows in _pieces(len(places)):
+            sums = np.matmul(inputs_of(rows), mixing, out=hidden[rows])
+            np.tanh(np.add(sums, biases[: len(sums)], out=sums), out=sums)
+
+        scores = np.empty(len(places), np.float32)
+        if gradient is None:
+            scores[order] = self._predict(*output_layers, hidden, targets)
+            return scores
+
+        d_embedding, d_mixing, d_hidden_bias, *d_output_layers = self.layers(gradient)
+        d_hidden = np.zeros_like(hidden)
+        scores[order] = self._predict(*output_layers, hidden, targets, (*d_output_layers, d_hidden))
+        for rows in _pieces(len(places)):
+            slopes = np.square(hidden[rows], out=hidden[rows])
+            d_hidden[rows] *= np.subtract(1, slopes, out=slopes)
+            d_mixing += inputs_of(rows).T @ d_hidden[rows]
+        d_hidden_bias += np.ones(len(places), weights.dtype) @ d_hidden
+        # Taken as complex numbers, two columns are scattered for the price of one.
+        in_pairs = np.result_type(weights, np.complex64)
+        cells, columns = d_embedding.view(in_pairs).ravel(), np.arange(_EMBEDDING // 2)
+        columns = np.tile(columns, 2 * REACH * len(biases))
+        for rows in _pieces(len(places)):
+            used = np.repeat(neighbors[:, rows].T * (_EMBEDDING // 2), _EMBEDDING // 2)
+            used += columns[: len(used)]
+            np.add.at(cells, used, (d_hidden[rows] @ mixing.T).view(in_pairs).ravel())
+        return scores
+
+    def _predict(
+        self,
+        output: np.ndarray,
+        bias: np.ndarray,
+        hidden: np.ndarray,
+        targets: np.ndarray,
+        gradients: tuple[np.ndarray, ...] = (),
+    ) -> np.ndarray:
+        """The log-probabilities of `targets`, which come by class.
 
+        Their gradients are added to the `gradients` of `output`, `bias` and `hidden`, if given.
+        """
         # Each softmax is some examples, some outputs, and the right output for each example.
-        softmaxes = [(rows, slice(self.padding, None), classes[rows]) for rows in pieces]
+        classes = self.class_of[targets].astype(np.intp)
+        members = targets - self._class_starts[classes]
+        softmaxes = [(rows, slice(self.padding, None), classes) for rows in _pieces(len(targets))]
         class_rows = pairwise(offsets_of(np.bincount(classes)).tolist())
         for (start, end), (low, high) in zip(class_rows, pairwise(self._class_starts.tolist())):
             if start < end and high - low > 1:
-                softmaxes.append((slice(start, end), slice(low, high), targets[start:end] - low))
+                softmaxes.append((slice(start, end), slice(low, high), members))
 
-        in_order = np.zeros(len(places), np.float32)
-        if gradient is not None:
-            d_embedding, d_mixing, d_hidden_bias, d_output, d_output_bias = self.layers(gradient)
-            d_hidden = np.zeros_like(hidden)
         # No hidden value exceeds 1, so the weights bound the logits, and mostly spare them a shift.
-        bounds = abs(output) @ np.ones(_HIDDEN, weights.dtype) + abs(output_bias[:, 0])
+        bounds = np.sqrt(_HIDDEN * np.einsum("ij,ij->i", output, output)) + abs(bias[:, 0])
         needs_shift = bounds.max() > _TAME_LOGIT
+        scores, ones = np.zeros(len(targets), hidden.dtype), np.ones(len(targets), hidden.dtype)
+        columns = np.arange(len(targets))
         for rows, outputs, right in softmaxes:
-            logits = output[outputs] @ hidden[rows].T
-            logits += output_bias[outputs]
+            own, examples = output[outputs], hidden[rows]
+            logits = own @ examples.T
+            logits += bias[outputs]
             if needs_shift:
                 logits -= logits.max(axis=0)
-            chosen = (right, np.arange(len(right)))
-            right_logits = logits[chosen]
+            chosen = right[rows] * len(examples) + columns[: len(examples)]
+            right_logits = logits.take(chosen)
             totals = np.exp(logits, out=logits).sum(axis=0)
-            in_order[rows] += right_logits - np.log(totals)
-            if gradient is not None:
-                # The errors are these times `scale`, which is cheaper to apply to the narrow side.
-                logits[chosen] -= totals
-                scale = (-1 / totals)[:, None]
-                d_output[outputs] += logits @ (hidden[rows] * scale)
-                d_output_bias[outputs] += logits @ scale
-                d_hidden[rows] += logits.T @ output[outputs] * scale
-
-        if gradient is not None:
-            d_hidden *= 1 - hidden * hidden
-            d_mixing += inputs.T @ d_hidden
-            d_hidden_bias += d_hidden.sum(axis=0)
-            by_column = mixing.reshape(2 * REACH, _EMBEDDING, _HIDDEN).swapaxes(0, 1)
-            d_inputs = (by_column.reshape(mixing.shape) @ d_hidden.T).reshape(_EMBEDDING, -1)
-            used = neighbors.T.ravel().astype(np.intp)
-            for column, parts in zip(d_embedding.T, d_inputs):
-                column += np.bincount(used, parts, len(column))
-        log_probabilities = np.empty_like(in_order)
-        log_probabilities[order] = in_order
-        return log_probabilities
+            scores[rows] += right_logits - np.log(totals)
+            if gradients:
+                d_output, d_bias, d_hidden = gradients
+                errors = np.multiply(logits, -1 / totals, out=logits)
+                errors.ravel()[chosen] += 1
+                d_output[outputs] += errors @ examples
+                d_bias[outputs, 0] += errors @ ones[rows]
+                d_hidden[rows] += errors.T @ own
+        return scores
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the embedding, mixing, hidden bias, output and output bias."""
         parts = np.split(flat, self._offsets[1:-1])
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
+
+
+def _pieces(rows: int) -> list[slice]:
+    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE)]
