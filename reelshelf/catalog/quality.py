@@ -3,7 +3,7 @@
 Every check looks at all rows, later copies included, and names a row by its kind and `seq`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reelshelf.catalog.integrity import refuse
 from reelshelf.catalog.normalize import DATE_FIELDS, INSTANT_FIELDS
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions.dates import date_form, parse_date, parse_instant
-from reelshelf.functions.free_dates import with_free_date
+from reelshelf.functions.free_dates import FIRST_YEAR, PRECISIONS, with_free_date
 from reelshelf.functions.lists import genre_names, studio_ids
 from reelshelf.functions.numbers import parse_counter
 from reelshelf.operators.constraints import broken_keys, orphans
@@ -57,35 +57,34 @@ def date_repairs(documents: DataFrame, date_formats: Sequence[str] = ()) -> Data
     )
 
 
-def free_text_dates(documents: DataFrame) -> DataFrame:
-    """Every start or end date that isn't a plain yyyy-M-d, read as leniently as is safe.
+def free_text_dates(tables: Mapping[str, DataFrame], first_year: int = FIRST_YEAR) -> DataFrame:
+    """Every start or end date of the named `tables`, with what a lenient reading makes of it.
 
-    `precision` says how much of `parsed_date` was written: day, month, season or year.
-    `recovered` marks the dates that the load's strict rules lose.
+    A row is named by its table (`source`), `seq` and `field`. `parsed_date` is null for text that
+    is yearless, impossible or no date. Two-digit years lie in the hundred years from `first_year`.
     """
-    text = F.col("value")
-    irregular = _date_texts(documents).where(date_form(text) != "full")
-    recovered = F.col("free.date").isNotNull() & parse_date(text).isNull()
-    return with_free_date(irregular, "free", text).select(
-        *_finding(),
-        F.col("free.date").alias("parsed_date"),
-        "free.precision",
-        recovered.alias("recovered"),
+    rows = union_all(
+        table.select(F.lit(name).alias("source"), *_ROW, *DATE_FIELDS)
+        for name, table in tables.items()
+    )
+    texts = normalize.source_texts(rows, ["source", *_ROW], DATE_FIELDS)
+    return with_free_date(texts, "free", F.col("value"), first_year).selectExpr(
+        "source", "seq", "field", *TITLE_KEY, "value AS raw_value", "free.date AS parsed_date"
     )
 
 
-def agreed_dates(entries: DataFrame) -> DataFrame:
+def agreed_dates(entries: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """For each title and date field, the reading that most of the typed `entries` agree on.
 
     A tie goes to the more precise reading and then to the first entered. `votes` counts the entries
     for it, `entries` all that have a text, and `unreadable` those without a date in it.
     """
     votes = (
-        with_free_date(_date_texts(entries), "free", F.col("value"))
+        with_free_date(_date_texts(entries), "free", F.col("value"), first_year)
         .groupBy(*TITLE_KEY, "field", "free")
         .agg(F.count("*").alias("votes"), F.min("seq").alias("first_seq"))
     )
-    fineness = "array_position(array('year', 'season', 'month', 'day'), free.precision)"
+    fineness = f"array_position(array{PRECISIONS}, free.precision)"
     best = f"max(struct(votes, {fineness}, ~first_seq, free)) FILTER (WHERE free.date IS NOT NULL)"
     return (
         votes.groupBy(*TITLE_KEY, "field")
@@ -99,12 +98,15 @@ def agreed_dates(entries: DataFrame) -> DataFrame:
     )
 
 
-def standardize_dates(documents: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def standardize_dates(
+    documents: DataFrame, date_formats: Sequence[str] = (), first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Rewrite as yyyy-MM-dd the dates that only a lenient reading finds, so a load keeps them."""
     for field in DATE_FIELDS:
         unreadable = F.when(parse_date(F.col(field), date_formats).isNull(), F.col(field))
         recovered = F.coalesce(F.col("_free.date").cast("string"), field)
-        documents = with_free_date(documents, "_free", unreadable).withColumn(field, recovered)
+        documents = with_free_date(documents, "_free", unreadable, first_year)
+        documents = documents.withColumn(field, recovered)
     return documents.drop("_free")
 
 

@@ -12,6 +12,7 @@ from reelshelf.catalog.tables import StoredCatalog
 from reelshelf.crawl import frontier, jobs, listings
 from reelshelf.crawl.merge import whole_first_copies
 from reelshelf.crawl.store import CrawlStore
+from reelshelf.functions.free_dates import FIRST_YEAR
 from reelshelf.operators.frames import union_all
 from reelshelf.operators.id_ranges import LARGEST_ID
 from reelshelf.plans import named_queries
@@ -37,6 +38,7 @@ _OPTIONS = {
     "files": {"nargs": "+", "help": "JSON files, or folders of them"},
     "date_formats": {"nargs": "+", "help": "further Spark datetime patterns to accept"},
     "free_dates": {"action": "store_true", "help": "also accept dates such as 'Apr 3rd, 1999'"},
+    "first_year": {"type": int, "help": "the earliest year that two digits can stand for"},
     "strict": {"action": "store_true", "help": "publish nothing if any document is rejected"},
     "quarantine": {"help": "where the lines that are no documents go"},
     "old_catalog": {"help": "folder of the published catalog to compare with"},
@@ -165,11 +167,12 @@ def rebuild(
     store: str | None = None,
     date_formats: Sequence[str] = (),
     free_dates: bool = False,
+    first_year: int = FIRST_YEAR,
 ) -> None:
     """Replace the catalog with a full load of the main collections."""
     stored = _documents(spark, data, store)
     if free_dates:
-        stored = quality.standardize_dates(stored, date_formats)
+        stored = quality.standardize_dates(stored, date_formats, first_year)
     load.rebuild_catalog(stored, catalog, date_formats).row_counts().show()
 
 

@@ -1,142 +1,135 @@
 """Dates in free text: month names, ordinals, two-digit years, seasons and surrounding remarks.
 
-The text is reduced to a row of tokens, and a layout must account for every number and month in it:
-with any left over, the reading would be a guess. Day comes before month unless only the reverse is
-possible, and a range stands for its start. An impossible date stays null rather than being cut
-down to its month or year.
+Notes in parentheses, weekdays and times are ignored, and a range stands for its start. What is left
+must be one to three parts, and a reading must account for them all: with any left over, it would
+be a guess. Day comes before month, even after a year, unless only the reverse is possible or the
+date is a dashed yyyy-M-d. An impossible date stays null rather than being cut down to its month.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshelf.functions.dates import parse_date
-
-# Month names with their short forms, in calendar order.
-_MONTHS = (
-    "jan(?:uary)?",
-    "feb(?:ruary)?",
-    "mar(?:ch)?",
-    "apr(?:il)?",
-    "may",
-    "june?",
-    "july?",
-    "aug(?:ust)?",
-    "sep(?:t|tember)?",
-    "oct(?:ober)?",
-    "nov(?:ember)?",
-    "dec(?:ember)?",
-)
+# Two-digit years lie in the hundred years from this one. It is fixed, so reruns agree.
+FIRST_YEAR = 1975
+
+# The English names of the months and weekdays, in calendar order.
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+_WEEKDAY_NAMES = "monday tuesday wednesday thursday friday saturday sunday".split()
 
 # The broadcast seasons and the month in which each begins.
-_SEASON_STARTS = {"winter": 1, "spring": 4, "summer": 7, "fall|autumn": 10}
-
-# Two-digit years up to this one are 20xx and later ones 19xx. It is fixed, so reruns agree.
-CENTURY_PIVOT = 29
-
-# The tokens of a layout: each is a part of the date, and a pattern that captures its number.
-_TOKENS = {
-    "YYYY": ("year", r"(\d{4})"),
-    "'YY": ("year", r"'(\d\d)"),
-    "YY": ("year", r"'?(\d{4}|\d\d)"),
-    "YY>31": ("year", r"(3[2-9]|[4-9]\d)"),
-    "Year": ("year", r"Y(\d+)"),
-    "Month": ("month", r"M(\d+)"),
-    "Season": ("month", r"S(\d+)"),
-    "M": ("month", r"(\d\d?)"),
-    "D": ("day", r"(\d\d?)D?"),
-    "D>12": ("day", r"(1[3-9]|[23]\d)"),
-    "-D": ("last_day", r"(\d\d?)D?"),
-    "-Month": ("last_month", r"M(\d+)"),
-}
-
-# The layouts and their precision, in order of preference.
-_LAYOUTS = {
-    "YYYY M D": "day",
-    "YYYY Month D": "day",
-    "YYYY D Month": "day",
-    "YY>31 M D": "day",
-    "Year M D": "day",
-    "D Month YY": "day",
-    "Month D YY": "day",
-    "M D>12 YY": "day",
-    "D M YY": "day",
-    "Month D -D YYYY": "day",
-    "D -D Month YYYY": "day",
-    "Month D -Month -D YYYY": "day",
-    "D Month -D -Month YYYY": "day",
-    "Month YYYY": "month",
-    "Month 'YY": "month",
-    "Month YY>31": "month",
-    "YYYY Month": "month",
-    "Month -Month YYYY": "month",
-    "Season YY": "season",
-    "YYYY Season": "season",
-    "YYYY M": "month",
-    "M YYYY": "month",
-    "YYYY": "year",
-    "'YY": "year",
-}
-
-_AFTER_A_TIME = r"( ?[ap]m)? ?((z|utc|[a-z]{1,3}t)\b)? ?([+-]\d\d:?\d\d)?"
-_MONTH_AND_DAY = r"(0[1-9]|1[0-2])([0-2]\d|3[01])"
-
-# Applied in order to the lower-cased text. Unknown words stay, and keep numbers apart.
+_SEASONS = {"winter": 1, "spring": 4, "summer": 7, "fall": 10, "autumn": 10}
+
+_MONTHS = {form: n for n, name in enumerate(_MONTH_NAMES, start=1) for form in (name, name[:3])}
+_MONTHS["sept"] = 9
+
+# What the parts may stand for, in order of preference.
+_READINGS = (
+    "day month year",
+    "month day year",
+    "year day month",
+    "year month day",
+    "month year",
+    "season year",
+    "year month",
+    "year season",
+    "year",
+)
+PRECISIONS = ("year", "season", "month", "day")
+
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_WEEKDAY = "|".join(form for name in _WEEKDAY_NAMES for form in (name, name[:3]))
+_HOUR = r"(?:[01]?\d|2[0-3])"
+_ZONE = r"(?: ?[ap]m\b)?(?: ?(?!oct|sept)(?:z|utc|[a-z]{1,3}t)\b)?(?: ?[+-]\d\d?(?::?\d\d)?\b)?"
+_DASHED = r"^\d{4}-\d\d?-\d\d?\z"
+
+# Applied in order to the lower-cased text, to leave only the date.
 _REWRITES = (
-    # Notes in parentheses, unless one is just a year, and counts such as "vol. 8".
-    (r"\((?!\d{4}\))[^()]*\)", " "),
-    (r"\s+", " "),
-    (r"\b(vol|volume|part|ep|episode|ch|chapter|no)\.? ?\d{1,3}\b", " "),
-    *[(rf"(?<![a-z]){name}(?![a-z])", f" M{n} ") for n, name in enumerate(_MONTHS, start=1)],
-    *[(rf"(?<![a-z])({name})(?![a-z])", f" S{n} ") for name, n in _SEASON_STARTS.items()],
-    # Times with their zones. One with a dot must stand apart, after a number that is no month.
-    (rf"t?\d\d?:\d\d(:\d\d(\.\d+)?)?{_AFTER_A_TIME}", " "),
-    (rf"(?<=\d)(?<!M\d\d?),? (at )?\d\d?\.\d\d(?![.\d]){_AFTER_A_TIME}", " "),
-    # A range of days without a year, whose end would pass for one.
-    (r"(M\d+  \d\d?) ?[-–] ?\d\d? ?$", "$1"),
-    # Bare digits have the year first, unless that is impossible.
-    (rf"(?<!\d)((?:19|20)?\d\d){_MONTH_AND_DAY}(?!\d)", "Y$1 $2 $3"),
-    (r"(?<!\d)(\d\d)(\d\d)((?:19|20)?\d\d)(?!\d)", "$1 $2 $3"),
-    # Ordinals, fillers and punctuation.
-    (r"(?<=\d)(st|nd|rd|th)(?![a-z])", "D "),
-    (r"\b(of|the|to|until)\b", " "),
-    (r"['’‘](?=\d)", " '"),
-    (r"[^a-zDMSY0-9']+", " "),
+    # Notes in parentheses, which may hold notes of their own.
+    (r"\((?:[^()]++|\([^()]*+\))*+\)", " "),
+    (r"(?U)\s+", " "),
+    # Times with their zones. One with a dot must stand free.
+    (rf"(?:(?<=\d)t|\b){_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?!\d){_ZONE}", " "),
+    (rf"(?<![^ ,]){_HOUR}\.[0-5]\d{_ZONE}(?![^ ,])", " "),
+    # Weekdays, fillers, ordinal suffixes and the separators that they leave behind.
+    (rf"\b(?:{_WEEKDAY}|of)\b|(?<=\d)(?:st|nd|rd|th)\b", ""),
+    (r"^[ ,./-]+|(?<![ ,.])[ ,.]++\z|(?<= ) +", ""),
+    # Ranges of days, of months and of years.
+    (rf"^({_MONTH}\.? \d\d?) ?- ?\d\d?([ ,]+'?\d+)\z", "$1$2"),
+    (rf"^({_MONTH})\.? ?- ?{_MONTH}([ ,.]+'?\d+)\z", "$1$2"),
+    (r"^(\d{4})-\d{4}\z", "$1"),
+    # A range of two dates, unless the dashes only separate the parts of one.
+    (r"^(?!\w+ - \w+ - \w+\z|(?:[a-z]+|[0-2]?\d|3[01]) - )(.+?) - .*", "$1"),
+)
+
+# Applied in order to the date, to put one space between its parts.
+_SPLITS = (
+    (r"^(\d\d|\d{4})(\d\d)(\d\d)\z", "$1 $2 $3"),
+    (r"[ ,./-]+", " "),
 )
 
 
-def with_free_date(frame: DataFrame, name: str, text: Column) -> DataFrame:
+def with_free_date(
+    frame: DataFrame, name: str, text: Column, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Add the struct column `name`: the `date` in `text` and its `precision`, or two nulls.
 
-    Parts that aren't written are 1, and a season stands for its first month.
+    Parts that aren't written are 1, and a season stands for its first month. A two-digit year lies
+    in the hundred years from `first_year`.
     """
-    tokens = F.translate(F.lower(text), "０１２３４５６７８９", "0123456789")
-    for pattern, replacement in _REWRITES:
-        tokens = F.regexp_replace(tokens, pattern, replacement)
-    column = F.col(name)
-    parts = F.split(F.coalesce(*[_match(column, *layout) for layout in _LAYOUTS.items()]), " ")
-    year, month, day, last_month, precision = (column[position] for position in range(5))
-    century = F.when(year.try_cast("int") <= CENTURY_PIVOT, "20").otherwise("19")
-    full_year = F.when(F.length(year) == 2, F.concat(century, year)).otherwise(year)
-    # In a range over New Year, the one year that is written could be that of either end.
-    is_clear = month.try_cast("int") <= last_month.try_cast("int")
-    date = F.when(is_clear, parse_date(F.concat_ws("-", full_year, month, day)))
-    found = F.struct(date.alias("date"), F.when(date.isNotNull(), precision).alias("precision"))
-    return (
-        frame.withColumn(name, F.concat(F.lit(" "), tokens, F.lit(" ")))
-        .withColumn(name, parts)
-        .withColumn(name, found)
+    step = F.col(name)
+    parts = F.split(F.trim(_rewritten(step, _SPLITS)), " ")
+    split = F.struct(parts.alias("parts"), step.rlike(_DASHED).alias("is_dashed"))
+    understood = F.struct(
+        F.size(step["parts"]).alias("size"),
+        step["is_dashed"].alias("is_dashed"),
+        *[_meanings(step["parts"], n, first_year).alias(f"part{n}") for n in range(3)],
+    )
+    found = F.coalesce(
+        F.when(step["is_dashed"], _reading(step, "year month day")),
+        *[_reading(step, roles) for roles in _READINGS],
+        F.expr("named_struct('date', date(NULL), 'precision', string(NULL))"),
     )
+    for value in (_rewritten(F.lower(text), _REWRITES), split, understood, found):
+        frame = frame.withColumn(name, value)
+    return frame
 
 
-def _match(tokens: Column, layout: str, precision: str) -> Column:
-    """The words "year month day last_month precision" if `tokens` have the layout; else null.
+def _rewritten(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:
+    for pattern, replacement in rules:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
-    The layout may come twice, as it does in a range of two whole dates.
-    """
-    parts, patterns = zip(*[_TOKENS[token] for token in layout.split()])
-    date = " ".join(patterns)
-    pattern = rf"^\D* {date}(?: {date})? \D*$"
-    groups = {"year": "1", "month": "1", "day": "1", "last_month": "12"}
-    groups |= {part: f"${n}" for n, part in enumerate(parts, start=1) if part in groups}
-    words = [*groups.values(), precision]
-    return F.when(tokens.rlike(pattern), F.regexp_replace(tokens, pattern, " ".join(words)))
+
+def _meanings(parts: Column, position: int, first_year: int) -> Column:
+    """One part as a `year`, `season`, `month` and `day`; null for each that it can't be."""
+    part = F.get(parts, position)
+
+    def number(pattern: str) -> Column:
+        return F.when(part.rlike(rf"^(?:{pattern})\z"), F.ltrim(part, F.lit("'")).try_cast("int"))
+
+    def named(numbers: dict[str, int]) -> Column:
+        lookup = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+        return F.try_element_at(lookup, part)
+
+    # A number that could be a day is a year only as the third part, or with an apostrophe.
+    short_year = number(r"'?\d\d" if position == 2 else r"'\d\d|3[2-9]|[4-9]\d")
+    in_window = first_year + F.pmod(short_year - first_year, F.lit(100))
+    return F.struct(
+        F.coalesce(number(r"(?!0000)\d{4}"), in_window).alias("year"),
+        named(_SEASONS).alias("season"),
+        F.coalesce(number("0?[1-9]|1[0-2]"), named(_MONTHS)).alias("month"),
+        number(r"0?[1-9]|[12]\d|3[01]").alias("day"),
+    )
+
+
+def _reading(understood: Column, roles: str) -> Column:
+    """The struct (date, precision) if the parts make a valid date in these roles; else null."""
+    given = {role: understood[f"part{n}"][role] for n, role in enumerate(roles.split())}
+    year = F.lpad(given["year"].cast("string"), 4, "0")
+    month, day = given.get("month", given.get("season", F.lit(1))), given.get("day", F.lit(1))
+    text = F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), day.cast("string"))
+    date = F.when(understood["size"] == len(given), text.try_cast("date"))
+    precision = F.lit(max(given, key=PRECISIONS.index))
+    return F.when(date.isNotNull(), F.struct(date.alias("date"), precision.alias("precision")))

@@ -8,6 +8,7 @@ from reelshelf.catalog.database import load_database
 from reelshelf.catalog.tables import Catalog, DocumentCatalog, StoredCatalog
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions import titles
+from reelshelf.functions.free_dates import FIRST_YEAR
 from reelshelf.operators.frames import union_all
 from reelshelf.refresh import Refresh
 from reelshelf.reports.standard import ADULT_GENRES
@@ -124,9 +125,14 @@ def date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_repairs(CrawlFolder(spark, data_dir).documents())
 
 
-def free_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date that isn't a plain full date, with what a lenient reading makes of it."""
-    return quality.free_text_dates(CrawlFolder(spark, data_dir).documents())
+def free_text_dates(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Every stored or hand-typed start and end date, with what a lenient reading makes of it.
+
+    Two-digit years lie in the hundred years from `first_year`.
+    """
+    data = CrawlFolder(spark, data_dir)
+    stored = {f"{kind}_docs": data.documents(kind) for kind in KINDS}
+    return quality.free_text_dates({**stored, "title_dates": data.title_dates()}, first_year)
 
 
 def agreed_title_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ TABLES = (
     "dead_ids",
     "fetch_log",
     "season_pages",
+    "title_dates",
 )
 
 # Columns of JSON text, whose spacing, escaping and member order are free.

@@ -91,12 +91,13 @@ def test_similar_anime(spark, data_dir):
 def test_free_reading_keeps_every_date_the_strict_one_finds(spark, data_dir):
     columns = ("kind", "seq", "field", "parsed_date")
     strict = {row[:3]: row[3] for row in tuples(catalog.date_repairs(spark, data_dir), *columns)}
-    free = tuples(catalog.free_text_dates(spark, data_dir), *columns, "recovered")
-    assert {row[:3]: None if row[4] else row[3] for row in free} == strict
+    stored = catalog.free_text_dates(spark, data_dir).where("source != 'title_dates'")
+    free = {row[:3]: row[3] for row in tuples(stored, *columns)}
+    assert {key: day and free[key] for key, day in strict.items()} == strict
 
 
 def test_typed_dates_are_settled_by_their_votes(spark, crawl):
-    texts = ["soon", "Spring 1999", "1999", "3 April 1999", "'99", "990403", "4 April 1999"]
+    texts = ["soon", "Spring 1999", "1999", "3 April 1999", "'99", "030499", "4 April 1999"]
     entries = [{"seq": n, "kind": "anime", "id": 1, "start_date": t} for n, t in enumerate(texts)]
     data = crawl(title_dates=[*entries, {"seq": 9, "kind": "manga", "id": 1, "end_date": "?"}])
     assert sorted(tuples(catalog.agreed_title_dates(spark, data.folder))) == [

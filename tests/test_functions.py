@@ -129,36 +129,78 @@ def test_dates(spark):
     assert evaluate(spark, expected, reading) == expected
 
 
-def free_dates(spark, texts) -> dict:
-    return dict(with_free_date(text_frame(spark, texts), "free", F.col("text")).collect())
+def free_dates(spark, texts, **options) -> dict:
+    frame = text_frame(spark, texts)
+    return dict(with_free_date(frame, "free", F.col("text"), **options).collect())
 
 
 def test_free_dates(spark):
     third_of_april = [
-        *("3rd of April, 1999", "Sat, Apr 3 1999 10:20:30 +0900", "3APR99", "1999年4月3日", "3/4/99"),
-        *("19990403", "1999-04-03T23:59:59Z", "1999-04-03 (planned)", "１９９９/４/３", "1999 Apr. 3"),
-        *("99-04-03", "03041999", "Sat Apr  3 10:20:30 UTC 1999", "10:20 pm, 3 April 1999"),
-        *("3 April 1999 10.30", "3.4.1999 10.30", "1999 3 April", "990403", "3. 4.99", "Apr. 3.99"),
-        *("Sat Apr 3 10:00:00 JST 1999", "(tv) 3.4.99 (rerun 3 May 2024)", "vol. 8, Apr 3rd '99"),
-        *("Apr 3, 1999 - Jun 5, 2000", "April 3-5, 1999", "3-12 Apr 1999", "Apr 3 to May 1, 1999"),
+        *("3rd of April, 1999", "Sat, Apr 3 1999 10:20:30 +0900", "3/4/99", "030499", "3 - 4 - 99"),
+        *("1999-04-03T23:59:59Z", "1999-04-03 (planned)", "1999 Apr. 3", "Saturday, 1999-4-3"),
+        *("Sat Apr  3 10:20:30 UTC 1999", "10:20 pm, 3 April 1999", "\t03-APR-99 (a (b) 7)\n"),
+        *("3 April 1999 10.30", "3.4.1999 10.30", "1999 3 April", "3. 4.99", "Apr. 3.99"),
+        *("Sat Apr 3 10:00:00 JST 1999", "(tv) 3.4.99 (rerun 3 May 2024)", "Apr 3rd '99"),
     ]
     expected = {
         **dict.fromkeys(third_of_april, (date(1999, 4, 3), "day")),
-        "04/25/03": (date(2003, 4, 25), "day"),
+        "July 32nd": (date(2032, 7, 1), "month"),
+        "10:30 Oct 3 1999": (date(1999, 10, 3), "day"),
         **dict.fromkeys(["Sept '07", "September 2007", "9/2007"], (date(2007, 9, 1), "month")),
-        "Apr-99": (date(1999, 4, 1), "month"),
-        "Autumn 2010": (date(2010, 10, 1), "season"),
-        "maybe around 1987?": (date(1987, 1, 1), "year"),
-        **dict.fromkeys(["31 Feb 1999", "1999-13", "0000-00-00", "soon", "", None], (None, None)),
-        **dict.fromkeys(["6/2", "July 32nd", "April 10-12", "21 Summer 2021"], (None, None)),
-        **dict.fromkeys(["Nov-Feb 1980", "1 2 3 1999", "(rerun 3 May 2024)"], (None, None)),
-        "April 10-12, 1999": (date(1999, 4, 10), "day"),
-        **dict.fromkeys(["Sep ??, 2007", "Sep-Dec 2007"], (date(2007, 9, 1), "month")),
-        **dict.fromkeys(["1987-1991", "(1987)", "'87"], (date(1987, 1, 1), "year")),
+        **dict.fromkeys(["Apr-99", "4.99", "99/4", "1999 Apr"], (date(1999, 4, 1), "month")),
+        **dict.fromkeys(["Autumn 2010", "Fall of '10", "2010 fall"], (date(2010, 10, 1), "season")),
+        **dict.fromkeys(["1987", "'87", "87"], (date(1987, 1, 1), "year")),
     }
     assert free_dates(spark, expected) == expected
 
 
+def test_day_comes_before_month_unless_impossible_or_dashed(spark):
+    expected = {
+        **dict.fromkeys(["17-02-24", "170224", "02/17/24", "20240217"], date(2024, 2, 17)),
+        **dict.fromkeys(["1999/04/03", "19990403", "99-04-03", "990403"], date(1999, 3, 4)),
+        "1999-04-03": date(1999, 4, 3),
+        "1999-13-04": date(1999, 4, 13),
+        "04/25/03": date(2003, 4, 25),
+        "'05 4 3": date(2005, 3, 4),
+    }
+    assert {text: found.date for text, found in free_dates(spark, expected).items()} == expected
+
+
+def test_a_range_stands_for_its_start_whatever_its_end(spark):
+    expected = {
+        **dict.fromkeys(["Apr 3, 1999 - Jun 5, 2000", "1999-04-03 - ?"], date(1999, 4, 3)),
+        **dict.fromkeys(["April 3-5, 1999", "April 3rd-33rd,1999"], date(1999, 4, 3)),
+        "April 10-12, 1999": date(1999, 4, 10),
+        "Sep-Dec 2007": date(2007, 9, 1),
+        "Nov-Feb 1980": date(1980, 11, 1),
+        **dict.fromkeys(["1987-1991", "1987 - 1950"], date(1987, 1, 1)),
+        **dict.fromkeys(["Feb 30, 1999 - Dec 31, 1999", "April 31-33, 1999"]),
+        # With no other year, the third part is one.
+        "April 10-12": date(2012, 4, 10),
+    }
+    assert {text: found.date for text, found in free_dates(spark, expected).items()} == expected
+
+
+def test_yearless_impossible_and_unexplained_texts_are_no_dates(spark):
+    texts = [
+        *("6/2", "7/24", "Apr 24", "August 1st", "Spring", "31", "10.30"),
+        *("31 Feb 1999", "29.2.1900", "1999-13", "0000-00-00", "0000", "21 Summer 2021"),
+        *("soon", "", None, "1 2 3 1999", "(rerun 3 May 2024)", "(1987)", "maybe around 1987?"),
+        *("vol. 8, Apr 3rd '99", "Sep ??, 2007", "Apr 3 to May 1, 1999", "3APR99", "03041999"),
+        *("1999年4月3日", "１９９９/４/３", "3.4.199", "9" * 30, "(" * 50_000, ", " * 50_000 + "x"),
+    ]
+    assert free_dates(spark, texts) == dict.fromkeys(texts, (None, None))
+
+
+def test_the_window_of_two_digit_years_is_a_parameter(spark):
+    def years(**options) -> list[int]:
+        found = free_dates(spark, ["'29", "'30", "'74", "'75", "1850"], **options)
+        return [found[text].date.year for text in sorted(found)]
+
+    assert years() == [2029, 2030, 2074, 1975, 1850]
+    assert years(first_year=1930) == [2029, 1930, 1974, 1975, 1850]
+
+
 def test_free_dates_agree_with_a_general_parser(spark):
     layouts = ["%d %B %Y", "%b %d, %Y", "%d/%m/%y", "%d.%m.%Y", "%A %d %b %Y", "%m/%d/%Y", "%B %Y"]
     days = [date(1985, 1, 1) + timedelta(days=step) for step in range(0, 14_000, 197)]
