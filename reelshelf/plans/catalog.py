@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshelf.catalog import deletion, load, measures, model, normalize, quality
+from reelshelf.catalog.bulk_export import BulkExport, export_catalog
 from reelshelf.catalog.database import load_database
 from reelshelf.catalog.tables import Catalog, DocumentCatalog, StoredCatalog
 from reelshelf.crawl.merge import first_copies, mark_later_copies
 from reelshelf.functions import titles
+from reelshelf.functions.copy_text import field_text
 from reelshelf.functions.free_dates import FIRST_YEAR
 from reelshelf.operators.frames import union_all
 from reelshelf.refresh import Refresh
@@ -41,6 +43,15 @@ def catalog_database_load(spark: SparkSession, data_dir: str, url: str | None =
         return materialize(_title_summaries(load_database(catalog, database)), "database-titles")
 
 
+def catalog_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalog as PostgreSQL bulk-load files, and describe every title as they have it.
+
+    `original_title` is decoded; the other texts are the fields as written, still escaped.
+    """
+    export = export_catalog(_published(spark, data_dir), scratch_path(spark, "bulk-export"))
+    return union_all(_exported_titles(export, kind) for kind in KINDS)
+
+
 def crawl_to_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored, staged and fetched documents, publish the catalog and report on its genres."""
     refresh = Refresh(CrawlFolder(spark, data_dir), scratch_path(spark, "refresh"))
@@ -269,3 +280,28 @@ def _title_summaries(catalog: Catalog) -> DataFrame:
         F.count("genre_id").alias("genre_count"), F.count("studio_id").alias("studio_count")
     )
     return measured.join(counts, TITLE_KEY, "left").fillna(0, ["genre_count", "studio_count"])
+
+
+def _exported_titles(export: BulkExport, kind: str) -> DataFrame:
+    def bridge(linked: str) -> DataFrame:
+        return export.fields(f"{kind}_{linked}").withColumnRenamed(f"{kind}_id", "id")
+
+    means = export.fields("statistics").selectExpr("id AS statistics_id", "mean")
+    links = [
+        bridge("statistics").join(means, "statistics_id"),
+        bridge("genre").withColumn("studio_id", F.lit(None).cast("string")),
+        *([bridge("studio")] if kind == "anime" else []),
+    ]
+    linked = union_all(links).groupBy("id").agg(
+        F.max("mean").alias("mean"),
+        F.count("genre_id").alias("genre_links"),
+        F.count("studio_id").alias("studio_links"),
+    )
+    title = titles.title_from_json(field_text(F.col("title")))
+    return export.fields(kind).join(linked, "id").select(
+        F.lit(kind).alias("kind"),
+        F.col("id").cast("long"),
+        title["original"].alias("original_title"),
+        *("synopsis", "alternative_titles", "start_date", "updated_at"),
+        *("mean", "genre_links", "studio_links"),
+    )
