@@ -9,6 +9,9 @@ from reelshelf.schemas import TITLE_KEY, TOMBSTONES, check_kind, collection_sche
 from reelshelf.sources.crawl_folder import CrawlState
 from reelshelf.sources.snapshots import Snapshot
 
+# The note that marks a restored main collection, which may hold an id more than once.
+_RESTORED = "is_restored"
+
 
 class CrawlStore:
     """One kind's main collection, staging and tombstones, in `<folder>/<kind>`.
@@ -46,7 +49,8 @@ class CrawlStore:
 
     def is_merged(self) -> bool:
         """Whether the main collection is the result of a merge, and nothing was staged since."""
-        return "main" in self.snapshot and self.staged().isEmpty()
+        was_merged = "main" in self.snapshot and not self.snapshot.notes.get(_RESTORED)
+        return was_merged and self.staged().isEmpty()
 
     def stage(self, documents: DataFrame) -> None:
         self._append("staged", documents)
@@ -58,6 +62,16 @@ class CrawlStore:
         """Store the merge of `collections`, of which the staging is one, and empty the staging."""
         self.snapshot.write("main", conform(merge_collections(*collections), self._schemas["main"]))
         self.snapshot.truncate("staged", self._schemas["staged"])
+        self.snapshot.notes.pop(_RESTORED, None)
+
+    def restore(self, table: str, rows: DataFrame) -> None:
+        """Store `rows` as `table` just as they are. Tombstones keep their `position` in a list."""
+        schema = self._schemas[table]
+        if table == "tombstones":
+            schema = schema[:].add("position", "long")
+        self.snapshot.write(table, conform(rows, schema))
+        if table == "main":
+            self.snapshot.notes[_RESTORED] = True
 
     def publish(self, **notes: str | None) -> None:
         self.snapshot.publish(**notes)

@@ -1,7 +1,9 @@
 """The few file operations Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Write options for output whose completeness is known without a `_SUCCESS` file.
@@ -14,6 +16,18 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `path` that is named as for Spark, for use in tasks."""
+    file_system, location = resolve(spark, path)
+    location, lacking = file_system.makeQualified(location), []
+    while not file_system.exists(location):
+        location, lacking = location.getParent(), [location.getName(), *lacking]
+    # Only Hadoop knows where its mount tables lead, and it tells only for a path that exists.
+    uri = file_system.resolvePath(location).toUri().toASCIIString()
+    store, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return store, "/".join([root.rstrip("/"), *lacking])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)

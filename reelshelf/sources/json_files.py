@@ -42,7 +42,7 @@ def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -
     keeps each one's JSON, with the members that no schema knows. A missing or malformed file is
     an error, and so is an entry that isn't an object with an integer id.
     """
-    parsed = _parse_documents(read_array_entries(spark, paths), kind)
+    parsed = parse_documents(read_array_entries(spark, paths), kind)
     title_id = _required(F.col("id"), "a document has no id in")
     return _typed_documents(parsed.withColumn("id", title_id), kind)
 
@@ -50,8 +50,8 @@ def read_document_arrays(spark: SparkSession, paths: Sequence[str], kind: str) -
 def read_array_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row (file, seq, body) for each entry of the files' JSON arrays, counted over all files.
 
-    An array can't be split, so each file is cut into rows by one task and must fit its memory.
-    Large collections should come as JSON Lines.
+    Each file is cut into rows by one task and must fit its memory, which suits many small files.
+    `ArrayFile` shares out a single large one.
     """
     entries = _array_entries(spark, paths, "string")
     return _in_file_order(entries.selectExpr("file", "0L AS split", "index", "entry AS body"))
@@ -89,7 +89,7 @@ def import_json_lines(
         F.monotonically_increasing_id().alias("index"),
         F.rtrim("value", F.lit("\r")).alias("body"),
     )
-    parsed = _parse_documents(_in_file_order(lines).where(F.col("body").rlike("[^ \t]")), kind)
+    parsed = parse_documents(_in_file_order(lines).where(F.col("body").rlike("[^ \t]")), kind)
     is_object = F.col("_parsed").isNotNull() | F.col("body").rlike(_EMPTY_OBJECT)
     faults = parsed.where(F.col("id").isNull()).select(
         F.col("seq").alias("line_no"),
@@ -118,7 +118,7 @@ def read_json_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     bodies = lines.select(line_digest(F.col("value")), F.col("value").alias("body"))
     exported = index.selectExpr("digest", "id AS seq")
     rows = first_per_key(bodies, ["digest"], ["digest"]).join(exported, "digest")
-    parsed = _parse_documents(rows, kind).withColumn("id", F.col("seq"))
+    parsed = parse_documents(rows, kind).withColumn("id", F.col("seq"))
     return _typed_documents(parsed, kind).withColumn("kind", F.lit(kind))
 
 
@@ -199,6 +199,13 @@ def line_digest(line: Column) -> Column:
     return F.unhex(F.sha2(line, 256)).alias("digest")
 
 
+def parse_documents(rows: DataFrame, kind: str) -> DataFrame:
+    """Add `_parsed`, and the `id` that the `body` states."""
+    members = ["id", *DOCUMENT_FIELDS[check_kind(kind)]]
+    parsed = with_json_object(rows, "_parsed", F.col("body"), members)
+    return parsed.withColumn("id", typed("_parsed.id", LongType()))
+
+
 def _array_entries(spark: SparkSession, paths: Sequence[str], entry_type: str) -> DataFrame:
     """One row (file, index, entry) per entry of the JSON array in each file."""
     blank = [name for path in paths for name in files.empty_files(spark, path)]
@@ -229,13 +236,6 @@ def _in_file_order(rows: DataFrame) -> DataFrame:
     return numbered.selectExpr("file", "before + index - low + 1 AS seq", "body")
 
 
-def _parse_documents(rows: DataFrame, kind: str) -> DataFrame:
-    """Add `_parsed`, and the `id` that the `body` states."""
-    members = ["id", *DOCUMENT_FIELDS[check_kind(kind)]]
-    parsed = with_json_object(rows, "_parsed", F.col("body"), members)
-    return parsed.withColumn("id", typed("_parsed.id", LongType()))
-
-
 def _typed_documents(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.select("seq", "id", *document_columns("_parsed", DOCUMENT_FIELDS[kind]), "body")
 
