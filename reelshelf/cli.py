@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelshelf.catalog import changes, database, deletion, integrity, load, measures, quality
+from reelshelf.catalog.bulk_export import export_catalog
 from reelshelf.catalog.tables import StoredCatalog
 from reelshelf.crawl import frontier, jobs, listings
 from reelshelf.crawl.merge import whole_first_copies
+from reelshelf.crawl.recovery import recover_crawl_state
 from reelshelf.crawl.store import CrawlStore
 from reelshelf.functions.free_dates import FIRST_YEAR
 from reelshelf.operators.frames import union_all
@@ -28,6 +30,7 @@ from reelshelf.streaming.jobs import STREAM_JOBS
 
 _OPTIONS = {
     "data": {"help": "folder of raw crawl tables"},
+    "folder": {"help": "folder in which a single-machine crawler saves its JSON arrays"},
     "store": {"help": "folder of the crawl state that the crawl jobs keep"},
     "catalog": {"help": "folder of the published catalog"},
     "target": {"help": "where the output goes"},
@@ -103,6 +106,13 @@ def export_state(
     json_files.write_crawl_state(_state(CrawlFolder(spark, data), store), kind, target)
 
 
+@_command
+def recover(spark: SparkSession, folder: str, kind: str, store: str) -> None:
+    """Rebuild a kind's crawl state from JSON array files of any size, whole or cut off."""
+    recovered = recover_crawl_state(spark, folder, kind, store)
+    recovered.snapshot.read("recovered_files").show(truncate=False)
+
+
 @_command
 def resume(
     spark: SparkSession,
@@ -222,6 +232,12 @@ def load_database(
     database.load_database(published, Database(spark, url), missing_title, native_enums)
 
 
+@_command
+def bulk_export(spark: SparkSession, catalog: str, target: str) -> None:
+    """Write the catalog as PostgreSQL bulk-load files, and print the path of their script."""
+    print(export_catalog(StoredCatalog.open(spark, catalog), target).script_path)
+
+
 @_command
 def update_measures(spark: SparkSession, data: str, target: str) -> None:
     """Bring scores and audience counts up to date from the latest responses."""
