@@ -5,7 +5,6 @@ would hide damage. So tasks stream the files through Arrow's file systems, which
 mounts, HDFS, S3, GCS and Azure. A task holds a few megabytes, however large a file or record.
 """
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelshelf.llm.runtime import arrow_schema, lookup, map_rows, stage
 from reelshelf.llm.warc_ranges import BLANK_LINE, GZIP_WINDOW, ranges_of_extent
-from reelshelf.sources import files
+from reelshelf.sources.files import arrow_location
 
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 1 << 20
@@ -64,18 +63,6 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     return named.select("page_id", "record_id", record)
 
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder that is named as for Spark, and the folder's path in it."""
-    file_system, location = files.resolve(spark, folder)
-    location, lacking = file_system.makeQualified(location), []
-    while not file_system.exists(location):
-        location, lacking = location.getParent(), [location.getName(), *lacking]
-    # Only Hadoop knows where its mount tables lead, and it tells only for a path that exists.
-    uri = file_system.resolvePath(location).toUri().toASCIIString()
-    store, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-    return store, "/".join([root.rstrip("/"), *lacking])
-
-
 def write_archives(
     records: DataFrame, folder: str, compress: bool = True, records_per_file: int = 50_000
 ) -> DataFrame:
@@ -86,7 +73,7 @@ def write_archives(
     table gives an empty folder. Nothing is shuffled. A file gets its name only once it is whole,
     so a task that is lost and run again leaves nothing behind.
     """
-    store, root = open_folder(records.sparkSession, folder)
+    store, root = arrow_location(records.sparkSession, folder)
     if store.get_file_info(root).type != fs.FileType.NotFound:
         raise FileExistsError(folder)
     drafts = f"{root}/_drafts-{uuid.uuid4().hex}"
@@ -122,7 +109,7 @@ def read_ranges(spark: SparkSession, folder: str, extent_bytes: int = 128 << 20)
 
     Tasks share a large file in extents of `extent_bytes`, which changes no range of a sound file.
     """
-    store, root = open_folder(spark, folder)
+    store, root = arrow_location(spark, folder)
 
     def scan(extents: Iterator[tuple]) -> Iterator[tuple]:
         for file, low, high in extents:
